@@ -10,6 +10,7 @@ from wipeledger.jobs import archive, control_jobs, exports, loading, responses,
 from wipeledger.models import battery_grades, durations, failure_groups, failure_risk, station_speed
 from wipeledger.plans import (
     batteries,
+    coverage,
     devices,
     estimates,
     pulls,
@@ -52,6 +53,8 @@ QUERIES: dict[str, Query] = {
         unit_folder.upsert_unit_folder,
         batteries.battery_health_by_model,
         batteries.fit_battery_wear,
+        coverage.unserved_sites,
+        coverage.suggest_control_bounds,
         devices.device_latest_status,
         devices.devices_on_hold,
         devices.device_result_history,
@@ -64,6 +67,7 @@ QUERIES: dict[str, Query] = {
         estimates.approx_known_serials,
         pulls.preview_first_records,
         pulls.repull_overlap,
+        pulls.pull_outages,
         pulls.report_arrival_lag,
         record_audits.audit_device_identifiers,
         record_audits.audit_erasure_timing,
@@ -71,11 +75,13 @@ QUERIES: dict[str, Query] = {
         record_audits.overwritten_units,
         record_audits.reconcile_units_with_archive,
         report_audits.unerased_disks,
+        report_audits.audit_unit_inputs,
         report_audits.document_revision_changes,
         report_audits.verify_report_signatures,
         report_fields.normalise_node_names,
         report_fields.flatten_report_fields,
         report_fields.build_erasure_records,
+        report_fields.build_wide_records,
         report_fields.match_erasure_disks,
         report_fields.truncate_user_fields,
         report_schema.shadowed_field_values,

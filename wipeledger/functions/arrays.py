@@ -1,6 +1,6 @@
 """Array and map expressions that work within one row, and so need no shuffle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,21 @@ def labels_that_apply(**conditions: Column) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
 
 
-def digest(value: Column) -> Column:
-    """SHA-256 of a struct or array, so that wide rows can be compared by 32 bytes."""
-    return F.unhex(F.sha2(F.to_json(value), 256))
+def digest(*texts: Column | str) -> Column:
+    """SHA-256 of texts and arrays of texts, so that wide rows can be compared by 32 bytes.
+
+    Nulls are skipped. The separator is a byte that UTF-8 never uses, so texts cannot run together.
+    """
+    return F.unhex(F.sha2(F.call_function("concat_ws", _byte(0xFF), *texts), 256))
+
+
+def exact_digest(texts: Sequence[Column | str], arrays: Sequence[Column]) -> Column:
+    """Like `digest`, but a null text, item or array has a place, and differs from an empty one."""
+    null, between_items = _byte(0xFE), _byte(0xFD)
+    sizes = [F.array_size(items).cast("string") for items in arrays]
+    joined = [F.call_function("array_join", items, between_items, null) for items in arrays]
+    return digest(*[F.coalesce(text, null) for text in (*texts, *sizes, *joined)])
+
+
+def _byte(value: int) -> Column:
+    return F.lit(bytes([value])).cast("string")

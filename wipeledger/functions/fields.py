@@ -107,15 +107,23 @@ def no_fields() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def printed(fields: Column, path: Column | str) -> Column:
+def printed(fields: Column, path: str) -> Column:
     """A field as the exports print it: its value, `None` if it is empty, `nan` if it is absent."""
-    stand_in = F.when(F.map_contains_key(fields, path), EMPTY_TEXT).otherwise(ABSENT_TEXT)
-    return F.coalesce(F.try_element_at(fields, F.lit(path)), stand_in)
+    return F.coalesce(fields[path], F.when(F.map_contains_key(fields, path), EMPTY_TEXT).otherwise(ABSENT_TEXT))
 
 
-def filled_entries(fields: Column) -> Column:
-    """The (key, value) entries that have a value, ordered by path."""
-    return F.sort_array(F.filter(F.map_entries(fields), lambda entry: entry["value"].isNotNull()))
+def by_paths(fields: Column, paths: Column) -> Column:
+    """`fields` reordered to start with all of `paths`, null where the record lacks one."""
+    return F.map_zip_with(F.map_from_arrays(paths, paths), fields, lambda _, __, value: value)
+
+
+def all_printed(fields: Column, paths: Column) -> Column:
+    """A map from each of `paths`, which include the record's own, to its `printed` text, in their order."""
+
+    def or_else(texts: Column, stand_in: str) -> Column:
+        return F.transform_values(texts, lambda _, text: F.coalesce(text, F.lit(stand_in)))
+
+    return or_else(by_paths(or_else(fields, EMPTY_TEXT), paths), ABSENT_TEXT)
 
 
 def filled_count(fields: Column) -> Column:
@@ -125,7 +133,8 @@ def filled_count(fields: Column) -> Column:
 
 def fingerprint(fields: Column) -> Column:
     """Equal for records with the same paths and values, where an empty field equals an absent one."""
-    return digest(filled_entries(fields))
+    entries = F.zip_with(F.map_keys(fields), F.map_values(fields), lambda path, value: F.concat(path, F.lit("\0"), value))
+    return digest(F.sort_array(entries))
 
 
 def cap_text(text: Column) -> Column:

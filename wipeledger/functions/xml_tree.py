@@ -5,6 +5,7 @@ different tags. Reports fix neither names nor depth, and their order decides whi
 """
 
 import re
+import sys
 from collections.abc import Iterable, Sequence
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, tostring
 
@@ -47,7 +48,13 @@ def children_before_fault(text: str) -> list[Element]:
 def to_text(element: Element) -> str:
     """An element as a document of its own. Carriage returns are escaped so that they survive."""
     element.tail = None
-    return tostring(element, encoding="unicode").replace("\r", "&#13;")
+    limit = sys.getrecursionlimit()
+    # The serialiser calls itself once per level, and there are no more levels than elements.
+    sys.setrecursionlimit(limit + len(list(element.iter())))
+    try:
+        return tostring(element, encoding="unicode").replace("\r", "&#13;")
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def tag_for_name(name: str) -> str | None:

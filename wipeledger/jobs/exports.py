@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.functions.fields import printed
+from wipeledger.functions.fields import all_printed
 from wipeledger.functions.times import file_stamp
 from wipeledger.operators import units
 from wipeledger.operators.dedup import keep_last
@@ -55,20 +55,19 @@ def export_raw(responses: DataFrame, output: str, folder_per_response: bool = Fa
         "response_id",
         F.format_string(f"{units.ROOT_TAG}_rawExport_%s.xml", file_stamp(F.col("fetched_at"))).alias("file_name"),
         "unit_no",
-        "paths",
-        F.transform("paths", lambda path: printed(F.col("fields"), path)).alias("texts"),
+        all_printed(F.col("fields"), F.col("paths")).alias("texts"),
     )
     folders = ["control_id", "response_id"] if folder_per_response else ["control_id"]
     identity = ["response_id", "file_name", "unit_no"]
-    as_xml = rows.select(*folders, *map(attribute, identity), elements(F.col("paths"), F.col("texts")))
+    as_xml = rows.select(*folders, *map(attribute, identity), elements(F.col("texts")))
     in_order = as_xml.sortWithinPartitions(*folders, "_response_id", "_unit_no")
     run_together(
         spark,
         lambda: publish_units(in_order, f"{output}/units", folders),
         lambda: Table(spark, f"{output}/quarantine").replace(rejected_responses(answers)),
     )
-    cells = explode_numbered(rows, F.arrays_zip("paths", "texts"), "column_no", "cell")
-    return cells.select(*identity, "column_no", F.col("cell.paths").alias("path"), F.col("cell.texts").alias("text"))
+    cells = rows.select(*identity, F.posexplode("texts").alias("column_no", "path", "text"))
+    return cells.withColumn("column_no", F.col("column_no") + 1)
 
 
 def convert_raw_files(files: DataFrame, output: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wipeledger.errors import InputError
 from wipeledger.functions.fields import paths_of
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.records import report_field
@@ -12,19 +13,15 @@ from wipeledger.sources.responses import ORIGIN, explode_reports, parse_response
 from wipeledger.sources.tables import load
 
 
-class BadResponseError(RuntimeError):
-    """Strict triage met a failed or malformed answer."""
-
-
 def triage(responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Give each answer its outcome and report count, and put bad ones in `output/quarantine`.
 
-    With `strict`, any bad answer raises `BadResponseError` and nothing is written.
+    With `strict`, any bad answer raises `InputError` and nothing is written.
     """
     judged = materialize(parse_responses(responses, wanted=()).withColumn("reports", F.size("reports")))
     rejected = rejected_responses(judged)
     if strict and (bad := rejected.select("response_id", "outcome", "reason").first()):
-        raise BadResponseError(f"Response {bad.response_id} is {bad.outcome}: {bad.reason}")
+        raise InputError(f"Response {bad.response_id} is {bad.outcome}: {bad.reason}")
     Table(responses.sparkSession, f"{output}/quarantine").replace(rejected)
     return judged.select("response_id", "control_id", "outcome", "reports")
 

@@ -18,44 +18,46 @@ ACCEPTED_SCATTER = 0.25
 
 
 def learn_grades(batteries: DataFrame) -> DataFrame:
-    """The grading as one row: `means` and `spreads` of MEASURES, and the scaled `centres`, best grade first."""
-    moments = batteries.agg(F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES)), F.count("*"))
-    means, deviations, size = moments.collect()[0]
-    means, spreads = [mean or 0.0 for mean in means], [deviation or 1.0 for deviation in deviations]
-    points = materialize(batteries.groupBy(_scaled(means, spreads).alias("point")).agg(F.count("*").alias("weight")))
-    centres = _cluster(points, total_scatter=size * sum(map(bool, deviations))) if size else []
+    """The grading as one row: the `spreads` that scale MEASURES, and the scaled `centres`, best grade first.
+
+    Scaling gives each measure variance 1. Means are not subtracted, as that changes no distance.
+    """
+    deviations, size = batteries.agg(F.array(*map(F.stddev_pop, MEASURES)), F.count("*")).collect()[0]
+    spreads = [deviation or 1.0 for deviation in deviations]
+    points = materialize(batteries.groupBy(_scaled(spreads).alias("point")).agg(F.count("*").alias("weight")))
+    centres = [row.point for row in points.take(GRADES + 1)]
+    if len(centres) > GRADES:
+        centres = _cluster(points, total_scatter=size * sum(map(bool, deviations)))
 
     health = F.sum(F.col("point")[MEASURES.index("health")] * F.col("weight")) / F.sum("weight")
     groups = points.groupBy(_nearest(F.col("point"), centres).alias("centre")).agg(health.alias("health")).collect()
     best_first = [centres[group.centre] for group in sorted(groups, key=lambda group: -group.health)]
     return batteries.sparkSession.range(1, numPartitions=1).select(
-        F.lit(means).alias("means"),
-        F.lit(spreads).alias("spreads"),
-        F.lit(best_first).cast("array<array<double>>").alias("centres"),
+        F.lit(spreads).alias("spreads"), F.lit(best_first).cast("array<array<double>>").alias("centres")
     )
 
 
 def grade_batteries(batteries: DataFrame, grading: DataFrame) -> DataFrame:
     """Add the `grade`, from 1, of the nearest centre of a learned grading."""
-    means, spreads, centres = grading.first()
-    return batteries.withColumn("grade", _nearest(_scaled(means, spreads), centres) + 1)
+    spreads, centres = grading.first()
+    return batteries.withColumn("grade", _nearest(_scaled(spreads), centres) + 1)
 
 
 def _cluster(points: DataFrame, total_scatter: float) -> list[list[float]]:
     vectors = points.select(array_to_vector("point").alias("features"), "weight")
-    possible = min(GRADES, points.count())
     tries = []
     for seed in range(MAX_STARTS):
         model = KMeans(k=GRADES, weightCol="weight", seed=seed, initSteps=2 + seed, tol=0.005, maxIter=200).fit(vectors)
-        lacking = possible - sum(size > 0 for size in model.summary.clusterSizes)
-        tries.append((lacking, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not lacking and model.summary.trainingCost <= ACCEPTED_SCATTER * total_scatter:
+        empty_groups = GRADES - sum(size > 0 for size in model.summary.clusterSizes)
+        scatter = model.summary.trainingCost
+        tries.append((empty_groups, scatter, [centre.tolist() for centre in model.clusterCenters()]))
+        if not empty_groups and scatter <= ACCEPTED_SCATTER * total_scatter:
             break
     return min(tries)[-1]
 
 
-def _scaled(means: list[float], spreads: list[float]) -> Column:
-    return F.array(*[(F.col(name) - mean) / spread for name, mean, spread in zip(MEASURES, means, spreads)])
+def _scaled(spreads: list[float]) -> Column:
+    return F.array(*[F.col(name) / spread for name, spread in zip(MEASURES, spreads)])
 
 
 def _nearest(point: Column, centres: list[list[float]]) -> Column:

@@ -4,10 +4,10 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.models.training import DEFAULT_CUTOFF, fit_on_categories, save_model, split_by_start
+from wipeledger.models.training import DEFAULT_CUTOFF, fit_on_traits, save_model, split_by_start, traits
 from wipeledger.operators.joins import join_skewed
 from wipeledger.session import materialize, new_folder
 from wipeledger.sources.archive import timed_passes
@@ -15,8 +15,8 @@ from wipeledger.sources.tables import load
 
 STANDARD = "erasure_standard_name"
 CATEGORIES = [STANDARD, "target_type", "manufacturer", "model", "r_workstation"]
-FEATURES = [*CATEGORIES, "size_class", "workload"]
 PRIOR_SECONDS = (120, 600)
+ONE_PASS_FEATURES = 1000
 
 # A modified z-score is a deviation in units of 1.4826 median deviations; beyond 3.5 it counts
 # as an outlier (Iglewicz and Hoaglin, 1993).
@@ -27,21 +27,25 @@ LEAST_DEVIATION = 0.05
 
 def train_duration_model(passes: DataFrame) -> PipelineModel:
     """Regress the logarithm of `seconds`, so that standard, size, model and workstation act as factors."""
-    examples = _with_features(passes.where(F.col("seconds") > 0)).groupBy(*FEATURES).agg(
+    examples = passes.where(F.col("seconds") > 0).groupBy(_traits()).agg(
         F.avg(F.ln("seconds")).alias("label"), F.count("*").alias("weight")
     )
-    learner = LinearRegression(solver="l-bfgs", tol=1e-4)
-    return fit_on_categories(learner, examples, FEATURES, [math.log(prior) for prior in PRIOR_SECONDS], shrinkage=1.0)
+    return fit_on_traits(_learner, examples, [math.log(prior) for prior in PRIOR_SECONDS], shrinkage=1.0)
 
 
 def score_duration(model: PipelineModel, devices: DataFrame) -> DataFrame:
     """Add `predicted_seconds` to rows that have CATEGORIES and `capacity_bytes`."""
-    return model.transform(_with_features(devices)).select(*devices.columns, F.exp("prediction").alias("predicted_seconds"))
+    scored = model.transform(devices.select("*", _traits()))
+    return scored.select(*devices.columns, F.exp("prediction").alias("predicted_seconds"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    sized = rows.withColumn("size_class", F.rint(F.log2("capacity_bytes")).cast("string"))
-    return sized.withColumn("workload", F.to_json(F.array(STANDARD, "size_class")))
+def _traits() -> Column:
+    size_class = F.rint(F.log2("capacity_bytes")).cast("string")
+    return traits(*CATEGORIES, size_class=size_class, workload=F.concat_ws("|", STANDARD, size_class))
+
+
+def _learner(features: int) -> LinearRegression:
+    return LinearRegression(solver="normal" if features <= ONE_PASS_FEATURES else "l-bfgs", tol=1e-4)
 
 
 def _quality(scored: DataFrame) -> dict:

@@ -4,11 +4,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions.values import whole_number
-from wipeledger.models.training import DEFAULT_CUTOFF, fit_on_categories, save_model, split_by_start
+from wipeledger.models.training import DEFAULT_CUTOFF, fit_on_traits, save_model, split_by_start, traits
 from wipeledger.session import materialize, new_folder
 from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.tables import load
@@ -25,27 +25,25 @@ CATEGORIES = [
     "r_workstation",
 ]
 HEALTH = "battery_capacity_health_level"
-FEATURES = [*CATEGORIES, "health_band", "locks_on_target"]
 
 
 def train_risk_model(erasures: DataFrame) -> PipelineModel:
     """Fit a logistic regression on erasures that have CATEGORIES, HEALTH and `passed`."""
     label = (~F.col("passed")).cast("double").alias("label")
-    examples = _with_features(erasures).groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
-    return fit_on_categories(LogisticRegression(tol=1e-4), examples, FEATURES, prior_labels=[0.0, 1.0], shrinkage=8.0)
+    examples = erasures.groupBy(_traits(), label).agg(F.count("*").alias("weight"))
+    return fit_on_traits(lambda _: LogisticRegression(maxIter=20), examples, prior_labels=[0.0, 1.0], shrinkage=8.0)
 
 
 def score_risk(model: PipelineModel, devices: DataFrame) -> DataFrame:
     """Add the `risk`, from 0 to 1, to rows that have CATEGORIES and HEALTH."""
-    scored = model.transform(_with_features(devices))
+    scored = model.transform(devices.select("*", _traits()))
     return scored.select(*devices.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    health_band = F.floor(whole_number(F.col(HEALTH)) / 10).cast("string")
+def _traits() -> Column:
     # A lock hinders the erasure of the device's own storage more than that of a card in it.
-    locks_on_target = F.to_json(F.array("target_type", "find_my_iphone", "mdm_status"))
-    return rows.withColumns({"health_band": health_band, "locks_on_target": locks_on_target})
+    locks_on_target = F.concat_ws("|", "target_type", "find_my_iphone", "mdm_status")
+    return traits(*CATEGORIES, health_band=F.floor(whole_number(F.col(HEALTH)) / 10), locks_on_target=locks_on_target)
 
 
 def _quality(scored: DataFrame) -> dict:

@@ -1,11 +1,11 @@
-"""What the predictive models share: the split by time, hashed features, and how they are saved."""
+"""What the predictive models share: the split by time, one-hot features, and how they are saved."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions.times import time_literal
@@ -13,7 +13,9 @@ from wipeledger.session import materialize
 from wipeledger.sinks.versions import VersionedFolder
 
 DEFAULT_CUTOFF = "2024-05-15"
-HASHED_FEATURES = 2**15
+MAX_TRAITS = 2**17
+
+log = logging.getLogger(__name__)
 
 
 def split_by_start(erasures: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -23,26 +25,41 @@ def split_by_start(erasures: DataFrame, cutoff: str) -> tuple[DataFrame, DataFra
     return dated.where(earlier), dated.where(~earlier)
 
 
-def fit_on_categories(
-    learner: Estimator, examples: DataFrame, features: Sequence[str], prior_labels: Sequence[float], shrinkage: float
+def traits(*columns: str, **derived: Column) -> Column:
+    """A row's categories as texts like `model=A1`; a null has no trait."""
+    values = {name: F.col(name) for name in columns} | derived
+    texts = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]
+    return F.array_compact(F.array(*texts)).alias("traits")
+
+
+def fit_on_traits(
+    learner_for: Callable[[int], Estimator], examples: DataFrame, prior_labels: Sequence[float], shrinkage: float
 ) -> PipelineModel:
-    """Fit a linear learner on text `features`, a `label` and a `weight`.
+    """Fit a linear learner, chosen by the number of features, on `traits`, `label` and `weight`.
 
-    Hashing needs no list of categories, and a null or unseen one contributes nothing. `shrinkage`
-    pulls the effect of rare categories towards zero. One featureless example per prior label keeps
-    the fit defined when there is no history, or only one outcome in it.
+    The most common traits become features, so an unseen one contributes nothing. `shrinkage` pulls
+    the effect of rare traits towards zero. One example without traits per prior label keeps the fit
+    defined when there is no history, or only one outcome in it.
     """
-    priors = examples.sparkSession.range(1).select(F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(1).alias("weight"))
-    training = materialize(examples.unionByName(priors.coalesce(1), allowMissingColumns=True))
-    total_weight = training.agg(F.sum("weight")).collect()[0][0]
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    learner.setParams(weightCol="weight", standardization=False, regParam=shrinkage / total_weight)
-    return Pipeline(stages=[hasher, learner]).fit(training)
+    priors = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array().cast("array<string>").alias("traits"),
+        F.explode(F.lit(list(prior_labels))).alias("label"),
+        F.lit(1).alias("weight"),
+    )
+    training = materialize(examples.unionByName(priors))
+    # The empty text is no trait. Added to every example, it yields the total weight and comes first.
+    held = training.select(F.explode(F.array_append("traits", "")).alias("trait"), "weight")
+    weights = held.groupBy("trait").agg(F.sum("weight").alias("weight"))
+    common = weights.orderBy(F.desc("weight"), "trait").take(MAX_TRAITS)
+    encoder = CountVectorizerModel.from_vocabulary([row.trait for row in common], "traits", "features")
+    learner = learner_for(len(common))
+    learner.setParams(weightCol="weight", standardization=False, regParam=shrinkage / common[0].weight)
+    return PipelineModel([encoder, learner.fit(encoder.transform(training))])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, quality: dict, path: str) -> None:
     """Publish the model as the newest version at `path`, with its quality in the version's note."""
-    logging.getLogger(__name__).info("Quality of %s: %s", path, quality)
+    log.info("Quality of %s: %s", path, quality)
     VersionedFolder(spark, path).publish(model.save, quality=quality)
 
 

@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -
             break
         # A node has at most one row per block, which bounds this window.
         chosen = materialize(roots.withColumn("parent", F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))))
-        passes.append(chosen.where(F.col("root") == F.col("parent")).select("node", "root"))
+        passes.append(chosen.where(F.col("root") == F.col("parent")).select("node", "root").distinct())
         bridges = chosen.where(F.col("root") != F.col("parent")).select("root", "parent")
         edges = materialize(bridges.distinct().toDF("a", "b"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wipeledger.session import materialize, task_count
@@ -13,41 +13,54 @@ ROW_OVERHEAD_BYTES = 64
 MAX_HOT_KEYS = 10_000
 
 
+class Lookup:
+    """The side of a join that has few rows per key, computed and measured once.
+
+    If it is small it is broadcast. Otherwise the other side's hot keys are split into pieces,
+    and only their partners are repeated for each piece.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.rows = materialize(rows)
+        self.on = list(on)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+        self.is_small = (self.rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+
+    def join(
+        self, left: DataFrame, how: str = "inner", *, spread_by: Sequence[str], condition: Column | None = None
+    ) -> DataFrame:
+        """Join as `inner`, `left`, `semi` or `anti`. `spread_by` tells apart the left rows of one key."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"Repeating the lookup's rows would falsify a {how} join")
+        if self.is_small:
+            right, keys = F.broadcast(self.rows), self.on
+        else:
+            left, right = self._salted(left, spread_by)
+            keys = [*self.on, "_piece"]
+        theirs = {key: f"_lookup_{key}" for key in keys}
+        matches = [F.col(key) == F.col(theirs[key]) for key in keys] + ([] if condition is None else [condition])
+        return left.join(right.withColumnsRenamed(theirs), matches, how).drop("_piece", *theirs.values())
+
+    def _salted(self, left: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        # A piece is a quarter of a task's share. Keys beyond the MAX_HOT_KEYS largest join in one
+        # piece; each of them holds under 1/MAX_HOT_KEYS of the rows.
+        sizes = materialize(left.groupBy(F.xxhash64(*self.on).alias("_hash")).count())
+        piece_size = (sizes.agg(F.sum("count")).collect()[0][0] or 0) // (4 * task_count(left.sparkSession)) + 1
+        largest = sizes.where(F.col("count") > piece_size).orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS)
+        hot = F.broadcast(largest.select("_hash", F.ceil(F.col("count") / piece_size).alias("_pieces")))
+
+        def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+            counted = side.withColumn("_hash", F.xxhash64(*self.on)).join(hot, "_hash", "left")
+            return counted.withColumn("_piece", piece).drop("_hash", "_pieces")
+
+        pieces = F.coalesce("_pieces", F.lit(1))
+        dealt = with_piece(left, F.pmod(F.xxhash64(*spread_by), pieces))
+        return dealt, with_piece(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def join_skewed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join `left` to a side with few rows per key; `how` is inner, left, semi or anti.
-
-    `right` is computed and measured first. If it is small it is broadcast. Otherwise the rows
-    of each hot key are dealt out by their `spread_by` columns, and its partners are repeated.
-    """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"Repeating the right side would falsify a {how} join")
-    right = materialize(right)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on), how)
-    return _salted_join(left, right, list(on), how, spread_by)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured size of `rows` is within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
-
-
-def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    # A key is split into as many pieces as it would fill tasks. Keys beyond the MAX_HOT_KEYS
-    # largest join unsplit, and each of them holds under 1/MAX_HOT_KEYS of the rows.
-    sizes = materialize(left.groupBy(F.xxhash64(*on).alias("_key")).count())
-    share = (sizes.agg(F.sum("count")).collect()[0][0] or 1) / task_count(left.sparkSession)
-    largest = sizes.where(F.col("count") > share).orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)
-    hot = F.broadcast(largest.select("_key", F.ceil(F.col("count") / share).alias("_pieces")))
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left").drop("_key")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(*spread_by), pieces))
-    repeated = with_pieces(right).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*on, "_piece"], how).drop("_piece")
+    """Join `left`, which may have hot keys, to a `Lookup` of `right`."""
+    return Lookup(right, on).join(left, how, spread_by=spread_by)

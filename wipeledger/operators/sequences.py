@@ -30,7 +30,7 @@ class Sum:
         return F.sum(self.value)
 
     def combine(self, within: Column, beyond: Column) -> Column:
-        return F.coalesce(within, F.lit(0)) + F.coalesce(beyond, F.lit(0))
+        return F.coalesce(beyond, within) if self.whole_key else F.zeroifnull(within) + F.zeroifnull(beyond)
 
 
 @dataclass(frozen=True)
@@ -95,11 +95,25 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures:
 
     Rows that tie in `order` stay in one slice, so the order should end in an identifier.
     """
-    ranged = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged).withColumn("_key", F.struct(*key) if key else F.lit(0))
+    ranged = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+    is_cut = ranged.rdd.getNumPartitions() > 1
+    piece = ["_slice", *key] if is_cut or not key else key
+    scanned = ranged.withColumns({name: one.over(one.value, piece, order) for name, one in measures.items()})
+    beyond = dict.fromkeys(measures, F.lit(None))
+    if is_cut:
+        whole_key = F.struct(*key) if key else F.lit(0)
+        carried = _carried_over_cuts(ranged.withColumn("_key", whole_key), order, measures)
+        scanned = scanned.withColumn("_key", whole_key).join(F.broadcast(carried), ["_slice", "_key"], "left")
+        beyond = {name: F.col("_beyond")[name] for name in measures}
+    return scanned.select(*rows.columns, *[one.combine(F.col(name), beyond[name]).alias(name) for name, one in measures.items()])
+
+
+def _carried_over_cuts(sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What its other slices add to a key's measures.
+
+    Only a slice's first and last key can cross a cut, so all that is broadcast is two rows a slice.
+    """
     piece = ["_slice", "_key"]
-
-    # Only a slice's first and last key can cross a cut, so each broadcast has at most two rows a slice.
     outer_keys = sliced.groupBy("_slice").agg(F.array(F.min("_key"), F.max("_key")).alias("_keys"))
     at_cuts = outer_keys.select("_slice", F.explode("_keys").alias("_key"))
     summaries = (
@@ -108,11 +122,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures:
         .agg(*[measure.of_slice(order).alias(name) for name, measure in measures.items()])
     )
     beyond = [measure.over(F.col(name), ["_key"], ["_slice"]).alias(name) for name, measure in measures.items()]
-    carried = summaries.select(*piece, F.struct(*beyond).alias("_beyond"))
-
-    within = sliced.withColumns({name: measure.over(measure.value, piece, order) for name, measure in measures.items()})
-    whole = {name: measure.combine(F.col(name), F.col("_beyond")[name]) for name, measure in measures.items()}
-    return within.join(F.broadcast(carried), piece, "left").withColumns(whole).drop(*piece, "_beyond")
+    return summaries.select(*piece, F.struct(*beyond).alias("_beyond"))
 
 
 def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str, ids: str, after: bool = False) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.functions.arrays import digest
-from wipeledger.functions.fields import PATHS, paths_of, pick
+from wipeledger.errors import InputError
+from wipeledger.functions.fields import PATHS, fingerprint, paths_of, pick
 from wipeledger.functions.values import is_pass
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.layout import explode_numbered, spread
-from wipeledger.operators.records import explode_fields, report_field
+from wipeledger.operators.records import explode_fields, explode_records, report_field
 from wipeledger.operators.sequences import last_before, scan
+from wipeledger.operators.units import SOURCE_COLUMNS
 from wipeledger.session import materialize
 from wipeledger.sources.reports import (
     each_once,
@@ -47,6 +48,26 @@ def unerased_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_unit_inputs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Find the erasures whose unit would show `None` or `nan`, or whose disk could not be matched.
+
+    One row per erasure and needed `path` that is `empty` or `absent`. `disk.type` is needed of every
+    disk of a report that has several. With `strict`, any such row raises `InputError`.
+    """
+    needed, disk_type = paths_of("document_id", *SOURCE_COLUMNS), PATHS["disk_type"]
+    reports = report_extracts(load(spark, data_dir, "reports"), [*needed, disk_type])
+    untyped = (F.size("report.disk") > 1) & ~F.forall("report.disk", lambda disk: F.map_contains_key(disk, disk_type))
+    fields, path = F.col("fields"), F.col("path")
+    unfilled = F.filter(F.lit(needed), lambda one: fields[one].isNull())
+    lacking = F.array_compact(F.array_append(unfilled, F.when(F.col("untyped"), disk_type)))
+    gap = F.when((path != disk_type) & F.map_contains_key(fields, path), "empty").otherwise("absent")
+    records = explode_records(reports.withColumn("untyped", untyped))
+    gaps = records.withColumn("path", F.explode(lacking)).select("report_id", "erasure_no", path, gap.alias("gap"))
+    if strict and (first := gaps.first()):
+        raise InputError(f"In report {first.report_id}, {first.path} is {first.gap}")
+    return gaps
+
+
 def document_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that changed from one report of a document to the next.
 
@@ -88,13 +109,13 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     description = ".".join(section_routes(spark)["description"]).lower()
     log = f"{description}.document_log."
     values = F.col("report")
-    content = F.map_entries(F.map_filter(values, lambda path, _: ~path.startswith(log)))
+    content = F.transform_values(values, lambda path, texts: F.when(~path.startswith(log), F.array_join(texts, "\0")))
     extracts = only_sound(parse_values(spread(load(spark, data_dir, "reports")))).select(
         *ARRIVAL,
         "report_uuid",
         F.try_element_at(values[f"{description}.document_id"], F.lit(-1)).alias("document_id"),
         F.try_element_at(values[f"{log}log_entry.integrity"], F.lit(-1)).alias("integrity"),
-        digest(F.sort_array(content)).alias("content"),
+        fingerprint(content).alias("content"),
     )
     signed = materialize(each_once(extracts))
     uses = signed.groupBy("integrity").agg(F.min(F.struct(*ARRIVAL, "content")).alias("first"), F.count("*").alias("uses"))

@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions import xml_tree
-from wipeledger.functions.fields import CAPPED_PATHS, PATHS, capped, paths_of, pick
+from wipeledger.functions.fields import CAPPED_PATHS, PATHS, capped, fingerprint, paths_of, pick
 from wipeledger.functions.text_udf import read_text
-from wipeledger.operators.layout import explode_numbered
+from wipeledger.operators.dedup import keep_first
+from wipeledger.operators.layout import explode_numbered, spread
 from wipeledger.operators.records import attached_disks, disk_groups, explode_fields, explode_records
-from wipeledger.sources.reports import each_once, inspect_reports, report_extracts, whole_reports
+from wipeledger.operators.wide import discover_paths, widen
+from wipeledger.session import materialize
+from wipeledger.sources.reports import (
+    each_once,
+    inspect_reports,
+    only_sound,
+    parse_reports,
+    report_extracts,
+    whole_reports,
+)
 from wipeledger.sources.tables import load
 
 
@@ -41,6 +51,23 @@ def build_erasure_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("report_id", "erasure_no", F.explode("fields").alias("path", "value"))
 
 
+def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool = False) -> DataFrame:
+    """Give the cleaned erasure records of all reports as one table with a column per field path.
+
+    Of equal records the first stays. Unless `repeats_only`, records without a document id are dropped
+    and the capped user fields are cut. Columns stand in the order in which their paths first appear.
+    """
+    order, fields = ["report_id", "erasure_no"], F.col("fields")
+    parsed = only_sound(parse_reports(spread(load(spark, data_dir, "reports"))))
+    records = explode_records(parsed).select(*order, fields, fingerprint(fields).alias("fingerprint"))
+    kept = keep_first(records, ["fingerprint"], order).drop("fingerprint")
+    if not repeats_only:
+        named = kept.where(fields[PATHS["document_id"]].isNotNull())
+        kept = named.withColumn("fields", F.transform_values(fields, capped))
+    kept = materialize(kept)
+    return widen(kept, discover_paths(kept, order)).withColumn("other_fields", F.to_json("other_fields"))
+
+
 def match_erasure_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by which rule each erasure gets its disk, and where that disk has another serial."""
     reports = report_extracts(load(spark, data_dir, "reports"), ["disk", *paths_of("target_type", "target_serial")])

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wipeledger.functions.fields import filled_count, paths_of, pick
 from wipeledger.operators.records import explode_records, report_field
-from wipeledger.operators.search import SITE_PATHS, match_controls
+from wipeledger.operators.search import SITE_PATHS, SiteSearch
 from wipeledger.session import materialize, run_together
 from wipeledger.sinks.tables import Table
 from wipeledger.sources.archive import SITE
-from wipeledger.sources.controls import only_valid, parse_controls
+from wipeledger.sources.controls import parse_controls
 from wipeledger.sources.reports import mark_rejects, parse_reports, rejection_reason, rejects
 from wipeledger.sources.tables import load
 from wipeledger.streaming.runner import AggregateJob, StreamJob, first_arrivals
@@ -73,7 +73,7 @@ class ReportRouter(StreamJob):
 
     def __init__(self, controls: DataFrame, output: str | None = None):
         super().__init__(controls.sparkSession, output)
-        self.controls = materialize(only_valid(parse_controls(controls)))
+        self.search = SiteSearch(parse_controls(controls))
         self.routed = Table(self.spark, f"{self.output}/routed", partition_by=["control_id"], cluster_by=["report_id"])
         self.unrouted = Table(self.spark, f"{self.output}/unrouted")
         self.quarantine = Table(self.spark, f"{self.output}/quarantine")
@@ -83,7 +83,7 @@ class ReportRouter(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = materialize(batch.withColumnRenamed("fault", "reason"))
-        matched = match_controls(reports.where(F.isnull("reason")), self.controls, "left")
+        matched = self.search.match(reports.where(F.isnull("reason")), "left")
         sound = matched.withColumn("route", F.coalesce("mode", F.lit("unrouted"))).drop("report", "reason", "mode", "since")
         run_together(
             batch.sparkSession,

@@ -1,5 +1,6 @@
 """How landed files become a stream, and how a stream is run so that it can resume."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wipeledger.session import new_folder, task_count
 from wipeledger.sinks.files import Files
-from wipeledger.sinks.tables import KeyedTable, Table
+from wipeledger.sinks.tables import KeyedTable
+from wipeledger.sinks.versions import VersionedFolder
 from wipeledger.sources.tables import SCHEMAS, load, table_path
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -35,10 +37,13 @@ def table_as_stream(spark: SparkSession, data_dir: str, table: str, work_folder:
     if Files(spark, path).is_folder(path):
         return landed_files(spark, path, table)
     cores = spark.sparkContext.defaultParallelism
-    pieces = Table(spark, work_folder)
-    if not pieces.exists():
-        pieces.replace(load(spark, data_dir, table).repartition(REPLAY_BATCHES * cores))
-    return landed_files(spark, pieces.folder.current_paths()[0], table, files_per_batch=cores)
+    pieces = VersionedFolder(spark, work_folder)
+    if not pieces.current_paths():
+        rows = load(spark, data_dir, table)
+        pieces.publish(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (REPLAY_BATCHES * cores))).parquet)
+    [folder] = pieces.current_paths()
+    files = sum(name.endswith(".parquet") for name in Files(spark, folder).names_in(folder))
+    return landed_files(spark, folder, table, files_per_batch=math.ceil(files / REPLAY_BATCHES))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
