@@ -23,7 +23,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[4]", settings)

@@ -41,7 +41,8 @@ def salvage_broken_responses(tables: Tables):
     delivered = {report.get(DOCUMENT) for answer in tables.responses for report in answer.reports} - {None}
     for answer in tables.responses:
         for number, report in numbered(model.salvaged_reports(answer.body) if answer.outcome == "malformed" else []):
-            yield answer.response_id, number, report.get(DOCUMENT), len(report.erasures), report.get(DOCUMENT) in delivered
+            document = report.get(DOCUMENT)
+            yield answer.response_id, number, document, len(report.erasures), document in delivered
 
 
 @expected
@@ -65,7 +66,9 @@ def repull_overlap(tables: Tables):
 @expected
 def pull_outages(tables: Tables):
     for control_id, answers in grouped(tables.responses, lambda answer: answer.control_id).items():
-        runs = [(bad, list(run)) for bad, run in groupby(answers, lambda answer: answer.outcome in ("failed", "malformed"))]
+        runs = [
+            (bad, list(run)) for bad, run in groupby(answers, lambda answer: answer.outcome in ("failed", "malformed"))
+        ]
         for (bad, run), (_, following) in pairwise([*runs, (False, None)]):
             if bad:
                 yield control_id, run[0].response_id, run[0].fetched_at, len(run), following and following[0].fetched_at
@@ -73,7 +76,11 @@ def pull_outages(tables: Tables):
 
 @expected
 def export_unit_files(tables: Tables):
-    units = [(answer.control_id, model.unit_of(record)) for answer in tables.responses for record in model.first_of_equal(answer.records)]
+    units = [
+        (answer.control_id, model.unit_of(record))
+        for answer in tables.responses
+        for record in model.first_of_equal(answer.records)
+    ]
     folder = {(control_id, model.name_of(unit)): unit for control_id, unit in units}
     return [(*key, *unit.values()) for key, unit in folder.items()]
 
@@ -112,7 +119,12 @@ def stream_response_health(tables: Tables):
 
 @expected
 def normalise_node_names(tables: Tables):
-    nodes = [node for report in tables.reports for tag in ("entry", "entries") for node in report.root.getElementsByTagName(tag)]
+    nodes = [
+        node
+        for report in tables.reports
+        for tag in ("entry", "entries")
+        for node in report.root.getElementsByTagName(tag)
+    ]
     names = Counter((node.tagName, node.getAttribute("name")) for node in nodes if node.hasAttribute("name"))
     for (tag, name), count in names.items():
         yield tag, name, model.implied_tag(name) or tag, bool(model.implied_tag(name)), count
@@ -121,13 +133,15 @@ def normalise_node_names(tables: Tables):
 @expected
 def flatten_report_fields(tables: Tables):
     for report in tables.reports:
-        yield from [(report.report_id, *item, *field) for item, fields in report.items.items() for field in fields.items()]
+        for item, fields in report.items.items():
+            yield from [(report.report_id, *item, *field) for field in fields.items()]
 
 
 @expected
 def build_erasure_records(tables: Tables):
     for report in tables.reports:
-        yield from [(report.report_id, number, *field) for number, record in numbered(report.records) for field in record.items()]
+        for number, record in numbered(report.records):
+            yield from [(report.report_id, number, *field) for field in record.items()]
 
 
 @expected
@@ -135,7 +149,8 @@ def match_erasure_disks(tables: Tables):
     for report in tables.reports:
         for number, record in numbered(report.records):
             attached = len(report.attached(record))
-            several = "no_target_type" if "erasure.target.type" not in record else "matched" if attached else "unmatched"
+            by_type = "matched" if attached else "unmatched"
+            several = by_type if "erasure.target.type" in record else "no_target_type"
             rule = {0: "no_disk", 1: "only_disk"}.get(len(report.disks), several)
             disk = [record.get(f"disk.{name}") for name in ("type", "serial", "capacity", "vendor")]
             serials = {record.get(SERIAL), record.get("disk.serial")} - {None}
@@ -174,7 +189,9 @@ def truncate_user_fields(tables: Tables):
 def unerased_disks(tables: Tables):
     for report in tables.reports:
         for number, disk in numbered(report.disks):
-            states = [one.get(STATE) for one in report.erasures if one.get(SERIAL) and one[SERIAL] == disk.get("disk.serial")]
+            states = [
+                one.get(STATE) for one in report.erasures if one.get(SERIAL) and one[SERIAL] == disk.get("disk.serial")
+            ]
             if "Successful" not in states:
                 details = map(disk.get, ("disk.type", "disk.serial", "disk.capacity"))
                 yield report.report_id, number, report.get(DOCUMENT), *details, len(states)
@@ -194,7 +211,9 @@ def audit_unit_inputs(tables: Tables):
 @expected
 def build_wide_records(tables: Tables):
     reports = sorted(tables.reports, key=lambda report: report.report_id)
-    records = [(report.report_id, *one) for report in reports if report.get(DOCUMENT) for one in numbered(report.records)]
+    records = [
+        (report.report_id, *one) for report in reports if report.get(DOCUMENT) for one in numbered(report.records)
+    ]
     kept = model.first_of_equal(records, lambda one: one[-1])
     lengths = {path: 4000 if path in CAPPED_PATHS else None for *_, record in kept for path in record}
     for *origin, record in kept:
@@ -208,7 +227,9 @@ def documents(tables: Tables) -> dict:
 @expected
 def document_revision_changes(tables: Tables):
     def cells(report) -> dict:
-        return {(item[1], path): value for item, fields in report.items.items() for path, value in fields.items() if value}
+        return {
+            (item[1], path): value for item, fields in report.items.items() for path, value in fields.items() if value
+        }
 
     for document, reports in documents(tables).items():
         for earlier, later in pairwise(reports):
@@ -230,7 +251,8 @@ def merge_revised_documents(tables: Tables):
     reissued, archived = documents(tables), {row.document_id for row in tables.archive}
     for row in tables.archive:
         if row.document_id not in reissued:
-            yield "archive", row.record_id, 0, row.document_id, row.target_serial, row.erasure_state, row.start_time, row.comments
+            values = row.document_id, row.target_serial, row.erasure_state, row.start_time, row.comments
+            yield "archive", row.record_id, 0, *values
     for document, (*_, newest) in reissued.items():
         for number, record in numbered(newest.records):
             origin = "revised" if document in archived else "new"
@@ -248,7 +270,8 @@ def field_drift_by_version(tables: Tables):
     for earlier, later in pairwise(sorted(by_version, key=lambda version: (*map(int, version.split(".")), version))):
         for path in holders[earlier].keys() ^ holders[later].keys():
             version, change = (later, "appeared") if path in holders[later] else (earlier, "vanished")
-            yield later, path, earlier, change, holders[version][path], holders[version][path] / len(by_version[version])
+            count = holders[version][path]
+            yield later, path, earlier, change, count, count / len(by_version[version])
 
 
 @expected
@@ -257,7 +280,12 @@ def installed_program_counts(tables: Tables):
         return ["", *map(model.text_of, model.find(program, tag))][-1] or None
 
     entries = [
-        (report.get("software.operating_system.name"), last(program, "name"), report.report_id, last(program, "version"))
+        (
+            report.get("software.operating_system.name"),
+            last(program, "name"),
+            report.report_id,
+            last(program, "version"),
+        )
         for report in tables.reports
         for program in model.find(report.root, "report_data/software_report/operating_system/programs/program")
     ]
@@ -272,7 +300,8 @@ def land_reports_by_site_day(tables: Tables):
         xml, report = row.report_xml, sound.get(row.report_id)
         status = "stored" if report else "empty" if not xml else "not_a_report" if model.root_of(xml) else "malformed"
         site = [report and report.get(path) for path in (LOCATION, PLACE)]
-        yield row.report_id, status, row.report_date and row.report_date.date(), *site, None if xml is None else len(xml)
+        day = row.report_date and row.report_date.date()
+        yield row.report_id, status, day, *site, None if xml is None else len(xml)
 
 
 @expected
@@ -288,12 +317,16 @@ def prior_erasure_lookup(tables: Tables):
     def identify(serial: str | None, time: str | None) -> tuple:
         return serial and serial.replace("IMEI:", ""), model.exact_time(time, "%Y-%m-%dT%H:%M:%S%z")
 
-    archived = grouped([(*identify(row.target_serial, row.erasure_timestamp), row) for row in tables.archive], lambda one: one[0])
+    archived = grouped(
+        [(*identify(row.target_serial, row.erasure_timestamp), row) for row in tables.archive], lambda one: one[0]
+    )
     for report in tables.reports:
         for number, erasure in numbered(report.erasures):
             serial, at = identify(erasure.get(SERIAL), erasure.get("erasure.timestamp"))
             same = archived.get(serial, []) if serial and at else []
-            earlier = [(row.record_id, time, row.erasure_state, row.r_location) for _, time, row in same if time and time < at]
+            earlier = [
+                (row.record_id, time, row.erasure_state, row.r_location) for _, time, row in same if time and time < at
+            ]
             prior = max(earlier, key=lambda one: (one[1], -one[0]), default=[None] * 4)
             yield report.report_id, number, serial, at, *prior
 
@@ -360,7 +393,8 @@ def suggest_control_bounds(tables: Tables):
         if reports := [report for report in tables.reports if selects(control, report)]:
             delay = max(0, *[(report.received_at - report.report_date) // second for report in reports])
             bound = max(control.since, reports[-1].received_at - delay * second)
-            yield control.control_id, control.since, delay, bound, len(reports), sum(one.report_date < bound for one in reports)
+            skipped = sum(report.report_date < bound for report in reports)
+            yield control.control_id, control.since, delay, bound, len(reports), skipped
 
 
 def request_matches(tables: Tables):
@@ -390,14 +424,18 @@ def export_request_csv(tables: Tables):
     for request, report, values in request_matches(tables):
         cells = [request.sub_delimiter.join(values.get(path.lower(), [])) for path in request.columns]
         special = (request.delimiter, '"', "\r", "\n")
-        quoted = ['"' + cell.replace('"', '""') + '"' if any(mark in cell for mark in special) else cell for cell in cells]
+        quoted = [
+            '"' + cell.replace('"', '""') + '"' if any(mark in cell for mark in special) else cell for cell in cells
+        ]
         if cells:
             yield request.request_id, report.report_id, request.delimiter.join(quoted)
 
 
 @expected
 def import_raw_export_files(tables: Tables):
-    return [(unit.file.file_id, unit.unit_no, *field, unit.at) for unit in tables.raw_units for field in unit.fields.items()]
+    return [
+        (unit.file.file_id, unit.unit_no, *field, unit.at) for unit in tables.raw_units for field in unit.fields.items()
+    ]
 
 
 @expected
@@ -437,7 +475,8 @@ def validate_unit_files(tables: Tables):
             verdict = "wrong_result"
         else:
             verdict = "ok" if file.file_name == model.name_of(unit) else "wrong_name"
-        yield file.file_name, verdict, len(set(model.UNIT_TAGS) - set(tags)), sum(tag not in model.UNIT_TAGS for tag in tags)
+        unknown = [tag for tag in tags if tag not in model.UNIT_TAGS]
+        yield file.file_name, verdict, len(set(model.UNIT_TAGS) - set(tags)), len(unknown)
 
 
 @expected
@@ -486,7 +525,9 @@ def trace_swapped_parts(tables: Tables):
     locked = {row.system_serial for row in tables.archive if row.system_serial and row.find_my_iphone == "On"}
     reached, front = {}, [(0, device, device) for device in locked]
     while front:
-        fresh = {device: (hops, source) for hops, source, device in sorted(front, reverse=True) if device not in reached}
+        fresh = {
+            device: (hops, source) for hops, source, device in sorted(front, reverse=True) if device not in reached
+        }
         reached |= fresh
         front = [(hops + 1, source, other) for device, (hops, source) in fresh.items() for other in neighbours(device)]
     return [(device, *way) for device, way in reached.items()]

@@ -20,7 +20,8 @@ UNIT_TAGS = """
     TRANSACTION_ID FMIP_STATUS COLOR CAPACITY CARRIER CUSTOM_CARRIER SERIAL_NUMBER2 PLATFORM STATUS
     PERFORM_FIRMWARE_CHECK CARRIER_ALIAS
 """.split()
-DOCUMENT, SERIAL, STATE, START = "description.document_id", "erasure.target.serial", "erasure.state", "erasure.start_time"
+DOCUMENT = "description.document_id"
+SERIAL, STATE, START = "erasure.target.serial", "erasure.state", "erasure.start_time"
 LOCATION, PLACE, COMMENTS = (f"user_data.fields.{name}" for name in ("r_location", "r_place", "comments"))
 COPIED_TO_UNIT = {
     "TIMESTAMP": START,
@@ -287,7 +288,9 @@ class Tables:
     @cached_property
     def raw_units(self) -> list[SimpleNamespace]:
         return [
-            SimpleNamespace(file=file, unit_no=number, fields=fields, at=exact_time(file.file_name[-18:-4], "%m%d%Y%H%M%S"))
+            SimpleNamespace(
+                file=file, unit_no=number, fields=fields, at=exact_time(file.file_name[-18:-4], "%m%d%Y%H%M%S")
+            )
             for file in self.rows("raw_export_files")
             for number, fields in enumerate(raw_units(file.content), start=1)
         ]

@@ -23,7 +23,7 @@ def folder_value(file: Path) -> int:
 def test_fixed_units_read_back_equal_to_the_result_also_after_a_rerun(spark, data_dir, output, export):
     export(spark, data_dir, output)
     result = rows(export(spark, data_dir, output), "control_id", *UNIT_TAGS)
-    files = published_files(spark, f"{output}/units")
+    files = Path(output).glob("units/**/part-*")
     written = [(folder_value(file), unit_fields(unit)) for file in files for unit in written_units([file])]
     assert sorted(written) == [(control_id, list(zip(UNIT_TAGS, texts))) for control_id, *texts in result]
 
@@ -80,7 +80,8 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(spark, dat
         expected = [list(unit.items()) for unit in brute_force.control_run(tables, one)[-1]]
         assert sorted(map(unit_fields, written_units(files))) == sorted(expected)
     originals = {row.control_id: row.control_json for row in tables.rows("job_controls")}
-    assert dict(rows(Table(spark, f"{output}/_controls").read())) == {one.control_id: originals[one.control_id] for one in valid}
+    saved = dict(rows(control_jobs.saved_controls(spark, output).read()))
+    assert saved == {one.control_id: originals[one.control_id] for one in valid}
     assert len(caplog.messages) == len(tables.controls)
     assert not list(Path(output).glob("_staging*"))
 
@@ -94,7 +95,9 @@ def test_a_results_path_cannot_leave_the_output_root(results_path, folder):
 
 
 def test_a_strict_run_serves_the_valid_controls_and_then_names_the_others(spark, output):
-    controls = frame(spark, "job_controls", [control(1), control(2, report_date="soon"), control(3, report_place="Idle")])
+    controls = frame(
+        spark, "job_controls", [control(1), control(2, report_date="soon"), control(3, report_place="Idle")]
+    )
     with pytest.raises(InputError, match=r"\[2\]"):
         control_jobs.run_jobs(controls, frame(spark, "reports", [report(1, report_xml())]), output, strict=True)
     assert len(written_units(published_files(spark, f"{output}/out/1/control_id=1"))) == 1

@@ -35,7 +35,8 @@ def test_a_folder_of_answers_splits_like_the_table_and_each_report_keeps_its_xml
     assert_same_rows(result, brute_force.scan_report_files(tables))
 
     reports = {answer.response_id: answer.reports for answer in tables.responses}
-    for response_id, number, xml in rows(Table(spark, f"{output}/reports").read(), "response_id", "report_no", "report_xml"):
+    stored = Table(spark, f"{output}/reports").read()
+    for response_id, number, xml in rows(stored, "response_id", "report_no", "report_xml"):
         assert plain_model.Report(plain_model.root_of(xml)).items == reports[response_id][number - 1].items
 
 
@@ -43,14 +44,17 @@ def test_salvaged_reports_are_ready_for_loading(spark, output):
     whole = report_xml("kept", fields={"comments": "a & b\r"})
     responses.salvage(frame(spark, "api_responses", [response(1, body=f"<root>{whole}{whole[:-3]}")]), output)
     [(xml,)] = rows(Table(spark, f"{output}/reports").read(), "report_xml")
-    assert plain_model.Report(plain_model.root_of(xml)).records == plain_model.Report(plain_model.root_of(whole)).records
+    salvaged, original = (plain_model.Report(plain_model.root_of(text)) for text in (xml, whole))
+    assert salvaged.records == original.records
 
 
 def test_landing_resumes_adds_nothing_twice_and_prunes_a_pull(spark, data_dir, tables, output, stop_at, capsys):
     with stop_at("/reports"):
         loading.land_reports_by_site_day(spark, data_dir, output)
     for _ in range(2):
-        assert_same_rows(loading.land_reports_by_site_day(spark, data_dir, output), brute_force.land_reports_by_site_day(tables))
+        assert_same_rows(
+            loading.land_reports_by_site_day(spark, data_dir, output), brute_force.land_reports_by_site_day(tables)
+        )
 
     control = next(one for one in tables.controls if one.status == "valid")
     pulled = loading.ReportStore(spark, output).pull(control.report_location, control.report_place, control.since)
@@ -66,7 +70,9 @@ def test_a_stopped_load_resumes_without_loss_or_doubles(spark, output, stop_at,
     def pull(number: int, month: int, *documents: str) -> dict:
         return response(number, *map(report_xml, documents), fetched_at=datetime(2024, month, 1))
 
-    pulls = frame(spark, "api_responses", [pull(1, 7, "a", None), pull(2, 8, "a", "b", None), pull(3, 8) | {"status_code": 500}])
+    pulls = frame(
+        spark, "api_responses", [pull(1, 7, "a", None), pull(2, 8, "a", "b", None), pull(3, 8) | {"status_code": 500}]
+    )
     with stop_at(stopped_table, after=1):
         loading.RecordLoader(spark, output).catch_up(pulls)
     loader = loading.RecordLoader(spark, output).catch_up(pulls)
@@ -109,7 +115,9 @@ def test_the_united_table_keeps_every_field_of_every_source(spark, data_dir, tab
         assert expected.items() <= stored["archive", row.record_id, 1].items()
 
 
-@pytest.mark.parametrize(("repeats_only", "counts", "length"), [(False, (6, 2, 1, 2), 4000), (True, (6, 2, 0, 0), 4001)])
+@pytest.mark.parametrize(
+    ("repeats_only", "counts", "length"), [(False, (6, 2, 1, 2), 4000), (True, (6, 2, 0, 0), 4001)]
+)
 def test_cleaning_counts_what_it_did(spark, output, repeats_only, counts, length):
     long = "📦" * 4001
     items = [{"path": path, "value": long} for path in ("user_data.fields.imei_2", "user_data.fields.notes")]
@@ -119,15 +127,24 @@ def test_cleaning_counts_what_it_did(spark, output, repeats_only, counts, length
     kept = {row.record_id: row for row in cleaned.collect()}
     assert reported == counts and (5 in kept) == repeats_only
     assert [len(kept[3].comments), *[len(item.value) for item in kept[4].other_fields]] == [length, length, 4001]
-    assert rows(Table(spark, f"{output}/quarantine").read(), "record_id", "copies") == ([] if repeats_only else [(5, 2)])
+    quarantine = Table(spark, f"{output}/quarantine").read()
+    assert rows(quarantine, "record_id", "copies") == ([] if repeats_only else [(5, 2)])
 
 
 def test_a_merge_is_atomic_repeatable_and_never_goes_back_in_time(spark, output, stop_at):
     def issue(report_id: int, document: str | None, *serials: str) -> dict:
         return report(report_id, report_xml(document, [erasure(serial) for serial in serials]))
 
-    stored = archive.DocumentArchive(spark, output).start_from(frame(spark, "erasure_records", [record(n) for n in (1, 2, 3)]))
-    newer = [issue(20, "doc-1", "a", "b"), issue(21, "doc-2"), issue(22, "fresh", "c"), issue(23, None), report(24, "<report>")]
+    stored = archive.DocumentArchive(spark, output).start_from(
+        frame(spark, "erasure_records", [record(n) for n in (1, 2, 3)])
+    )
+    newer = [
+        issue(20, "doc-1", "a", "b"),
+        issue(21, "doc-2"),
+        issue(22, "fresh", "c"),
+        issue(23, None),
+        report(24, "<report>"),
+    ]
     with stop_at("/records"):
         stored.merge(frame(spark, "reports", newer))
     assert rows(stored.records(), "source_id") == [(1,), (2,), (3,)]
@@ -136,13 +153,18 @@ def test_a_merge_is_atomic_repeatable_and_never_goes_back_in_time(spark, output,
     expected = [("archive", 3, None), ("new", 22, "c"), ("revised", 20, "a"), ("revised", 20, "b")]
     assert rows(merged, "origin", "source_id", "target_serial") == expected
     older = [issue(10, "doc-1", "stale"), issue(11, "doc-2", "stale")]
-    assert sorted(stored.merge(frame(spark, "reports", newer[2:] + older)).records().collect()) == sorted(merged.collect())
+    again = stored.merge(frame(spark, "reports", newer[2:] + older)).records()
+    assert sorted(again.collect()) == sorted(merged.collect())
     assert rows(stored.quarantine.read(), "report_id", "reason") == [(23, "no_document_id"), (24, "malformed")]
 
 
 def test_faulty_unit_files_are_quarantined_with_their_content(spark, data_dir, tables, output):
     verdicts = dict(rows(unit_folder.validate_unit_files(spark, data_dir, f"{output}/check"), "file_name", "verdict"))
-    faulty = in_order((one.file_name, verdicts[one.file_name], one.content) for one in tables.unit_files if verdicts[one.file_name] != "ok")
+    faulty = in_order(
+        (one.file_name, verdicts[one.file_name], one.content)
+        for one in tables.unit_files
+        if verdicts[one.file_name] != "ok"
+    )
     assert rows(Table(spark, f"{output}/check/quarantine").read(), "file_name", "verdict", "content") == faulty
 
     unit_folder.compact_unit_folder(spark, data_dir, output)
@@ -163,7 +185,9 @@ def test_a_folder_upsert_is_atomic_repeatable_and_writes_valid_units(spark, data
     after = dict(rows(folder.read(), "file_name", "content"))
     verdicts = dict(rows(unit_folder.validate(folder.read(), f"{output}/check"), "file_name", "verdict"))
     assert after.keys() == actions.keys()
-    assert all(after[name] == before[name] if action == "kept" else verdicts[name] == "ok" for name, action in actions.items())
+    assert all(
+        after[name] == before[name] if action == "kept" else verdicts[name] == "ok" for name, action in actions.items()
+    )
 
     unit_folder.upsert_units(load(spark, data_dir, "unit_files"), load(spark, data_dir, "reports"), output)
     assert dict(rows(folder.read(), "file_name", "content")) == after

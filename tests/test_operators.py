@@ -33,7 +33,13 @@ def largest_task_share(frame) -> float:
 def test_scan_equals_plain_windows(skewed, setting, key, tasks):
     setting("spark.sql.shuffle.partitions", tasks)
     value = F.col("value")
-    measures = {"a": Sum(value), "b": Sum(value, True), "c": last_before(value), "d": first_after(value), "e": Greatest(value)}
+    measures = {
+        "a": Sum(value),
+        "b": Sum(value, True),
+        "c": last_before(value),
+        "d": first_after(value),
+        "e": Greatest(value),
+    }
     window = Window.partitionBy(*key).orderBy("time", "id")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.select(
@@ -49,7 +55,7 @@ def test_scan_equals_plain_windows(skewed, setting, key, tasks):
 
 def test_scan_splits_a_hot_key(skewed, setting):
     setting("spark.sql.shuffle.partitions", 16)
-    assert largest_task_share(scan(skewed, ["key"], ["time", "id"], place=rows_before())) < 0.25
+    assert largest_task_share(scan(skewed, ["key"], ["time", "id"], place=rows_before())) < 0.1
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -59,7 +65,9 @@ def test_as_of_join_finds_the_strictly_nearest_event_with_the_lowest_id(skewed,
     direction, known = (1 if after else -1), rows(events)
 
     def nearest(key, time):
-        usable = [(direction * (at - time), number) for number, own, at in known if key and time is not None and own == key]
+        usable = [
+            (direction * (at - time), number) for number, own, at in known if key and time is not None and own == key
+        ]
         return min([one for one in usable if one[0] > 0], default=(None, None))[1]
 
     matched = as_of_join(probes, events, "key", "time", "id", after).select("id", F.col("match.id").alias("event"))
@@ -81,7 +89,8 @@ def test_a_join_too_large_to_broadcast_splits_a_hot_key(skewed, setting):
     setting(BROADCAST_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 16)
-    assert largest_task_share(join_skewed(skewed, skewed.groupBy("key").count(), ["key"], "left", spread_by=["id"])) < 0.25
+    joined = join_skewed(skewed, skewed.groupBy("key").count(), ["key"], "left", spread_by=["id"])
+    assert largest_task_share(joined) < 0.25
 
 
 def test_a_skewed_join_refuses_to_keep_unmatched_lookup_rows(skewed):
@@ -90,7 +99,9 @@ def test_a_skewed_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 
 
 def test_first_and_last_rows_are_kept_whole_with_their_nulls(spark):
-    frame = spark.sql("VALUES (NULL, 1, NULL), (NULL, 2, 'x'), ('k', NULL, 'y'), ('k', 1, NULL) AS t (key, place, value)")
+    frame = spark.sql(
+        "VALUES (NULL, 1, NULL), (NULL, 2, 'x'), ('k', NULL, 'y'), ('k', 1, NULL) AS t (key, place, value)"
+    )
     assert rows(keep_first(frame, ["key"], ["place"])) == [(None, 1, None), ("k", None, "y")]
     assert rows(keep_last(frame, ["key"], ["place"])) == [(None, 2, "x"), ("k", 1, None)]
 
@@ -103,7 +114,8 @@ def test_components_are_found_across_blocks(spark):
     edges = [*chain, *star, *tree, ("loop", "loop"), ("pair-a", "pair-b"), ("pair-b", "pair-a")]
     found = rows(connected_components(spark.createDataFrame(edges, ["a", "b"]), largest_block=400))
     expected = grouped(sorted({node for edge in edges for node in edge}), lambda node: node.split("-")[0])
-    assert [[node for node, _ in same] for same in grouped(found, lambda row: row[1]).values()] == list(expected.values())
+    components = [[node for node, _ in same] for same in grouped(found, lambda row: row[1]).values()]
+    assert components == list(expected.values())
 
 
 def test_nearest_sources_are_found_in_a_component_larger_than_a_block(spark):
@@ -115,7 +127,9 @@ def test_nearest_sources_are_found_in_a_component_larger_than_a_block(spark):
         own = n in (9, 10)
         expected[f"spoke-{n}"] = (1, f"tip-{n}") if own else (3, "tip-10")
         expected[f"tip-{n}"] = (0, f"tip-{n}") if own else (4, "tip-10")
-    assert_same_rows(nearest_sources(edges, sources, largest_block=150), [(node, *way) for node, way in expected.items()])
+    assert_same_rows(
+        nearest_sources(edges, sources, largest_block=150), [(node, *way) for node, way in expected.items()]
+    )
 
 
 def test_a_long_chain_is_traced_to_its_end(spark):

@@ -52,7 +52,8 @@ def test_depth_is_not_limited():
 
 def elements_around(content):
     tags = st.sampled_from(["a", "A", "b", "a.b", "entry name='a'", "entries name='b'", "entry name='1 a'", "entry"])
-    return st.lists(st.builds(lambda tag, inner: f"<{tag}>{inner}</{tag.split()[0]}>", tags, content), max_size=4).map("".join)
+    element = st.builds(lambda tag, inner: f"<{tag}>{inner}</{tag.split()[0]}>", tags, content)
+    return st.lists(element, max_size=4).map("".join)
 
 
 random_xml = st.recursive(st.sampled_from(["", "1", "2", " ", "&#13;&lt;"]), elements_around, max_leaves=25)
@@ -85,7 +86,11 @@ def test_disks_attach_by_type_and_later_ones_override(spark):
         (typed, [{"type": "T"}, {"serial": "no type"}], {}),
         (untyped, [{"type": None}, {"type": "t"}], {}),
         ([{"target": {"type": None}}], [{"type": None, "v": "1"}, {"type": "t"}], {"disk.type": None, "disk.v": "1"}),
-        (typed, [{"type": "t", "v": "1", "w": "2"}, {"type": "t", "v": None}], {"disk.type": "t", "disk.v": None, "disk.w": "2"}),
+        (
+            typed,
+            [{"type": "t", "v": "1", "w": "2"}, {"type": "t", "v": None}],
+            {"disk.type": "t", "disk.v": None, "disk.w": "2"},
+        ),
     ]
     reports = [report(number, report_xml("doc", erasures, disks)) for number, (erasures, disks, _) in enumerate(cases)]
     records = explode_records(whole_reports(frame(spark, "reports", reports))).orderBy("report_id").collect()
@@ -109,7 +114,10 @@ def test_twenty_eight_user_fields_are_capped():
 @pytest.mark.parametrize(
     ("read", "expected"),
     [
-        (times.local_time, {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2023-02-29 00:00:00": None, "2024-03-10": None}),
+        (
+            times.local_time,
+            {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2023-02-29 00:00:00": None, "2024-03-10": None},
+        ),
         (times.utc_time, {"2024-03-10T02:00:00-0030": datetime(2024, 3, 10, 2, 30), "2024-03-10T02:00:00Z": None}),
         (times.stamped_time, {"03102024023000": datetime(2024, 3, 10, 2, 30), "13102024023000": None}),
         (times.duration_seconds, {"100:00:01": 360_001, "10000:00:01": None, "00:00:60": None}),

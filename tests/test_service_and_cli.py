@@ -32,7 +32,8 @@ def test_the_request_is_posted_as_a_form_file_with_basic_authentication(monkeypa
     monkeypatch.setattr("urllib.request.urlopen", answer)
     assert SERVICE("<request/>") == (200, "<root>é</root>")
     [call] = calls
-    [part] = message_from_bytes(f"Content-Type: {call.get_header('Content-type')}\r\n\r\n".encode() + call.data).get_payload()
+    header = f"Content-Type: {call.get_header('Content-type')}\r\n\r\n"
+    [part] = message_from_bytes(header.encode() + call.data).get_payload()
     assert (call.get_method(), part.get_filename(), part.get_payload()) == ("POST", "xmlRequest", "<request/>")
     assert base64.b64decode(call.get_header("Authorization").removeprefix("Basic ")) == b"tester:made-up"
     assert "made-up" not in repr(SERVICE)
@@ -55,7 +56,9 @@ def test_a_failed_call_becomes_an_answer(monkeypatch, error, expected):
 
 def test_each_valid_control_asks_for_its_own_reports_and_the_answers_are_landed(spark, tmp_path):
     place = 'Test & "Grade"'
-    controls = frame(spark, "job_controls", [control(1), control(2, report_place=place), control(3, report_date="soon")])
+    controls = frame(
+        spark, "job_controls", [control(1), control(2, report_place=place), control(3, report_date="soon")]
+    )
     for _ in range(2):
         fetch_responses(controls, lambda request: (200, request), table_path(str(tmp_path), "api_responses"))
     landed = load(spark, str(tmp_path), "api_responses")

@@ -133,8 +133,8 @@ def filled_count(fields: Column) -> Column:
 
 def fingerprint(fields: Column) -> Column:
     """Equal for records with the same paths and values, where an empty field equals an absent one."""
-    entries = F.zip_with(F.map_keys(fields), F.map_values(fields), lambda path, value: F.concat(path, F.lit("\0"), value))
-    return digest(F.sort_array(entries))
+    entries = F.transform_values(fields, lambda path, value: F.concat(path, F.lit("\0"), value))
+    return digest(F.sort_array(F.map_values(entries)))
 
 
 def cap_text(text: Column) -> Column:

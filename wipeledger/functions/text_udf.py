@@ -12,13 +12,14 @@ from pyspark.sql.types import DataType
 def read_text(text: Column, reader: Callable[[str], object], returns: str) -> Column:
     """Apply `reader` to every non-null text, in Arrow batches; `returns` is the result's SQL type.
 
-    The function is marked non-deterministic only to stop the optimizer from copying it into
-    every filter on its result, which would parse each document again.
+    Copies within a batch are read once. The function is marked non-deterministic only to stop the
+    optimizer from copying it into every filter on its result, which would parse each text again.
     """
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def read_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([None if item is None else reader(item) for item in texts.to_pylist()], arrow_type)
+        distinct = texts.dictionary_encode()
+        return pa.array(map(reader, distinct.dictionary.to_pylist()), arrow_type).take(distinct.indices)
 
     return F.arrow_udf(read_batch, data_type).asNondeterministic()(text)

@@ -104,7 +104,10 @@ def winning_values(found: list[Leaf]) -> dict[str, str | None]:
 
     So of repeated leaves the last counts, and of repeated subtrees the first.
     """
-    values, held_at = {}, {}
+    values = {path: value for path, value, _ in found}
+    if len(values) == len(found):
+        return values
+    held_at = {}
     for position, (path, value, opened_at) in enumerate(found):
         if held_at.get(path, opened_at) >= opened_at:
             values[path] = value

@@ -1,6 +1,7 @@
 """The two XML exports: fixed units of 27 fields, and raw units with every field of a record."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from wipeledger.operators.layout import cluster, explode_numbered
 from wipeledger.operators.records import records_of_all, without_repeats
 from wipeledger.session import materialize, new_folder, run_together
 from wipeledger.sinks.tables import Table
-from wipeledger.sinks.xml_files import attribute, elements, publish_units
+from wipeledger.sinks.versions import VersionedFolder, checksum_of
+from wipeledger.sinks.xml_files import attribute, elements, write_units
 from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.raw_files import raw_units
 from wipeledger.sources.responses import ORIGIN, parse_responses, rejected_responses
@@ -63,7 +65,7 @@ def export_raw(responses: DataFrame, output: str, folder_per_response: bool = Fa
     in_order = as_xml.sortWithinPartitions(*folders, "_response_id", "_unit_no")
     run_together(
         spark,
-        lambda: publish_units(in_order, f"{output}/units", folders),
+        lambda: VersionedFolder(spark, f"{output}/units").publish(partial(write_units, in_order, folders)),
         lambda: Table(spark, f"{output}/quarantine").replace(rejected_responses(answers)),
     )
     cells = rows.select(*identity, F.posexplode("texts").alias("column_no", "path", "text"))
@@ -91,7 +93,9 @@ def rebuild_units(records: DataFrame, output: str) -> DataFrame:
 def _publish_last_units(candidates: DataFrame, order: Sequence[str], output: str) -> DataFrame:
     key = ["control_id", "file_name"]
     winners = materialize(cluster(keep_last(candidates, key, order), *key))
-    publish_units(winners.select("control_id", *units.all_unit_fields()), f"{output}/units", ["control_id"])
+    write = partial(write_units, winners.select("control_id", *units.all_unit_fields()), ["control_id"])
+    checksum = winners.agg(checksum_of("control_id", *units.FILLED_FIELDS)).collect()[0].checksum
+    VersionedFolder(candidates.sparkSession, f"{output}/units").publish_if_changed(write, checksum)
     return winners
 
 

@@ -15,6 +15,8 @@ from wipeledger.sources.reports import only_sound, parse_reports
 from wipeledger.sources.tables import load
 from wipeledger.sources.unit_files import parse_unit_files
 
+FILE_COLUMNS = ["file_name", "modified_at", "content"]
+
 
 def validate(files: DataFrame, output: str) -> DataFrame:
     """Give each file the first verdict that applies; those not `ok` go to `output/quarantine`."""
@@ -69,11 +71,11 @@ def upsert_units(files: DataFrame, reports: DataFrame, output: str) -> DataFrame
     folder = KeyedTable(spark, f"{output}/folder", ["file_name"])
     _, winners = run_together(
         spark,
-        lambda: folder.exists() or folder.replace(files.select("file_name", "modified_at", "content")),
+        lambda: folder.exists() or folder.replace(files.select(*FILE_COLUMNS)),
         lambda: materialize(_last_units(reports)),
     )
     before = folder.read().select("file_name", F.lit(True).alias("existed"))
-    folder.upsert(winners.select("file_name", F.col("received_at").alias("modified_at"), unit_document().alias("content")))
+    folder.upsert(winners.select("file_name", "received_at", unit_document()).toDF(*FILE_COLUMNS))
     action = F.when(F.isnull("report_id"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     return before.join(winners, "file_name", "full").select(
         "file_name", action.alias("action"), "report_id", "erasure_no", "TIMESTAMP", "STATUS"

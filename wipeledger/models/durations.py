@@ -78,7 +78,8 @@ def flag_suspicious_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = load(spark, data_dir, "erasure_records")
     passes = materialize(timed_passes(records, "serial", "capacity_bytes", *CATEGORIES))
-    expected = score_duration(train_duration_model(passes), passes).withColumnRenamed("predicted_seconds", "expected_seconds")
+    model = train_duration_model(passes)
+    expected = score_duration(model, passes).withColumnRenamed("predicted_seconds", "expected_seconds")
     compared = materialize(expected.withColumn("deviation", F.log1p("seconds") - F.log1p("expected_seconds")))
 
     # Without a readable capacity the expectation is rougher, so those passes are judged among themselves.

@@ -1,7 +1,7 @@
 """Groups of failure messages that stand for one fault."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions.times import DAY_SECONDS, seconds_between
@@ -31,8 +31,11 @@ def group_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     failed = load(spark, data_dir, "erasure_records").where(~is_pass(F.col("erasure_state")))
     erasures = distinct_erasures(failed, "failure_message", "system_serial", "erased_at")
-    failures = materialize(erasures.withColumn("wording", failure_reason(F.col("failure_message"))).dropna(subset=["wording"]))
-    wordings = materialize(failures.groupBy("wording").agg(F.min("failure_message").alias("example"), F.count("*").alias("failures")))
+    worded = erasures.withColumn("wording", failure_reason(F.col("failure_message")))
+    failures = materialize(worded.dropna(subset=["wording"]))
+    wordings = materialize(
+        failures.groupBy("wording").agg(F.min("failure_message").alias("example"), F.count("*").alias("failures"))
+    )
 
     components = connected_components(_phrase_links(wordings).union(_retry_links(failures, wordings)).toDF("a", "b"))
     linked = wordings.join(components.withColumnRenamed("node", "wording"), "wording", "left")
@@ -52,15 +55,19 @@ def _phrase_links(wordings: DataFrame) -> DataFrame:
     ignored = F.split(F.lit(" ".join([*stop_words, *GENERIC_WORDS])), " ")
     words = F.regexp_extract_all("wording", F.lit(r"[\p{L}\p{M}]+|#"), 0)
     telling = wordings.withColumn("words", F.filter(words, lambda word: ~F.array_contains(ignored, word)))
-    following = F.slice("words", 2, F.size("words"))
-    phrases = F.zip_with("words", following, lambda first, second: F.when(first != second, F.concat(first, F.lit("\t"), second)))
+
+    def phrase(first: Column, second: Column) -> Column:
+        return F.when(first != second, F.concat(first, F.lit("\t"), second))
+
+    phrases = F.zip_with("words", F.slice("words", 2, F.size("words")), phrase)
     return telling.select("wording", F.explode(F.array_compact(phrases)))
 
 
 def _retry_links(failures: DataFrame, wordings: DataFrame) -> DataFrame:
     """Edges between wordings that follow each other, on one device within a day, unusually often."""
     attempts = failures.dropna(subset=["system_serial", "erased_at"]).drop("failure_message")
-    retries = scan(attempts, ["system_serial"], ["erased_at", "record_id"], before=last_before(F.struct("wording", "erased_at")))
+    previous = last_before(F.struct("wording", "erased_at"))
+    retries = scan(attempts, ["system_serial"], ["erased_at", "record_id"], before=previous)
     soon = seconds_between(F.col("before.erased_at"), F.col("erased_at")) <= DAY_SECONDS
     steps = materialize(retries.where(soon).groupBy(F.col("before.wording").alias("earlier"), "wording").count())
     tries = steps.groupBy("earlier").agg(F.sum("count").alias("tries"))

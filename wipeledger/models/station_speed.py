@@ -95,7 +95,8 @@ def _with_image(cells: DataFrame, state: DataFrame) -> DataFrame:
     shifts = pushed.groupBy("task").agg(F.sum(erasures * F.col("direction") / F.col("task_size")).alias("shift"))
     pulled = join_skewed(cells, shifts, ["task"], spread_by=[STATION])
     shared = pulled.groupBy(STATION).agg(F.sum(erasures * F.col("shift")).alias("shared"))
-    return state.join(shared, STATION).withColumn("image", (erasures + 1) * F.col("direction") - F.col("shared")).drop("shared")
+    image = (erasures + 1) * F.col("direction") - F.col("shared")
+    return state.join(shared, STATION).withColumn("image", image).drop("shared")
 
 
 def _total(rows: DataFrame, value: Column) -> float:

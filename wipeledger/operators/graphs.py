@@ -9,7 +9,6 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,18 +31,16 @@ def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -
     """
     passes = []
     edges = materialize(edges.select("a", "b"))
-    while True:
-        blocks = _block_count(edges, largest_block)
-        contract = partial(_roots_within_block, seed=len(passes))
-        roots = materialize(edges.repartitionByRange(blocks, "a", "b").mapInPandas(contract, "node string, root string"))
-        if blocks == 1:
-            break
+    while (blocks := _block_count(edges, largest_block)) > 1:
         # A node has at most one row per block, which bounds this window.
-        chosen = materialize(roots.withColumn("parent", F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))))
-        passes.append(chosen.where(F.col("root") == F.col("parent")).select("node", "root").distinct())
-        bridges = chosen.where(F.col("root") != F.col("parent")).select("root", "parent")
-        edges = materialize(bridges.distinct().toDF("a", "b"))
-
+        parent = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
+        in_blocks = edges.repartitionByRange(blocks, "a", "b")
+        rooted = materialize(_roots_by_block(in_blocks, seed=len(passes)).withColumn("parent", parent))
+        is_parent = F.col("root") == F.col("parent")
+        passes.append(rooted.where(is_parent).select("node", "root").distinct())
+        edges = materialize(rooted.where(~is_parent).select("root", "parent").distinct().toDF("a", "b"))
+
+    roots = materialize(_roots_by_block(edges.coalesce(blocks), seed=len(passes)))
     for earlier in reversed(passes):
         joined = join_skewed(earlier, roots.toDF("root", "final"), ["root"], "left", spread_by=["node"])
         roots = joined.select("node", F.coalesce("final", "root"))
@@ -55,18 +52,23 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, largest_block: int = L
 
     `sources` has one row per source `node`. A component that fits a block is settled in one pass.
     """
-    blocked = _blocks_by_component(materialize(edges.select("a", "b")), largest_block)
+    edges = materialize(edges.select("a", "b"))
+    blocks = _block_count(edges, largest_block)
+    blocked = _blocks_by_component(edges, blocks, largest_block)
     members = materialize(blocked.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
-    known = news = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"), F.lit(-1).alias("by"))
+    known = news = sources.withColumns({"distance": F.lit(0), "source": F.col("node"), "found_in": F.lit(-1)})
     while True:
-        seeds = materialize(news.join(members, "node").where(F.col("block") != F.col("by")))
+        # What one block has found about a node is news to the other blocks that hold the node.
+        told = news.join(members, "node").where(F.col("block") != F.col("found_in"))
+        seeds = materialize(told.withColumnRenamed("block", "told"))
         if seeds.isEmpty():
-            return known.drop("by")
-        search = blocked.groupBy("block").cogroup(seeds.withColumnRenamed("block", "seeded").groupBy("seeded"))
-        reached = search.applyInPandas(_search_block, "node string, distance int, source string, by int")
-        offers = known.withColumn("fresh", F.lit(False)).unionByName(reached.withColumn("fresh", F.lit(True)))
-        best = materialize(keep_first(offers, ["node"], ["distance", "source", "fresh", "by"]))
-        known, news = best.drop("fresh"), best.where("fresh").drop("fresh")
+            return known.drop("found_in")
+        edges_by_block = blocked.repartitionById(blocks, "block").groupBy("block")
+        seeds_by_block = seeds.repartitionById(blocks, "told").groupBy("told")
+        reached = edges_by_block.cogroup(seeds_by_block).applyInPandas(_search_block, known.schema)
+        offers = known.withColumn("is_new", F.lit(False)).union(reached.withColumn("is_new", F.lit(True)))
+        best = materialize(keep_first(offers, ["node"], ["distance", "source", "is_new", "found_in"]))
+        known, news = best.drop("is_new"), best.where("is_new").drop("is_new")
 
 
 def _block_count(edges: DataFrame, largest_block: int) -> int:
@@ -74,37 +76,46 @@ def _block_count(edges: DataFrame, largest_block: int) -> int:
     return max(1, math.ceil(size / largest_block), min(task_count(edges.sparkSession), size // SMALLEST_BLOCK))
 
 
-def _blocks_by_component(edges: DataFrame, largest_block: int) -> DataFrame:
+def _blocks_by_component(edges: DataFrame, blocks: int, largest_block: int) -> DataFrame:
     """Add a `block` that keeps a component together unless it is larger than a block."""
-    blocks = _block_count(edges, largest_block)
     if blocks == 1:
         return edges.withColumn("block", F.lit(0))
     components = connected_components(edges, largest_block).withColumnRenamed("node", "a")
     labelled = materialize(join_skewed(edges, components, ["a"], spread_by=["b"]))
     pieces = F.ceil(F.count("*") * blocks / edges.count()).alias("pieces")
     giants = labelled.groupBy("component").agg(pieces).where(F.col("pieces") > 1)
+    sized = join_skewed(labelled, giants, ["component"], "left", spread_by=["a", "b"])
     piece = F.pmod(F.hash("a", "b"), F.coalesce("pieces", F.lit(1)))
-    block = F.pmod(F.hash("component") + piece, blocks).cast("int").alias("block")
-    return materialize(join_skewed(labelled, giants, ["component"], "left", spread_by=["a", "b"]).select("a", "b", block))
-
-
-def _roots_within_block(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    ends = [batch[["a", "b"]].to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    codes, names = pd.factorize(np.concatenate(ends))
-    by_rank = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"))
-    pairs = np.argsort(by_rank)[codes].reshape(-1, 2)
-    root = np.arange(len(names))
+    block = F.pmod(F.hash("component") + piece, blocks).cast("int")
+    return materialize(sized.select("a", "b", block.alias("block")))
+
+
+def _roots_by_block(edges: DataFrame, seed: int) -> DataFrame:
+    """Each partition's nodes with their `root`: the connected node that ranks first in a seeded order."""
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if ends := [batch[["a", "b"]].to_numpy().ravel() for batch in batches]:
+            codes, names = pd.factorize(np.concatenate(ends))
+            by_rank = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"))
+            roots = _least_connected(np.argsort(by_rank)[codes].reshape(-1, 2), len(names))
+            yield pd.DataFrame({"node": names[by_rank], "root": names[by_rank[roots]]})
+
+    return edges.mapInPandas(settle, "node string, root string")
+
+
+def _least_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number that the `pairs` connect each with."""
+    root = np.arange(nodes)
     while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
         np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
         pairs = root[pairs]
-    yield pd.DataFrame({"node": names[by_rank], "root": names[by_rank[root]]})
+    return root
 
 
 def _search_block(key: tuple, edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search within one block, from seeds whose distances are known."""
     neighbours = defaultdict(list)
     for a, b in zip(edges["a"], edges["b"]):
         neighbours[a].append(b)
@@ -117,4 +128,4 @@ def _search_block(key: tuple, edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.Da
             settled[node] = (node, distance, source, key[0])
             for neighbour in neighbours[node]:
                 heapq.heappush(queue, (distance + 1, source, neighbour))
-    return pd.DataFrame(settled.values(), columns=["node", "distance", "source", "by"])
+    return pd.DataFrame(settled.values(), columns=["node", "distance", "source", "found_in"])

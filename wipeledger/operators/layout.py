@@ -7,9 +7,9 @@ from wipeledger.session import task_count
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core work when a scan has too few splits. Large inputs pass without a shuffle."""
+    """Deal out a scan whose splits would leave half the cores idle. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores)
 

@@ -95,17 +95,22 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures:
 
     Rows that tie in `order` stay in one slice, so the order should end in an identifier.
     """
-    ranged = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-    is_cut = ranged.rdd.getNumPartitions() > 1
-    piece = ["_slice", *key] if is_cut or not key else key
-    scanned = ranged.withColumns({name: one.over(one.value, piece, order) for name, one in measures.items()})
-    beyond = dict.fromkeys(measures, F.lit(None))
-    if is_cut:
+    sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = sliced.rdd.getNumPartitions()
+    piece = key if slices <= 1 and key else ["_slice", *key]
+    within = {name: measure.over(measure.value, piece, order) for name, measure in measures.items()}
+    if slices <= 1:
+        scanned = sliced.withColumns(within)
+        beyond = dict.fromkeys(measures, F.lit(None))
+    else:
         whole_key = F.struct(*key) if key else F.lit(0)
-        carried = _carried_over_cuts(ranged.withColumn("_key", whole_key), order, measures)
-        scanned = scanned.withColumn("_key", whole_key).join(F.broadcast(carried), ["_slice", "_key"], "left")
+        carried = _carried_over_cuts(sliced.withColumn("_key", whole_key), order, measures)
+        # Each slice gets a task of its own; hashing could put several slices of a hot key together.
+        windowed = sliced.repartitionById(slices, "_slice").withColumns(within)
+        scanned = windowed.withColumn("_key", whole_key).join(F.broadcast(carried), ["_slice", "_key"], "left")
         beyond = {name: F.col("_beyond")[name] for name in measures}
-    return scanned.select(*rows.columns, *[one.combine(F.col(name), beyond[name]).alias(name) for name, one in measures.items()])
+    combined = [measure.combine(F.col(name), beyond[name]).alias(name) for name, measure in measures.items()]
+    return scanned.select(*rows.columns, *combined)
 
 
 def _carried_over_cuts(sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

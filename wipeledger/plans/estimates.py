@@ -7,7 +7,7 @@ from wipeledger.functions.fields import PATHS, paths_of
 from wipeledger.functions.times import month_start
 from wipeledger.operators.bloom import build_filter, probe_filter
 from wipeledger.operators.records import explode_fields
-from wipeledger.session import new_folder
+from wipeledger.session import new_folder, task_count
 from wipeledger.sinks.tables import Table
 from wipeledger.sources.archive import view
 from wipeledger.sources.reports import report_extracts, whole_reports
@@ -52,15 +52,20 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     records = view(load(spark, data_dir, "erasure_records"), *group, "passed", "seconds")
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     named = [quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)]
-    return records.where("passed").dropna(subset=["seconds"]).groupBy(*group).agg(F.count("*").alias("erasures"), *named)
+    passes = records.where("passed").dropna(subset=["seconds"])
+    return passes.groupBy(*group).agg(F.count("*").alias("erasures"), *named)
 
 
 def approx_frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot placeholder and cloned identifiers: values far too frequent to name a single device."""
     values = load(spark, data_dir, "erasure_records").unpivot([], IDENTIFIER_COLUMNS, "field", "value").dropna()
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(REPORTED_VALUES), F.lit(TRACKED_VALUES))
-    sketched = values.groupBy("field").agg(top.alias("top"), F.count("*").alias("total"))
-    candidates = sketched.select("field", F.inline("top").alias("value", "occurrences"), "total")
+    sketch = F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch")
+    # Sketches are merged in two steps, so that no task receives one from every split of the archive.
+    lane = (F.spark_partition_id() % task_count(spark)).alias("lane")
+    lanes = values.select("*", lane).groupBy("field", "lane").agg(sketch, F.count("*").alias("total"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {REPORTED_VALUES})")
+    merged = lanes.groupBy("field").agg(top.alias("top"), F.sum("total").alias("total"))
+    candidates = merged.select("field", F.inline("top").alias("value", "occurrences"), "total")
     return candidates.where(F.col("occurrences") >= F.col("total") * FREQUENT_SHARE)
 
 

@@ -4,7 +4,11 @@ WITH readings AS (
     QUALIFY record_id = max(record_id) OVER (PARTITION BY battery_serial)
 ),
 lines AS (
-    SELECT model, count(*) AS batteries, regr_intercept(health, cycles) AS intercept, regr_slope(health, cycles) AS slope
+    SELECT
+        model,
+        count(*) AS batteries,
+        regr_intercept(health, cycles) AS intercept,
+        regr_slope(health, cycles) AS slope
     FROM readings
     GROUP BY model
     HAVING count(*) >= 5 AND count(DISTINCT cycles) >= 2

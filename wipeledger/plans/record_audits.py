@@ -17,17 +17,21 @@ SAMPLE_ONE_IN = 20
 
 def audit_device_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records whose identifiers cannot prove which device was erased, one row per issue."""
-    records = view(load(spark, data_dir, "erasure_records"), "record_id", "document_id", "serial", "target_serial", "imei")
     serial, imei = F.col("serial"), F.col("imei")
+    records = load(spark, data_dir, "erasure_records")
+    identifiers = view(records, "record_id", "document_id", "serial", "target_serial", "imei").withColumns(
+        {"well_formed": has_imei_format(imei), "checks_out": passes_luhn_check(imei)}
+    )
+    well_formed = F.col("well_formed")
     issues = labels_that_apply(
         no_document_id=F.isnull("document_id"),
         no_serial=serial.isNull(),
         placeholder=is_placeholder(serial),
-        imei_format=~has_imei_format(imei),
-        imei_check_digit=has_imei_format(imei) & ~passes_luhn_check(imei),
-        imei_differs=has_imei_format(imei) & has_imei_format(serial) & (serial != imei),
+        imei_format=~well_formed,
+        imei_check_digit=well_formed & ~F.col("checks_out"),
+        imei_differs=well_formed & (serial != imei) & has_imei_format(serial),
     )
-    return records.select("record_id", F.explode(issues).alias("issue"), "target_serial", "imei")
+    return identifiers.select("record_id", F.explode(issues).alias("issue"), "target_serial", "imei")
 
 
 def audit_erasure_timing(spark: SparkSession, data_dir: str) -> DataFrame:

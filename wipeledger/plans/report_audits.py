@@ -1,14 +1,14 @@
 """Compliance checks on the reports themselves: disks left out, edits and signatures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wipeledger.errors import InputError
-from wipeledger.functions.fields import PATHS, fingerprint, paths_of, pick
+from wipeledger.functions.fields import PATHS, fingerprint, no_fields, paths_of, pick
 from wipeledger.functions.values import is_pass
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.layout import explode_numbered, spread
-from wipeledger.operators.records import explode_fields, explode_records, report_field
+from wipeledger.operators.records import REPEATED_SECTIONS, SINGLE_SECTIONS, explode_records, report_field
 from wipeledger.operators.sequences import last_before, scan
 from wipeledger.operators.units import SOURCE_COLUMNS
 from wipeledger.session import materialize
@@ -30,23 +30,25 @@ def unerased_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ["disk_type", "disk_serial", "disk_capacity"]
     wanted = paths_of("document_id", "target_serial", "erasure_state", *shown)
     reports = report_extracts(load(spark, data_dir, "reports"), wanted)
-
-    def names_disk(erasure: Column) -> Column:
-        return erasure[PATHS["target_serial"]] == F.col("disk")[PATHS["disk_serial"]]
-
-    return (
-        explode_numbered(reports, F.col("report.disk"), "disk_no", "disk")
-        .withColumn("tries", F.filter("report.erasure", names_disk))
-        .where(~F.exists("tries", lambda erasure: is_pass(erasure[PATHS["erasure_state"]])))
-        .select(
-            "report_id",
-            "disk_no",
-            report_field(F.col("report"), "document_id"),
-            *pick(F.col("disk"), *shown),
-            F.size("tries").alias("attempts"),
-        )
+    listed = reports.select("report_id", report_field(F.col("report"), "document_id"), "report.disk", "report.erasure")
+    items = explode_numbered(listed.withColumn("disks", F.size("disk")), F.concat("disk", "erasure"), "disk_no", "item")
+    item = F.col("item")
+    mentions = items.select(
+        "report_id",
+        "disk_no",
+        "document_id",
+        *pick(item, *shown, "target_serial", "erasure_state"),
+        (F.col("disk_no") <= F.col("disks")).alias("is_disk"),
     )
 
+    # Disks and erasures meet by serial. A report bounds the window, and its rows are together already.
+    same_serial = Window.partitionBy("report_id", F.coalesce("disk_serial", "target_serial"))
+    erased = F.bool_or(F.isnotnull("target_serial") & is_pass(F.col("erasure_state"))).over(same_serial)
+    attempts = F.count("target_serial").over(same_serial).cast("int")
+    judged = mentions.withColumns({"attempts": attempts, "erased": erased})
+    unerased = judged.where(F.col("is_disk") & ~F.col("erased"))
+    return unerased.select("report_id", "disk_no", "document_id", *shown, "attempts")
+
 
 def audit_unit_inputs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Find the erasures whose unit would show `None` or `nan`, or whose disk could not be matched.
@@ -74,25 +76,44 @@ def document_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A first pass reads only document ids; just the reports of revised documents are read in full.
     """
     reports = load(spark, data_dir, "reports")
-    named = report_extracts(reports, paths_of("document_id")).select(*ARRIVAL, report_field(F.col("report"), "document_id"))
-    chained = scan(named.dropna(), ["document_id"], ARRIVAL, previous_report_id=last_before(F.col("report_id")))
-    sides = F.create_map(F.lit("old"), F.col("previous_report_id"), F.lit("new"), F.col("report_id"))
-    needed = chained.dropna().select(
+    document = report_field(F.col("report"), "document_id")
+    named = report_extracts(reports, paths_of("document_id")).select(*ARRIVAL, document).dropna()
+    chained = scan(named, ["document_id"], ARRIVAL, previous_report_id=last_before(F.col("report_id"))).dropna()
+    needed = chained.select(
         F.struct("report_id", "document_id", "previous_report_id").alias("revision"),
-        F.explode(sides).alias("side", "report_id"),
+        F.posexplode(F.array("previous_report_id", "report_id")).alias("side", "report_id"),
     )
-    texts = join_skewed(each_once(reports.select("report_id", "report_xml")), needed, ["report_id"], spread_by=["report_id"])
-    fields = explode_fields(parse_reports(texts).select("revision", "side", "report"))
-    compared = fields.groupBy("revision", "item_no", "path").agg(
-        *[F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in ("old", "new")]
+    sides = parse_reports(each_once(reports.select("report_id", "report_xml")).join(needed, "report_id"))
+    pairs = sides.groupBy("revision").agg(
+        F.min_by("report", "side").alias("old"), F.max_by("report", "side").alias("new")
     )
+
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change")
-    return compared.where(~old.eqNullSafe(new)).select(
+    return pairs.select("revision", F.inline(_differences(F.col("old"), F.col("new")))).select(
         "revision.report_id", "item_no", "path", "revision.document_id", "revision.previous_report_id", change, old, new
     )
 
 
+def _differences(old: Column, new: Column) -> Column:
+    """The (item_no, path, old_value, new_value) in which two reports differ; items pair by position."""
+
+    def of_item(item_no: Column, before: Column, after: Column) -> Column:
+        def difference(path: Column, was: Column, now: Column) -> Column:
+            parts = [item_no.alias("item_no"), path.alias("path"), was.alias("old_value"), now.alias("new_value")]
+            return F.when(~was.eqNullSafe(now), F.struct(*parts))
+
+        return F.map_values(F.map_zip_with(F.coalesce(before, no_fields()), F.coalesce(after, no_fields()), difference))
+
+    def of_items(before: Column, after: Column) -> Column:
+        paired = F.arrays_zip(before.alias("before"), after.alias("after"))
+        return F.flatten(F.transform(paired, lambda pair, at: of_item(at + 1, pair["before"], pair["after"])))
+
+    single = [of_item(F.lit(0), old[section], new[section]) for section in SINGLE_SECTIONS]
+    repeated = [of_items(old[section], new[section]) for section in REPEATED_SECTIONS]
+    return F.array_compact(F.concat(*single, *repeated))
+
+
 def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports whose integrity value cannot belong to their content.
 
@@ -118,7 +139,9 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprint(content).alias("content"),
     )
     signed = materialize(each_once(extracts))
-    uses = signed.groupBy("integrity").agg(F.min(F.struct(*ARRIVAL, "content")).alias("first"), F.count("*").alias("uses"))
+    uses = signed.groupBy("integrity").agg(
+        F.min(F.struct(*ARRIVAL, "content")).alias("first"), F.count("*").alias("uses")
+    )
     checked = join_skewed(signed, uses.where(F.col("uses") > 1), ["integrity"], "left", spread_by=["report_id"])
     integrity = F.col("integrity")
     verdict = (

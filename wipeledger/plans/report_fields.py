@@ -36,7 +36,11 @@ def normalise_node_names(spark: SparkSession, data_dir: str) -> DataFrame:
     named = inspect_reports(reports, count_names, "array<struct<tag:string,raw_name:string,nodes:int>>")
     counted = named.select(F.inline("report")).groupBy("tag", "raw_name").agg(F.sum("nodes").alias("nodes"))
     return counted.withColumn("implied", read_text(F.col("raw_name"), xml_tree.tag_for_name, "string")).select(
-        "tag", "raw_name", F.coalesce("implied", "tag").alias("new_tag"), F.isnotnull("implied").alias("renamed"), "nodes"
+        "tag",
+        "raw_name",
+        F.coalesce("implied", "tag").alias("new_tag"),
+        F.isnotnull("implied").alias("renamed"),
+        "nodes",
     )
 
 

@@ -68,7 +68,8 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
     total = profile.where(F.col("path") == TOTAL).select("filled").scalar()
     absent = (total - F.col("filled") - F.col("empty")).alias("absent")
-    return profile.where(F.col("path") != TOTAL).select("path", "filled", "empty", absent, "max_length", "first_report_id")
+    columns = profile.where(F.col("path") != TOTAL)
+    return columns.select("path", "filled", "empty", absent, "max_length", "first_report_id")
 
 
 def discover_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def field_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = counts.where(F.col("path") == TOTAL).select(
         version, F.col("reports_with").alias("reports"), F.split(version, r"\.").cast("array<int>").alias("numbers")
     )
-    versions = scan(totals, [], ["numbers", "product_version"], previous=last_before(version), next=first_after(version))
+    release_order = ["numbers", "product_version"]
+    versions = scan(totals, [], release_order, previous=last_before(version), next=first_after(version))
 
     # A version's path is compared with both neighbours; it is a change if the neighbour does not offer it too.
     comparisons = F.array(
@@ -101,7 +103,8 @@ def field_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("later", "earlier", "path")
         .agg(F.count("*").alias("sides"), F.min(finding).alias("finding"))
         .where(F.col("sides") == 1)
-        .select(F.col("later").alias("product_version"), "path", F.col("earlier").alias("previous_version"), "finding.*")
+        .select("later", "path", "earlier", "finding.*")
+        .withColumnsRenamed({"later": "product_version", "earlier": "previous_version"})
     )
 
 

@@ -62,7 +62,8 @@ def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = distinct_erasures(failed, *device, "failure_message").groupBy(*device, reason).agg(
         F.count("*").alias("failures"), (-F.count("*")).alias("rarity")
     )
-    ranked = scan(counted, device, ["rarity", "reason"], ahead=rows_before(), total=Sum(F.col("failures"), whole_key=True))
+    all_failures = Sum(F.col("failures"), whole_key=True)
+    ranked = scan(counted, device, ["rarity", "reason"], ahead=rows_before(), total=all_failures)
     return ranked.where(F.col("ahead") < TOP_REASONS).select(
         *device,
         (F.col("ahead") + 1).cast("int").alias("rank"),

@@ -97,8 +97,8 @@ class GroupedTable(KeyedTable):
     """A table with any number of rows per key, in which an upsert replaces all rows of a key."""
 
     def _current_rows(self, rows: DataFrame, oldest_version: str) -> DataFrame:
-        grouped = rows.withColumn("_group", F.struct(*self.key))
+        grouped = rows.withColumns({"_group": F.struct(*self.key), "_place": F.col("_metadata.row_index")})
         changes = grouped.where(F.col(VERSION) > oldest_version)
         newest = changes.groupBy("_group").agg(F.max(VERSION).alias("_newest"))
-        marked = join_skewed(grouped, newest, ["_group"], "left", spread_by=rows.columns)
+        marked = join_skewed(grouped, newest, ["_group"], "left", spread_by=["_place"])
         return marked.where(F.col(VERSION) == F.coalesce("_newest", VERSION))

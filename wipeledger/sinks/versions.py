@@ -8,7 +8,8 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from wipeledger.sinks.files import Files
 
@@ -52,3 +53,13 @@ class VersionedFolder:
         note = before | details | {"number": number, "parts": parts}
         self._files.create_text(self._notes, f"{number:010d}.json", json.dumps(note))
         return f"{self.path}/{part}"
+
+    def publish_if_changed(self, write: Callable[[str], None], checksum: str) -> None:
+        """Like `publish`, but content with the checksum of the current content leaves the folder as it is."""
+        if self.newest_note().get("checksum") != checksum:
+            self.publish(write, checksum=checksum)
+
+
+def checksum_of(*columns: Column | str) -> Column:
+    """An aggregate that identifies a set of rows, whatever their order and partitioning."""
+    return F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).cast("string").alias("checksum")

@@ -31,9 +31,11 @@ _DERIVED = {
 def view(records: DataFrame, *names: str) -> DataFrame:
     """Select stored columns and derived ones by name.
 
-    `serial` is the bare target serial, `erased_at` the time in UTC, `started` and `ended` are local
-    times, and `seconds` is the elapsed time. `passed`, `result` and `capacity_bytes` read state and capacity.
-    `fingerprint` is equal for rows that differ only in `record_id` and `loaded_at`.
+    - `serial`: the bare target serial, null if nothing is left of it;
+    - `passed`, `result`: whether the erasure succeeded, and that as `Pass` or `Fail`;
+    - `erased_at`: its time in UTC; `started`, `ended`: its local times;
+    - `seconds`, `capacity_bytes`: the elapsed time and the target's size as numbers;
+    - `fingerprint`: equal for rows that differ only in `record_id` and `loaded_at`.
     """
     return records.select(*[_DERIVED[name]().alias(name) if name in _DERIVED else name for name in names])
 

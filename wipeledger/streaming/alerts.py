@@ -4,13 +4,13 @@ Keyed state would hold a hot workstation's or serial's whole history in one task
 the attempts in a table instead, and each batch works out again only the stretch of time it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wipeledger.functions.times import DAY_SECONDS, seconds_between, time_literal
-from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.joins import Lookup, join_skewed
 from wipeledger.operators.sequences import as_of_join, last_before, scan
-from wipeledger.session import materialize
+from wipeledger.session import materialize, run_together
 from wipeledger.sinks.tables import KeyedTable, Table
 from wipeledger.sources.archive import view
 from wipeledger.streaming.runner import StreamJob
@@ -20,6 +20,10 @@ STREAK_LENGTH = 3
 RETRY_SECONDS = DAY_SECONDS
 
 
+def _attempts_by(key: str, records: DataFrame) -> DataFrame:
+    return view(records, "record_id", "fingerprint", key, "erased_at", "passed").dropna(subset=[key, "erased_at"])
+
+
 def _lowest_ids(attempts: DataFrame) -> DataFrame:
     """Attempts that are equal but for `record_id` count once, under the lowest."""
     return attempts.groupBy(*attempts.drop("record_id").columns).agg(F.min("record_id").alias("record_id"))
@@ -33,45 +37,68 @@ class FailureStreaks(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.attempts = Table(spark, f"{self.output}/attempts")
+        self.station_days = Table(spark, f"{self.output}/station_days")
         self.alerts = KeyedTable(spark, f"{self.output}/alerts", [STATION, "first_record_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return view(stream, "record_id", "fingerprint", STATION, "erased_at", "passed").dropna(subset=[STATION, "erased_at"])
+        return _attempts_by(STATION, stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_lowest_ids(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        history = self.attempts.append_batch(arrived, batch_id).read()
-        touched = self._touched_stretches(history, arrived)
-
-        # Streaks are found with and without this batch. Only those that differ are written, which
-        # also cancels out any run that the ends of a stretch cut short.
-        moments = F.when(F.col("batch_id") < batch_id, F.lit(["before", "now"])).otherwise(F.lit(["now"]))
-        streaks = self._streaks(_lowest_ids(touched.withColumn("moment", F.explode(moments)).drop("batch_id")))
-        before, now = (F.max(F.when(F.col("moment") == moment, F.col("streak"))) for moment in ("before", "now"))
-        changes = streaks.groupBy(STATION, "first_record_id").agg(
-            F.coalesce(now, before).alias("streak"), now.isNull().alias("withdrawn"), now.eqNullSafe(before).alias("same")
+        days = arrived.groupBy("batch_id", STATION, F.col("erased_at").cast("date").alias("day")).agg(
+            F.min("erased_at").alias("first_at"),
+            F.max("erased_at").alias("last_at"),
+            F.max(F.when(F.col("passed"), F.col("erased_at"))).alias("last_pass"),
+        )
+        run_together(
+            batch.sparkSession,
+            lambda: self.attempts.append_batch(arrived, batch_id),
+            lambda: self.station_days.append_batch(days, batch_id),
         )
-        self.alerts.upsert(changes.where(~F.col("same")).select(STATION, "first_record_id", "streak.*", "withdrawn"))
+        self.alerts.upsert(self._changed_alerts(self._touched_stretches(batch_id), batch_id))
 
     def result(self) -> DataFrame:
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    @staticmethod
-    def _touched_stretches(history: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Each workstation's attempts from the last pass before the new ones to the first pass after them."""
-        at, passed = F.col("erased_at"), F.col("passed")
-        spans = arrived.groupBy(STATION).agg(F.min(at).alias("earliest"), F.max(at).alias("latest"))
-        stretches = join_skewed(history, spans, [STATION], spread_by=["record_id"]).groupBy(STATION).agg(
-            F.max(F.when(passed & (at < F.col("earliest")), at)).alias("opens"),
-            F.min(F.when(passed & (at > F.col("latest")), at)).alias("closes"),
+    def _touched_stretches(self, batch_id: int) -> DataFrame:
+        """Each workstation's attempts from a pass before its new ones to a pass after them.
+
+        The passes are found in the small table of days, so older attempts are not even read.
+        """
+        is_new, last_pass, station = F.col("batch_id") == batch_id, F.col("last_pass"), Window.partitionBy(STATION)
+        days = self.station_days.read().select(
+            "*",
+            F.min(F.when(is_new, F.col("first_at"))).over(station).alias("earliest"),
+            F.max(F.when(is_new, F.col("last_at"))).over(station).alias("latest"),
+        )
+        opens = F.coalesce(F.max(F.when(last_pass < F.col("earliest"), last_pass)), F.min("first_at"))
+        closes = F.coalesce(F.min(F.when(last_pass > F.col("latest"), last_pass)), F.max("last_at"))
+        spans = days.dropna(subset=["earliest"]).groupBy(STATION).agg(opens.alias("opens"), closes.alias("closes"))
+        stretches = Lookup(spans, [STATION])
+        oldest = stretches.rows.agg(F.min("opens").cast("string")).collect()[0][0]
+        recent = self.attempts.read().where(F.col("erased_at") >= time_literal(oldest))
+        inside = F.col("erased_at").between(F.col("opens"), F.col("closes"))
+        return stretches.join(recent, "semi", spread_by=["record_id"], condition=inside)
+
+    def _changed_alerts(self, attempts: DataFrame, batch_id: int) -> DataFrame:
+        """The streaks that differ with and without the batch, which leaves out runs that a stretch cuts."""
+        moments = F.when(F.col("batch_id") < batch_id, F.lit(["before", "now"])).otherwise(F.lit(["now"]))
+        both_ways = _lowest_ids(attempts.withColumn("moment", F.explode(moments)).drop("batch_id"))
+        before, now = (F.max(F.when(F.col("moment") == moment, F.col("streak"))) for moment in ("before", "now"))
+        return (
+            self._streaks(both_ways.drop("fingerprint"))
+            .groupBy(STATION, "first_record_id")
+            .agg(before.alias("before"), now.alias("now"))
+            .where(~F.col("now").eqNullSafe(F.col("before")))
+            .withColumn("streak", F.coalesce("now", "before"))
+            .select(STATION, "first_record_id", "streak.*", F.isnull("now").alias("withdrawn"))
         )
-        inside = at.between(F.coalesce("opens", at), F.coalesce("closes", at))
-        return join_skewed(history, stretches, [STATION], spread_by=["record_id"]).where(inside).drop("opens", "closes")
 
     @staticmethod
     def _streaks(attempts: DataFrame) -> DataFrame:
+        """A run is the failures after one pass, together with the pass that ends them."""
         passed, order = F.col("passed"), ["erased_at", "record_id"]
-        runs = scan(attempts.drop("fingerprint"), ["moment", STATION], order, run=last_before(F.when(passed, F.col("record_id"))))
+        marked = scan(attempts, ["moment", STATION], order, run=last_before(F.when(passed, F.col("record_id"))))
         streak = F.struct(
             F.min("erased_at").alias("first_at"),
             F.max(F.when(~passed, F.col("erased_at"))).alias("last_at"),
@@ -79,8 +106,8 @@ class FailureStreaks(StreamJob):
             F.bool_or(passed).alias("ended"),
         )
         first_record = F.min_by("record_id", F.struct(*order)).alias("first_record_id")
-        whole_runs = runs.groupBy("moment", STATION, "run").agg(first_record, streak.alias("streak"))
-        return whole_runs.where(F.col("streak.failures") >= STREAK_LENGTH)
+        runs = marked.groupBy("moment", STATION, "run").agg(first_record, streak.alias("streak"))
+        return runs.where(F.col("streak.failures") >= STREAK_LENGTH)
 
 
 class OverdueRetries(StreamJob):
@@ -97,37 +124,43 @@ class OverdueRetries(StreamJob):
         self.failures = KeyedTable(spark, f"{self.output}/failures", ["fingerprint"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return view(stream, "record_id", "fingerprint", "serial", "erased_at", "passed").dropna(subset=["serial", "erased_at"])
+        return _attempts_by("serial", stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        at = F.col("erased_at")
         arrived = materialize(_lowest_ids(batch))
-        earliest, latest = arrived.agg(F.min(at).cast("string"), F.max(at).cast("string")).collect()[0]
-        clock_before = self.attempts.folder.newest_note().get("clock")
-        clock = max(filter(None, [clock_before, latest]), default=None)
-        history = self.attempts.append_batch(arrived, batch_id, clock_before=clock_before, clock=clock).read()
-        # After a replay the note still holds the clocks of the batch's first attempt.
-        note = self.attempts.folder.newest_note()
+        earliest, latest, clock_before, clock = self._log(arrived, batch_id)
 
-        day = F.make_dt_interval(secs=F.lit(RETRY_SECONDS))
-        was_waiting = at >= time_literal(note["clock_before"]) - day
-        near_batch = at.between(time_literal(earliest) - day, time_literal(latest) + day)
+        # A failure can change if its serial has a new attempt within a day of it, or if it was waiting.
+        at, day = F.col("erased_at"), F.make_dt_interval(secs=F.lit(RETRY_SECONDS))
+        was_waiting = at >= clock_before - day
+        nearby = self.attempts.read().where(at.between(earliest - day, latest + day) | was_waiting)
         serials = arrived.select("serial", F.lit(True).alias("in_batch")).distinct()
-        marked = join_skewed(history.where(near_batch | was_waiting), serials, ["serial"], "left", spread_by=["record_id"])
+        marked = join_skewed(nearby, serials, ["serial"], "left", spread_by=["record_id"])
         touched = materialize(_lowest_ids(marked.where(F.col("in_batch") | was_waiting)))
 
-        due = touched.where(~F.col("passed") & (was_waiting | (at <= time_literal(latest))))
+        due = touched.where(~F.col("passed") & (was_waiting | (at <= latest)))
         passes = touched.where("passed").select("serial", at, "record_id")
-        self.failures.upsert(self._judge(as_of_join(due, passes, "serial", "erased_at", "record_id", after=True), note["clock"]))
+        followed = as_of_join(due, passes, "serial", "erased_at", "record_id", after=True)
+        self.failures.upsert(self._judge(followed, clock))
 
     def result(self) -> DataFrame:
         return self.failures.read().drop("fingerprint")
 
+    def _log(self, arrived: DataFrame, batch_id: int) -> list[Column]:
+        """Store a batch; return its earliest and latest time, and the clock before and after it."""
+        span = arrived.agg(F.min("erased_at").cast("string"), F.max("erased_at").cast("string")).collect()[0]
+        clock_before = self.attempts.folder.newest_note().get("clock")
+        clock = max(filter(None, [clock_before, *span]), default=None)
+        self.attempts.append_batch(arrived, batch_id, clock_before=clock_before, clock=clock)
+        # After a replay the note still holds the clocks of the batch's first run.
+        note = self.attempts.folder.newest_note()
+        return [time_literal(time) for time in (*span, note["clock_before"], note["clock"])]
+
     @staticmethod
-    def _judge(failures: DataFrame, clock: str | None) -> DataFrame:
+    def _judge(failures: DataFrame, clock: Column) -> DataFrame:
         failed_at, next_pass = F.col("erased_at"), F.col("match.erased_at")
         in_time = seconds_between(failed_at, next_pass) <= RETRY_SECONDS
-        expired = seconds_between(failed_at, time_literal(clock)) > RETRY_SECONDS
+        expired = seconds_between(failed_at, clock) > RETRY_SECONDS
         return failures.select(
             "fingerprint",
             "record_id",

@@ -84,7 +84,8 @@ class ReportRouter(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         reports = materialize(batch.withColumnRenamed("fault", "reason"))
         matched = self.search.match(reports.where(F.isnull("reason")), "left")
-        sound = matched.withColumn("route", F.coalesce("mode", F.lit("unrouted"))).drop("report", "reason", "mode", "since")
+        route = F.coalesce("mode", F.lit("unrouted"))
+        sound = matched.withColumn("route", route).drop("report", "reason", "mode", "since")
         run_together(
             batch.sparkSession,
             lambda: self.routed.append_batch(sound.where(F.isnotnull("control_id")), batch_id),
@@ -93,7 +94,8 @@ class ReportRouter(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.routed.read().unionByName(self.unrouted.read()).select("report_id", "control_id", "route", "results_path")
+        reports = self.routed.read().unionByName(self.unrouted.read())
+        return reports.select("report_id", "control_id", "route", "results_path")
 
 
 def stream_report_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """How landed files become a stream, and how a stream is run so that it can resume."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -36,11 +36,11 @@ def table_as_stream(spark: SparkSession, data_dir: str, table: str, work_folder:
     path = table_path(data_dir, table)
     if Files(spark, path).is_folder(path):
         return landed_files(spark, path, table)
-    cores = spark.sparkContext.defaultParallelism
     pieces = VersionedFolder(spark, work_folder)
     if not pieces.current_paths():
         rows = load(spark, data_dir, table)
-        pieces.publish(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (REPLAY_BATCHES * cores))).parquet)
+        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
+        pieces.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
     [folder] = pieces.current_paths()
     files = sum(name.endswith(".parquet") for name in Files(spark, folder).names_in(folder))
     return landed_files(spark, folder, table, files_per_batch=math.ceil(files / REPLAY_BATCHES))

@@ -23,7 +23,8 @@ class UnitUpserts(AggregateJob):
         return keep_last(units, self.key, ["record_id"]).select("record_id", *all_unit_fields())
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*self.key, "record_id", *[name for name in FILLED_FIELDS if name not in self.key])
+        details = [field for field in FILLED_FIELDS if field not in self.key]
+        return self.table.read().select(*self.key, "record_id", *details)
 
 
 class ResponseHealth(AggregateJob):
@@ -35,7 +36,8 @@ class ResponseHealth(AggregateJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outcomes = ("ok", "no_reports", "failed", "malformed")
-        return parse_responses(stream, wanted=()).groupBy("control_id", F.col("fetched_at").cast("date").alias("day")).agg(
+        pulls = parse_responses(stream, wanted=()).withColumn("day", F.col("fetched_at").cast("date"))
+        return pulls.groupBy(*self.key).agg(
             F.count("*").alias("pulls"),
             *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes],
             F.sum(F.size("reports")).alias("reports"),
@@ -52,7 +54,8 @@ class SiteHourlyResults(AggregateJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = view(stream, "fingerprint", *SITE, "erased_at", "passed").dropna(subset=["erased_at"])
-        return first_arrivals(timed, "fingerprint").groupBy(*SITE, hour_start(F.col("erased_at")).alias("hour_start")).agg(
+        erasures = first_arrivals(timed, "fingerprint").withColumn("hour_start", hour_start(F.col("erased_at")))
+        return erasures.groupBy(*self.key).agg(
             F.count("*").alias("erasures"),
             F.count_if("passed").alias("passed"),
             F.count_if(~F.col("passed")).alias("failed"),
