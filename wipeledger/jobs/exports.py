@@ -46,7 +46,7 @@ def export_raw(responses: DataFrame, output: str, folder_per_response: bool = Fa
     All units of an answer have the same columns, in the order in which they first appear. Every unit
     carries its answer's id and file name as attributes, which keeps apart answers fetched in the
     same second while a job's answers share large files. `folder_per_response` gives each answer a
-    file of its own instead. Bad answers go to `output/quarantine`. Nothing is shuffled.
+    file of its own instead. Bad answers go to `output/quarantine`. No record is shuffled.
     """
     spark = responses.sparkSession
     parsed = parse_responses(responses).withColumn("records", records_of_all(F.col("reports"))).drop("reports")

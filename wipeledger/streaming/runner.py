@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wipeledger.session import new_folder, task_count
@@ -53,11 +55,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     it sees itself; else all copies of a hot key would meet in one task.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+    locally_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(locally_first(key)).dropDuplicates([key])
 
 
 class StreamJob:
