@@ -82,7 +82,8 @@ def setting(spark):
 def stop_at(monkeypatch):
     """A context in which a job must crash on publishing to a folder whose path contains `marker`.
 
-    The first `after` such writes succeed. With `written`, the crash comes just after the write.
+    The first `after` such writes succeed. The crash comes when the files are written but do not count yet;
+    with `written`, just after they count.
     """
     publish = VersionedFolder.publish
 
@@ -90,13 +91,15 @@ def stop_at(monkeypatch):
     def stopping(marker: str, after: int = 0, written: bool = False):
         writes = itertools.count()
 
-        def crash(*_) -> None:
-            raise RuntimeError("stopped by the test")
+        def publish_or_crash(folder: VersionedFolder, write, **details) -> None:
+            doomed = marker in folder.path and next(writes) >= after
 
-        def publish_or_crash(folder: VersionedFolder, write, **details) -> str:
-            if marker in folder.path and next(writes) >= after:
-                crash(publish(folder, write if written else lambda path: crash(write(path)), **details))
-            return publish(folder, write, **details)
+            def write_files(path: str) -> None:
+                write(path)
+                assert written or not doomed, "stopped by the test"
+
+            publish(folder, write_files, **details)
+            assert not doomed, "stopped by the test"
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(VersionedFolder, "publish", publish_or_crash)

@@ -497,7 +497,8 @@ def upsert_unit_folder(tables: Tables):
     return [(name, *state) for name, state in folder.items()]
 
 
-def parts_and_neighbours(tables: Tables, with_batteries: bool):
+def holdings(tables: Tables, with_batteries: bool) -> tuple[dict, dict]:
+    """The parts of each device, and the (part, device) pairs of each part."""
     parts = {}
     for row in filter(lambda row: row.system_serial, tables.archive):
         held = parts.setdefault(row.system_serial, set())
@@ -505,29 +506,34 @@ def parts_and_neighbours(tables: Tables, with_batteries: bool):
             held.add(("board", row.imei))
         if with_batteries and row.battery_serial:
             held.add(("battery", row.battery_serial))
-    holders = grouped([(part, device) for device, held in parts.items() for part in held], lambda pair: pair[0])
-    return parts, lambda device: {other for part in parts[device] for _, other in holders[part]}
+    return parts, grouped([(part, device) for device, held in parts.items() for part in held], lambda pair: pair[0])
+
+
+def walk_outward(starts: list[str], parts: dict, holders: dict) -> dict:
+    """The hops and the start of each device reached breadth first. Uses up the `holders` it passes."""
+    reached, queue = {device: (0, device) for device in starts}, sorted(starts)
+    for device in queue:
+        hops, start = reached[device]
+        for _, other in [pair for part in parts[device] for pair in holders.pop(part, [])]:
+            if other not in reached:
+                reached[other] = (hops + 1, start)
+                queue.append(other)
+    return reached
 
 
 @expected
 def device_identity_groups(tables: Tables):
-    parts, neighbours = parts_and_neighbours(tables, with_batteries=False)
-    for device in parts:
-        group = {device}
-        while (grown := group.union(*map(neighbours, group))) != group:
-            group = grown
-        yield device, min(group), len(group), len(set().union(*map(parts.get, group)))
+    parts, holders = holdings(tables, with_batteries=False)
+    ungrouped = set(parts)
+    while ungrouped:
+        group = set(walk_outward([ungrouped.pop()], parts, holders))
+        ungrouped -= group
+        summary = min(group), len(group), len(set().union(*map(parts.get, group)))
+        yield from [(device, *summary) for device in group]
 
 
 @expected
 def trace_swapped_parts(tables: Tables):
-    _, neighbours = parts_and_neighbours(tables, with_batteries=True)
     locked = {row.system_serial for row in tables.archive if row.system_serial and row.find_my_iphone == "On"}
-    reached, front = {}, [(0, device, device) for device in locked]
-    while front:
-        fresh = {
-            device: (hops, source) for hops, source, device in sorted(front, reverse=True) if device not in reached
-        }
-        reached |= fresh
-        front = [(hops + 1, source, other) for device, (hops, source) in fresh.items() for other in neighbours(device)]
+    reached = walk_outward(list(locked), *holdings(tables, with_batteries=True))
     return [(device, *way) for device, way in reached.items()]

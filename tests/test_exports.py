@@ -61,6 +61,23 @@ def test_no_records_means_no_files_and_no_error(spark, output, export):
     assert published_files(spark, f"{output}/units") == []
 
 
+@pytest.mark.parametrize("export", [exports.export_fixed, exports.export_raw])
+def test_a_strict_export_fails_on_a_bad_answer_and_writes_nothing(spark, output, export):
+    answers = frame(spark, "api_responses", [response(1, report_xml()), response(2, status_code=500)])
+    with pytest.raises(InputError, match="status 500"):
+        export(answers, output, strict=True)
+    assert not Path(output).exists()
+
+
+def test_a_control_character_in_an_old_raw_file_does_not_break_the_xml(spark, output):
+    # The text is corrupted on purpose.
+    content = "<UNIT>\n  <erasure.state>a\x01b</erasure.state>\n</UNIT>"
+    files = frame(spark, "raw_export_files", [{"file_id": 1, "control_id": 1, "file_name": "x", "content": content}])
+    assert rows(exports.convert_raw_files(files, output), "STATUS") == [("a\x01b",)]
+    [unit] = written_units(published_files(spark, f"{output}/units"))
+    assert unit.findtext("STATUS") == "a\ufffdb"
+
+
 def test_rebuilt_units_are_split_by_result_and_replace_the_earlier_ones(spark, data_dir, output):
     first = rows(exports.rebuild_units_from_archive(spark, data_dir, output))
     assert rows(exports.rebuild_units_from_archive(spark, data_dir, output)) == first
@@ -88,7 +105,7 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(spark, dat
 
 @pytest.mark.parametrize(
     ("results_path", "folder"),
-    [("exports/job 1/", "exports/job 1/"), ("../../etc", "etc/"), ("/abs", "abs/"), ("C:\\x", "C%3A/x/"), ("", "")],
+    [("Øst/job 1/", "Øst/job 1/"), ("../../etc", "etc/"), ("/abs", "abs/"), ("C:\\x*", "C_/x_/"), ("", "")],
 )
 def test_a_results_path_cannot_leave_the_output_root(results_path, folder):
     assert control_jobs.units_folder("root", results_path, 5) == f"root/{folder}control_id=5"

@@ -105,10 +105,15 @@ def test_empty_and_cut_raw_files_are_listed(spark, output):
 
 def test_the_united_table_keeps_every_field_of_every_source(spark, data_dir, tables, output):
     loading.union_record_sources(spark, data_dir, output)
-    stored = {tuple(row[:3]): row.fields for row in Table(spark, f"{output}/records").read().collect()}
-    assert all(stored["raw_file", unit.file.file_id, unit.unit_no] == unit.fields for unit in tables.raw_units)
+    united = Table(spark, f"{output}/records").read()
+    paths = united.columns[3:-1]
+    stored = {tuple(row[:3]): dict(zip(paths, row[3:])) | row.other_fields for row in united.collect()}
+    unfilled = dict.fromkeys(paths)
+    for unit in tables.raw_units:
+        assert stored["raw_file", unit.file.file_id, unit.unit_no] == unfilled | unit.fields
     for one in tables.reports:
-        assert all(stored["report", one.report_id, number] == fields for number, fields in enumerate(one.records, 1))
+        for number, fields in enumerate(one.records, start=1):
+            assert stored["report", one.report_id, number] == unfilled | fields
     for row in tables.archive:
         further = {item["path"]: item["value"] for item in row.other_fields or [] if item["path"]}
         expected = further | {"hardware.system.serial": row.system_serial, "erasure.timestamp": row.erasure_timestamp}

@@ -40,9 +40,13 @@ def test_of_two_concurrent_writers_the_second_fails(spark, output):
     assert [Path(path).exists() for path in folder.current_paths()] == [True]
 
 
-def test_a_replayed_batch_is_not_appended_again_even_after_compaction(spark, output):
-    table = Table(spark, output).append_batch(spark.range(1), 0).append_batch(spark.range(1, 2), 1).compact()
-    assert rows(table.append_batch(spark.range(1, 2), 1).read()) == [(0,), (1,)]
+def test_batches_are_merged_as_they_pile_up_and_a_replay_adds_nothing(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    table = Table(spark, output)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8):
+        table.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows(table.read()) == [(number,) for number in range(9)]
+    assert table.folder.newest_note()["merges"] == [3, 0]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output, pairs):
@@ -51,12 +55,12 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output, pairs):
     assert rows(table.append(pairs("('007', 1), (NULL, 2)")).read()) == [(None, 2), ("007", 1)]
 
 
-def test_upserts_replace_by_key_and_are_compacted_when_they_pile_up(spark, output, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+def test_upserts_replace_by_key_also_across_a_merge(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     table = KeyedTable(spark, output, ["key"]).upsert(pairs("('a', 1), (NULL, 1)")).upsert(pairs("(NULL, 2), ('b', 2)"))
     assert rows(table.read()) == [(None, 2), ("a", 1), ("b", 2)]
     assert rows(table.upsert(pairs("('a', 0)")).read()) == [(None, 2), ("a", 0), ("b", 2)]
-    assert len(table.folder.current_paths()) == 1
+    assert rows(spark.read.parquet(table.folder.current_paths()[0])) == [(None, 2), ("a", 1), ("b", 2)]
 
 
 def test_a_grouped_upsert_replaces_whole_groups_and_no_others(spark, output, pairs):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wipeledger.functions.fields import all_printed
 from wipeledger.functions.times import file_stamp
+from wipeledger.functions.xml_columns import representable
 from wipeledger.operators import units
 from wipeledger.operators.dedup import keep_last
 from wipeledger.operators.layout import cluster, explode_numbered
@@ -18,19 +19,22 @@ from wipeledger.sinks.versions import VersionedFolder, checksum_of
 from wipeledger.sinks.xml_files import attribute, elements, write_units
 from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.raw_files import raw_units
-from wipeledger.sources.responses import ORIGIN, parse_responses, rejected_responses
+from wipeledger.sources.responses import ORIGIN, parse_responses, rejected_responses, require_no_rejects
 from wipeledger.sources.tables import load
 
 
-def export_fixed(responses: DataFrame, output: str) -> DataFrame:
+def export_fixed(responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write each job's newest unit per serial and result to `output/units`, and return the units.
 
-    Within an answer only the first of equal records counts. Bad answers go to `output/quarantine`.
+    Within an answer only the first of equal records counts. Bad answers go to `output/quarantine`;
+    with `strict` they raise `InputError` and nothing is written.
     """
     spark = responses.sparkSession
     records = without_repeats(records_of_all(F.col("reports")))
     as_units = F.transform(records, lambda fields: F.struct(*units.unit_from_fields(fields)))
     answers = materialize(parse_responses(responses).withColumn("units", as_units).drop("reports"))
+    if strict:
+        require_no_rejects(answers)
     candidates = explode_numbered(answers, F.col("units"), "unit_no", "unit").select(*ORIGIN, "unit_no", "unit.*")
     written, _ = run_together(
         spark,
@@ -40,18 +44,20 @@ def export_fixed(responses: DataFrame, output: str) -> DataFrame:
     return written.select("control_id", "file_name", *units.all_unit_fields())
 
 
-def export_raw(responses: DataFrame, output: str, folder_per_response: bool = False) -> DataFrame:
+def export_raw(responses: DataFrame, output: str, folder_per_response: bool = False, strict: bool = False) -> DataFrame:
     """Write every distinct record of each answer to `output/units`; return a row per unit and column.
 
     All units of an answer have the same columns, in the order in which they first appear. Every unit
     carries its answer's id and file name as attributes, which keeps apart answers fetched in the
     same second while a job's answers share large files. `folder_per_response` gives each answer a
-    file of its own instead. Bad answers go to `output/quarantine`. No record is shuffled.
+    file of its own instead. Bad answers are treated as in `export_fixed`. No record is shuffled.
     """
     spark = responses.sparkSession
     parsed = parse_responses(responses).withColumn("records", records_of_all(F.col("reports"))).drop("reports")
     paths = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
     answers = materialize(parsed.withColumns({"paths": paths, "records": without_repeats(F.col("records"))}))
+    if strict:
+        require_no_rejects(answers)
     rows = explode_numbered(answers, F.col("records"), "unit_no", "fields").select(
         "control_id",
         "response_id",
@@ -93,22 +99,28 @@ def rebuild_units(records: DataFrame, output: str) -> DataFrame:
 def _publish_last_units(candidates: DataFrame, order: Sequence[str], output: str) -> DataFrame:
     key = ["control_id", "file_name"]
     winners = materialize(cluster(keep_last(candidates, key, order), *key))
-    write = partial(write_units, winners.select("control_id", *units.all_unit_fields()), ["control_id"])
+    # Old raw files were never parsed as XML, so their text can hold anything.
+    writable = winners.withColumns({field: representable(F.col(field)) for field in units.FILLED_FIELDS})
+    write = partial(write_units, writable.select("control_id", *units.all_unit_fields()), ["control_id"])
     checksum = winners.agg(checksum_of("control_id", *units.FILLED_FIELDS)).collect()[0].checksum
     VersionedFolder(candidates.sparkSession, f"{output}/units").publish_if_changed(write, checksum)
     return winners
 
 
-def export_unit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_unit_files(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Turn landed service answers into 27-field XML units, one per job, serial and result."""
-    return export_fixed(load(spark, data_dir, "api_responses"), output or new_folder(spark))
+    return export_fixed(load(spark, data_dir, "api_responses"), output or new_folder(spark), strict)
 
 
 def export_raw_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, folder_per_response: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder_per_response: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Export every column of every distinct erasure record of each landed service answer as XML."""
-    return export_raw(load(spark, data_dir, "api_responses"), output or new_folder(spark), folder_per_response)
+    return export_raw(load(spark, data_dir, "api_responses"), output or new_folder(spark), folder_per_response, strict)
 
 
 def convert_raw_files_to_units(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

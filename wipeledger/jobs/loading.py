@@ -1,20 +1,19 @@
 """Jobs that bring reports, service answers and old exports into lasting tables."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.functions.fields import filled_count, fingerprint, pick
+from wipeledger.functions.fields import PATHS, filled_count, fingerprint, pick
 from wipeledger.functions.times import month_start, time_literal
 from wipeledger.operators.dedup import keep_first
-from wipeledger.operators.layout import spread
 from wipeledger.operators.records import explode_records, report_field
 from wipeledger.operators.search import SITE_PATHS
+from wipeledger.operators.wide import widen
 from wipeledger.session import materialize, new_folder, run_together
 from wipeledger.sinks.tables import KeyedTable, Table
-from wipeledger.sources.archive import SITE, row_as_fields
+from wipeledger.sources.archive import SITE, row_by_paths
 from wipeledger.sources.raw_files import incomplete_files, raw_units
 from wipeledger.sources.reports import each_once, parse_reports, whole_reports
 from wipeledger.sources.responses import explode_reports, parse_responses, rejected_responses
@@ -114,18 +113,20 @@ def import_raw_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def unite_sources(archive: DataFrame, raw_files: DataFrame, reports: DataFrame, output: str) -> DataFrame:
-    """Write the records of all three sources, every field under its path, to `output/records`."""
+    """Write the records of all three sources to `output/records`, every field under its path.
 
-    def tagged(rows: DataFrame, source: str, source_id: str, item_no: Column, fields: Column) -> DataFrame:
-        return rows.select(F.lit(source), source_id, item_no, fields).toDF("source", "source_id", "item_no", "fields")
+    The archive's usual paths are columns; any other field is in the map `other_fields`.
+    """
+
+    def origin(source: str, source_id: str, item_no: Column) -> list[Column]:
+        return [F.lit(source).alias("source"), F.col(source_id).alias("source_id"), item_no.alias("item_no")]
 
-    parts = [
-        tagged(spread(archive), "archive", "record_id", F.lit(1), row_as_fields()),
-        tagged(raw_units(raw_files), "raw_file", "file_id", F.col("unit_no"), F.col("fields")),
-        tagged(explode_records(whole_reports(reports)), "report", "report_id", F.col("erasure_no"), F.col("fields")),
-    ]
-    table = Table(archive.sparkSession, f"{output}/records")
-    return table.replace(reduce(DataFrame.unionByName, parts)).read()
+    archived = archive.select(*origin("archive", "record_id", F.lit(1)), *row_by_paths())
+    imported = raw_units(raw_files).select(*origin("raw_file", "file_id", F.col("unit_no")), "fields")
+    records = explode_records(whole_reports(reports))
+    reported = records.select(*origin("report", "report_id", F.col("erasure_no")), "fields")
+    united = archived.unionByName(widen(imported.unionByName(reported), list(PATHS.values())))
+    return Table(archive.sparkSession, f"{output}/records").replace(united).read()
 
 
 def land_reports_by_site_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,13 +154,12 @@ def import_raw_export_files(spark: SparkSession, data_dir: str, output: str | No
 def union_record_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring archived records, old raw exports and new reports into one table, aligned by field path."""
     sources = [load(spark, data_dir, table) for table in ("erasure_records", "raw_export_files", "reports")]
-    fields = F.col("fields")
+    usual = ["document_id", "target_serial", "erasure_state", "disk_capacity", "r_location"]
+    others = ["hardware.system.market_name", "hardware.system.wifi_mac", "user_data.fields.imei_2"]
     return unite_sources(*sources, output or new_folder(spark)).select(
         "source",
         "source_id",
         "item_no",
-        *pick(fields, "document_id", "target_serial", "erasure_state", "disk_capacity", "r_location"),
-        fields["hardware.system.market_name"].alias("market_name"),
-        fields["hardware.system.wifi_mac"].alias("wifi_mac"),
-        fields["user_data.fields.imei_2"].alias("imei_2"),
+        *[F.col(f"`{PATHS[name]}`").alias(name) for name in usual],
+        *[F.col("other_fields")[path].alias(path.rpartition(".")[2]) for path in others],
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.errors import InputError
 from wipeledger.functions.fields import paths_of
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.records import report_field
 from wipeledger.session import materialize, new_folder
 from wipeledger.sinks.tables import Table
-from wipeledger.sources.responses import ORIGIN, explode_reports, parse_responses, rejected_responses
+from wipeledger.sources.responses import ORIGIN, explode_reports, parse_responses, rejected_responses, require_no_rejects
 from wipeledger.sources.tables import load
 
 
@@ -19,10 +18,9 @@ def triage(responses: DataFrame, output: str, strict: bool = False) -> DataFrame
     With `strict`, any bad answer raises `InputError` and nothing is written.
     """
     judged = materialize(parse_responses(responses, wanted=()).withColumn("reports", F.size("reports")))
-    rejected = rejected_responses(judged)
-    if strict and (bad := rejected.select("response_id", "outcome", "reason").first()):
-        raise InputError(f"Response {bad.response_id} is {bad.outcome}: {bad.reason}")
-    Table(responses.sparkSession, f"{output}/quarantine").replace(rejected)
+    if strict:
+        require_no_rejects(judged)
+    Table(responses.sparkSession, f"{output}/quarantine").replace(rejected_responses(judged))
     return judged.select("response_id", "control_id", "outcome", "reports")
 
 

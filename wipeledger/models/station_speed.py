@@ -94,9 +94,11 @@ def _with_image(cells: DataFrame, state: DataFrame) -> DataFrame:
     pushed = join_skewed(cells, state.select(STATION, "direction"), [STATION], spread_by=["task"])
     shifts = pushed.groupBy("task").agg(F.sum(erasures * F.col("direction") / F.col("task_size")).alias("shift"))
     pulled = join_skewed(cells, shifts, ["task"], spread_by=[STATION])
-    shared = pulled.groupBy(STATION).agg(F.sum(erasures * F.col("shift")).alias("shared"))
-    image = (erasures + 1) * F.col("direction") - F.col("shared")
-    return state.join(shared, STATION).withColumn("image", image).drop("shared")
+    own = state.withColumn("image", (erasures + 1) * F.col("direction"))
+    shared = pulled.select(STATION, (-erasures * F.col("shift")).alias("image"))
+    # Summed by a union: joining the state to itself would square the plan's size estimate at every step.
+    terms = own.unionByName(shared, allowMissingColumns=True)
+    return terms.groupBy(STATION).agg(*[F.sum(name).alias(name) for name in own.columns if name != STATION])
 
 
 def _total(rows: DataFrame, value: Column) -> float:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wipeledger.session import task_count
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal out a scan whose splits would leave half the cores idle. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, *by)
 
 
 def cluster(rows: DataFrame, *columns: str) -> DataFrame:

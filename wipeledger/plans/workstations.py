@@ -102,7 +102,8 @@ def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     erasures, failed, base_erasures, base_failed = map(F.col, ["erasures", "failed", "base_erasures", "base_failed"])
     enough = (failed >= MIN_FAILURES) & (base_erasures >= MIN_BASELINE_ERASURES)
-    excessive = failed * base_erasures > ALERT_FACTOR * base_failed * erasures
+    exact = "decimal(19,0)"
+    excessive = failed.cast(exact) * base_erasures > (ALERT_FACTOR * base_failed).cast(exact) * erasures
     alerts = daily.join(baselines, "day").where(enough & excessive)
     rates = [(failed / erasures).alias("failure_rate"), (base_failed / base_erasures).alias("base_rate")]
     return alerts.select(STATION, "day", erasures, failed, base_erasures, base_failed, *rates)

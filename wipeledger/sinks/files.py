@@ -15,15 +15,14 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -32,15 +31,15 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, f"{folder}/{name}")
+        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; an existing target is never replaced."""

@@ -1,6 +1,7 @@
 """Parquet tables that change atomically. A write costs what it adds, not what the table holds."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.layout import cluster
 from wipeledger.sinks.versions import VERSION, VersionedFolder
 
-MAX_CHANGE_SETS = 64
+# This many parts that have been merged equally often are merged into one. A stream's table so keeps
+# few parts, and a row is rewritten only a few times in its life.
+PARTS_PER_MERGE = 32
 
 
 class Table:
@@ -37,44 +40,49 @@ class Table:
         note = self.folder.newest_note()
         if not note["parts"]:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        schema = StructType.fromJson(note["schema"])
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(VERSION, "string")).option("basePath", self.folder.path)
-        rows = reader.parquet(*[f"{self.folder.path}/{part}" for part in note["parts"]])
-        if len(note["parts"]) > 1:
-            rows = self._current_rows(rows, note["parts"][0].removeprefix(f"{VERSION}="))
-        return rows.select(*[f"`{name}`" for name in columns])
+        return self._read_from(note, 0)
 
-    def replace(self, rows: DataFrame) -> "Table":
-        self._write(rows, keep_earlier=False)
-        return self
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of `rows`, one per `key`, whose key the table does not hold yet."""
+        return rows.join(self.read().select(key), key, "anti").select(*rows.columns) if self.exists() else rows
 
-    def append(self, rows: DataFrame) -> "Table":
-        self._write(rows, keep_earlier=True)
+    def replace(self, rows: DataFrame) -> Self:
+        self._write_from(self.folder.newest_note(), 0, rows)
         return self
 
-    def append_batch(self, rows: DataFrame, batch_id: int, **details) -> "Table":
-        """Add a stream's batch unless it is a replay; `details` are kept in the version's note."""
-        if batch_id > self.folder.newest_note().get("batch_id", -1):
-            self._write(rows, keep_earlier=True, batch_id=batch_id, **details)
+    def append(self, rows: DataFrame, **details) -> Self:
+        """Add rows; `details` are kept in the version's note."""
+        note = self.folder.newest_note()
+        while (start := len(note["parts"]) - PARTS_PER_MERGE) >= 0 and len(set(note["merges"][start:])) == 1:
+            self._write_from(note, start, self._read_from(note, start), merged=note["merges"][start] + 1)
+            note = self.folder.newest_note()
+        self._write_from(note, len(note["parts"]), rows, **details)
         return self
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of `rows`, one per `key`, whose key the table does not hold yet."""
-        return rows.join(self.read().select(key), key, "anti").select(*rows.columns) if self.exists() else rows
-
-    def compact(self) -> "Table":
-        """Rewrite the current rows as a single version."""
-        return self.replace(self.read())
+    def append_batch(self, rows: DataFrame, batch_id: int, **details) -> Self:
+        """Add a stream's batch, unless it is the replay of one that the table has."""
+        is_replay = batch_id <= self.folder.newest_note().get("batch_id", -1)
+        return self if is_replay else self.append(rows, batch_id=batch_id, **details)
 
-    def _current_rows(self, rows: DataFrame, oldest_version: str) -> DataFrame:
-        return rows
+    def _read_from(self, note: dict, start: int) -> DataFrame:
+        """The rows that count within the note's parts from `start` on."""
+        parts, schema = note["parts"][start:], StructType.fromJson(note["schema"])
+        columns = [f"`{name}`" for name in schema.fieldNames()]
+        reader = self.spark.read.schema(schema.add(VERSION, "string")).option("basePath", self.folder.path)
+        rows = reader.parquet(*[f"{self.folder.path}/{part}" for part in parts])
+        if len(parts) > 1:
+            rows = self._without_replaced(rows, oldest_version=parts[0].removeprefix(f"{VERSION}="))
+        return rows.select(*columns)
 
-    def _write(self, rows: DataFrame, **note) -> None:
+    def _write_from(self, note: dict, start: int, rows: DataFrame, merged: int = 0, **details) -> None:
+        """Put `rows` in place of the note's parts from `start` on."""
         if self.cluster_by:
             rows = cluster(rows, *self.partition_by, *self.cluster_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        self.folder.publish(writer.parquet, schema=rows.schema.jsonValue(), **note)
+        details |= {"schema": rows.schema.jsonValue(), "merges": [*note.get("merges", [])[:start], merged]}
+        self.folder.publish(rows.write.partitionBy(*self.partition_by).parquet, keep=note["parts"][:start], **details)
+
+    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
+        return rows
 
 
 class KeyedTable(Table):
@@ -84,19 +92,18 @@ class KeyedTable(Table):
         super().__init__(spark, path, **layout)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame) -> "Table":
+    def upsert(self, rows: DataFrame) -> Self:
         """Insert `rows` in place of whatever the table holds under their keys."""
-        self.append(rows)
-        return self.compact() if len(self.folder.current_paths()) > MAX_CHANGE_SETS else self
+        return self.append(rows)
 
-    def _current_rows(self, rows: DataFrame, oldest_version: str) -> DataFrame:
+    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
         return keep_last(rows, self.key, [VERSION])
 
 
 class GroupedTable(KeyedTable):
     """A table with any number of rows per key, in which an upsert replaces all rows of a key."""
 
-    def _current_rows(self, rows: DataFrame, oldest_version: str) -> DataFrame:
+    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
         grouped = rows.withColumns({"_group": F.struct(*self.key), "_place": F.col("_metadata.row_index")})
         changes = grouped.where(F.col(VERSION) > oldest_version)
         newest = changes.groupBy("_group").agg(F.max(VERSION).alias("_newest"))

@@ -6,7 +6,8 @@ Each write goes to a new `version=...` folder. It counts from the moment a numbe
 
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,19 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._files = Files(spark, path)
-        self._notes = f"{self.path}/_versions"
 
     def newest_note(self) -> dict:
-        """What the last finished write recorded; `parts` names the folders that count."""
-        names = [name for name in self._files.names_in(self._notes) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "parts": []}
-        return json.loads(self._files.read_text(f"{self._notes}/{names[-1]}"))
+        """What the last finished write recorded; `parts` names the folders that count, oldest first."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._note_path(number))
+
+        # Notes are numbered without gaps, so the newest is found without listing a stream's many notes.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_unused)
+        return json.loads(self._files.read_text(self._note_path(newest))) if newest else {"number": 0, "parts": []}
 
     def current_paths(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
@@ -37,29 +43,36 @@ class VersionedFolder:
 
     def superseded_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may expire."""
-        current = self.newest_note()["parts"]
-        versions = [name for name in self._files.names_in(self.path) if name.startswith(f"{VERSION}=")]
-        newest = max(current, default="").partition("-")[0]
-        finished = [name for name in versions if name.partition("-")[0] <= newest]
-        return [f"{self.path}/{name}" for name in finished if name not in current]
-
-    def publish(self, write: Callable[[str], None], *, keep_earlier: bool = False, **details) -> str:
-        """Let `write` fill a new folder, then make it the content, or an addition to the content."""
+        note = self.newest_note()
+        first, unfinished = _part_prefix(1), _part_prefix(note["number"] + 1)
+        finished = [name for name in self._files.names_in(self.path) if first < name < unfinished]
+        return [f"{self.path}/{name}" for name in finished if name not in note["parts"]]
+
+    def publish(self, write: Callable[[str], None], *, keep: Sequence[str] = (), **details) -> None:
+        """Let `write` fill a new folder, then make that and the earlier parts in `keep` the content.
+
+        `details` are added to the note and carried over to later ones.
+        """
         before = self.newest_note()
         number = before["number"] + 1
-        part = f"{VERSION}={number:010d}-{uuid.uuid4().hex[:8]}"
+        part = _part_prefix(number) + uuid.uuid4().hex[:8]
         write(f"{self.path}/{part}")
-        parts = [*before["parts"], part] if keep_earlier else [part]
-        note = before | details | {"number": number, "parts": parts}
-        self._files.create_text(self._notes, f"{number:010d}.json", json.dumps(note))
-        return f"{self.path}/{part}"
+        note = before | details | {"number": number, "parts": [*keep, part]}
+        self._files.create_text(self._note_path(number), json.dumps(note))
 
     def publish_if_changed(self, write: Callable[[str], None], checksum: str) -> None:
         """Like `publish`, but content with the checksum of the current content leaves the folder as it is."""
         if self.newest_note().get("checksum") != checksum:
             self.publish(write, checksum=checksum)
 
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
 
 def checksum_of(*columns: Column | str) -> Column:
     """An aggregate that identifies a set of rows, whatever their order and partitioning."""
     return F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).cast("string").alias("checksum")
+
+
+def _part_prefix(number: int) -> str:
+    return f"{VERSION}={number:010d}-"

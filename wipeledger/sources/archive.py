@@ -76,12 +76,11 @@ def battery_readings(records: DataFrame, *, need_cycles: bool) -> DataFrame:
     return keep_last(usable, ["battery_serial"], ["record_id"]).drop("record_id")
 
 
-def row_as_fields() -> Column:
-    """An archive row as a map of fields. A column outranks an `other_fields` item of its path."""
+def row_by_paths() -> list[Column]:
+    """An archive row with each column named by its path, and `other_fields` as a map."""
     others = F.filter(F.coalesce("other_fields", F.array().cast(_ENTRIES)), lambda item: item["path"].isNotNull())
-    own_paths = list(PATHS.values())
-    further = F.map_filter(last_value_per_path(others), lambda path, _: ~path.isin(own_paths))
-    return F.map_concat(F.map_from_arrays(F.lit(own_paths), F.array(*PATHS)), further)
+    columns = [F.col(name).alias(path) for name, path in PATHS.items()]
+    return [*columns, last_value_per_path(others).alias("other_fields")]
 
 
 def fields_as_row(fields: Column) -> list[Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wipeledger.operators.layout import spread
 from wipeledger.session import new_folder, task_count
 from wipeledger.sinks.files import Files
 from wipeledger.sinks.tables import KeyedTable
@@ -42,7 +43,7 @@ def table_as_stream(spark: SparkSession, data_dir: str, table: str, work_folder:
     if not pieces.current_paths():
         rows = load(spark, data_dir, table)
         rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
-        pieces.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
+        pieces.publish(spread(rows, "_metadata.row_index").write.option("maxRecordsPerFile", rows_per_file).parquet)
     [folder] = pieces.current_paths()
     files = sum(name.endswith(".parquet") for name in Files(spark, folder).names_in(folder))
     return landed_files(spark, folder, table, files_per_batch=math.ceil(files / REPLAY_BATCHES))
