@@ -12,20 +12,43 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def distinct_by(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The first item of each non-null key, in their order. Sorts the keys instead of comparing all."""
-
-    def first_places(keyed: Column) -> Column:
-        firsts = F.filter(keyed, lambda item, at: ~item["key"].eqNullSafe(F.get(keyed, at - 1)["key"]))
-        return F.sort_array(firsts["place"])
+    """The first item of each key, in their order. Keys must not be null."""
 
     def pick(bound: Column) -> Column:
-        keyed = F.transform(bound, lambda item, at: F.struct(key(item).alias("key"), at.alias("place")))
-        places = let(F.sort_array(keyed), first_places)
-        return F.when(F.size(bound) > 1, F.transform(places, lambda at: F.get(bound, at))).otherwise(bound)
+        firsts = F.sort_array(F.transform(_places_by_key(bound, key), lambda group: group["places"][0]))
+        return F.when(F.size(bound) > 1, _at(bound, firsts)).otherwise(bound)
 
     return let(items, pick)
 
 
+def grouped_by(items: Column, key: Callable[[Column], Column]) -> Column:
+    """A map from each non-null key to its items, in their order."""
+
+    def group(bound: Column) -> Column:
+        return F.transform_values(F.map_from_entries(_places_by_key(bound, key)), lambda _, places: _at(bound, places))
+
+    return let(items, group)
+
+
+def _places_by_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Each non-null `key` with the `places` of its items. Sorts the keys instead of comparing all pairs."""
+
+    def runs(keyed: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            places = F.slice(keyed, start + 1, F.coalesce(end, F.size(keyed)) - start)["place"]
+            return F.struct(F.get(keyed, start)["key"].alias("key"), places.alias("places"))
+
+        starts = F.transform(keyed, lambda item, at: F.when(~item["key"].eqNullSafe(F.get(keyed, at - 1)["key"]), at))
+        return let(F.array_compact(starts), lambda bound: F.zip_with(bound, F.slice(bound, 2, F.size(bound)), run))
+
+    keyed = F.transform(items, lambda item, at: F.struct(key(item).alias("key"), at.alias("place")))
+    return let(F.sort_array(keyed), runs)
+
+
+def _at(items: Column, places: Column) -> Column:
+    return F.transform(places, lambda place: F.get(items, place))
+
+
 def last_value_per_path(entries: Column) -> Column:
     """A map from an array of (path, value) in which the last entry of a repeated path counts."""
 

@@ -8,7 +8,13 @@ from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.records import report_field
 from wipeledger.session import materialize, new_folder
 from wipeledger.sinks.tables import Table
-from wipeledger.sources.responses import ORIGIN, explode_reports, parse_responses, rejected_responses, require_no_rejects
+from wipeledger.sources.responses import (
+    ORIGIN,
+    explode_reports,
+    parse_responses,
+    rejected_responses,
+    require_no_rejects,
+)
 from wipeledger.sources.tables import load
 
 

@@ -25,9 +25,10 @@ def group_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the failure messages that describe the same fault in different words or languages.
 
     Messages that differ only in numbers, case or spacing are one `wording`. Two wordings are linked
-    if they share a telling phrase, such as `port #`, or if retries of one device switch between them
-    far more often than chance explains, which also links translations. Linked wordings form a `fault`,
-    named after its most frequent wording. One row per wording.
+    if they share a telling phrase, such as `port #`, or if retries that change their wording mostly
+    change from the one to the other, far more often than chance explains. The second rule needs no
+    common words, so it also links translations. Linked wordings form a `fault`, named after its most
+    frequent wording. One row per wording.
     """
     failed = load(spark, data_dir, "erasure_records").where(~is_pass(F.col("erasure_state")))
     erasures = distinct_erasures(failed, "failure_message", "system_serial", "erased_at")
@@ -37,7 +38,7 @@ def group_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         failures.groupBy("wording").agg(F.min("failure_message").alias("example"), F.count("*").alias("failures"))
     )
 
-    components = connected_components(_phrase_links(wordings).union(_retry_links(failures, wordings)).toDF("a", "b"))
+    components = connected_components(_phrase_links(wordings).union(_retry_links(failures)).toDF("a", "b"))
     linked = wordings.join(components.withColumnRenamed("node", "wording"), "wording", "left")
     members = linked.withColumn("component", F.coalesce("component", "wording"))
     faults = members.groupBy("component").agg(
@@ -63,14 +64,21 @@ def _phrase_links(wordings: DataFrame) -> DataFrame:
     return telling.select("wording", F.explode(F.array_compact(phrases)))
 
 
-def _retry_links(failures: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Edges between wordings that follow each other, on one device within a day, unusually often."""
+def _retry_links(failures: DataFrame) -> DataFrame:
+    """Edges from a wording to the one that mostly takes its place when a device fails again within a day."""
     attempts = failures.dropna(subset=["system_serial", "erased_at"]).drop("failure_message")
     previous = last_before(F.struct("wording", "erased_at"))
     retries = scan(attempts, ["system_serial"], ["erased_at", "record_id"], before=previous)
     soon = seconds_between(F.col("before.erased_at"), F.col("erased_at")) <= DAY_SECONDS
-    steps = materialize(retries.where(soon).groupBy(F.col("before.wording").alias("earlier"), "wording").count())
-    tries = steps.groupBy("earlier").agg(F.sum("count").alias("tries"))
-    by_chance = F.col("tries") * F.col("failures") / wordings.agg(F.sum("failures")).scalar()
-    frequent = steps.where(F.col("count") >= MIN_SWITCHES).join(tries, "earlier").join(wordings, "wording")
-    return frequent.where(F.col("count") >= MIN_LIFT * by_chance).select("earlier", "wording")
+    reworded = retries.where(soon & (F.col("before.wording") != F.col("wording")))
+    switches = materialize(reworded.groupBy(F.col("before.wording").alias("earlier"), "wording").count())
+
+    count = F.col("count")
+    away = switches.groupBy("earlier").agg(
+        F.max(F.struct(count, "wording")).alias("usual"), F.sum(count).alias("switches_away")
+    )
+    towards = switches.groupBy("wording").agg(F.sum(count).alias("switches_towards"))
+    favourites = away.select("earlier", "usual.*", (F.col("usual.count") / F.col("switches_away")).alias("share"))
+    decided = favourites.where((count >= MIN_SWITCHES) & (F.col("share") > 0.5)).join(towards, "wording")
+    share_by_chance = F.col("switches_towards") / switches.agg(F.sum(count)).scalar()
+    return decided.where(F.col("share") >= MIN_LIFT * share_by_chance).select("earlier", "wording")

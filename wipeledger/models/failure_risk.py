@@ -13,37 +13,35 @@ from wipeledger.session import materialize, new_folder
 from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.tables import load
 
-CATEGORIES = [
-    "find_my_iphone",
-    "mdm_status",
-    "manufacturer",
-    "model",
-    "os_name",
-    "target_type",
-    "erasure_standard_name",
-    "r_location",
-    "r_workstation",
-]
-HEALTH = "battery_capacity_health_level"
+LOCKS = ["find_my_iphone", "mdm_status"]
+CATEGORIES = [*LOCKS, "manufacturer", "model", "target_type", "r_process", "r_workstation"]
+BATTERY = ["battery_capacity_health_level", "battery_temperature"]
+
+# A battery has one trait for each of these steps that it has passed.
+HEALTH_STEPS_PERCENT = (85, 75, 65, 55)
+HEAT_STEPS_CELSIUS = (32, 34)
 
 
 def train_risk_model(erasures: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on erasures that have CATEGORIES, HEALTH and `passed`."""
+    """Fit a logistic regression on erasures that have CATEGORIES, BATTERY and `passed`."""
     label = (~F.col("passed")).cast("double").alias("label")
     examples = erasures.groupBy(_traits(), label).agg(F.count("*").alias("weight"))
     return fit_on_traits(lambda _: LogisticRegression(maxIter=20), examples, prior_labels=[0.0, 1.0], shrinkage=8.0)
 
 
 def score_risk(model: PipelineModel, devices: DataFrame) -> DataFrame:
-    """Add the `risk`, from 0 to 1, to rows that have CATEGORIES and HEALTH."""
+    """Add the `risk`, from 0 to 1, to rows that have CATEGORIES and BATTERY."""
     scored = model.transform(devices.select("*", _traits()))
     return scored.select(*devices.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def _traits() -> Column:
+    health, temperature = (F.nullifzero(whole_number(F.col(name))) for name in BATTERY)
+    worn = {f"health_below_{step}": F.when(health < step, True) for step in HEALTH_STEPS_PERCENT}
+    warm = {f"warmer_than_{step}": F.when(temperature > step, True) for step in HEAT_STEPS_CELSIUS}
     # A lock hinders the erasure of the device's own storage more than that of a card in it.
-    locks_on_target = F.concat_ws("|", "target_type", "find_my_iphone", "mdm_status")
-    return traits(*CATEGORIES, health_band=F.floor(whole_number(F.col(HEALTH)) / 10), locks_on_target=locks_on_target)
+    locked = {f"{lock}_by_target": F.concat_ws("|", "target_type", lock) for lock in LOCKS}
+    return traits(*CATEGORIES, **worn, **warm, **locked)
 
 
 def _quality(scored: DataFrame) -> dict:
@@ -59,7 +57,7 @@ def predict_erasure_failure(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from the erasures before a cutoff which devices fail, score the later ones and save the model."""
-    erasures = distinct_erasures(load(spark, data_dir, "erasure_records"), "started", "passed", *CATEGORIES, HEALTH)
+    erasures = distinct_erasures(load(spark, data_dir, "erasure_records"), "started", "passed", *CATEGORIES, *BATTERY)
     history, later = split_by_start(erasures, cutoff)
     model = train_risk_model(history)
     scored = materialize(score_risk(model, later).select("record_id", (~F.col("passed")).alias("failed"), "risk"))

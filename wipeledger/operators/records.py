@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wipeledger.functions.arrays import distinct_by, let
+from wipeledger.functions.arrays import distinct_by, grouped_by, let
 from wipeledger.functions.fields import PATHS, fingerprint, no_fields
 from wipeledger.operators.layout import explode_numbered
 
@@ -38,41 +38,35 @@ def explode_fields(reports: DataFrame) -> DataFrame:
 
 
 def disk_groups(disks: Column) -> Column:
-    """A report's disks merged by type, as (type, disks, fields), once for all its erasures."""
-    disk_type = PATHS["disk_type"]
+    """A report's disks merged by type, once for all its erasures: a map to (disks, fields).
+
+    Of several disks of one type, a later one overrides an earlier one path by path, even with null.
+    """
 
     def overlay(earlier: Column, later: Column) -> Column:
-        updated = F.transform_values(
-            earlier, lambda path, value: F.when(F.map_contains_key(later, path), later[path]).otherwise(value)
+        return F.map_zip_with(
+            earlier, later, lambda path, old, new: F.when(F.map_contains_key(later, path), new).otherwise(old)
         )
-        return F.map_concat(updated, F.map_filter(later, lambda path, _: ~F.map_contains_key(earlier, path)))
 
-    def merge(alike: Column) -> Column:
+    def merge(_: Column, alike: Column) -> Column:
         merged = F.aggregate(F.slice(alike, 2, F.size(alike)), alike[0], overlay)
-        return F.struct(alike[0][disk_type].alias("type"), F.size(alike).alias("disks"), merged.alias("fields"))
-
-    def by_type(usable: Column) -> Column:
-        def of_type(kind: Column) -> Column:
-            return F.filter(usable, lambda disk: disk[disk_type].eqNullSafe(kind))
+        return F.struct(F.size(alike).alias("disks"), merged.alias("fields"))
 
-        kinds = F.array_distinct(F.transform(usable, lambda disk: disk[disk_type]))
-        return F.transform(F.transform(kinds, of_type), merge)
-
-    return let(F.filter(disks, lambda disk: (F.size(disks) == 1) | F.map_contains_key(disk, disk_type)), by_type)
+    return F.transform_values(grouped_by(disks, lambda disk: _match_key(disk, "disk_type", F.size(disks))), merge)
 
 
 def attached_disks(erasure: Column, groups: Column, disk_count: Column) -> Column:
-    """The one of `disk_groups` that belongs to an erasure, or null.
+    """The one of `disk_groups` that belongs to an erasure, or null."""
+    return F.try_element_at(groups, _match_key(erasure, "target_type", disk_count))
 
-    A report's only disk belongs to every erasure. Of several, those of the erasure's target type do.
-    """
-    target_type = PATHS["target_type"]
 
-    def belongs(group: Column) -> Column:
-        same_type = F.map_contains_key(erasure, target_type) & group["type"].eqNullSafe(erasure[target_type])
-        return (disk_count == 1) | same_type
+def _match_key(fields: Column, type_field: str, disk_count: Column) -> Column:
+    """What a disk and an erasure must share: nothing if there is only one disk, else their type.
 
-    return F.get(F.filter(groups, belongs), 0)
+    An empty type matches an empty one. An absent type gives null, which matches nothing.
+    """
+    path = PATHS[type_field]
+    return F.when(disk_count == 1, "").when(F.map_contains_key(fields, path), F.coalesce(fields[path], F.lit("")))
 
 
 def records_of(report: Column) -> Column:

@@ -5,6 +5,7 @@ size along (key, order), windows run within a slice, and the few keys that cross
 a summary of their other slices. The result equals that of the plain window.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,28 @@ from wipeledger.session import materialize
 
 
 @dataclass(frozen=True)
-class Sum:
-    """The sum of `value` over the key's rows: those before the current one, or all."""
+class Measure(ABC):
+    """A window function whose results on adjacent slices can be combined."""
 
     value: Column
+
+    @abstractmethod
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The function itself; it runs over the rows of a slice, and again over the summaries of slices."""
+
+    @abstractmethod
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """The aggregate that sums up a key's rows in one slice."""
+
+    @abstractmethod
+    def combine(self, within: Column, beyond: Column) -> Column:
+        """The result, from that within the row's slice and that over the summaries, which may be null."""
+
+
+@dataclass(frozen=True)
+class Sum(Measure):
+    """The sum of `value` over the key's rows: those before the current one, or all."""
+
     whole_key: bool = False
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -34,10 +53,9 @@ class Sum:
 
 
 @dataclass(frozen=True)
-class Nearest:
+class Nearest(Measure):
     """The nearest non-null `value` among the key's rows before the current one, or after it."""
 
-    value: Column
     after: bool = False
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -52,12 +70,9 @@ class Nearest:
         return F.coalesce(within, beyond)
 
 
-@dataclass(frozen=True)
-class Greatest:
+class Greatest(Measure):
     """The greatest `value` among the key's rows before the current one."""
 
-    value: Column
-
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,9 +84,6 @@ class Greatest:
         return F.greatest(within, beyond)
 
 
-Measure = Sum | Nearest | Greatest
-
-
 def rows_before() -> Sum:
     """The row's position within its key, from 0."""
     return Sum(F.lit(1))

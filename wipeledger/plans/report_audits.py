@@ -124,7 +124,7 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     - `unsigned`: the document log has no integrity value;
     - `bad_signature`: the log's last integrity value is not Base64;
     - `altered`: the report `first_report_id` came earlier with that value and other content;
-    - `other_document`: the service noted another document id than the report holds;
+    - `other_document`: the service noted another document id than the report holds, case aside;
     - `consistent`.
     """
     description = ".".join(section_routes(spark)["description"]).lower()
@@ -148,7 +148,7 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(integrity.isNull(), "unsigned")
         .when(~integrity.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z") | (F.length(integrity) % 4 != 0), "bad_signature")
         .when(F.col("content") != F.col("first.content"), "altered")
-        .when(F.col("report_uuid") != F.col("document_id"), "other_document")
+        .when(F.lower("report_uuid") != F.lower("document_id"), "other_document")
         .otherwise("consistent")
     )
     first_report = F.nullif(F.col("first.report_id"), F.col("report_id")).alias("first_report_id")

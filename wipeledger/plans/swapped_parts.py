@@ -16,15 +16,15 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the devices that a shared IMEI links, directly or through others, as after board swaps."""
     holdings = _holdings(_device_records(spark, data_dir), _board())
     components = connected_components(_shared(holdings)).withColumnRenamed("node", "device")
-    linked = join_skewed(holdings, components, ["device"], "left", spread_by=["part"])
-    members = linked.withColumn("component", F.coalesce("component", "device"))
-    groups = members.groupBy("component").agg(
-        _serial_of(F.min("device")).alias("group_serial"),
-        F.count_distinct("device").alias("group_size"),
-        F.count_distinct("part").alias("group_imeis"),
-    )
-    devices = members.select("component", _serial_of("device").alias("system_serial")).distinct()
-    return join_skewed(devices, groups, ["component"], spread_by=["system_serial"]).drop("component")
+    members = join_skewed(holdings, components, ["device"], spread_by=["part"])
+    group = _group(F.min("device"), F.count_distinct("device"), F.count_distinct("part"))
+    groups = members.groupBy("component").agg(group.alias("linked"))
+    linked = join_skewed(components, groups, ["component"], spread_by=["device"])
+
+    # Most devices share nothing. They stay out of the graph and are each a group of their own.
+    devices = holdings.groupBy("device").agg(_group(F.col("device"), F.lit(1), F.count("part")).alias("alone"))
+    grouped = devices.join(linked, "device", "left").withColumn("group", F.coalesce("linked", "alone"))
+    return grouped.select(_serial_of("device").alias("system_serial"), "group.*")
 
 
 def trace_swapped_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def _serial_of(node: str | Column) -> Column:
     return F.substr(node, F.lit(len(DEVICE) + 1))
 
 
+def _group(least_device: Column, devices: Column, imeis: Column) -> Column:
+    name = _serial_of(least_device).alias("group_serial")
+    return F.struct(name, devices.alias("group_size"), imeis.alias("group_imeis"))
+
+
 def _board() -> Column:
     imei = F.col("imei")
     return F.when(has_imei_format(imei) & ~is_placeholder(imei), F.concat(F.lit("board:"), imei))

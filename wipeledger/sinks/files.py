@@ -21,6 +21,9 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size_of(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 

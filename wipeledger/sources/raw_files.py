@@ -8,8 +8,9 @@ from wipeledger.functions.fields import ABSENT_TEXT, EMPTY_TEXT
 from wipeledger.functions.times import stamped_time
 from wipeledger.operators.layout import explode_numbered, spread
 
-# Only LF ends a line in these patterns, and a dot also matches LF.
-_UNIT = r"(?dms)^<UNIT>\n(.*?)^</UNIT>$"
+# Only LF ends a line in these patterns, and a dot also matches LF. An unfinished unit uses up the
+# rest of the file and yields '', so that the search for its end is not repeated.
+_UNIT = r"(?dms)^<UNIT>(?:(\n.*?)^</UNIT>$|\n.*)"
 _FIELD = r"(?dms)^  <(([^<>\n]+)>.*?)</\2>"
 _UNIT_MARK = r"(?dm)^</?UNIT>$"
 
@@ -18,7 +19,8 @@ def raw_units(files: DataFrame) -> DataFrame:
     """One row per complete unit of each file, with `exported_at`, `unit_no` and its `fields`."""
     stamp = F.regexp_extract("file_name", r"(\d{14})\.xml\z", 1)
     dated = spread(files).withColumn("exported_at", stamped_time(stamp))
-    units = explode_numbered(dated, F.regexp_extract_all(_lines(), F.lit(_UNIT), 1), "unit_no", "unit")
+    complete = F.array_remove(F.regexp_extract_all(_lines(), F.lit(_UNIT), 1), "")
+    units = explode_numbered(dated, complete, "unit_no", "unit")
     return units.select("file_id", "control_id", "exported_at", "unit_no", _fields(F.col("unit")).alias("fields"))
 
 

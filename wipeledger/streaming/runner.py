@@ -1,6 +1,7 @@
 """How landed files become a stream, and how a stream is run so that it can resume."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,34 +20,38 @@ from wipeledger.sinks.versions import VersionedFolder
 from wipeledger.sources.tables import SCHEMAS, load, table_path
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
-REPLAY_BATCHES = 3
+CATCH_UP_BATCHES = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 
-def landed_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def landed_files(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in `folder`, with the declared schema of `table`.
 
-    A backlog is worked off in batches of bounded size.
+    A backlog is worked off in batches of at most BATCH_BYTES_PER_CORE, or `batch_bytes` if that is less.
     """
-    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else limit
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", min(limit, batch_bytes or limit))
+    return reader.parquet(folder)
 
 
 def table_as_stream(spark: SparkSession, data_dir: str, table: str, work_folder: str) -> DataFrame:
-    """Stream a table that is a folder in place. A single file is split first and replayed in batches."""
-    path = table_path(data_dir, table)
-    if Files(spark, path).is_folder(path):
-        return landed_files(spark, path, table)
+    """Stream a stored table in several batches: a folder in place, a single file after splitting it."""
+    folder = table_path(data_dir, table)
+    if not Files(spark, folder).is_folder(folder):
+        folder = _split_into_files(load(spark, data_dir, table), work_folder)
+    # Half a batch of slack, because a batch takes whole files.
+    return landed_files(spark, folder, table, int(Files(spark, folder).size_of(folder) / (CATCH_UP_BATCHES - 0.5)))
+
+
+def _split_into_files(rows: DataFrame, work_folder: str) -> str:
+    """Cut a file into a piece per core and batch. A resumed stream finds the same pieces again."""
+    spark = rows.sparkSession
     pieces = VersionedFolder(spark, work_folder)
     if not pieces.current_paths():
-        rows = load(spark, data_dir, table)
-        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
+        rows_per_file = math.ceil(rows.count() / (CATCH_UP_BATCHES * spark.sparkContext.defaultParallelism))
         pieces.publish(spread(rows, "_metadata.row_index").write.option("maxRecordsPerFile", rows_per_file).parquet)
-    [folder] = pieces.current_paths()
-    files = sum(name.endswith(".parquet") for name in Files(spark, folder).names_in(folder))
-    return landed_files(spark, folder, table, files_per_batch=math.ceil(files / REPLAY_BATCHES))
+    return pieces.current_paths()[0]
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -63,7 +68,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(locally_first(key)).dropDuplicates([key])
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A stream that keeps tables under `output` current, with the same result for any arrival order.
 
     There is no watermark, as no row may be dropped for being late. Spark's checkpoint holds the
@@ -77,17 +82,17 @@ class StreamJob:
         self.spark = spark
         self.output = output or new_folder(spark)
 
+    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with any state."""
-        raise NotImplementedError
 
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of `transform` to the job's tables."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """What the job's tables show now."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has landed and stop, or go on with a batch `every` interval, like `1 minute`."""
