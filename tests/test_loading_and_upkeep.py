@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, in_order, published_files, r
 from wipeledger.errors import InputError
 from wipeledger.jobs import archive, loading, responses, unit_folder
 from wipeledger.plans import sites
-from wipeledger.sinks.tables import KeyedTable, Table
+from wipeledger.sinks.tables import KeyedTable, Table, read_table
 from wipeledger.sources.folders import read_response_folder
 from wipeledger.sources.tables import load
 
@@ -206,5 +206,5 @@ def test_a_daily_summary_replaces_its_days_and_keeps_the_others(spark, tmp_path,
     earlier = datetime(2024, 7, 1)
     summarise("first", str(earlier), str(NOON), None)
     summarise("second", str(NOON), str(NOON), None, None)
-    stored = sites.daily_results_table(spark, output).read()
+    stored = read_table(spark, f"{output}/site_days")
     assert rows(stored, "day", "erasures") == [(None, 2), (earlier.date(), 1), (NOON.date(), 2)]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.support.compare import rows
 from wipeledger.session import shared_folder
 from wipeledger.sinks import tables
-from wipeledger.sinks.tables import GroupedTable, KeyedTable, Table
+from wipeledger.sinks.tables import GroupedTable, KeyedTable, Table, read_table
 from wipeledger.sinks.versions import VersionedFolder
 
 
@@ -58,7 +58,7 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output, pairs):
 def test_upserts_replace_by_key_also_across_a_merge(spark, output, pairs, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     table = KeyedTable(spark, output, ["key"]).upsert(pairs("('a', 1), (NULL, 1)")).upsert(pairs("(NULL, 2), ('b', 2)"))
-    assert rows(table.read()) == [(None, 2), ("a", 1), ("b", 2)]
+    assert rows(read_table(spark, output)) == [(None, 2), ("a", 1), ("b", 2)]
     assert rows(table.upsert(pairs("('a', 0)")).read()) == [(None, 2), ("a", 0), ("b", 2)]
     assert rows(spark.read.parquet(table.folder.current_paths()[0])) == [(None, 2), ("a", 1), ("b", 2)]
 
@@ -66,7 +66,7 @@ def test_upserts_replace_by_key_also_across_a_merge(spark, output, pairs, monkey
 def test_a_grouped_upsert_replaces_whole_groups_and_no_others(spark, output, pairs):
     table = GroupedTable(spark, output, ["key"]).upsert(pairs("('a', 1), ('a', 2), ('b', 1), ('b', 1), (NULL, 1)"))
     table.upsert(pairs("('a', 3), (NULL, 3)")).upsert(pairs("('a', 4), ('a', 5)"))
-    assert rows(table.read()) == [(None, 3), ("a", 4), ("a", 5), ("b", 1), ("b", 1)]
+    assert rows(read_table(spark, output)) == [(None, 3), ("a", 4), ("a", 5), ("b", 1), ("b", 1)]
 
 
 def test_a_cluster_must_name_its_shared_folder():

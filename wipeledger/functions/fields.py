@@ -6,7 +6,7 @@ An empty field is a path with a null value; an absent field has no path in the m
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wipeledger.functions.arrays import digest
+from wipeledger.functions.digests import array_digest
 
 EMPTY_TEXT = "None"
 ABSENT_TEXT = "nan"
@@ -134,7 +134,7 @@ def filled_count(fields: Column) -> Column:
 def fingerprint(fields: Column) -> Column:
     """Equal for records with the same paths and values, where an empty field equals an absent one."""
     entries = F.transform_values(fields, lambda path, value: F.concat(path, F.lit("\0"), value))
-    return digest(F.sort_array(F.map_values(entries)))
+    return array_digest(F.sort_array(F.map_values(entries)))
 
 
 def cap_text(text: Column) -> Column:

@@ -14,13 +14,8 @@ from wipeledger.sources.tables import load
 TOP_REASONS = 3
 
 
-def daily_results_table(spark: SparkSession, output: str) -> GroupedTable:
-    """The table in which `site_daily_results` replaces the days that it has computed."""
-    return GroupedTable(spark, f"{output}/site_days", ["day"], partition_by=["day"], cluster_by=SITE)
-
-
 def site_daily_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sum up throughput and pass rate per site and local day, and store the days."""
+    """Sum up throughput and pass rate per site and local day, and replace those days in a table."""
     records = load(spark, data_dir, "erasure_records").dropna(subset=["document_id"])
     erasures = distinct_erasures(records, *SITE, "started", "passed", "serial", "r_workstation")
     passed = F.count_if("passed")
@@ -34,7 +29,8 @@ def site_daily_results(spark: SparkSession, data_dir: str, output: str | None =
             F.count_distinct("r_workstation").alias("workstations"),
         )
     )
-    daily_results_table(spark, output or new_folder(spark)).upsert(summary)
+    path = f"{output or new_folder(spark)}/site_days"
+    GroupedTable(spark, path, ["day"], partition_by=["day"], cluster_by=SITE).upsert(summary)
     return summary
 
 

@@ -24,6 +24,8 @@ class Table:
     skip by Parquet statistics, and splits a large folder among several tasks.
     """
 
+    key: Sequence[str] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ):
@@ -78,8 +80,15 @@ class Table:
         """Put `rows` in place of the note's parts from `start` on."""
         if self.cluster_by:
             rows = cluster(rows, *self.partition_by, *self.cluster_by)
-        details |= {"schema": rows.schema.jsonValue(), "merges": [*note.get("merges", [])[:start], merged]}
-        self.folder.publish(rows.write.partitionBy(*self.partition_by).parquet, keep=note["parts"][:start], **details)
+        self.folder.publish(
+            rows.write.partitionBy(*self.partition_by).parquet,
+            keep=note["parts"][:start],
+            merges=[*note.get("merges", [])[:start], merged],
+            kind=type(self).__name__,
+            key=self.key,
+            schema=rows.schema.jsonValue(),
+            **details,
+        )
 
     def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
         return rows
@@ -109,3 +118,10 @@ class GroupedTable(KeyedTable):
         newest = changes.groupBy("_group").agg(F.max(VERSION).alias("_newest"))
         marked = join_skewed(grouped, newest, ["_group"], "left", spread_by=["_place"])
         return marked.where(F.col(VERSION) == F.coalesce("_newest", VERSION))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    note = VersionedFolder(spark, path).newest_note()
+    keyed = {kind.__name__: kind for kind in (KeyedTable, GroupedTable)}.get(note.get("kind"))
+    return (keyed(spark, path, note["key"]) if keyed else Table(spark, path)).read()

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wipeledger.functions.arrays import exact_digest, last_value_per_path
+from wipeledger.functions.arrays import last_value_per_path
+from wipeledger.functions.digests import row_digest
 from wipeledger.functions.fields import PATHS, pick
 from wipeledger.functions.times import duration_seconds, local_time, utc_time
 from wipeledger.functions.values import bare_serial, is_pass, result_of, whole_number
@@ -24,7 +25,7 @@ _DERIVED = {
     "ended": lambda: local_time(F.col("end_time")),
     "seconds": lambda: duration_seconds(F.col("elapsed_time")),
     "capacity_bytes": lambda: whole_number(F.col("target_capacity")),
-    "fingerprint": lambda: exact_digest(list(PATHS), [F.col("other_fields.path"), F.col("other_fields.value")]),
+    "fingerprint": lambda: row_digest(list(PATHS), ["other_fields.path", "other_fields.value"]),
 }
 
 

@@ -1,4 +1,7 @@
-"""Reads folders of loose files in the shape of the input tables, so every job accepts them too."""
+"""Reads folders of loose files in the shape of the input tables, so every job accepts them too.
+
+Spark does not list files of zero bytes, so these give no row.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
