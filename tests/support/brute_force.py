@@ -347,9 +347,17 @@ def search_reports_since(tables: Tables):
     return [(control.control_id, report.report_id, report.report_uuid, report.report_date) for control, report in pairs]
 
 
-def control_run(tables: Tables, control) -> tuple[list, ...]:
+def searched_reports(tables: Tables, control) -> list:
+    return sorted((report for report in tables.reports if selects(control, report)), key=lambda one: one.report_id)
+
+
+def fetched_reports(tables: Tables, control) -> list:
+    own = [answer for answer in tables.responses if answer.control_id == control.control_id and control.mode]
+    return [report for answer in own for report in answer.reports]
+
+
+def control_run(control, reports: list) -> tuple[list, ...]:
     """A control's reports, records, kept records and written units."""
-    reports = sorted((report for report in tables.reports if selects(control, report)), key=lambda one: one.report_id)
     records = [record for report in reports for record in report.records]
     kept = model.first_of_equal(records)
     if control.mode == "fixed":
@@ -358,12 +366,20 @@ def control_run(tables: Tables, control) -> tuple[list, ...]:
     return reports, records, kept, [{path: model.shown(record, path) for path in columns} for record in kept]
 
 
+def control_outcome(control, reports: list) -> tuple:
+    counts = [len(items) for items in control_run(control, reports)]
+    outcome = "bad_control" if control.status != "valid" else "written" if counts[-1] else "no_reports"
+    return control.control_id, outcome, control.mode, *counts
+
+
 @expected
 def run_control_jobs(tables: Tables):
-    for control in tables.controls:
-        counts = [len(items) for items in control_run(tables, control)]
-        outcome = "bad_control" if control.status != "valid" else "written" if counts[-1] else "no_reports"
-        yield control.control_id, outcome, control.mode, *counts
+    return [control_outcome(control, searched_reports(tables, control)) for control in tables.controls]
+
+
+@expected
+def export_responses_by_control(tables: Tables):
+    return [control_outcome(control, fetched_reports(tables, control)) for control in tables.controls]
 
 
 @expected

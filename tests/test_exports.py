@@ -84,17 +84,26 @@ def test_rebuilt_units_are_split_by_result_and_replace_the_earlier_ones(spark, d
     assert {file.parent.name for file in published_files(spark, f"{output}/units")} == {"RESULT=Pass", "RESULT=Fail"}
 
 
-def test_each_control_gets_its_units_under_its_path_also_after_a_stop(spark, data_dir, tables, output, stop_at, caplog):
+@pytest.mark.parametrize(
+    ("run", "reports_of"),
+    [
+        (control_jobs.run_control_jobs, brute_force.searched_reports),
+        (control_jobs.export_responses_by_control, brute_force.fetched_reports),
+    ],
+)
+def test_each_control_gets_its_units_under_its_path_also_after_a_stop(
+    spark, data_dir, tables, output, stop_at, caplog, run, reports_of
+):
     with stop_at("control_id=", after=3):
-        control_jobs.run_control_jobs(spark, data_dir, output)
+        run(spark, data_dir, output)
     caplog.clear()
     with caplog.at_level(logging.INFO, "wipeledger"):
-        control_jobs.run_control_jobs(spark, data_dir, output)
+        run(spark, data_dir, output)
 
     valid = [one for one in tables.controls if one.status == "valid"]
     for one in valid:
         files = published_files(spark, control_jobs.units_folder(output, one.results_path, one.control_id))
-        expected = [list(unit.items()) for unit in brute_force.control_run(tables, one)[-1]]
+        expected = [list(unit.items()) for unit in brute_force.control_run(one, reports_of(tables, one))[-1]]
         assert sorted(map(unit_fields, written_units(files))) == sorted(expected)
     originals = {row.control_id: row.control_json for row in tables.rows("job_controls")}
     saved = dict(rows(control_jobs.saved_controls(spark, output).read()))
@@ -120,6 +129,14 @@ def test_a_strict_run_serves_the_valid_controls_and_then_names_the_others(spark,
     assert len(written_units(published_files(spark, f"{output}/out/1/control_id=1"))) == 1
 
 
+def test_the_saved_controls_serve_the_next_run_which_leaves_unchanged_units_alone(spark, output):
+    reports = frame(spark, "reports", [report(1, report_xml())])
+    first = rows(control_jobs.run_jobs(frame(spark, "job_controls", [control(1)]), reports, output))
+    files = sorted(Path(output, "out").rglob("*"))
+    assert rows(control_jobs.run_jobs(control_jobs.saved_controls(spark, output).read(), reports, output)) == first
+    assert sorted(Path(output, "out").rglob("*")) == files
+
+
 def test_every_delimited_file_starts_with_the_header_of_its_request(spark, data_dir, tables, output):
     lines = grouped(rows(saved_requests.export_request_csv(spark, data_dir, output)), lambda row: row[0])
     files = grouped(published_files(spark, f"{output}/exports"), folder_value)

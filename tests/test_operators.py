@@ -132,11 +132,28 @@ def test_nearest_sources_are_found_in_a_component_larger_than_a_block(spark):
     )
 
 
+def test_long_chains_on_a_hub_are_traced_to_their_ends(spark):
+    chains = [(f"{name}{n}", f"{name}{n + 1}") for name in "xy" for n in range(1500)]
+    spokes = [(end, "hub") for end in ("x1500", "y0", *[f"leaf\0{n}" for n in range(3000)])]
+    edges = spark.createDataFrame(chains + spokes, ["a", "b"])
+    distances = {end: 1502 for end, _ in spokes} | {"hub": 1501}
+    distances |= {f"{name}{n}": start + n for name, start in (("x", 0), ("y", 1502)) for n in range(1501)}
+    found = nearest_sources(edges, spark.sql("SELECT 'x0' AS node"), largest_block=2000)
+    assert_same_rows(found, [(node, distance, "x0") for node, distance in distances.items()])
+
+
 def test_a_long_chain_is_traced_to_its_end(spark):
     edges = spark.range(5000).selectExpr("cast(id AS string) AS a", "cast(id + 1 AS string) AS b")
     assert_same_rows(nearest_sources(edges, spark.sql("SELECT '0' AS node")), [(str(n), n, "0") for n in range(5001)])
 
 
+def test_a_tree_without_hubs_that_exceeds_a_block_is_searched_across_blocks(spark):
+    edges = spark.range(1, 1365).selectExpr("cast(id AS string) AS a", "cast((id - 1) div 4 AS string) AS b")
+    depths = [depth for depth in range(6) for _ in range(4**depth)]
+    found = nearest_sources(edges, spark.sql("SELECT '0' AS node"), largest_block=700)
+    assert_same_rows(found, [(str(node), depth, "0") for node, depth in enumerate(depths)])
+
+
 def test_the_bloom_filter_is_small_and_misses_nothing(spark):
     values = spark.range(100_000).selectExpr("lpad(id, 15, '0') AS serial", "id % 2 = 0 AS known")
     summary = build_filter(values.where("known"), "serial")

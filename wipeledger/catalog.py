@@ -35,6 +35,7 @@ QUERIES: dict[str, Query] = {
         control_jobs.parse_job_controls,
         control_jobs.search_reports_since,
         control_jobs.run_control_jobs,
+        control_jobs.export_responses_by_control,
         exports.export_unit_files,
         exports.export_raw_files,
         exports.convert_raw_files_to_units,

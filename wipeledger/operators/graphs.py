@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from wipeledger.session import materialize, task_count
 
 SMALLEST_BLOCK = 50_000
 LARGEST_BLOCK = 1_000_000
+# A node is a hub if its edges would fill more than this share of the largest block.
+HUB_SHARE = 0.01
 
 
 def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -> DataFrame:
@@ -77,12 +80,13 @@ def _block_count(edges: DataFrame, largest_block: int) -> int:
 
 
 def _blocks_by_component(edges: DataFrame, blocks: int, largest_block: int) -> DataFrame:
-    """Add a `block` that keeps a component together unless it is larger than a block."""
+    """Add a `block` that keeps together what is connected other than by hubs, as far as a block can hold it."""
     if blocks == 1:
         return edges.withColumn("block", F.lit(0))
-    components = connected_components(edges, largest_block).withColumnRenamed("node", "a")
-    labelled = materialize(join_skewed(edges, components, ["a"], spread_by=["b"]))
-    pieces = F.ceil(F.count("*") * blocks / edges.count()).alias("pieces")
+    cut = materialize(_cut_at_hubs(edges, largest_block * HUB_SHARE))
+    components = connected_components(cut.select("node", "other").toDF("a", "b"), largest_block)
+    labelled = materialize(join_skewed(cut, components, ["node"], spread_by=["a", "b"]))
+    pieces = F.ceil(F.count("*") / largest_block).alias("pieces")
     giants = labelled.groupBy("component").agg(pieces).where(F.col("pieces") > 1)
     sized = join_skewed(labelled, giants, ["component"], "left", spread_by=["a", "b"])
     piece = F.pmod(F.hash("a", "b"), F.coalesce("pieces", F.lit(1)))
@@ -90,17 +94,31 @@ def _blocks_by_component(edges: DataFrame, blocks: int, largest_block: int) -> D
     return materialize(sized.select("a", "b", block.alias("block")))
 
 
+def _cut_at_hubs(edges: DataFrame, hub_degree: float) -> DataFrame:
+    """Add the ends `node` and `other`, by which an edge to a hub is a loop at its other end."""
+    degrees = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    hubs = materialize(degrees.where(F.col("count") > hub_degree).select("node", F.lit(True)))
+    for end in ("a", "b"):
+        edges = join_skewed(edges, hubs.toDF(end, f"{end}_is_hub"), [end], "left", spread_by=["a", "b"])
+    a, b = F.col("a"), F.col("b")
+    node, other = F.when(F.col("a_is_hub"), b).otherwise(a), F.when(F.col("b_is_hub"), a).otherwise(b)
+    return edges.select(a, b, node.alias("node"), other.alias("other"))
+
+
 def _roots_by_block(edges: DataFrame, seed: int) -> DataFrame:
     """Each partition's nodes with their `root`: the connected node that ranks first in a seeded order."""
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if ends := [batch[["a", "b"]].to_numpy().ravel() for batch in batches]:
-            codes, names = pd.factorize(np.concatenate(ends))
-            by_rank = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"))
-            roots = _least_connected(np.argsort(by_rank)[codes].reshape(-1, 2), len(names))
-            yield pd.DataFrame({"node": names[by_rank], "root": names[by_rank[roots]]})
-
-    return edges.mapInPandas(settle, "node string, root string")
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = list(batches)
+        ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in block], pa.string())
+        numbered = ends.combine_chunks().dictionary_encode()
+        lots = pd.util.hash_array(np.asarray(numbered.dictionary), hash_key=f"{seed:016d}", categorize=False)
+        by_rank = np.argsort(lots)
+        pairs = np.argsort(by_rank)[numbered.indices.to_numpy()].reshape(2, -1).T
+        nodes = numbered.dictionary.take(by_rank)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(pairs, len(nodes)))})
+
+    return edges.mapInArrow(settle, "node string, root string")
 
 
 def _least_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
