@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from wipeledger.functions.fields import fingerprint
 from wipeledger.functions.values import result_of
 from wipeledger.operators.dedup import keep_first, keep_last
-from wipeledger.operators.layout import spread
 from wipeledger.operators.records import explode_records
 from wipeledger.operators.units import UNIT_FIELDS, file_name, unit_document, unit_from_fields
 from wipeledger.session import materialize, new_folder, run_together
 from wipeledger.sinks.tables import KeyedTable, Table
-from wipeledger.sources.reports import only_sound, parse_reports
+from wipeledger.sources.reports import deliveries
 from wipeledger.sources.tables import load
 from wipeledger.sources.unit_files import parse_unit_files
 
@@ -86,7 +85,7 @@ def _last_units(reports: DataFrame) -> DataFrame:
     """The last unit of each name. Copies of a report vanish with the other equal records."""
     order = ["received_at", "report_id", "erasure_no"]
     fields = F.col("fields")
-    records = explode_records(only_sound(parse_reports(spread(reports))))
+    records = explode_records(deliveries(reports))
     units = records.select(*order, fingerprint(fields).alias("fingerprint"), *unit_from_fields(fields))
     return keep_last(keep_first(units, ["fingerprint"], order).drop("fingerprint"), ["file_name"], order)
 

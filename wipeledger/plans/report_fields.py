@@ -14,14 +14,7 @@ from wipeledger.operators.layout import explode_numbered, spread
 from wipeledger.operators.records import attached_disks, disk_groups, explode_fields, explode_records
 from wipeledger.operators.wide import discover_paths, widen
 from wipeledger.session import materialize
-from wipeledger.sources.reports import (
-    each_once,
-    inspect_reports,
-    only_sound,
-    parse_reports,
-    report_extracts,
-    whole_reports,
-)
+from wipeledger.sources.reports import deliveries, each_once, inspect_reports, report_extracts, whole_reports
 from wipeledger.sources.tables import load
 
 
@@ -32,9 +25,10 @@ def normalise_node_names(spark: SparkSession, data_dir: str) -> DataFrame:
         names = Counter((tag, node.get("name")) for tag in xml_tree.GENERIC_TAGS for node in report.iter(tag))
         return [(tag, name, nodes) for (tag, name), nodes in names.items() if name is not None]
 
-    reports = each_once(load(spark, data_dir, "reports"))
+    reports = spread(load(spark, data_dir, "reports"))
     named = inspect_reports(reports, count_names, "array<struct<tag:string,raw_name:string,nodes:int>>")
-    counted = named.select(F.inline("report")).groupBy("tag", "raw_name").agg(F.sum("nodes").alias("nodes"))
+    names = each_once(named.select("report_id", "report")).select(F.inline("report"))
+    counted = names.groupBy("tag", "raw_name").agg(F.sum("nodes").alias("nodes"))
     return counted.withColumn("implied", read_text(F.col("raw_name"), xml_tree.tag_for_name, "string")).select(
         "tag",
         "raw_name",
@@ -62,7 +56,7 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
     and the capped user fields are cut. Columns stand in the order in which their paths first appear.
     """
     order, fields = ["report_id", "erasure_no"], F.col("fields")
-    parsed = only_sound(parse_reports(spread(load(spark, data_dir, "reports"))))
+    parsed = deliveries(load(spark, data_dir, "reports"))
     records = explode_records(parsed).select(*order, fields, fingerprint(fields).alias("fingerprint"))
     kept = keep_first(records, ["fingerprint"], order).drop("fingerprint")
     if not repeats_only:

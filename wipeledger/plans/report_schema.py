@@ -12,6 +12,7 @@ from wipeledger.operators.records import REPEATED_SECTIONS, explode_records, sec
 from wipeledger.operators.sequences import first_after, last_before, scan
 from wipeledger.session import materialize
 from wipeledger.sources.reports import (
+    deliveries,
     each_once,
     inspect_reports,
     section_leaves,
@@ -80,9 +81,10 @@ def discover_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which field paths appear or vanish from one version of the erasing tool to the next."""
     version = F.col("product_version")
-    reports = whole_reports(load(spark, data_dir, "reports").where(version.rlike(r"\A\d{1,9}(\.\d{1,9}){2}\z")))
+    reports = deliveries(load(spark, data_dir, "reports").where(version.rlike(r"\A\d{1,9}(\.\d{1,9}){2}\z")))
     paths = F.array_distinct(F.flatten(F.transform(section_items(F.col("report"))["fields"], F.map_keys)))
-    held = reports.select(version, F.explode(F.array_append(paths, TOTAL)).alias("path"))
+    layouts = each_once(reports.select("report_id", version, paths.alias("paths")))
+    held = layouts.select(version, F.explode(F.array_append("paths", TOTAL)).alias("path"))
     counts = materialize(held.groupBy(version, "path").agg(F.count("*").alias("reports_with")))
 
     totals = counts.where(F.col("path") == TOTAL).select(

@@ -111,6 +111,11 @@ def only_sound(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNull()).drop("fault", "report_xml")
 
 
+def deliveries(reports: DataFrame, wanted: Sequence[str] = EVERYTHING) -> DataFrame:
+    """Every well-formed report, copies included, for a job whose own shuffle drops the copies anyway."""
+    return only_sound(parse_reports(spread(reports), wanted))
+
+
 def whole_reports(reports: DataFrame) -> DataFrame:
     """Every well-formed report once, with all its fields."""
     return only_sound(parse_reports(each_once(reports)))
@@ -121,7 +126,7 @@ def report_extracts(reports: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
     Copies are dropped after parsing, so the shuffle carries those fields and not the XML.
     """
-    return each_once(only_sound(parse_reports(spread(reports), wanted)))
+    return each_once(deliveries(reports, wanted))
 
 
 def rejection_reason() -> Column:
