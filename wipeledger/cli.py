@@ -23,6 +23,13 @@ FOLDER_READERS = {
     "raw_export_files": folders.read_raw_folder,
     "unit_files": folders.read_unit_folder,
 }
+OPTION_HELP = {
+    "output": "folder that the job writes to, and goes on from when it is run again",
+    "strict": "exit with status 1 on bad input",
+    "repeats_only": "remove repeated records, but require no document id and cut no text",
+    "folder_per_response": "write a file per answer; this makes very many small files",
+    "cutoff": "first day that is predicted and not learned from",
+}
 
 log = logging.getLogger("wipeledger")
 
@@ -51,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, described_by: Callable, run: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(described_by)
-        added = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary, formatter = description.splitlines()[0], argparse.RawDescriptionHelpFormatter
+        added = commands.add_parser(name, help=summary, description=description, formatter_class=formatter)
         added.add_argument("--data", required=True, help="folder of the input tables")
         added.add_argument("--save", help="new folder for the result as Parquet; without it, the first rows are shown")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -69,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         added = command(name, query, _run_query)
         for option, default in _options_of(query).items():
             kind = {"action": "store_true"} if default is False else {"default": default, "required": default is None}
-            added.add_argument(f"--{option.replace('_', '-')}", **kind)
+            added.add_argument(f"--{option.replace('_', '-')}", help=OPTION_HELP[option], **kind)
     return parser
 
 

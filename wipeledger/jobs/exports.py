@@ -108,7 +108,10 @@ def _publish_last_units(candidates: DataFrame, order: Sequence[str], output: str
 
 
 def export_unit_files(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Turn landed service answers into 27-field XML units, one per job, serial and result."""
+    """Write the fixed export of the landed answers, whatever format their jobs are set to.
+
+    One row per job and unit file name, with the 27 fields of the unit that was fetched last.
+    """
     return export_fixed(load(spark, data_dir, "api_responses"), output or new_folder(spark), strict)
 
 
@@ -119,15 +122,24 @@ def export_raw_files(
     folder_per_response: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Export every column of every distinct erasure record of each landed service answer as XML."""
+    """Write the raw export of the landed answers, for consumers that need every field.
+
+    One row per answer, unit and column, with the text that the XML holds. See `export_raw` for the layout.
+    """
     return export_raw(load(spark, data_dir, "api_responses"), output or new_folder(spark), folder_per_response, strict)
 
 
 def convert_raw_files_to_units(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn old raw export files into 27-field units, so that a job can change format without a new pull."""
+    """Let a job change to the fixed format without a new pull, by making units from its old raw files.
+
+    One row per job and unit file name. The unit exported last wins, by the time in the old file's name.
+    """
     return convert_raw_files(load(spark, data_dir, "raw_export_files"), output or new_folder(spark))
 
 
 def rebuild_units_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Render the fixed export's documents again from the record archive."""
+    """Restore a lost results folder from the archive, as one XML document per unit file.
+
+    One row per file name, from the distinct record with the highest id.
+    """
     return rebuild_units(load(spark, data_dir, "erasure_records"), output or new_folder(spark))

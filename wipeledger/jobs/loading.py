@@ -1,6 +1,7 @@
 """Jobs that bring reports, service answers and old exports into lasting tables."""
 
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class ReportStore:
         self.reports = Table(spark, f"{path}/reports", partition_by=["report_day"], cluster_by=[*SITE, "report_id"])
         self.quarantine = Table(spark, f"{path}/quarantine")
 
-    def land(self, reports: DataFrame) -> "ReportStore":
+    def land(self, reports: DataFrame) -> Self:
         """Store the reports not landed before; those that are no well-formed report go to the quarantine."""
         fresh = self.quarantine.unseen(self.reports.unseen(each_once(reports), "report_id"), "report_id")
         checked = materialize(
@@ -72,7 +73,7 @@ class RecordLoader:
         self.without_id = KeyedTable(spark, f"{path}/quarantine/records", RECORD_PLACE)
         self.progress = Table(spark, f"{path}/progress")
 
-    def catch_up(self, responses: DataFrame) -> "RecordLoader":
+    def catch_up(self, responses: DataFrame) -> Self:
         """Load the answers that no run has finished, in one run per calendar month, oldest first."""
         fetched = F.col("fetched_at")
         pending = materialize(self.progress.unseen(responses.select("response_id", "fetched_at"), "response_id"))
@@ -130,12 +131,19 @@ def unite_sources(archive: DataFrame, raw_files: DataFrame, reports: DataFrame,
 
 
 def land_reports_by_site_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate incoming reports and store them by day, location and place."""
+    """File incoming reports so that a site's pull need not read the others, and set unusable ones aside.
+
+    One row per report id in the store. Its `status` is `stored`, `empty`, `malformed` or `not_a_report`.
+    """
     return ReportStore(spark, output or new_folder(spark)).land(load(spark, data_dir, "reports")).inventory()
 
 
 def load_records_incrementally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load overlapping pulls, run after run, so that each erasure record is stored once."""
+    """Add the records of new pulls to a lasting table, leaving out all that an earlier pull has brought.
+
+    One row per stored record, with the place where it first came. An edited document adds records and removes
+    none.
+    """
     loader = RecordLoader(spark, output or new_folder(spark)).catch_up(load(spark, data_dir, "api_responses"))
     fields = F.col("fields")
     return loader.records.read().select(
@@ -147,12 +155,18 @@ def load_records_incrementally(spark: SparkSession, data_dir: str, output: str |
 
 
 def import_raw_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read old raw export files, which have many roots and unescaped text, back into fields."""
+    """Make the content of old raw exports usable again, although no XML parser accepts them.
+
+    One row per file, unit and field. `None` reads as an empty field and `nan` as an absent one.
+    """
     return import_raw_files(load(spark, data_dir, "raw_export_files"), output or new_folder(spark))
 
 
 def union_record_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring archived records, old raw exports and new reports into one table, aligned by field path."""
+    """Put every erasure record that exists anywhere into one table: archive, old raw exports and reports.
+
+    One row per record, with its `source` and a few key fields. Repeats are not removed.
+    """
     sources = [load(spark, data_dir, table) for table in ("erasure_records", "raw_export_files", "reports")]
     usual = ["document_id", "target_serial", "erasure_state", "disk_capacity", "r_location"]
     others = ["hardware.system.market_name", "hardware.system.wifi_mac", "user_data.fields.imei_2"]

@@ -66,15 +66,24 @@ def salvage(responses: DataFrame, output: str) -> DataFrame:
 
 
 def triage_responses(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Tell usable service answers from empty results, failed calls and malformed XML."""
+    """Sort the landed answers into usable, empty, failed and malformed, and keep the bad ones as evidence.
+
+    One row per answer, with its `outcome` and the number of its reports.
+    """
     return triage(load(spark, data_dir, "api_responses"), output or new_folder(spark), strict)
 
 
 def scan_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split landed service answers into one row per report."""
+    """Take the usable answers apart, so that each report can be stored and handled on its own.
+
+    One row per report, numbered within its answer. Only direct children of the answer's root are reports.
+    """
     return split_into_reports(load(spark, data_dir, "api_responses"), output or new_folder(spark))
 
 
 def salvage_broken_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover the intact reports from cut or garbled service answers."""
+    """Rescue what a cut or garbled answer delivered before its fault, and show what no other answer has.
+
+    One row per rescued report.
+    """
     return salvage(load(spark, data_dir, "api_responses"), output or new_folder(spark))

@@ -57,11 +57,18 @@ def _matches(requests: DataFrame, paths: Column, reports: DataFrame) -> DataFram
 
 
 def search_reports_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate saved searches, with eq, gt and gte conditions on any path, against all reports."""
+    """Run all saved searches over all reports in one pass.
+
+    One row per valid request and report that meets all its conditions. A condition holds if any value of its
+    path does.
+    """
     return search(load(spark, data_dir, "export_requests"), load(spark, data_dir, "reports"))
 
 
 def export_request_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the requested paths of each saved request's reports as delimited files."""
+    """Deliver the delimited files that saved requests ask for.
+
+    One row per request with columns and matching report, with the `line` that was written.
+    """
     requests, reports = load(spark, data_dir, "export_requests"), load(spark, data_dir, "reports")
     return export_delimited(requests, reports, output or new_folder(spark))

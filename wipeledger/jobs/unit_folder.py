@@ -91,16 +91,25 @@ def _last_units(reports: DataFrame) -> DataFrame:
 
 
 def validate_unit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check every file of a results folder against the fixed format before it is handed on."""
+    """Keep faulty unit files from reaching those who rely on the fixed format.
+
+    One row per file. Its `verdict` is `unreadable`, `wrong_fields`, `wrong_result`, `wrong_name` or `ok`.
+    """
     return validate(load(spark, data_dir, "unit_files"), output or new_folder(spark))
 
 
 def compact_unit_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite a folder of very many one-unit files as few large files, split by result."""
+    """Make a results folder cheap to store and read, by packing its one-unit files into a few large ones.
+
+    One row per readable file, with its name, time and 27 fields.
+    """
     return compact(load(spark, data_dir, "unit_files"), output or new_folder(spark))
 
 
 def upsert_unit_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply new reports to a results folder: a unit replaces the file of its serial and result."""
+    """Update a results folder with new reports, touching only the files whose serial and result they have.
+
+    One row per file afterwards, with the report and erasure that it now shows, if it was touched.
+    """
     files, reports = load(spark, data_dir, "unit_files"), load(spark, data_dir, "reports")
     return upsert_units(files, reports, output or new_folder(spark))

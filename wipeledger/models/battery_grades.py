@@ -68,7 +68,10 @@ def _nearest(point: Column, centres: list[list[float]]) -> Column:
 
 
 def cluster_battery_grades(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn four resale grades from battery health and charge cycles, save them and grade every battery."""
+    """Sort batteries into four grades for resale, learned from their health and cycles, and save the grading.
+
+    One row per battery; grade 1 is the healthiest.
+    """
     readings = battery_readings(load(spark, data_dir, "erasure_records"), need_cycles=True)
     batteries = materialize(readings.select("battery_serial", *MEASURES))
     grading = Table(spark, f"{output or new_folder(spark)}/grading").replace(learn_grades(batteries))

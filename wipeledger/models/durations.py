@@ -61,7 +61,11 @@ def _quality(scored: DataFrame) -> dict:
 def predict_erasure_duration(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the passes before a cutoff how long one takes, predict the later ones and save the model."""
+    """Predict how long an erasure will occupy its bench, and save the model with its quality.
+
+    The model learns from the passes that started before `cutoff`. One row per later pass, with its true and
+    predicted seconds.
+    """
     passes = timed_passes(load(spark, data_dir, "erasure_records"), "started", "capacity_bytes", *CATEGORIES)
     history, later = split_by_start(passes, cutoff)
     model = train_duration_model(history)

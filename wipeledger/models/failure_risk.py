@@ -56,7 +56,11 @@ def _quality(scored: DataFrame) -> dict:
 def predict_erasure_failure(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the erasures before a cutoff which devices fail, score the later ones and save the model."""
+    """Predict which devices will need a specialist, and save the model with its quality.
+
+    The model learns from the erasures that started before `cutoff`. One row per later erasure, with its outcome
+    and `risk`.
+    """
     erasures = distinct_erasures(load(spark, data_dir, "erasure_records"), "started", "passed", *CATEGORIES, *BATTERY)
     history, later = split_by_start(erasures, cutoff)
     model = train_risk_model(history)

@@ -106,6 +106,10 @@ def _total(rows: DataFrame, value: Column) -> float:
 
 
 def station_speed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each workstation's speed, apart from the models, standards and capacities that it gets."""
+    """Compare the speed of workstations although they get different work.
+
+    One row per workstation. A `time_factor` of 1.2 means that it needs 20 percent longer than is usual for the
+    same model, standard and capacity.
+    """
     passes = timed_passes(load(spark, data_dir, "erasure_records"), STATION, *TASK)
     return station_effects(passes.where(F.isnotnull(STATION) & (F.col("seconds") > 0)))

@@ -95,10 +95,12 @@ def rows_of_key() -> Sum:
 
 
 def last_before(value: Column) -> Nearest:
+    """Like `lag`, skipping nulls."""
     return Nearest(value)
 
 
 def first_after(value: Column) -> Nearest:
+    """Like `lead`, skipping nulls."""
     return Nearest(value, after=True)
 
 

@@ -1 +1,6 @@
-"""Analyses and audits of reports and archived erasure records."""
+"""Analyses and audits of reports and archived erasure records.
+
+Unless a query says otherwise, a report counts once however often it was delivered, and so does an
+archive row however often it was loaded. Texts compare exactly, null is a group of its own, and a
+row without a readable value is left out of an analysis that depends on that value.
+"""

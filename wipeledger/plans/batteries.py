@@ -11,7 +11,11 @@ MIN_BATTERIES_FOR_FIT = 5
 
 
 def battery_health_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the battery condition of the erased stock per model, from each battery's last reading."""
+    """Show in what condition each model's batteries are, for pricing the erased stock.
+
+    One row per manufacturer and model. A battery counts once, by its last usable reading; it is `worn` below 80
+    percent of its design capacity.
+    """
     readings = battery_readings(load(spark, data_dir, "erasure_records"), need_cycles=False)
     return readings.groupBy("manufacturer", "model").agg(
         F.count("*").alias("batteries"),
@@ -23,7 +27,10 @@ def battery_health_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_battery_wear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each model the least-squares line by which battery health falls with charge cycles."""
+    """Show how fast each model's batteries age, as the least-squares line of health on charge cycles.
+
+    One row per model with at least five batteries and two different cycle counts.
+    """
     readings = battery_readings(load(spark, data_dir, "erasure_records"), need_cycles=True).dropna(subset=["model"])
     slope = F.regr_slope("health", "cycles")
     unexplained = F.var_pop("health") - slope * F.covar_pop("health", "cycles")

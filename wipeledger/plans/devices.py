@@ -23,7 +23,11 @@ IN_TIME = ["erased_at", "record_id"]
 
 
 def device_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each serial's latest attempt, with totals over all its attempts."""
+    """Answer whether a serial is erased as of now.
+
+    One row per serial: its latest attempt by erasure time, ties going to the higher record id, and totals over
+    all its attempts.
+    """
     details = ["document_id", "model", *SITE]
     attempts = serial_attempts(load(spark, data_dir, "erasure_records"), "result", *details)
     latest = F.struct("record_id", "result", F.col("erased_at").alias("last_at"), *details)
@@ -37,7 +41,11 @@ def device_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def devices_on_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the serials that must not be released: owner lock on, still managed, or last erasure failed."""
+    """Stop devices from being released whose latest record shows an owner lock, management or a failure.
+
+    One row per such serial, with the first `reason` in that order. `blocked_attempts` and `held_since` cover
+    the records after its last clear one.
+    """
     records = load(spark, data_dir, "erasure_records")
     reason = (
         F.when(F.col("find_my_iphone") == "On", "owner_lock")
@@ -75,13 +83,20 @@ def result_periods(records: DataFrame) -> DataFrame:
 
 
 def device_result_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each serial's history, with a new period whenever its result or location changes."""
+    """Store where and in what state each serial was at any time, for questions about the past.
+
+    One row per serial and period of equal result and location. A period ends when the next begins.
+    """
     history = Table(spark, f"{output or new_folder(spark)}/history")
     return history.replace(result_periods(load(spark, data_dir, "erasure_records"))).read()
 
 
 def returned_device_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the devices that come back a day or more after a pass, by where they left and reappeared."""
+    """Show between which locations erased devices travel before they are erased again.
+
+    One row per pair of locations. A return is a pass whose serial's next attempt comes at least a day later.
+    Serials that name no single device are left out.
+    """
     serial = F.col("serial")
     attempts = serial_attempts(load(spark, data_dir, "erasure_records"), "passed", "r_location")
     devices = attempts.where((serial != "N/A") & ~is_placeholder(serial))
@@ -99,7 +114,10 @@ def returned_device_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_erasure_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each newly reported erasure the same serial's latest earlier erasure in the archive."""
+    """Tell whether a newly reported device has been seen before, and how that went.
+
+    One row per reported erasure, with the archive's latest strictly earlier record of its serial, if any.
+    """
     reports = report_extracts(load(spark, data_dir, "reports"), paths_of("target_serial", "erasure_timestamp"))
     erasure = F.col("erasure")
     reported = explode_numbered(reports, F.col("report.erasure"), "erasure_no", "erasure").select(

@@ -28,7 +28,11 @@ REPORTED_VALUES = 2000
 
 
 def approx_distinct_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate distinct serials per location and month from stored sketches, which also give the totals."""
+    """Count devices roughly per location and month, from sketches that are stored and can be added up.
+
+    One row per group of each `scope`: `location_month`, `location`, `month` and `all`. The error is about 1
+    percent.
+    """
     records = view(load(spark, data_dir, "erasure_records"), "r_location", "started", "serial")
     sketches = (
         records.dropna(subset=["started", "serial"])
@@ -47,7 +51,10 @@ def serials_by_scope(sketches: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail durations of successful erasures per location and standard."""
+    """Give a dashboard the usual and the long durations of successful erasures, without sorting them.
+
+    One row per location and standard. Reloaded rows are counted again, which saves a shuffle.
+    """
     group, percents = ["r_location", "erasure_standard_name"], (50, 95, 99)
     records = view(load(spark, data_dir, "erasure_records"), *group, "passed", "seconds")
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -57,7 +64,11 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot placeholder and cloned identifiers: values far too frequent to name a single device."""
+    """Reveal default and cloned identifiers, which appear on too many records to belong to one device.
+
+    One row per identifier column and value with roughly 0.1 percent or more of that column's values.
+    Reloaded rows count again.
+    """
     values = load(spark, data_dir, "erasure_records").unpivot([], IDENTIFIER_COLUMNS, "field", "value").dropna()
     sketch = F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch")
     # Sketches are merged in two steps, so that no task receives one from every split of the archive.
@@ -70,14 +81,20 @@ def approx_frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every report field, to tell identifiers from codes and constants."""
+    """Show which report fields are identifiers, codes or constants, by their rough number of distinct values.
+
+    One row per path; `filled` is exact.
+    """
     fields = explode_fields(whole_reports(load(spark, data_dir, "reports")).select("report"))
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
     return fields.groupBy("path").agg(F.count("value").alias("filled"), distinct.alias("distinct_values"))
 
 
 def approx_known_serials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Screen reported serials against a stored Bloom filter of the archive; a known serial is never missed."""
+    """Tell first-time devices from possibly returning ones, by a stored Bloom filter in place of the archive.
+
+    One row per reported serial. `maybe_known` is never false for an archived serial.
+    """
     archived = view(load(spark, data_dir, "erasure_records"), "serial").dropna()
     summary = Table(spark, f"{output or new_folder(spark)}/known_serials").replace(build_filter(archived, "serial"))
     return screen_serials(load(spark, data_dir, "reports"), summary.read())

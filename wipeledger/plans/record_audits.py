@@ -16,7 +16,11 @@ SAMPLE_ONE_IN = 20
 
 
 def audit_device_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records whose identifiers cannot prove which device was erased, one row per issue."""
+    """Find records that would not stand up as proof that a certain device was erased.
+
+    One row per archive row and issue: a missing id or serial, the placeholder serial, or an IMEI that is
+    malformed, has a wrong check digit or differs from the serial.
+    """
     serial, imei = F.col("serial"), F.col("imei")
     records = load(spark, data_dir, "erasure_records")
     identifiers = view(records, "record_id", "document_id", "serial", "target_serial", "imei").withColumns(
@@ -35,7 +39,11 @@ def audit_device_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_erasure_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records whose start, end and elapsed time are unreadable or disagree, one row per issue."""
+    """Find records whose times cannot be trusted.
+
+    One row per archive row and issue: an unreadable start, end or duration, an end before the start, or a
+    duration that is off the clock by more than a second.
+    """
     records = view(load(spark, data_dir, "erasure_records"), "record_id", "started", "ended", "seconds")
     timed = records.withColumn("clock_seconds", seconds_between(F.col("started"), F.col("ended")))
     clock, elapsed = F.col("clock_seconds"), F.col("seconds")
@@ -50,9 +58,10 @@ def audit_erasure_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 5 percent of each site's successfully erased documents per month, for checking by hand.
+    """Pick the documents that an auditor checks by hand: 5 percent of each site's passes per month.
 
-    Documents are drawn in the order of the SHA-256 of their id, so an auditor can redo the draw.
+    One row per drawn document. They are drawn in the order of the SHA-256 of their id, so anyone can redo the
+    draw.
     """
     stratum = [*SITE, "month"]
     records = view(load(spark, data_dir, "erasure_records"), *SITE, "started", "document_id", "passed")
@@ -69,7 +78,11 @@ def audit_sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwritten_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the fixed export loses evidence, because different erasures share one file name."""
+    """Show how much evidence the fixed export discards by keeping one unit per serial and result.
+
+    One row per file name that several distinct records claim, with how many documents, devices and locations
+    they span.
+    """
     columns = ["target_serial", "erasure_state", "document_id", "system_serial", "r_location"]
     erasures = distinct_erasures(load(spark, data_dir, "erasure_records"), *columns)
     files = erasures.groupBy(archive_file_name()).agg(
@@ -83,7 +96,11 @@ def overwritten_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_units_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each unit file whether it is `missing`, an `orphan`, `stale` or `current` by the archive."""
+    """Check that the results folder and the archive tell the same story.
+
+    One row per file name on either side. A file is `missing`, an `orphan` without records, `stale` if a record
+    was loaded after it was written, or `current`. Reloaded rows count again.
+    """
     expected = load(spark, data_dir, "erasure_records").groupBy(archive_file_name()).agg(
         F.count("*").alias("records"), F.max("loaded_at").alias("last_loaded_at")
     )

@@ -26,7 +26,10 @@ ARRIVAL = ["received_at", "report_id"]
 
 
 def unerased_disks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the disks that a report lists in its hardware but shows no successful erasure for."""
+    """Find disks that may still hold data: listed in a report, but with no successful erasure in it.
+
+    One row per such disk. An erasure concerns a disk only if their serials are equal; `attempts` counts those.
+    """
     shown = ["disk_type", "disk_serial", "disk_capacity"]
     wanted = paths_of("document_id", "target_serial", "erasure_state", *shown)
     reports = report_extracts(load(spark, data_dir, "reports"), wanted)
@@ -71,9 +74,10 @@ def audit_unit_inputs(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def document_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that changed from one report of a document to the next.
+    """Show what was edited each time a document was uploaded again.
 
-    A first pass reads only document ids; just the reports of revised documents are read in full.
+    One row per later report and field that was added, removed or changed since the report before it. A first
+    pass reads only document ids; just the reports of revised documents are read in full.
     """
     reports = load(spark, data_dir, "reports")
     document = report_field(F.col("report"), "document_id")

@@ -19,7 +19,11 @@ from wipeledger.sources.tables import load
 
 
 def normalise_node_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every name of a generic node with the tag it stands for; a name that is no tag changes nothing."""
+    """Show under which tag each generic node appears in field paths, and which names cannot be used.
+
+    One row per generic tag and name, with the number of such nodes. A name that gives no legal tag is not
+    `renamed`.
+    """
 
     def count_names(report: Element) -> list[tuple]:
         names = Counter((tag, node.get("name")) for tag in xml_tree.GENERIC_TAGS for node in report.iter(tag))
@@ -39,12 +43,19 @@ def normalise_node_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each report's sections, whatever their names and depth, into paths with one value each."""
+    """Give the whole content of the reports as rows, so that it can be queried without XML.
+
+    One row per report, section, item and path. Erasures and disks are items numbered from 1; other sections are
+    item 0.
+    """
     return explode_fields(whole_reports(load(spark, data_dir, "reports")).select("report_id", "report"))
 
 
 def build_erasure_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of each erasure's record: its own, its disk's and those of its report."""
+    """Give everything that a report says about each of its erasures, which is what the exports start from.
+
+    One row per report, erasure and path. An empty field has a null value, and an absent one no row.
+    """
     records = explode_records(whole_reports(load(spark, data_dir, "reports")))
     return records.select("report_id", "erasure_no", F.explode("fields").alias("path", "value"))
 
@@ -67,7 +78,11 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
 
 
 def match_erasure_disks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by which rule each erasure gets its disk, and where that disk has another serial."""
+    """Explain which disk each record got, as matching by type can pick one that was not the target.
+
+    One row per erasure, with the `rule` that decided; `other_serial` marks a disk whose serial is not the
+    target's.
+    """
     reports = report_extracts(load(spark, data_dir, "reports"), ["disk", *paths_of("target_type", "target_serial")])
     disks, erasure, match = F.col("disks"), F.col("erasure"), F.col("match")
     prepared = reports.withColumns({"disks": F.size("report.disk"), "groups": disk_groups(F.col("report.disk"))})
@@ -93,7 +108,10 @@ def match_erasure_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_user_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap the listed user fields of each report at 4000 characters, and leave all others whole."""
+    """Show what the cap of 4000 characters does to each report's user fields.
+
+    One row per report and user field, with whether it is `listed` for the cap and how much was `removed`.
+    """
     reports = report_extracts(load(spark, data_dir, "reports"), ["user_data"])
     path, text = F.col("path"), F.col("text")
     value = capped(path, text)

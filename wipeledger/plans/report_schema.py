@@ -27,7 +27,10 @@ TOTAL = ""
 
 
 def shadowed_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the paths that several leaves of a report share, with the value that wins and those that lose."""
+    """Show the values that no export contains, because another leaf has the same path.
+
+    One row per report, section, item and shared path, with the value that is kept and all that compete.
+    """
     routes = section_routes(spark)
 
     def shared_paths(report: Element) -> list[tuple]:
@@ -74,12 +77,18 @@ def column_profile(records: DataFrame) -> DataFrame:
 
 
 def discover_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every column of the wide record table, with how often it is filled and its longest value."""
+    """Size up a table of all erasure records before it is created: its columns, their use and their width.
+
+    One row per path that reaches any record.
+    """
     return column_profile(explode_records(whole_reports(load(spark, data_dir, "reports"))))
 
 
 def field_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which field paths appear or vanish from one version of the erasing tool to the next."""
+    """Warn of changes to the report format, by comparing each version of the erasing tool with the one before.
+
+    One row per version and path that `appeared` or `vanished`. Versions are ordered by their three numbers.
+    """
     version = F.col("product_version")
     reports = deliveries(load(spark, data_dir, "reports").where(version.rlike(r"\A\d{1,9}(\.\d{1,9}){2}\z")))
     paths = F.array_distinct(F.flatten(F.transform(section_items(F.col("report"))["fields"], F.map_keys)))
@@ -111,7 +120,10 @@ def field_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installed_program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the programs found on erased devices, from the repeated entries that flattening reduces to one."""
+    """Take stock of the software on erased devices, of which a flat record shows only one program.
+
+    One row per operating system and program name.
+    """
     route = (*section_routes(spark)["software"], "operating_system", "programs", "program")
     read_system = section_reader(spark, [PATHS["os_name"]])
 

@@ -15,7 +15,11 @@ TOP_REASONS = 3
 
 
 def site_daily_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sum up throughput and pass rate per site and local day, and replace those days in a table."""
+    """Tell each site how much it erased per day and how well, and replace those days in a table.
+
+    One row per site and local day of start; the day is null if unreadable. Records without a document id are
+    left out.
+    """
     records = load(spark, data_dir, "erasure_records").dropna(subset=["document_id"])
     erasures = distinct_erasures(records, *SITE, "started", "passed", "serial", "r_workstation")
     passed = F.count_if("passed")
@@ -35,7 +39,10 @@ def site_daily_results(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def region_result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total erasures, passes, documents and erased capacity, from place (level 4) up to everything (0)."""
+    """Give management the totals at every level of the organisation.
+
+    One row per place (`level` 4), location, country, region and the whole (0). `erased_gb` counts passes only.
+    """
     hierarchy = ["r_region", "r_country", *SITE]
     records = load(spark, data_dir, "erasure_records")
     erasures = distinct_erasures(records, *hierarchy, "document_id", "passed", "capacity_bytes")
@@ -51,7 +58,11 @@ def region_result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three most common failure reasons of each model, with numbers and spelling noise removed."""
+    """Show what goes wrong most often with each model.
+
+    Up to three rows per manufacturer and model. Messages that differ only in numbers, case or spacing are one
+    reason.
+    """
     device = ["manufacturer", "model"]
     failed = load(spark, data_dir, "erasure_records").where(~is_pass(F.col("erasure_state")))
     reason = F.coalesce(failure_reason(F.col("failure_message")), F.lit("(none)")).alias("reason")
@@ -70,7 +81,10 @@ def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, by the site of their first attempt, the serials that pass at once, after retries, or never."""
+    """Show how much rework each site has.
+
+    One row per site, counting the serials first tried there that passed at once, later anywhere, or never.
+    """
     attempts = serial_attempts(load(spark, data_dir, "erasure_records"), *SITE, "passed")
     numbered = scan(attempts, ["serial"], ["erased_at", "record_id"], earlier=rows_before())
     serials = numbered.groupBy("serial").agg(
@@ -89,7 +103,11 @@ def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact duration figures of successful erasures per standard, medium and capacity."""
+    """Help plan bench time, with exact percentiles of how long successful erasures take.
+
+    One row per standard, medium type and capacity. A percentile is a duration that occurred, never an
+    interpolation.
+    """
     group = ["erasure_standard_name", "target_type", "capacity_bytes"]
     durations = ranked_values(timed_passes(load(spark, data_dir, "erasure_records"), *group), group, "seconds")
     return durations.groupBy(*group).agg(

@@ -13,7 +13,11 @@ DEVICE = "device:"
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the devices that a shared IMEI links, directly or through others, as after board swaps."""
+    """Find serials that may be one and the same device, because a board with its IMEI has moved between them.
+
+    One row per device serial, with its group's least serial and size. Links count through any number of
+    devices.
+    """
     holdings = _holdings(_device_records(spark, data_dir), _board())
     components = connected_components(_shared(holdings)).withColumnRenamed("node", "device")
     members = join_skewed(holdings, components, ["device"], spread_by=["part"])
@@ -28,7 +32,11 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_swapped_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace shared boards and batteries outward from owner-locked devices, to each device they reach."""
+    """Find the devices that parts from an owner-locked device may have reached.
+
+    One row per device that shared boards or batteries connect to a locked one, with the nearest such device and
+    the `hops` to it.
+    """
     records = _device_records(spark, data_dir)
     battery = F.when(F.col("battery_serial") != "", F.concat(F.lit("battery:"), "battery_serial"))
     locked = records.where(F.col("find_my_iphone") == "On").select(F.col("device").alias("node")).distinct()

@@ -29,7 +29,10 @@ def _station_erasures(spark: SparkSession, data_dir: str, *names: str) -> DataFr
 
 
 def workstation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each workstation's erasures into work sessions at pauses of more than 30 minutes."""
+    """Reconstruct when each workstation was being worked at, and by how many technicians.
+
+    One row per session. A new one opens when an erasure starts more than 30 minutes after the start before it.
+    """
     # Starts within one slot of the gap's length always share a session.
     slot = F.floor(seconds_between(time_literal(datetime.min), F.col("started")) / SESSION_GAP_SECONDS)
     erasures = _station_erasures(spark, data_dir, "passed", "technician_name")
@@ -59,7 +62,11 @@ def workstation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workstation_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per workstation and day how long it was busy and how many erasures it ran at once."""
+    """Show how close each workstation runs to its capacity.
+
+    One row per workstation and day, with the most erasures at one moment and the time in use. An erasure counts
+    on every day that it runs; one of over seven days is taken for a clock error.
+    """
     started, ended, second, running = F.col("started"), F.col("ended"), F.col("second"), F.col("running")
     plausible = seconds_between(started, ended).between(1, LONGEST_ERASURE_SECONDS)
     days = F.sequence(started.cast("date"), (ended - F.expr("INTERVAL 1 SECOND")).cast("date"))
@@ -86,7 +93,11 @@ def workstation_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a workstation fails over twice as often as all did in the four weeks before."""
+    """Point to workstations that may be faulty.
+
+    One row per workstation and day with three or more failures, at over twice the rate of all workstations in
+    the 28 days before.
+    """
     daily = materialize(
         _station_erasures(spark, data_dir, "passed")
         .groupBy(STATION, F.col("started").cast("date").alias("day"))

@@ -172,10 +172,16 @@ class OverdueRetries(StreamJob):
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert when a workstation fails three or more erasures in a row, as with a broken cable."""
+    """Watch for broken cables and ports, which show as a workstation failing again and again.
+
+    One row per run of three or more failures; it has `ended` once a pass follows.
+    """
     return FailureStreaks(spark, output).catch_up(data_dir)
 
 
 def stream_overdue_retries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow each failed erasure live, and tell whether its serial passed within 24 hours."""
+    """Watch that no failed device is forgotten.
+
+    One row per failure: `recovered` if its serial passed within 24 hours, else `overdue` or still `waiting`.
+    """
     return OverdueRetries(spark, output).catch_up(data_dir)

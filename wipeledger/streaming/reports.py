@@ -99,15 +99,24 @@ class ReportRouter(StreamJob):
 
 
 def stream_report_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick up reports as they land and append their erasure records to a table, each exactly once."""
+    """Keep the table of erasure records growing as reports land, with no record twice.
+
+    One row per record of a report that names its document.
+    """
     return RecordStream(spark, output).catch_up(data_dir)
 
 
 def stream_document_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a live register with one entry per document, however often it is delivered or revised."""
+    """Keep track of which report is the current one for each document.
+
+    One row per document, with its first and latest report by time of arrival.
+    """
     return DocumentRegister(spark, output).catch_up(data_dir)
 
 
 def stream_route_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand each arriving report to every job that wants it, in place of one pull per site."""
+    """Serve all jobs from one stream of reports, so that none has to pull.
+
+    One row per report and job that wants it; a report that no job wants has the route `unrouted`.
+    """
     return ReportRouter(load(spark, data_dir, "job_controls"), output).catch_up(data_dir)

@@ -63,15 +63,24 @@ class SiteHourlyResults(AggregateJob):
 
 
 def stream_unit_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the table of fixed units current as records arrive: the last per serial and result wins."""
+    """Keep the fixed units up to date without exporting everything again.
+
+    One row per serial and result, from the highest record id seen.
+    """
     return UnitUpserts(spark, output).catch_up(data_dir)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Monitor live how many pulls of each job and day succeeded, found nothing, failed or were malformed."""
+    """Watch whether the jobs are getting answers.
+
+    One row per job and day, with its pulls by outcome and the time of the last good one.
+    """
     return ResponseHealth(spark, output).catch_up(data_dir)
 
 
 def stream_site_hourly_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep live hourly pass and fail counts per site, unaffected by reloaded or late records."""
+    """Feed a live display of each site's passes and failures.
+
+    One row per site and UTC hour of erasure. A reloaded record counts once, and a late one corrects its hour.
+    """
     return SiteHourlyResults(spark, output).catch_up(data_dir)
