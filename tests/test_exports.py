@@ -97,7 +97,7 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(
     with stop_at("control_id=", after=3):
         run(spark, data_dir, output)
     caplog.clear()
-    with caplog.at_level(logging.INFO, "wipeledger"):
+    with caplog.at_level(logging.INFO, control_jobs.log.name):
         run(spark, data_dir, output)
 
     valid = [one for one in tables.controls if one.status == "valid"]
@@ -108,7 +108,7 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(
     originals = {row.control_id: row.control_json for row in tables.rows("job_controls")}
     saved = dict(rows(control_jobs.saved_controls(spark, output).read()))
     assert saved == {one.control_id: originals[one.control_id] for one in valid}
-    assert len(caplog.messages) == len(tables.controls)
+    assert sum(entry.name == control_jobs.log.name for entry in caplog.records) == len(tables.controls)
     assert not list(Path(output).glob("_staging*"))
 
 

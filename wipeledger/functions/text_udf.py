@@ -1,6 +1,7 @@
 """The one way in which per-row Python enters a plan."""
 
 from collections.abc import Callable
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Results are several times larger as Python objects than in Arrow, so only so many are held as such.
+RESULTS_HELD = 256
+
 
 def read_text(text: Column, reader: Callable[[str], object], returns: str) -> Column:
     """Apply `reader` to every non-null text, in Arrow batches; `returns` is the result's SQL type.
@@ -20,6 +24,8 @@ def read_text(text: Column, reader: Callable[[str], object], returns: str) -> Co
 
     def read_batch(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
-        return pa.array(map(reader, distinct.dictionary.to_pylist()), arrow_type).take(distinct.indices)
+        groups = batched(distinct.dictionary.to_pylist(), RESULTS_HELD)
+        results = pa.chunked_array([pa.array(map(reader, group), arrow_type) for group in groups], arrow_type)
+        return results.combine_chunks().take(distinct.indices)
 
     return F.arrow_udf(read_batch, data_type).asNondeterministic()(text)

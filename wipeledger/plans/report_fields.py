@@ -64,7 +64,8 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
     """Give the cleaned erasure records of all reports as one table with a column per field path.
 
     Of equal records the first stays. Unless `repeats_only`, records without a document id are dropped
-    and the capped user fields are cut. Columns stand in the order in which their paths first appear.
+    and the capped user fields are cut. Columns stand in the order in which their paths first appear,
+    and are named like `erasure__target__serial`. Paths beyond the first thousand are kept as JSON.
     """
     order, fields = ["report_id", "erasure_no"], F.col("fields")
     parsed = deliveries(load(spark, data_dir, "reports"))
@@ -74,7 +75,9 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
         named = kept.where(fields[PATHS["document_id"]].isNotNull())
         kept = named.withColumn("fields", F.transform_values(fields, capped))
     kept = materialize(kept)
-    return widen(kept, discover_paths(kept, order)).withColumn("other_fields", F.to_json("other_fields"))
+    columns = {path.replace(".", "__"): path for path in discover_paths(kept, order)}
+    wide = widen(kept, list(columns.values())).toDF(*order, *columns, "other_fields")
+    return wide.withColumn("other_fields", F.to_json("other_fields"))
 
 
 def match_erasure_disks(spark: SparkSession, data_dir: str) -> DataFrame:

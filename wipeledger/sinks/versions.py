@@ -5,6 +5,7 @@ Each write goes to a new `version=...` folder. It counts from the moment a numbe
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from wipeledger.sinks.files import Files
 
 VERSION = "version"
 
+log = logging.getLogger(__name__)
+
 
 class VersionedFolder:
     """An output folder with one writer at a time, whose earlier versions are left in place."""
@@ -59,6 +62,7 @@ class VersionedFolder:
         write(f"{self.path}/{part}")
         note = before | details | {"number": number, "parts": [*keep, part]}
         self._files.create_text(self._note_path(number), json.dumps(note))
+        log.info("Published %s/%s", self.path, part)
 
     def publish_if_changed(self, write: Callable[[str], None], checksum: str) -> None:
         """Like `publish`, but content with the checksum of the current content leaves the folder as it is."""
