@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wipeledger.functions.fields import PATHS, filled_count, fingerprint, pick
 from wipeledger.functions.times import month_start, time_literal
 from wipeledger.operators.dedup import keep_first
+from wipeledger.operators.layout import spread
 from wipeledger.operators.records import explode_records, report_field
 from wipeledger.operators.search import SITE_PATHS
 from wipeledger.operators.wide import widen
@@ -122,7 +123,7 @@ def unite_sources(archive: DataFrame, raw_files: DataFrame, reports: DataFrame,
     def origin(source: str, source_id: str, item_no: Column) -> list[Column]:
         return [F.lit(source).alias("source"), F.col(source_id).alias("source_id"), item_no.alias("item_no")]
 
-    archived = archive.select(*origin("archive", "record_id", F.lit(1)), *row_by_paths())
+    archived = spread(archive, "record_id").select(*origin("archive", "record_id", F.lit(1)), *row_by_paths())
     imported = raw_units(raw_files).select(*origin("raw_file", "file_id", F.col("unit_no")), "fields")
     records = explode_records(whole_reports(reports))
     reported = records.select(*origin("report", "report_id", F.col("erasure_no")), "fields")
