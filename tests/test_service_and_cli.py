@@ -2,6 +2,8 @@
 
 import base64
 import io
+import os
+from datetime import datetime
 from email import message_from_bytes
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -86,6 +88,29 @@ def test_loose_files_are_gathered_and_exported(spark, tmp_path, output):
     assert len(written_units(published_files(spark, f"{output}/units"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("table", "name", "expected"),
+    [
+        ("unit_files", "a b.xml", ("a b.xml", datetime(1970, 1, 2), "é\r\n")),
+        ("raw_export_files", "12.xml", (12, 7, "12.xml", "é\r\n")),
+        ("job_controls", "34.json", (34, "é\r\n")),
+    ],
+)
+def test_gathered_files_keep_their_name_time_and_text(spark, tmp_path, table, name, expected):
+    file = tmp_path / "loose" / "control_id=7" / name
+    file.parent.mkdir(parents=True)
+    file.write_bytes(expected[-1].encode())
+    os.utime(file, (86_400, 86_400))
+    assert cli.main(["gather_files", "--data", str(tmp_path), "--table", table, "--folder", str(file.parents[1])]) == 0
+    assert rows(load(spark, str(tmp_path), table)) == [expected]
+
+
+def test_fetching_without_a_password_fails_before_any_call(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(cli.PASSWORD_VARIABLE, raising=False)
+    options = ["--data", str(tmp_path), "--url", SERVICE.url, "--user", SERVICE.user]
+    assert cli.main(["fetch_reports_from_service", *options]) == 1
+
+
 def test_a_strict_command_exits_with_an_error_on_bad_input(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, api_responses=[response(1, status_code=500)], reports=[report(1, report_xml())])
     assert cli.main(["triage_responses", "--data", data_dir, "--output", output, "--strict"]) == 1
