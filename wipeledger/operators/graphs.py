@@ -1,4 +1,4 @@
-"""Connected components and nearest sources in a graph of undirected edges (`a`, `b`) between texts.
+"""Connected components and nearest sources in a graph of undirected edges (`a`, `b`) between texts or numbers.
 
 Edges are cut into blocks of bounded size. A task settles all that its block can tell, and Spark
 exchanges only what crosses blocks. So a long chain does not cost one shuffle per link, and a
@@ -15,6 +15,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from wipeledger.operators.dedup import keep_first
 from wipeledger.operators.joins import join_skewed
@@ -107,18 +109,20 @@ def _cut_at_hubs(edges: DataFrame, hub_degree: float) -> DataFrame:
 
 def _roots_by_block(edges: DataFrame, seed: int) -> DataFrame:
     """Each partition's nodes with their `root`: the connected node that ranks first in a seeded order."""
+    node_type = edges.schema["a"].dataType
+    arrow_type = to_arrow_type(node_type)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = list(batches)
-        ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in block], pa.string())
+        ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in block], arrow_type)
         numbered = ends.combine_chunks().dictionary_encode()
-        lots = pd.util.hash_array(np.asarray(numbered.dictionary), hash_key=f"{seed:016d}", categorize=False)
+        lots = pd.util.hash_array(pd.util.hash_array(np.asarray(numbered.dictionary), categorize=False) + seed)
         by_rank = np.argsort(lots)
         pairs = np.argsort(by_rank)[numbered.indices.to_numpy()].reshape(2, -1).T
         nodes = numbered.dictionary.take(by_rank)
         yield pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(pairs, len(nodes)))})
 
-    return edges.mapInArrow(settle, "node string, root string")
+    return edges.mapInArrow(settle, StructType().add("node", node_type).add("root", node_type))
 
 
 def _least_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
