@@ -1,0 +1,47 @@
+"""Totals of a group on each of its rows, for groups too large for the single task that a window would use.
+
+A hot key shrinks to one row per task before the aggregation's shuffle. For the join back its rows are salted, and
+its totals are repeated only for the salts that occur, so small groups cost nothing extra.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wipeledger.session import task_count
+
+SALT = "salt"
+SALTS_PER_TASK = 4
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    *totals: Column,
+    spread_by: Sequence[str],
+    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Join to `rows` the aggregates `totals` of their `key`, after `refine` has filtered or extended the groups.
+
+    The result keeps the column SALT and is partitioned by it and the key. `rows` is read twice, and its key
+    must not be null.
+    """
+    rows = salted(rows, spread_by)
+    return join_groups(rows, refine(group_totals(rows, key, *totals)), key)
+
+
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add the column SALT, which differs among a key's rows as far as `spread_by` does."""
+    salts = SALTS_PER_TASK * task_count(rows.sparkSession)
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+
+
+def group_totals(salted_rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """One row per key with its totals and, as SALT, the list of its rows' salts."""
+    return salted_rows.groupBy(key).agg(F.collect_set(SALT).alias(SALT), *totals)
+
+
+def join_groups(salted_rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join salted rows to what has been made of their `group_totals`."""
+    return salted_rows.join(groups.withColumn(SALT, F.explode(SALT)), [key, SALT])
