@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wipeledger.llm.batches import batch_function
 from wipeledger.llm.columns import LAST_ID, unused_name, whole_text, with_fields
-from wipeledger.llm.salting import with_group_totals
 from wipeledger.llm.suffix_array import PLACE, SEQUENCE, SUFFIXES_PER_BLOCK, longest_earlier_repeats
+from wipeledger.operators.salting import with_group_totals
 from wipeledger.session import materialize
 
 MIN_RUN_CHARS = 50

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from wipeledger.llm.batches import batch_function, offsets_of
 from wipeledger.llm.columns import whole_text, with_fields
 from wipeledger.llm.minhash import SKETCH, MinHash
-from wipeledger.llm.salting import SALT, group_totals, join_groups, salted, with_group_totals
 from wipeledger.operators.graphs import connected_components
+from wipeledger.operators.salting import SALT, group_totals, join_groups, salted, with_group_totals
 from wipeledger.operators.sequences import Sum, scan
 from wipeledger.session import materialize
 

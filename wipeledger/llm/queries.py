@@ -15,9 +15,9 @@ from wipeledger.llm.linear_models import TextClassifier
 from wipeledger.llm.minhash import MinHash
 from wipeledger.llm.near_dedup import find_near_duplicates
 from wipeledger.llm.piece_model import read_piece_model
-from wipeledger.llm.salting import with_group_totals
 from wipeledger.llm.tables import is_held_out, read_documents, read_table, training_labels
 from wipeledger.llm.token_counts import count_tokens, lead_and_paragraphs
+from wipeledger.operators.salting import with_group_totals
 from wipeledger.session import materialize, new_folder
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wipeledger.llm.salting import SALT, with_group_totals
+from wipeledger.operators.salting import SALT, with_group_totals
 from wipeledger.operators.sequences import last_before, rows_before, scan
 from wipeledger.session import materialize
 

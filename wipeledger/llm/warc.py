@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wipeledger.llm.batches import batch_function, map_rows, utf8_of
 from wipeledger.llm.columns import whole_text
-from wipeledger.llm.salting import SALT, with_group_totals
 from wipeledger.llm.warc_format import gzip_member, read_records, record_bytes
+from wipeledger.operators.salting import SALT, with_group_totals
 from wipeledger.sinks.files import Files
 
 # A smaller payload takes less room than the headers that would refer to it.
