@@ -31,14 +31,17 @@ class PerTask[T]:
 def batch_function(function: Callable, returns: str) -> Callable[..., Column]:
     """A column function made of one that maps Arrow arrays to an array or list of the SQL type `returns`.
 
+    Each slice's result is handed back at once, so a task never holds the results of a whole batch.
     It is marked non-deterministic only to stop the optimizer from running it once for each use of its result.
     """
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        results = (function(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _slices(columns[0]):
+                yield pa.array(function(*(column[rows] for column in columns)), arrow_type)
 
     return F.arrow_udf(apply, data_type).asNondeterministic()
 

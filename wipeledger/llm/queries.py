@@ -1,8 +1,8 @@
 """The corpus operators as reports on a folder of tables. Bulky results are given as digests, to compare runs by."""
 
-import hashlib
-from itertools import pairwise
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 
     The ids, with the begin and end id, are digested as little-endian unsigned 32-bit integers.
     """
+    model = read_piece_model(model_path)
+    decode = tokenization.decoder_for(model)
 
-    def digests(lists: pa.Array) -> list[str]:
+    def describe(lists: pa.Array) -> list[tuple[int, str, str]]:
         ids, offsets = from_lists(lists)
-        return [hashlib.sha256(ids[start:stop].astype("<u4")).hexdigest() for start, stop in pairwise(offsets)]
+        texts = zip(np.split(ids.astype("<u4"), offsets[1:-1]), decode(lists))
+        return [(len(own), sha256(own).hexdigest(), sha256(text.encode()).hexdigest()) for own, text in texts]
 
-    model = read_piece_model(model_path)
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenization.encode("text", model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batch_function(digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenization.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    describe_all = batch_function(describe, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    digests = describe_all(tokenization.encode("text", model)).alias("digests")
+    return read_documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

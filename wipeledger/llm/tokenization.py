@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding as column functions. Neither shuffles; only the vocabulary is sent to tasks."""
 
 import re
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +38,21 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids show nothing, and each byte that is no part of a character shows as U+FFFD.
     Decoding undoes `encode`, except that a space mark (U+2581) comes back as a space.
     """
+    return batch_function(decoder_for(model), "string")(token_ids)
+
+
+def round_trip(text: str, model: PieceModel) -> Column:
+    """The `ids` of a text column and what they are `decoded` to, from one Python worker instead of two."""
+    decode_lists = decoder_for(model)
+
+    def with_texts(lists: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([lists, pa.array(decode_lists(lists), pa.string())], ["ids", "decoded"])
+
+    return batch_function(with_texts, "struct<ids: array<int>, decoded: string>")(encode(text, model))
+
+
+def decoder_for(model: PieceModel) -> Callable[[pa.Array], list[str]]:
+    """The function that `decode` applies to a batch of id lists."""
     surfaces = pa.array(surface_bytes(model), pa.binary())
     is_control = np.array(model.kinds) == CONTROL
     starts_word = [kind == NORMAL and piece.startswith(" ") for piece, kind in zip(model.pieces, model.kinds)]
@@ -53,7 +69,7 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
             texts.append(text[1:] if shown and model.adds_leading_space and starts_word[ids[cuts[shown[0]]]] else text)
         return texts
 
-    return batch_function(decode_lists, "string")(token_ids)
+    return decode_lists
 
 
 def surface_bytes(model: PieceModel) -> list[bytes]:
