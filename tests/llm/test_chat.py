@@ -37,7 +37,9 @@ def test_no_more_is_escaped_than_the_round_trip_needs(text, spelled):
     assert rendered == f"<turn>user\na\\b</turn>\n<turn>assistant\n{spelled}</turn>\n"
 
 
-@pytest.mark.parametrize("rendered", ["hello", "<turn>user\nopen", "<turn>user\na<turn>b</turn>\n", "<turn>user</turn>\n"])
+@pytest.mark.parametrize(
+    "rendered", ["hello", "<turn>user\nopen", "<turn>user\na<turn>b</turn>\n", "<turn>user</turn>\n"]
+)
 def test_text_outside_the_grammar_is_refused(rendered):
     with pytest.raises(ChatSyntaxError):
         ChatTemplate().parse(rendered)

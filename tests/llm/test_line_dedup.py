@@ -30,8 +30,8 @@ def test_every_place_gets_its_longest_earlier_repeat_over_many_blocks(spark):
 def test_short_lines_go_only_as_part_of_a_long_enough_run(spark):
     chance = random.Random(6)
     lines = ["}", " }\r", "", "  ", "end", "größer🙂", "a line of 23 characters"]
-    texts = [*ODD_TEXTS, *("\n".join(chance.choices([*lines, prose(n, 2)], k=chance.randint(1, 14))) for n in range(150))]
-    texts += texts[20:24]
+    mixed = ["\n".join(chance.choices([*lines, prose(n, 2)], k=chance.randint(1, 14))) for n in range(150)]
+    texts = [*ODD_TEXTS, *mixed, *mixed[6:10]]
     cut = remove_repeated_lines(documents(spark, enumerate(texts)), min_chars=25, suffixes_per_block=50)
     rows = cut.orderBy("doc_id").collect()
     assert [row.text for row in rows] == plain_line_dedup(texts, 25)
@@ -50,9 +50,11 @@ def test_a_line_in_every_document_and_a_line_repeated_throughout_one_stay_once(s
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     first, second, long_line = prose(1), prose(2), prose(3, 200_000)
-    rows = [(None, first), (5, first), (5, first), (7, f"{second}\nx"), (7, f"{second}\ny"), (8, f"{long_line}\n{first}")]
+    rows = [(None, first), (5, first), (5, first), (7, f"{second}\nx"), (7, f"{second}\ny")]
+    rows.append((8, f"{long_line}\n{first}"))
     extra = {name: F.lit("mine") for name in ("doc", "row", "repeats", "_cut", "n_removed_lines")}
-    cut = remove_repeated_lines(documents(spark, rows).withColumns(extra)).orderBy("doc_id", "n_removed_lines").collect()
+    docs = documents(spark, rows).withColumns(extra)
+    cut = remove_repeated_lines(docs).orderBy("doc_id", "n_removed_lines").collect()
     assert [(row.doc_id, row.n_removed_lines) for row in cut] == [(None, 1), (5, 0), (5, 0), (7, 0), (7, 1), (8, 1)]
     assert {(row.doc, row.row, row.repeats, row["_cut"]) for row in cut} == {("mine",) * 4}
     assert cut[-1].text == long_line

@@ -62,16 +62,17 @@ def test_unusable_sections_get_nothing_and_clashing_columns_are_replaced(spark,
 
 def test_lead_and_paragraphs_cover_any_text(spark, model):
     texts = [*ODD_TEXTS, "One. Two.\n\n  Three\n", "\n".join(prose(seed, 5) for seed in range(40_000))]
-    counted = count_tokens(documents(spark, enumerate(texts)), lead_and_paragraphs(), model).orderBy("doc_id").collect()
+    counted = count_tokens(documents(spark, enumerate(texts)), lead_and_paragraphs, model).orderBy("doc_id").collect()
     assert {row.n_unassigned for row in counted} == {0}
-    assert [section[:3] for section in counted[-2].sections] == [("lead", 0, 5), ("paragraph", 5, 13), ("paragraph", 13, 19)]
+    bounds = [section[:3] for section in counted[-2].sections]
+    assert bounds == [("lead", 0, 5), ("paragraph", 5, 13), ("paragraph", 13, 19)]
     assert len(counted[-1].sections) == 40_000
 
 
 def test_an_empty_table_and_an_unknown_rule(spark, model):
-    assert count_tokens(documents(spark, []), lead_and_paragraphs(), model).collect() == []
+    assert count_tokens(documents(spark, []), lead_and_paragraphs, model).collect() == []
     with pytest.raises(ValueError, match="must be one of"):
-        count_tokens(documents(spark, []), lead_and_paragraphs(), model, "half")
+        count_tokens(documents(spark, []), lead_and_paragraphs, model, "half")
 
 
 def test_the_reports_sections_add_up_to_the_librarys_count(spark, corpus_dir, corpus, library):

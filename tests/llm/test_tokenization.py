@@ -36,7 +36,8 @@ def test_any_text_gets_the_librarys_ids(encoder, library, texts):
 
 def test_every_piece_and_many_glued_pieces_get_the_librarys_ids(encoder, library, model):
     chance = random.Random(1)
-    texts = [f"\n{piece}" for piece in model.pieces] + ["".join(chance.choices(model.pieces, k=4)) for _ in range(20_000)]
+    texts = [f"\n{piece}" for piece in model.pieces]
+    texts += ["".join(chance.choices(model.pieces, k=4)) for _ in range(20_000)]
     assert ids_of(encoder, texts) == library.encode(texts)
 
 

@@ -39,7 +39,8 @@ def test_pages_come_back_unchanged_from_standard_gzip_members(spark, tmp_path):
     records = sorted(read_archives(spark, folder).collect(), key=lambda record: int(record.headers["page-id"]))
     assert [(record.payload.decode(), record.error) for record in records] == [(html or "", None) for html in htmls]
     described = {tuple(record.headers[f"warc-{name}"] for name in ("type", "date", "target-uri")) for record in records}
-    assert described == {("response", "2024-05-01T00:00:00Z", "https://example.org/%C3%A4%20b%0D%0AWARC-Type:%20forged")}
+    harmless_url = "https://example.org/%C3%A4%20b%0D%0AWARC-Type:%20forged"
+    assert described == {("response", "2024-05-01T00:00:00Z", harmless_url)}
     for file in Path(folder).glob("*.warc.gz"):
         offsets = sorted(record.offset for record in records if record.archive.endswith(file.name))
         members = [zlib.decompressobj(31).decompress(file.read_bytes()[offset:]) for offset in offsets]

@@ -55,7 +55,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The tokens in each document's lead sentence and in each of its paragraphs; they add up to `doc_tokens`."""
-    counted = count_tokens(read_documents(spark, data_dir), lead_and_paragraphs(), read_piece_model(model_path))
+    counted = count_tokens(read_documents(spark, data_dir), lead_and_paragraphs, read_piece_model(model_path))
     sections = counted.select("doc_id", "n_tokens", F.posexplode_outer("sections").alias("section", "counts"))
     return sections.select("doc_id", "section", "counts.*", F.col("n_tokens").alias("doc_tokens"))
 

@@ -6,6 +6,7 @@ lie in one row, so tokens are never shuffled.
 """
 
 import re
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,7 @@ RULES = {
 }
 
 _SECTION = "name: string, start: bigint, end: bigint"
+_ARROW_SECTIONS = pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _COUNTS = (
     "struct<n_tokens: bigint, n_unassigned: bigint, "
     f"sections: array<struct<{_SECTION}, n_tokens: bigint, n_crossing: bigint>>>"
@@ -35,19 +37,20 @@ _COUNTS = (
 _LEAD_END = re.compile(r"[.!?]\s+|\n\s*")
 _PARAGRAPH_END = re.compile(r"\n\s*")
 
+Splitter = Callable[[str], list[tuple[str, int, int]]]
 Spans = tuple[np.ndarray, np.ndarray]
 
 
 def count_tokens(
-    docs: DataFrame, sections: Column, model: PieceModel, rule: str = "most", text: str = "text"
+    docs: DataFrame, sections: Column | Splitter, model: PieceModel, rule: str = "most", text: str = "text"
 ) -> DataFrame:
     """Add `n_tokens`, `n_unassigned` and `sections`, each of which gains its own `n_tokens` and `n_crossing`.
 
-    `sections` is an array of (name, start, end) in code points, the end excluded, in any order. A token inside a
-    section counts there. One that crosses a boundary goes to just one of the sections it crosses: by `rule`, that
-    with the `most` of its characters (the earlier on a tie), the `first` or the `last`. `n_crossing` says how many
-    of a section's tokens came that way, and tokens that touch no section are unassigned. So sections that do not
-    overlap add up to the document. Begin and end ids are not counted.
+    `sections` is a column, or a function of the text, that lists (name, start, end) in code points, the end excluded,
+    in any order. A token inside a section counts there. One that crosses a boundary goes to just one of the sections
+    it crosses: by `rule`, that with the `most` of its characters (the earlier on a tie), the `first` or the `last`.
+    `n_crossing` says how many of a section's tokens came that way, and tokens that touch no section are unassigned.
+    So sections that do not overlap add up to the document. Begin and end ids are not counted.
 
     A null text is empty and has no tokens, a null array has no sections, and a section that is empty, reversed,
     outside the text or without a bound gets no tokens. Every row stays; columns with the added names are replaced.
@@ -80,6 +83,11 @@ def count_tokens(
         totals = {"n_tokens": np.diff(token_offsets), "n_unassigned": unassigned, "sections": by_text}
         return pa.StructArray.from_arrays(totals.values(), list(totals))
 
+    def split_and_count(texts: pa.Array) -> pa.Array:
+        return count(texts, pa.array(map(sections, texts.to_pylist()), _ARROW_SECTIONS))
+
+    if not isinstance(sections, Column):
+        return with_fields(docs, batch_function(split_and_count, _COUNTS)(whole_text(text)))
     typed_sections = sections.cast(f"array<struct<{_SECTION}>>")
     return with_fields(docs, batch_function(count, _COUNTS)(whole_text(text), typed_sections))
 
@@ -94,16 +102,11 @@ def join_fields(docs: DataFrame, *fields: str, separator: str = "\n") -> DataFra
     return docs.withColumns({"text": F.concat_ws(separator, *map(whole_text, fields)), "sections": F.array(*sections)})
 
 
-def lead_and_paragraphs(text: str = "text") -> Column:
+def lead_and_paragraphs(text: str) -> list[tuple[str, int, int]]:
     """Sections that cover a text: its first sentence as `lead`, then each `paragraph`, with the space after them."""
-
-    def cut(whole: str) -> list[tuple[str, int, int]]:
-        lead_end = found.end() if (found := _LEAD_END.search(whole)) else len(whole)
-        ends = sorted({lead_end, len(whole), *(found.end() for found in _PARAGRAPH_END.finditer(whole, lead_end))})
-        return [("lead", 0, lead_end), *(("paragraph", start, end) for start, end in pairwise(ends))]
-
-    cut_all = batch_function(lambda texts: list(map(cut, texts.to_pylist())), f"array<struct<{_SECTION}>>")
-    return cut_all(whole_text(text))
+    lead_end = found.end() if (found := _LEAD_END.search(text)) else len(text)
+    ends = sorted({lead_end, len(text), *(found.end() for found in _PARAGRAPH_END.finditer(text, lead_end))})
+    return [("lead", 0, lead_end), *(("paragraph", start, end) for start, end in pairwise(ends))]
 
 
 def _token_spans(data: bytes, widths: np.ndarray, text_starts: np.ndarray) -> Spans:
