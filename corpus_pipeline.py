@@ -19,7 +19,7 @@ from wipeledger.llm.near_dedup import drop_near_duplicates
 from wipeledger.llm.piece_model import read_piece_model
 from wipeledger.llm.quality import keep_good, train_quality
 from wipeledger.llm.tables import read_documents, read_table, training_labels
-from wipeledger.llm.tokenization import decode, encode
+from wipeledger.llm.tokenization import round_trip
 from wipeledger.session import build_session, new_folder
 
 
@@ -49,13 +49,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and whether decoding them gives its text back. Null is empty."""
-    model = read_piece_model()
-    encoded = docs.select("doc_id", "lang", "source", "text", encode("text", model).alias("token_ids"))
-    checks = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "is_lossless": decode("token_ids", model) == whole_text("text"),
+    encoded = docs.select("doc_id", "lang", "source", "text", round_trip("text", read_piece_model()).alias("tokens"))
+    results = {
+        "token_ids": F.col("tokens.ids"),
+        "n_tokens": F.size("tokens.ids").cast("bigint"),
+        "is_lossless": F.col("tokens.decoded") == whole_text("text"),
     }
-    return encoded.withColumns(checks).drop("text")
+    return encoded.withColumns(results).drop("text", "tokens")
 
 
 STAGES = [
