@@ -1,9 +1,10 @@
 """The rows that each query without SQL must return, by loops over the plain model."""
 
+import hashlib
 import operator
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
 from tests.support import plain_model as model
@@ -217,7 +218,7 @@ def build_wide_records(tables: Tables):
     kept = model.first_of_equal(records, lambda one: one[-1])
     lengths = {path: 4000 if path in CAPPED_PATHS else None for *_, record in kept for path in record}
     for *origin, record in kept:
-        yield *origin, *[record.get(path) and record[path][:length] for path, length in lengths.items()], "{}"
+        yield *origin, *[record.get(path) and record[path][:length] for path, length in lengths.items()]
 
 
 def documents(tables: Tables) -> dict:
@@ -379,7 +380,87 @@ def run_control_jobs(tables: Tables):
 
 @expected
 def export_responses_by_control(tables: Tables):
-    return [control_outcome(control, fetched_reports(tables, control)) for control in tables.controls]
+    bad_pulls = Counter(one.control_id for one in tables.responses if one.outcome in ("failed", "malformed"))
+    for control in tables.controls:
+        control_id, outcome, *counts = control_outcome(control, fetched_reports(tables, control))
+        has_only_failed = outcome == "no_reports" and bad_pulls[control_id]
+        yield control_id, "pull_failed" if has_only_failed else outcome, *counts, bad_pulls[control_id]
+
+
+def scheduled_runs(tables: Tables, control):
+    """Each run's row, and the units that the control's folder holds after it."""
+    since, folder = control.since, {}
+    for month in sorted({datetime(row.received_at.year, row.received_at.month, 1) for row in tables.report_rows}):
+        end = (month + timedelta(days=31)).replace(day=1)
+        arrived = [report for report in searched_reports(tables, control) if report.received_at < end]
+        missed = sum(report.received_at >= month and report.report_date < since for report in arrived)
+        reports, *_, units = control_run(control, [report for report in arrived if report.report_date >= since])
+        names = [model.name_of(unit) if control.mode == "fixed" else (month, at) for at, unit in enumerate(units)]
+        replaced, folder = len(folder.keys() & names), folder | dict(zip(names, units))
+        counts = len(reports), missed, len(units), replaced, len(folder)
+        yield (control.control_id, month.date(), since, *counts), list(folder.values())
+        since = max(since, end - timedelta(days=14))
+
+
+@expected
+def run_scheduled_exports(tables: Tables):
+    return [row for control in tables.controls if control.mode for row, _ in scheduled_runs(tables, control)]
+
+
+def checked_records(tables: Tables) -> list[list]:
+    """Each record's identity, fate, file name and unit, by the rules of the checked export."""
+    modes, results, holders = {control.control_id: control.mode for control in tables.controls}, [], {}
+    for answer in (answer for answer in tables.responses if modes.get(answer.control_id)):
+        is_fixed, seen = modes[answer.control_id] == "fixed", set()
+        columns = dict.fromkeys(path for record in answer.records for path in record)
+        lacks_input = not {SERIAL, *model.COPIED_TO_UNIT.values()} <= columns.keys()
+        for number, (report, record) in numbered((one, record) for one in answer.reports for record in one.records):
+            fates = {
+                "repeat": model.filled(record) in seen,
+                "no_document_id": not record.get(DOCUMENT),
+                "untyped_disk": len(report.disks) > 1 and any("disk.type" not in disk for disk in report.disks),
+                "missing_input": is_fixed and (lacks_input or not record.get(SERIAL)),
+                "exported": True,
+            }
+            seen.add(model.filled(record))
+            unit = {path: (record.get(path) or "")[: 4000 if path in CAPPED_PATHS else None] for path in columns}
+            unit = model.unit_of(unit) if is_fixed else unit
+            name = model.name_of(unit) if is_fixed else f"DATAWIPE_rawExport_{answer.fetched_at:%m%d%Y%H%M%S}.xml"
+            results.append([answer.response_id, number, answer.control_id, next(filter(fates.get, fates)), name, unit])
+            if is_fixed and results[-1][3] == "exported":
+                holders.get((answer.control_id, name), {})[3] = "overwritten"
+                holders[answer.control_id, name] = results[-1]
+    return results
+
+
+@expected
+def export_checked_records(tables: Tables):
+    for *identity, fate, name, unit in checked_records(tables):
+        yield *identity, fate, *((name, sum(map(len, unit.values()))) if fate == "exported" else (None, None))
+
+
+def report_texts(body: str):
+    """The stretches of a well-formed answer that its reports take up, found by counting tags."""
+    depth = 0
+    markup = r"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<(/?)([^\s/>!]+)(?:\"[^\"]*\"|'[^']*'|[^>'\"])*?(/?)>"
+    for tag in (found for found in re.finditer(markup, body, re.DOTALL) if found[2]):
+        if not tag[1] and depth == 1:
+            start = tag.start()
+        depth += -1 if tag[1] else not tag[3]
+        if depth == 1 and tag[2] == "report" and (tag[1] or tag[3]):
+            yield body[start : tag.end()]
+
+
+@expected
+def archive_landed_responses(tables: Tables):
+    stored = set()
+    for answer in tables.responses:
+        texts = list(report_texts(answer.body)) if answer.outcome == "ok" else []
+        new = set(texts) - stored
+        stored |= new
+        digest = None if answer.body is None else hashlib.sha256(answer.body.encode()).hexdigest()
+        saved = sum(map(len, texts)) - sum(map(len, new))
+        yield answer.response_id, answer.control_id, len(answer.reports), len(new), saved, digest
 
 
 @expected
@@ -411,6 +492,8 @@ def suggest_control_bounds(tables: Tables):
             bound = max(control.since, reports[-1].received_at - delay * second)
             skipped = sum(report.report_date < bound for report in reports)
             yield control.control_id, control.since, delay, bound, len(reports), skipped
+        elif control.since:
+            yield control.control_id, control.since, None, control.since, 0, 0
 
 
 def request_matches(tables: Tables):

@@ -193,7 +193,7 @@ def raw_units(content: str) -> list[dict]:
 
 def read_control(control_id: int, control_json: str | None) -> SimpleNamespace:
     try:
-        keys = json.loads(control_json)
+        keys = json.loads(control_json, parse_constant=int)
     except (TypeError, ValueError):
         keys = None
     texts = ("report_location", "report_place", "results_path")

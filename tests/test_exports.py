@@ -2,16 +2,20 @@
 
 import csv
 import logging
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.support import brute_force
-from tests.support.build import control, frame, report, report_xml, response
+from tests.support.build import control, erasure, frame, report, report_xml, request, response
 from tests.support.compare import published_files, rows, unit_fields, written_units
 from tests.support.plain_model import UNIT_TAGS, grouped
 from wipeledger.errors import InputError
 from wipeledger.jobs import control_jobs, exports, saved_requests
+from wipeledger.sinks import delimited
+from wipeledger.sinks.results import units_folder
 from wipeledger.sinks.tables import Table
 
 
@@ -47,11 +51,17 @@ def test_raw_units_read_back_equal_to_the_result(spark, data_dir, tables, output
     assert rows(quarantine, "response_id", "status_code", "body") == expected
 
 
-def test_a_namespaced_field_is_still_exported_as_well_formed_xml(spark, output):
-    xml = report_xml(hardware="<n:a xmlns:n='urn:x/y'>1</n:a>")
-    exports.export_raw(frame(spark, "api_responses", [response(1, xml)]), output)
-    [unit] = written_units(published_files(spark, f"{output}/units"))
-    assert ("hardware._urn_x_y_a", "1") in unit_fields(unit)
+def test_odd_field_names_get_tags_that_parsers_accept_and_that_give_the_path_back(spark, output):
+    namespaced = "<n:a xmlns:n='urn:x/y'>1</n:a><n:a xmlns:n='urn:x:y'>2</n:a>"
+    names = {"price €": "3", "ｼﾘｱﾙ": "4", "mood🙂": "5", "price__U20AC_": "6", "größe": "7", "色": "8"}
+    answers = [response(1, report_xml(hardware=namespaced, fields=names, named=True)), response(2, report_xml())]
+    result = exports.export_raw(frame(spark, "api_responses", answers), output)
+    files = published_files(spark, f"{output}/units")
+    written = [field for unit in written_units(files) for field in unit_fields(unit)]
+    restored = [(re.sub("_U([0-9A-F]+)_", lambda code: chr(int(code[1], 16)), tag), text) for tag, text in written]
+    assert sorted(restored) == rows(result, "path", "text")
+    assert {("user_data.fields.größe", "7"), ("user_data.fields.色", "8")} <= set(written)
+    assert spark.read.option("mode", "FAILFAST").xml(list(map(str, files)), rowTag="UNIT").toArrow().num_rows == 2
 
 
 @pytest.mark.parametrize("export", [exports.export_fixed, exports.export_raw])
@@ -102,7 +112,7 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(
 
     valid = [one for one in tables.controls if one.status == "valid"]
     for one in valid:
-        files = published_files(spark, control_jobs.units_folder(output, one.results_path, one.control_id))
+        files = published_files(spark, units_folder(output, one.results_path, one.control_id))
         expected = [list(unit.items()) for unit in brute_force.control_run(one, reports_of(tables, one))[-1]]
         assert sorted(map(unit_fields, written_units(files))) == sorted(expected)
     originals = {row.control_id: row.control_json for row in tables.rows("job_controls")}
@@ -113,11 +123,19 @@ def test_each_control_gets_its_units_under_its_path_also_after_a_stop(
 
 
 @pytest.mark.parametrize(
-    ("results_path", "folder"),
-    [("Øst/job 1/", "Øst/job 1/"), ("../../etc", "etc/"), ("/abs", "abs/"), ("C:\\x*", "C_/x_/"), ("", "")],
+    ("results_path", "folder"), [("Øst/job 1/", "Øst/job 1/"), ("/abs", "abs/"), (".\\a\\b", "a/b/"), ("", "")]
 )
-def test_a_results_path_cannot_leave_the_output_root(results_path, folder):
-    assert control_jobs.units_folder("root", results_path, 5) == f"root/{folder}control_id=5"
+def test_a_results_path_is_relative_to_the_output_root(results_path, folder):
+    assert units_folder("root", results_path, 5) == f"root/{folder}control_id=5"
+
+
+def test_an_unusable_path_or_a_constant_that_is_no_json_fails_only_its_own_control(spark, output):
+    paths = ["fine", "../../etc", "C:\\x*", "é" * 128]
+    controls = [control(number, results_path=path) for number, path in enumerate(paths)]
+    controls = frame(spark, "job_controls", [*controls, control(4, old_format=float("nan"))])
+    outcomes = control_jobs.run_jobs(controls, frame(spark, "reports", [report(1, report_xml())]), output)
+    assert rows(outcomes, "control_id", "outcome") == [(0, "written"), *((n, "bad_control") for n in range(1, 5))]
+    assert [file.relative_to(output).parts[0] for file in Path(output).rglob("part-*.xml")] == ["fine"]
 
 
 def test_a_strict_run_serves_the_valid_controls_and_then_names_the_others(spark, output):
@@ -155,3 +173,54 @@ def test_every_delimited_file_starts_with_the_header_of_its_request(spark, data_
     invalid = {row.request_id for row in tables.rows("export_requests")} - {one.request_id for one in tables.requests}
     problems = dict(rows(Table(spark, f"{output}/quarantine").read(), "request_id", "problem"))
     assert problems.keys() == invalid and all(problems.values())
+
+
+def test_a_large_request_is_split_into_files_by_its_bytes_and_a_small_one_is_not(spark, output, monkeypatch):
+    monkeypatch.setattr(delimited, "FILE_BYTES", 500)
+    requests = [request(1, columns=["report.id"]), request(2, columns=["user_data.fields.comments"])]
+    reports = [report(number, report_xml(fields={"comments": f"{number:040d}"})) for number in range(20)]
+    delivered_twice = frame(spark, "reports", reports * 2)
+    saved_requests.export_delimited(frame(spark, "export_requests", requests), delivered_twice, output)
+    files = grouped(published_files(spark, f"{output}/exports"), folder_value)
+    assert (len(files[1]), len(files[2])) == (1, 4)
+    assert sum(len(file.read_text().splitlines()) - 1 for file in files[2]) == 20
+
+
+def test_moving_a_bound_keeps_earlier_units_in_both_modes_and_replaces_only_namesakes(spark, output):
+    def issued(number: int, month: int, serial: str) -> dict:
+        xml = report_xml(erasures=[erasure(serial, start_time=str(number))])
+        return report(number, xml, report_date=datetime(2024, month, 1))
+
+    def run(bound: str, *reports: dict) -> list[list[str]]:
+        controls = [control(1, report_date=bound), control(2, report_date=bound, old_format="false")]
+        control_jobs.run_jobs(frame(spark, "job_controls", controls), frame(spark, "reports", list(reports)), output)
+        folders = [written_units(published_files(spark, f"{output}/out/{n}/control_id={n}")) for n in (1, 2)]
+        return [sorted(unit.findtext("TIMESTAMP") or unit[2].text for unit in units) for units in folders]
+
+    early = issued(1, 2, "A"), issued(2, 3, "B")
+    assert run("2024-01-01 00:00:00", *early) == [["1", "2"], ["1", "2"]]
+    for _ in range(2):
+        later = issued(3, 6, "B"), issued(4, 7, "C")
+        assert run("2024-05-01 00:00:00", *early, *later) == [["1", "3", "4"], ["1", "2", "3", "4"]]
+
+
+@pytest.mark.parametrize(("export", "held"), [(exports.export_fixed, 3), (exports.export_raw, 4)])
+def test_exporting_only_new_answers_keeps_the_units_and_the_evidence_of_earlier_ones(spark, output, export, held):
+    first = response(1, report_xml(erasures=[erasure("A"), erasure("B")]))
+    second = response(2, report_xml(erasures=[erasure("B", start_time="later"), erasure("C")]))
+    for answers in ([first, response(9, status_code=500)], [second], [first, second]):
+        export(frame(spark, "api_responses", answers), output)
+    units = written_units(published_files(spark, f"{output}/units"))
+    assert len(units) == held and sum(text == "later" for unit in units for _, text in unit_fields(unit)) == 1
+    assert rows(Table(spark, f"{output}/quarantine").read(), "response_id") == [(9,)]
+
+
+def test_bad_pulls_are_counted_quarantined_and_fail_a_strict_run(spark, output):
+    controls = frame(spark, "job_controls", [control(1), control(2), control(3)])
+    bad = [response(2, body="<cut"), response(3, control_id=2, status_code=500, body="down")]
+    answers = frame(spark, "api_responses", [response(1, report_xml()), *bad])
+    with pytest.raises(InputError, match=r"\[1, 2\]"):
+        control_jobs.run_jobs_on_answers(controls, answers, output, strict=True)
+    outcomes = rows(control_jobs.run_jobs_on_answers(controls, answers, output), "control_id", "outcome", "bad_pulls")
+    assert outcomes == [(1, "written", 1), (2, "pull_failed", 1), (3, "no_reports", 0)]
+    assert rows(Table(spark, f"{output}/quarantine/responses").read(), "body") == [("<cut",), ("down",)]

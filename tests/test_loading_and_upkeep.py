@@ -11,9 +11,10 @@ from tests.support.build import NOON, erasure, frame, record, report, report_xml
 from tests.support.compare import assert_same_rows, in_order, published_files, rows
 from wipeledger.errors import InputError
 from wipeledger.jobs import archive, loading, responses, unit_folder
+from wipeledger.jobs.response_archive import ResponseArchive
 from wipeledger.plans import sites
 from wipeledger.sinks.tables import KeyedTable, Table, read_table
-from wipeledger.sources.folders import read_response_folder
+from wipeledger.sources.folders import read_response_folder, read_unit_folder
 from wipeledger.sources.tables import load
 
 
@@ -94,6 +95,39 @@ def test_a_later_load_reads_only_new_answers_and_accepts_new_fields(spark, outpu
     assert rows(stored.select("document_id", F.col("fields")["user_data.fields.novel"])) == [("a", None), ("a", "x")]
 
 
+def test_a_finished_answer_between_new_ones_is_not_read_and_a_late_one_becomes_the_origin(spark, output):
+    def pull(day: int, *documents: str) -> dict:
+        return response(day, *map(report_xml, documents), fetched_at=datetime(2024, 8, day))
+
+    loader = loading.RecordLoader(spark, output).catch_up(frame(spark, "api_responses", [pull(15, "a", "b")]))
+    loader.catch_up(frame(spark, "api_responses", [pull(1, "a"), pull(15, "must not be read"), pull(30, "b", "c")]))
+    assert rows(loader.records.read(), "document_id", "response_id") == [("a", 1), ("b", 15), ("c", 30)]
+
+
+def test_the_answer_archive_stores_each_text_once_and_restores_every_body_also_after_a_stop(spark, output, stop_at):
+    # The bodies are made up to be hard to cut: other encodings, look-alike tags and no gaps.
+    one, other = "<report a='>'>é🙂<![CDATA[</report>]]><report/>\r\n</report >", "<report/>"
+    head = "\ufeff<?xml version='1.0' encoding='ISO-8859-1'?><root><!-- <report> -->"
+    bodies = [f"{head}{one}{other}&amp;<x>{one}</x>{one}</root>\n", None, "", f"<root>{one}"]
+    bodies.append(f"<r>{other}<report>n</report></r>")
+    answers = frame(spark, "api_responses", [response(number, body=body) for number, body in enumerate(bodies)])
+    stored = ResponseArchive(spark, output).add(answers.where("response_id < 4"))
+    with stop_at("/responses"):
+        stored.add(answers)
+    assert rows(stored.restore()) == rows(answers.where("response_id < 4"))
+    assert rows(stored.add(answers).add(answers).restore()) == rows(answers)
+    assert rows(stored.texts.read(), "text") == sorted([(one,), (other,), ("<report>n</report>",)])
+    assert rows(stored.savings()) == [(0, 3, 2, len(one)), (4, 2, 1, len(other))]
+
+
+def test_validating_a_folder_reports_its_files_of_zero_bytes(spark, tmp_path, output):
+    (folder := tmp_path / "unit files").mkdir()
+    (folder / "100% empty.xml").touch()
+    (folder / "50% cut.xml").write_text("<DATAWIPE>")
+    verdicts = rows(unit_folder.validate(read_unit_folder(spark, str(folder)), output), "file_name", "verdict")
+    assert verdicts == [("100% empty.xml", "unreadable"), ("50% cut.xml", "unreadable")]
+
+
 def test_empty_and_cut_raw_files_are_listed(spark, output):
     unit = "<UNIT>\r\n  <a>1</a>\r\n</UNIT>\r\n"
     contents = [unit, "", unit + unit[:-4], "<UNIT>"]
@@ -194,7 +228,9 @@ def test_a_folder_upsert_is_atomic_repeatable_and_writes_valid_units(spark, data
         after[name] == before[name] if action == "kept" else verdicts[name] == "ok" for name, action in actions.items()
     )
 
+    files = sorted(Path(output).rglob("*"))
     unit_folder.upsert_units(load(spark, data_dir, "unit_files"), load(spark, data_dir, "reports"), output)
+    assert sorted(Path(output).rglob("*")) == files
     assert dict(rows(folder.read(), "file_name", "content")) == after
 
 

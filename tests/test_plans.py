@@ -59,6 +59,11 @@ def test_filters_reach_the_scan(plan_of):
     "name",
     [
         "run_control_jobs",
+        "run_scheduled_exports",
+        "export_checked_records",
+        "archive_landed_responses",
+        "export_request_csv",
+        "stream_failure_streaks",
         "load_records_incrementally",
         "build_wide_records",
         "approx_known_serials",

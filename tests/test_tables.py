@@ -8,8 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import rows
 from wipeledger.session import shared_folder
-from wipeledger.sinks import tables
-from wipeledger.sinks.tables import GroupedTable, KeyedTable, Table, read_table
+from wipeledger.sinks.tables import KeyedTable, Table, read_table
 from wipeledger.sinks.versions import VersionedFolder
 
 
@@ -34,19 +33,17 @@ def test_replaced_versions_stay_readable_and_are_listed_for_expiry(spark, output
 
 
 def test_of_two_concurrent_writers_the_second_fails(spark, output):
-    folder = VersionedFolder(spark, output)
+    folder, write = VersionedFolder(spark, output), spark.range(1).write.parquet
     with pytest.raises(FileExistsError):
-        folder.publish(lambda _: folder.publish(lambda path: Path(path).mkdir(parents=True)))
+        folder.publish(lambda path: [write(path), folder.publish(write)])
     assert [Path(path).exists() for path in folder.current_paths()] == [True]
 
 
-def test_batches_are_merged_as_they_pile_up_and_a_replay_adds_nothing(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+def test_a_replayed_batch_adds_nothing(spark, output):
     table = Table(spark, output)
-    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8):
+    for batch_id in (0, 1, 1, 2, 2):
         table.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
-    assert rows(table.read()) == [(number,) for number in range(9)]
-    assert table.folder.newest_note()["merges"] == [3, 0]
+    assert rows(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output, pairs):
@@ -55,16 +52,30 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output, pairs):
     assert rows(table.append(pairs("('007', 1), (NULL, 2)")).read()) == [(None, 2), ("007", 1)]
 
 
-def test_upserts_replace_by_key_also_across_a_merge(spark, output, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+def test_upserts_replace_by_key_and_leave_plain_parquet(spark, output, pairs):
     table = KeyedTable(spark, output, ["key"]).upsert(pairs("('a', 1), (NULL, 1)")).upsert(pairs("(NULL, 2), ('b', 2)"))
     assert rows(read_table(spark, output)) == [(None, 2), ("a", 1), ("b", 2)]
-    assert rows(table.upsert(pairs("('a', 0)")).read()) == [(None, 2), ("a", 0), ("b", 2)]
-    assert rows(spark.read.parquet(table.folder.current_paths()[0])) == [(None, 2), ("a", 1), ("b", 2)]
+    table.upsert(pairs("('a', 0)"))
+    assert rows(spark.read.parquet(*table.folder.current_paths())) == [(None, 2), ("a", 0), ("b", 2)]
+
+
+def test_an_upsert_rewrites_only_what_changes_and_reading_stays_a_scan(spark, output, capsys):
+    base = spark.range(200).selectExpr("id", "map('text', 'old') AS content")
+    table = KeyedTable(spark, output, ["id"]).replace(base)
+    before, change = table.folder.current_paths(), spark.sql("SELECT 7L AS id, map('text', 'new') AS content")
+    table.upsert(change.union(base.where("id > 100")))
+    [replaced] = set(before) - set(table.folder.current_paths())
+    assert len(before) == 4 and table.folder.superseded_paths() == [replaced]
+
+    files = sorted(Path(output).rglob("*"))
+    assert rows(table.upsert(change).read().groupBy("content.text").count()) == [("new", 1), ("old", 199)]
+    assert sorted(Path(output).rglob("*")) == files
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_grouped_upsert_replaces_whole_groups_and_no_others(spark, output, pairs):
-    table = GroupedTable(spark, output, ["key"]).upsert(pairs("('a', 1), ('a', 2), ('b', 1), ('b', 1), (NULL, 1)"))
+    table = KeyedTable(spark, output, ["key"]).upsert(pairs("('a', 1), ('a', 2), ('b', 1), ('b', 1), (NULL, 1)"))
     table.upsert(pairs("('a', 3), (NULL, 3)")).upsert(pairs("('a', 4), ('a', 5)"))
     assert rows(read_table(spark, output)) == [(None, 3), ("a", 4), ("a", 5), ("b", 1), ("b", 1)]
 

@@ -6,7 +6,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from wipeledger.jobs import archive, control_jobs, exports, loading, responses, saved_requests, unit_folder
+from wipeledger.jobs import (
+    archive,
+    checked_export,
+    control_jobs,
+    exports,
+    loading,
+    response_archive,
+    responses,
+    saved_requests,
+    schedule,
+    unit_folder,
+)
 from wipeledger.models import battery_grades, durations, failure_groups, failure_risk, station_speed
 from wipeledger.plans import (
     batteries,
@@ -36,6 +47,9 @@ QUERIES: dict[str, Query] = {
         control_jobs.search_reports_since,
         control_jobs.run_control_jobs,
         control_jobs.export_responses_by_control,
+        schedule.run_scheduled_exports,
+        checked_export.export_checked_records,
+        response_archive.archive_landed_responses,
         exports.export_unit_files,
         exports.export_raw_files,
         exports.convert_raw_files_to_units,

@@ -5,12 +5,14 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wipeledger.catalog import QUERIES
 from wipeledger.errors import InputError
 from wipeledger.jobs.fetching import fetch_responses
+from wipeledger.operators.export_rules import ExportRules
 from wipeledger.session import build_session
 from wipeledger.sources import folders
 from wipeledger.sources.service import ReportService
@@ -29,6 +31,9 @@ OPTION_HELP = {
     "repeats_only": "remove repeated records, but require no document id and cut no text",
     "folder_per_response": "write a file per answer; this makes very many small files",
     "cutoff": "first day that is predicted and not learned from",
+    "clean": "set aside records without a document id, and cut overlong user fields",
+    "check_inputs": "set aside records with an untyped disk, or without an input of the fixed format",
+    "null_text": "print empty and absent fields as 'markers' (None and nan), as 'empty' text, or 'omit' them",
 }
 
 log = logging.getLogger("wipeledger")
@@ -76,20 +81,25 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in QUERIES.items():
         added = command(name, query, _run_query)
         for option, default in _options_of(query).items():
-            kind = {"action": "store_true"} if default is False else {"default": default, "required": default is None}
-            added.add_argument(f"--{option.replace('_', '-')}", help=OPTION_HELP[option], **kind)
+            is_switch = isinstance(default, bool)
+            kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"required": default is None}
+            added.add_argument(f"--{option.replace('_', '-')}", help=OPTION_HELP[option], default=default, **kind)
     return parser
 
 
 def _options_of(query: Callable) -> dict[str, object]:
-    """The parameters of a query that have a default, with that default."""
+    """The parameters of a query that have a default, with that default; its `rules` count field by field."""
     parameters = inspect.signature(query).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    options = {one.name: one.default for one in parameters if one.default is not one.empty}
+    return options | asdict(rules) if (rules := options.pop("rules", None)) else options
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = QUERIES[options.command]
-    return query(spark, options.data, **{name: getattr(options, name) for name in _options_of(query)})
+    arguments = {name: getattr(options, name) for name in _options_of(query)}
+    if "rules" in inspect.signature(query).parameters:
+        arguments["rules"] = ExportRules(**{name: arguments.pop(name) for name in asdict(ExportRules())})
+    return query(spark, options.data, **arguments)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

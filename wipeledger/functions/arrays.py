@@ -21,6 +21,19 @@ def distinct_by(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(items, pick)
 
 
+def is_first_by(items: Column, key: Callable[[Column], Column]) -> Column:
+    """For each item, whether no earlier one has its key. Keys must not be null."""
+
+    def flags(group: Column) -> Column:
+        return F.transform(group["places"], lambda place, nth: F.struct(place, (nth == 0).alias("is_first")))
+
+    def mark(bound: Column) -> Column:
+        in_order = F.sort_array(F.flatten(F.transform(_places_by_key(bound, key), flags)))
+        return F.when(F.size(bound) == 1, F.array(F.lit(True))).otherwise(in_order["is_first"])
+
+    return let(items, mark)
+
+
 def grouped_by(items: Column, key: Callable[[Column], Column]) -> Column:
     """A map from each non-null key to its items, in their order."""
 

@@ -10,6 +10,8 @@ from wipeledger.functions.digests import array_digest
 
 EMPTY_TEXT = "None"
 ABSENT_TEXT = "nan"
+# The ways to print an empty and an absent field; None leaves the element out.
+NULL_TEXTS = {"markers": (EMPTY_TEXT, ABSENT_TEXT), "empty": ("", ""), "omit": (None, None)}
 
 # The fields that have a column of their own in the record archive, by that column's name.
 PATHS = {
@@ -107,9 +109,10 @@ def no_fields() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def printed(fields: Column, path: str) -> Column:
-    """A field as the exports print it: its value, `None` if it is empty, `nan` if it is absent."""
-    return F.coalesce(fields[path], F.when(F.map_contains_key(fields, path), EMPTY_TEXT).otherwise(ABSENT_TEXT))
+def printed(fields: Column, path: str, null_text: str = "markers") -> Column:
+    """A field as the exports print it: its value, or by default `None` if it is empty and `nan` if it is absent."""
+    empty, absent = NULL_TEXTS[null_text]
+    return F.coalesce(fields[path], F.when(F.map_contains_key(fields, path), empty).otherwise(absent))
 
 
 def by_paths(fields: Column, paths: Column) -> Column:
@@ -117,13 +120,16 @@ def by_paths(fields: Column, paths: Column) -> Column:
     return F.map_zip_with(F.map_from_arrays(paths, paths), fields, lambda _, __, value: value)
 
 
-def all_printed(fields: Column, paths: Column) -> Column:
+def all_printed(fields: Column, paths: Column, null_text: str = "markers") -> Column:
     """A map from each of `paths`, which include the record's own, to its `printed` text, in their order."""
 
     def or_else(texts: Column, stand_in: str) -> Column:
         return F.transform_values(texts, lambda _, text: F.coalesce(text, F.lit(stand_in)))
 
-    return or_else(by_paths(or_else(fields, EMPTY_TEXT), paths), ABSENT_TEXT)
+    empty, absent = NULL_TEXTS[null_text]
+    if empty is None:
+        return F.map_filter(by_paths(fields, paths), lambda _, text: text.isNotNull())
+    return or_else(by_paths(or_else(fields, empty), paths), absent)
 
 
 def filled_count(fields: Column) -> Column:

@@ -8,6 +8,7 @@ import re
 import sys
 from collections.abc import Iterable, Sequence
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, tostring
+from xml.parsers import expat
 
 GENERIC_TAGS = ("entry", "entries")
 
@@ -45,6 +46,29 @@ def children_before_fault(text: str) -> list[Element]:
     return finished
 
 
+def child_bounds(document: bytes, tag: str) -> list[int]:
+    """The byte offsets at which the root's children with this tag start and end; none unless it is well-formed."""
+    parser, bounds, depth = expat.ParserCreate("utf-8", "}"), [], 0
+
+    def meet(name: str | None, step: int) -> None:
+        nonlocal depth
+        # A child ends where whatever follows it begins.
+        if depth == 1 and len(bounds) % 2:
+            bounds.append(parser.CurrentByteIndex)
+        if depth == 1 and name == tag:
+            bounds.append(parser.CurrentByteIndex)
+        depth += step
+
+    parser.StartElementHandler = lambda name, _: meet(name, 1)
+    parser.EndElementHandler = lambda _: meet(None, -1)
+    parser.DefaultHandler = lambda _: meet(None, 0)
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return []
+    return bounds
+
+
 def to_text(element: Element) -> str:
     """An element as a document of its own. Carriage returns are escaped so that they survive."""
     element.tail = None

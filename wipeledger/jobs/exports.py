@@ -1,89 +1,90 @@
 """The two XML exports: fixed units of 27 fields, and raw units with every field of a record."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wipeledger.functions.arrays import let
 from wipeledger.functions.fields import all_printed
 from wipeledger.functions.times import file_stamp
-from wipeledger.functions.xml_columns import representable
+from wipeledger.jobs.responses import response_quarantine
 from wipeledger.operators import units
 from wipeledger.operators.dedup import keep_last
-from wipeledger.operators.layout import cluster, explode_numbered
-from wipeledger.operators.records import records_of_all, without_repeats
+from wipeledger.operators.export_rules import REJECTIONS, ExportRules, mark_repeats, require_inputs
+from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.layout import explode_numbered
 from wipeledger.session import materialize, new_folder, run_together
-from wipeledger.sinks.tables import Table
-from wipeledger.sinks.versions import VersionedFolder, checksum_of
+from wipeledger.sinks.results import UNIT_KEY, UnitLedger
+from wipeledger.sinks.tables import KeyedTable, Table
+from wipeledger.sinks.versions import Mode, VersionedFolder
 from wipeledger.sinks.xml_files import attribute, elements, write_units
 from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.raw_files import raw_units
 from wipeledger.sources.responses import ORIGIN, parse_responses, rejected_responses, require_no_rejects
 from wipeledger.sources.tables import load
 
+ARRIVAL = ["fetched_at", "response_id", "record_no"]
+RAW_IDENTITY = ["response_id", "file_name", "unit_no"]
 
-def export_fixed(responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Write each job's newest unit per serial and result to `output/units`, and return the units.
 
-    Within an answer only the first of equal records counts. Bad answers go to `output/quarantine`;
-    with `strict` they raise `InputError` and nothing is written.
+def export_fixed(
+    responses: DataFrame, output: str, strict: bool = False, rules: ExportRules = ExportRules()
+) -> DataFrame:
+    """Write each job's newest unit per serial and result to `output/units`, and return all units that it then holds.
+
+    Within an answer only the first of equal records counts. Units of earlier runs stay, unless one of the same name
+    replaces them. Bad answers go to `output/quarantine`, and records that `rules` reject to
+    `output/rejected_records`; with `strict`, a bad answer or a failed input check raises `InputError` instead, and
+    nothing is written.
     """
-    spark = responses.sparkSession
-    records = without_repeats(records_of_all(F.col("reports")))
-    as_units = F.transform(records, lambda fields: F.struct(*units.unit_from_fields(fields)))
-    answers = materialize(parse_responses(responses).withColumn("units", as_units).drop("reports"))
-    if strict:
-        require_no_rejects(answers)
-    candidates = explode_numbered(answers, F.col("units"), "unit_no", "unit").select(*ORIGIN, "unit_no", "unit.*")
+    answers = _checked_answers(responses, True, output, strict, rules)
     written, _ = run_together(
-        spark,
-        lambda: _publish_last_units(candidates, ["fetched_at", "response_id", "unit_no"], output),
-        lambda: Table(spark, f"{output}/quarantine").replace(rejected_responses(answers)),
+        responses.sparkSession,
+        lambda: _publish_units(keep_last(fixed_candidates(answers), UNIT_KEY, ARRIVAL), output),
+        lambda: _quarantine(answers, output),
     )
-    return written.select("control_id", "file_name", *units.all_unit_fields())
+    return written.select(*UNIT_KEY, *units.all_unit_fields())
 
 
-def export_raw(responses: DataFrame, output: str, folder_per_response: bool = False, strict: bool = False) -> DataFrame:
-    """Write every distinct record of each answer to `output/units`; return a row per unit and column.
+def export_raw(
+    responses: DataFrame,
+    output: str,
+    folder_per_response: bool = False,
+    strict: bool = False,
+    rules: ExportRules = ExportRules(),
+) -> DataFrame:
+    """Add every distinct record of each answer not exported before to `output/units`; return all units' columns.
 
     All units of an answer have the same columns, in the order in which they first appear. Every unit
     carries its answer's id and file name as attributes, which keeps apart answers fetched in the
     same second while a job's answers share large files. `folder_per_response` gives each answer a
-    file of its own instead. Bad answers are treated as in `export_fixed`. No record is shuffled.
+    file of its own instead. Bad input is treated as in `export_fixed`. A first run shuffles no record.
     """
-    spark = responses.sparkSession
-    parsed = parse_responses(responses).withColumn("records", records_of_all(F.col("reports"))).drop("reports")
-    paths = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
-    answers = materialize(parsed.withColumns({"paths": paths, "records": without_repeats(F.col("records"))}))
-    if strict:
-        require_no_rejects(answers)
-    rows = explode_numbered(answers, F.col("records"), "unit_no", "fields").select(
-        "control_id",
-        "response_id",
-        F.format_string(f"{units.ROOT_TAG}_rawExport_%s.xml", file_stamp(F.col("fetched_at"))).alias("file_name"),
-        "unit_no",
-        all_printed(F.col("fields"), F.col("paths")).alias("texts"),
-    )
+    answers = _checked_answers(responses, False, output, strict, rules)
     folders = ["control_id", "response_id"] if folder_per_response else ["control_id"]
-    identity = ["response_id", "file_name", "unit_no"]
-    as_xml = rows.select(*folders, *map(attribute, identity), elements(F.col("texts")))
-    in_order = as_xml.sortWithinPartitions(*folders, "_response_id", "_unit_no")
     run_together(
-        spark,
-        lambda: VersionedFolder(spark, f"{output}/units").publish(partial(write_units, in_order, folders)),
-        lambda: Table(spark, f"{output}/quarantine").replace(rejected_responses(answers)),
+        responses.sparkSession, lambda: _add_raw_units(answers, folders, output), lambda: _quarantine(answers, output)
     )
-    cells = rows.select(*identity, F.posexplode("texts").alias("column_no", "path", "text"))
+    cells = raw_rows(answers).select(*RAW_IDENTITY, F.posexplode("texts").alias("column_no", "path", "text"))
     return cells.withColumn("column_no", F.col("column_no") + 1)
 
 
-def convert_raw_files(files: DataFrame, output: str) -> DataFrame:
-    """Write each job's newest unit per serial and result, taken from its raw files, to `output/units`."""
+def convert_raw_files(
+    files: DataFrame, output: str, strict: bool = False, rules: ExportRules = ExportRules()
+) -> DataFrame:
+    """Like `export_fixed`, from each job's raw files; returns their units. `rules` judge each on its own."""
     order = ["exported_at", "file_id", "unit_no"]
-    candidates = raw_units(files).select("control_id", *order, *units.unit_from_fields(F.col("fields")))
-    written = _publish_last_units(candidates, order, output)
-    return written.select("control_id", "file_name", "file_id", "unit_no", *units.all_unit_fields())
+    judged = raw_units(files).select("control_id", *order, F.inline(rules.judge(F.array("fields"), F.lit(True))))
+    if rules.can_reject:
+        _store_rejects(judged.dropna(subset=["fate"]), order[1:], f"{output}/rejected_records", strict)
+    unit = units.unit_from_fields(F.col("fields"), rules.null_text)
+    candidates = judged.where(F.isnull("fate")).select("control_id", *order, *unit)
+    winners = materialize(keep_last(candidates, UNIT_KEY, order))
+    _publish_units(winners, output)
+    return winners.select(*UNIT_KEY, "file_id", "unit_no", *units.all_unit_fields())
 
 
 def rebuild_units(records: DataFrame, output: str) -> DataFrame:
@@ -96,23 +97,122 @@ def rebuild_units(records: DataFrame, output: str) -> DataFrame:
     return table.replace(documents).read().drop("RESULT")
 
 
-def _publish_last_units(candidates: DataFrame, order: Sequence[str], output: str) -> DataFrame:
-    key = ["control_id", "file_name"]
-    winners = materialize(cluster(keep_last(candidates, key, order), *key))
-    # Old raw files were never parsed as XML, so their text can hold anything.
-    writable = winners.withColumns({field: representable(F.col(field)) for field in units.FILLED_FIELDS})
-    write = partial(write_units, writable.select("control_id", *units.all_unit_fields()), ["control_id"])
-    checksum = winners.agg(checksum_of("control_id", *units.FILLED_FIELDS)).collect()[0].checksum
-    VersionedFolder(candidates.sparkSession, f"{output}/units").publish_if_changed(write, checksum)
-    return winners
+def judge_answers(parsed: DataFrame, is_fixed: Column, rules: ExportRules) -> DataFrame:
+    """Turn each parsed answer's reports into its `fixed` or `raw` units, and the records that are `left_out`."""
+
+    def numbered(record: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("record_no"), record["fate"].alias("fate"), record["fields"].alias("fields"))
+
+    def fixed(record: Column) -> Column:
+        unit = units.unit_from_fields(record["fields"], rules.null_text)
+        return F.struct(record["record_no"].alias("record_no"), *unit)
 
+    def raw(record: Column, columns: Column) -> Column:
+        texts = all_printed(rules.cut(record["fields"]), columns, rules.null_text)
+        return F.struct(record["record_no"].alias("record_no"), texts.alias("texts"))
 
-def export_unit_files(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    def left_out(record: Column) -> Column:
+        return record.withField("fields", F.when(record["fate"].isin(REJECTIONS), record["fields"]))
+
+    records = F.transform(mark_repeats(rules.judge_reports(F.col("reports"), is_fixed)), numbered)
+    paths = F.array_distinct(F.flatten(F.transform("records.fields", F.map_keys)))
+    passing = F.filter("records", lambda record: record["fate"].isNull())
+    results = {
+        "fixed": F.when(is_fixed, F.transform(passing, fixed)),
+        "raw": F.when(~is_fixed, let(paths, lambda bound: F.transform(passing, lambda record: raw(record, bound)))),
+        "left_out": F.transform(F.filter("records", lambda record: record["fate"].isNotNull()), left_out),
+    }
+    return parsed.withColumn("records", records).withColumns(results).drop("reports", "records")
+
+
+def fixed_candidates(answers: DataFrame) -> DataFrame:
+    """One row per fixed unit of the judged answers, before any has replaced another."""
+    return answers.select(*ORIGIN, F.inline("fixed"))
+
+
+def raw_rows(answers: DataFrame) -> DataFrame:
+    """One row per raw unit of the judged answers, with its `texts` by path."""
+    name = F.format_string(f"{units.ROOT_TAG}_rawExport_%s.xml", file_stamp(F.col("fetched_at")))
+    rows = explode_numbered(answers, F.col("raw"), "unit_no", "unit")
+    return rows.select("control_id", "response_id", name.alias("file_name"), "unit_no", "unit.*")
+
+
+def as_raw_xml(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """`raw_rows` as the XML writer takes them."""
+    as_xml = rows.select(*folders, *map(attribute, RAW_IDENTITY), elements(F.col("texts")))
+    return as_xml.sortWithinPartitions(*folders, "_response_id", "_unit_no")
+
+
+def set_rejects_aside(answers: DataFrame, path: str, strict: bool, rules: ExportRules) -> None:
+    """Keep the judged answers' rejected records in the table at `path`, unless `strict` raises for one."""
+    if rules.can_reject:
+        rejected = answers.select(*ORIGIN, F.inline("left_out")).where(F.col("fate").isin(REJECTIONS))
+        _store_rejects(rejected, ["response_id", "record_no"], path, strict)
+
+
+def _store_rejects(rejected: DataFrame, key: Sequence[str], path: str, strict: bool) -> None:
+    if strict:
+        require_inputs(rejected)
+    KeyedTable(rejected.sparkSession, path, key).upsert(rejected)
+
+
+def _checked_answers(responses: DataFrame, is_fixed: bool, output: str, strict: bool, rules: ExportRules) -> DataFrame:
+    answers = materialize(judge_answers(parse_responses(responses), F.lit(is_fixed), rules))
+    if strict:
+        require_no_rejects(answers)
+    set_rejects_aside(answers, f"{output}/rejected_records", strict, rules)
+    return answers
+
+
+def _quarantine(answers: DataFrame, output: str) -> None:
+    response_quarantine(answers.sparkSession, f"{output}/quarantine").upsert(rejected_responses(answers))
+
+
+def _publish_units(winners: DataFrame, output: str) -> DataFrame:
+    """Enter units in the ledger, write anew the files of the jobs whose units changed, and return all units."""
+    spark = winners.sparkSession
+    ledger = UnitLedger(spark, output).upsert(winners.select(*UNIT_KEY, *units.FILLED_FIELDS))
+    folder, checksums = VersionedFolder(spark, f"{output}/units"), ledger.checksums()
+    published = folder.newest_note().get("checksums", {})
+    if stale := [job for job, checksum in checksums.items() if published.get(str(job)) != checksum]:
+        folder.publish(partial(ledger.write_xml, stale), mode=Mode.REPLACE_PARTITIONS, checksums=checksums)
+    return ledger.read()
+
+
+def _add_raw_units(answers: DataFrame, folders: Sequence[str], output: str) -> None:
+    """Publish the units of new answers together with a list of those answers, by which later runs know them."""
+    spark = answers.sparkSession
+    folder = VersionedFolder(spark, f"{output}/units")
+    lists, own_list = folder.newest_note().get("answer_lists", []), f"exported_answers/{uuid.uuid4().hex}"
+    fresh = answers.where(F.size("raw") > 0)
+    if lists:
+        exported = spark.read.parquet(*[f"{output}/{name}" for name in lists])
+        repeated = exported.join(fresh.select(ORIGIN), ORIGIN, "semi")
+        fresh = join_skewed(fresh, repeated, ORIGIN, "anti", spread_by=["response_id"])
+
+    def write(path: str) -> None:
+        run_together(
+            spark,
+            lambda: write_units(as_raw_xml(raw_rows(fresh), folders), folders, path),
+            lambda: fresh.select(ORIGIN).hint("rebalance").write.parquet(f"{output}/{own_list}"),
+        )
+
+    if not fresh.isEmpty():
+        folder.publish(write, mode=Mode.ADD, answer_lists=[*lists, own_list])
+
+
+def export_unit_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: ExportRules = ExportRules(),
+) -> DataFrame:
     """Write the fixed export of the landed answers, whatever format their jobs are set to.
 
     One row per job and unit file name, with the 27 fields of the unit that was fetched last.
     """
-    return export_fixed(load(spark, data_dir, "api_responses"), output or new_folder(spark), strict)
+    return export_fixed(load(spark, data_dir, "api_responses"), output or new_folder(spark), strict, rules)
 
 
 def export_raw_files(
@@ -121,20 +221,28 @@ def export_raw_files(
     output: str | None = None,
     folder_per_response: bool = False,
     strict: bool = False,
+    rules: ExportRules = ExportRules(),
 ) -> DataFrame:
     """Write the raw export of the landed answers, for consumers that need every field.
 
     One row per answer, unit and column, with the text that the XML holds. See `export_raw` for the layout.
     """
-    return export_raw(load(spark, data_dir, "api_responses"), output or new_folder(spark), folder_per_response, strict)
+    responses = load(spark, data_dir, "api_responses")
+    return export_raw(responses, output or new_folder(spark), folder_per_response, strict, rules)
 
 
-def convert_raw_files_to_units(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_raw_files_to_units(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: ExportRules = ExportRules(),
+) -> DataFrame:
     """Let a job change to the fixed format without a new pull, by making units from its old raw files.
 
     One row per job and unit file name. The unit exported last wins, by the time in the old file's name.
     """
-    return convert_raw_files(load(spark, data_dir, "raw_export_files"), output or new_folder(spark))
+    return convert_raw_files(load(spark, data_dir, "raw_export_files"), output or new_folder(spark), strict, rules)
 
 
 def rebuild_units_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

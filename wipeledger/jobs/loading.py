@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wipeledger.functions.fields import PATHS, filled_count, fingerprint, pick
 from wipeledger.functions.times import month_start, time_literal
-from wipeledger.operators.dedup import keep_first
-from wipeledger.operators.layout import spread
+from wipeledger.jobs.responses import response_quarantine
+from wipeledger.operators.dedup import keep_first, without_nearby_copies
+from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.layout import cluster, spread
 from wipeledger.operators.records import explode_records, report_field
 from wipeledger.operators.search import SITE_PATHS
 from wipeledger.operators.wide import widen
@@ -22,31 +24,35 @@ from wipeledger.sources.responses import explode_reports, parse_responses, rejec
 from wipeledger.sources.tables import load
 
 RECORD_PLACE = ["response_id", "report_no", "erasure_no"]
+RECORD_ORIGIN = ["fetched_at", *RECORD_PLACE]
 
 
 class ReportStore:
     """Reports in a folder per day, sorted by site, so that one site's pull reads only its share."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.reports = Table(spark, f"{path}/reports", partition_by=["report_day"], cluster_by=[*SITE, "report_id"])
+        self.reports = Table(spark, f"{path}/reports", partition_by=["report_day"])
         self.quarantine = Table(spark, f"{path}/quarantine")
 
     def land(self, reports: DataFrame) -> Self:
-        """Store the reports not landed before; those that are no well-formed report go to the quarantine."""
-        fresh = self.quarantine.unseen(self.reports.unseen(each_once(reports), "report_id"), "report_id")
+        """Store the reports not landed before; those that are no well-formed report go to the quarantine.
+
+        Copies share day, site and id, so the one shuffle that lays the reports out also drops them.
+        """
+        fresh = self.quarantine.unseen(self.reports.unseen(spread(reports), "report_id"), "report_id")
         checked = materialize(
-            parse_reports(fresh, SITE_PATHS).select(
+            parse_reports(without_nearby_copies(fresh, "report_id"), SITE_PATHS).select(
                 *reports.columns,
                 F.coalesce("fault", F.lit("stored")).alias("status"),
                 F.col("report_date").cast("date").alias("report_day"),
                 *[report_field(F.col("report"), name) for name in SITE],
             )
         )
-        sound = F.col("status") == "stored"
+        sound, layout = F.col("status") == "stored", ["report_day", *SITE, "report_id"]
         run_together(
             reports.sparkSession,
-            lambda: self.reports.append(checked.where(sound)),
-            lambda: self.quarantine.append(checked.where(~sound)),
+            lambda: self.reports.append(cluster(checked.where(sound), *layout).dropDuplicates(layout)),
+            lambda: self.quarantine.append(each_once(checked.where(~sound))),
         )
         return self
 
@@ -69,9 +75,10 @@ class RecordLoader:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.records = Table(spark, f"{path}/records")
-        self.bad_responses = KeyedTable(spark, f"{path}/quarantine/responses", ["response_id"])
-        self.without_id = KeyedTable(spark, f"{path}/quarantine/records", RECORD_PLACE)
+        self.records = KeyedTable(spark, f"{path}/records", ["fingerprint"])
+        self.bad_responses = response_quarantine(spark, f"{path}/quarantine/responses")
+        month = month_start(F.col("fetched_at"))
+        self.without_id = KeyedTable(spark, f"{path}/quarantine/records", RECORD_PLACE, month)
         self.progress = Table(spark, f"{path}/progress")
 
     def catch_up(self, responses: DataFrame) -> Self:
@@ -79,9 +86,11 @@ class RecordLoader:
         fetched = F.col("fetched_at")
         pending = materialize(self.progress.unseen(responses.select("response_id", "fetched_at"), "response_id"))
         months = pending.groupBy(month_start(fetched)).agg(F.min(fetched), F.max(fetched)).collect()
+        has_history = self.progress.exists()
         for _, first, last in sorted(months):
             span = fetched.between(time_literal(first), time_literal(last))
-            self._load(responses.where(span))
+            in_span = responses.where(span)
+            self._load(self.progress.unseen(in_span, "response_id") if has_history else in_span)
             self.progress.append(pending.where(span))
         if not self.records.exists():
             self._load(responses.limit(0))
@@ -91,14 +100,25 @@ class RecordLoader:
         answers = materialize(parse_responses(responses))
         records = explode_records(explode_reports(answers)).select("*", *pick(F.col("fields"), "document_id"))
         named = records.dropna(subset=["document_id"]).withColumn("fingerprint", fingerprint(F.col("fields")))
-        firsts = keep_first(named, ["fingerprint"], ["fetched_at", *RECORD_PLACE])
+        firsts = keep_first(named, ["fingerprint"], RECORD_ORIGIN)
         run_together(
             responses.sparkSession,
-            lambda: self.records.append(self.records.unseen(firsts, "fingerprint")),
+            lambda: self._store(firsts),
             lambda: self.bad_responses.upsert(rejected_responses(answers)),
             lambda: self.without_id.upsert(records.where(F.col("document_id").isNull())),
         )
 
+    def _store(self, records: DataFrame) -> None:
+        """Append the new records. One that a late answer shows to have come earlier is stored with that origin."""
+        if not self.records.exists():
+            self.records.append(records)
+            return
+        records, origin = materialize(records), F.struct(*RECORD_ORIGIN)
+        held = self.records.matching(records).select("fingerprint", origin.alias("held_origin"))
+        compared = join_skewed(records, held, ["fingerprint"], "left", spread_by=RECORD_PLACE)
+        self.records.append(compared.where(F.isnull("held_origin")).drop("held_origin"))
+        self.records.upsert(compared.where(origin < F.col("held_origin")).drop("held_origin"))
+
 
 def import_raw_files(files: DataFrame, output: str) -> DataFrame:
     """Write the files' complete units to `output/units`, and return one row per unit and field.

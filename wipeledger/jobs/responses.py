@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions.fields import paths_of
+from wipeledger.functions.times import month_start
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.records import report_field
 from wipeledger.session import materialize, new_folder
-from wipeledger.sinks.tables import Table
+from wipeledger.sinks.tables import KeyedTable, Table
 from wipeledger.sources.responses import (
     ORIGIN,
     explode_reports,
@@ -18,6 +19,11 @@ from wipeledger.sources.responses import (
 from wipeledger.sources.tables import load
 
 
+def response_quarantine(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of bad answers that grows from run to run and holds each of them once."""
+    return KeyedTable(spark, path, ["response_id"], month_start(F.col("fetched_at")))
+
+
 def triage(responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Give each answer its outcome and report count, and put bad ones in `output/quarantine`.
 
@@ -26,7 +32,7 @@ def triage(responses: DataFrame, output: str, strict: bool = False) -> DataFrame
     judged = materialize(parse_responses(responses, wanted=()).withColumn("reports", F.size("reports")))
     if strict:
         require_no_rejects(judged)
-    Table(responses.sparkSession, f"{output}/quarantine").replace(rejected_responses(judged))
+    response_quarantine(responses.sparkSession, f"{output}/quarantine").upsert(rejected_responses(judged))
     return judged.select("response_id", "control_id", "outcome", "reports")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wipeledger.operators.layout import spread
 from wipeledger.operators.search import match_requests, searchable_values
-from wipeledger.session import materialize, new_folder, run_together
+from wipeledger.session import local_frame, materialize, new_folder, run_together
 from wipeledger.sinks.delimited import delimited_line, publish_lines
 from wipeledger.sinks.tables import Table
 from wipeledger.sources.reports import only_sound, parse_values
@@ -13,12 +13,11 @@ from wipeledger.sources.saved_requests import parse_requests
 from wipeledger.sources.tables import load
 
 MATCH = ["request_id", "report_id"]
-MAX_LISTED_PATHS = 10_000
 
 
 def search(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """The pairs of a valid request and a report that meets all its searches."""
-    valid = materialize(parse_requests(requests).where(F.col("problem").isNull()).select("request_id", "searches"))
+    valid = _parsed(requests).where(F.col("problem").isNull()).select("request_id", "searches")
     return _matches(valid, F.col("searches.path"), reports).select(*MATCH).distinct()
 
 
@@ -29,7 +28,7 @@ def export_delimited(requests: DataFrame, reports: DataFrame, output: str) -> Da
     sub-delimiter. Invalid requests go to `output/quarantine` with their problem.
     """
     spark = requests.sparkSession
-    parsed = materialize(parse_requests(requests))
+    parsed = _parsed(requests)
     exporting = parsed.where(F.col("problem").isNull() & (F.size("columns") > 0))
     wanted = exporting.withColumn("columns", F.transform("columns", F.lower)).drop("request_xml", "problem")
 
@@ -38,21 +37,27 @@ def export_delimited(requests: DataFrame, reports: DataFrame, output: str) -> Da
 
     matches = _matches(wanted, F.concat("searches.path", "columns"), reports)
     line = delimited_line(F.transform("columns", cell), F.col("delimiter"))
-    lines = materialize(matches.select(*MATCH, line.alias("line")).distinct())
-    headers = exporting.select("request_id", delimited_line(F.col("columns"), F.col("delimiter")).alias("line"))
+    lines = materialize(matches.select(*MATCH, line.alias("line")))
+    headers = dict(exporting.select("request_id", delimited_line(F.col("columns"), F.col("delimiter"))).collect())
     invalid = parsed.dropna(subset=["problem"]).select("request_id", "problem", "request_xml")
     run_together(
         spark,
         lambda: publish_lines(lines, headers, f"{output}/exports", *MATCH),
-        lambda: Table(spark, f"{output}/quarantine").replace(invalid),
+        lambda: Table(spark, f"{output}/quarantine").replace(invalid.coalesce(1)),
     )
-    return lines
+    return lines.distinct()
+
+
+def _parsed(requests: DataFrame) -> DataFrame:
+    """The parsed requests, held in the application: they are settings and do not grow with the reports."""
+    parsed = parse_requests(requests)
+    return local_frame(requests.sparkSession, [row.asDict(True).values() for row in parsed.collect()], parsed.schema)
 
 
 def _matches(requests: DataFrame, paths: Column, reports: DataFrame) -> DataFrame:
-    """Matches, once per copy of a report. Parsing keeps only `paths`, unless they are too many to list."""
-    listed = {row.path for row in requests.select(F.explode(paths).alias("path")).distinct().take(MAX_LISTED_PATHS)}
-    parsed = only_sound(parse_values(spread(reports), listed if len(listed) < MAX_LISTED_PATHS else None))
+    """Matches, once per copy of a report. Parsing keeps only the requests' `paths`."""
+    listed = {path for [of_request] in requests.select(paths).collect() for path in of_request}
+    parsed = only_sound(parse_values(spread(reports), listed))
     return match_requests(parsed.select("report_id", searchable_values().alias("values")), requests)
 
 

@@ -1,7 +1,10 @@
-"""One row per key. These are aggregations, so a hot key shrinks to one row per task before the shuffle."""
+"""One row per key, in ways that shrink a hot key within each task before any shuffle."""
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,15 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep(F.max_by, rows, key, order)
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that a task sees close together, before a shuffle that would send all of them to one task."""
+
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
+
+    return rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key))
+
+
 def _keep(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wipeledger.functions.arrays import distinct_by, grouped_by, let
-from wipeledger.functions.fields import PATHS, fingerprint, no_fields
+from wipeledger.functions.arrays import grouped_by, let
+from wipeledger.functions.fields import PATHS, no_fields
 from wipeledger.operators.layout import explode_numbered
 
 SINGLE_SECTIONS = ("description", "hardware", "software", "user_data")
@@ -69,6 +69,12 @@ def _match_key(fields: Column, type_field: str, disk_count: Column) -> Column:
     return F.when(disk_count == 1, "").when(F.map_contains_key(fields, path), F.coalesce(fields[path], F.lit("")))
 
 
+def has_untyped_disk(report: Column) -> Column:
+    """Whether a report has several disks, of which one has no type to be matched by."""
+    is_typed = F.forall(report["disk"], lambda disk: F.map_contains_key(disk, PATHS["disk_type"]))
+    return (F.size(report["disk"]) > 1) & ~is_typed
+
+
 def records_of(report: Column) -> Column:
     """One map of fields per erasure: its own, its disk's and those of the whole report."""
 
@@ -88,11 +94,6 @@ def records_of_all(reports: Column) -> Column:
     return F.flatten(F.transform(reports, records_of))
 
 
-def without_repeats(records: Column) -> Column:
-    """An array of records with only the first of equal ones."""
-    return distinct_by(records, fingerprint)
-
-
 def explode_records(reports: DataFrame) -> DataFrame:
     """One row per erasure of each `report`, with `erasure_no` and the record's `fields`."""
     return explode_numbered(reports, records_of(F.col("report")), "erasure_no", "fields").drop("report")

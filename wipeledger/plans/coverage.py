@@ -40,7 +40,8 @@ def suggest_control_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each job a later date bound that leaves room for the longest delay seen at its site.
 
     The bound is the job's latest arrival less that delay. `skipped` counts the reports, all of them
-    exported already, that the next run would no longer pull.
+    exported already, that the next run would no longer pull. One row per valid control; one without
+    reports keeps its bound.
     """
     search = SiteSearch(parse_controls(load(spark, data_dir, "job_controls")))
     reports = report_extracts(search.recent(load(spark, data_dir, "reports")), SITE_PATHS)
@@ -48,7 +49,7 @@ def suggest_control_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.greatest(F.max(seconds_between(F.col("report_date"), F.col("received_at"))), F.lit(0))
     safe = F.greatest("since", F.max("received_at") - F.make_dt_interval(secs=delay))
     bounds = pulled.groupBy("control_id", "since").agg(delay.alias("longest_delay"), safe.alias("suggested_since"))
-    return (
+    suggested = (
         join_skewed(pulled, bounds, ["control_id", "since"], spread_by=["report_id"])
         .groupBy(*bounds.columns)
         .agg(
@@ -56,6 +57,8 @@ def suggest_control_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("report_date") < F.col("suggested_since")).alias("skipped"),
         )
     )
+    jobs = search.controls.select("control_id", "since").join(suggested, ["control_id", "since"], "left")
+    return jobs.withColumn("suggested_since", F.coalesce("suggested_since", "since")).fillna(0, ["reports", "skipped"])
 
 
 def _loose_site() -> Column:

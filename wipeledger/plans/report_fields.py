@@ -12,7 +12,7 @@ from wipeledger.functions.text_udf import read_text
 from wipeledger.operators.dedup import keep_first
 from wipeledger.operators.layout import explode_numbered, spread
 from wipeledger.operators.records import attached_disks, disk_groups, explode_fields, explode_records
-from wipeledger.operators.wide import discover_paths, widen
+from wipeledger.operators.wide import column_name, discover_paths, widen
 from wipeledger.session import materialize
 from wipeledger.sources.reports import deliveries, each_once, inspect_reports, report_extracts, whole_reports
 from wipeledger.sources.tables import load
@@ -65,7 +65,7 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
 
     Of equal records the first stays. Unless `repeats_only`, records without a document id are dropped
     and the capped user fields are cut. Columns stand in the order in which their paths first appear,
-    and are named like `erasure__target__serial`. Paths beyond the first thousand are kept as JSON.
+    and are named like `erasure__target__serial`.
     """
     order, fields = ["report_id", "erasure_no"], F.col("fields")
     parsed = deliveries(load(spark, data_dir, "reports"))
@@ -75,9 +75,8 @@ def build_wide_records(spark: SparkSession, data_dir: str, repeats_only: bool =
         named = kept.where(fields[PATHS["document_id"]].isNotNull())
         kept = named.withColumn("fields", F.transform_values(fields, capped))
     kept = materialize(kept)
-    columns = {path.replace(".", "__"): path for path in discover_paths(kept, order)}
-    wide = widen(kept, list(columns.values())).toDF(*order, *columns, "other_fields")
-    return wide.withColumn("other_fields", F.to_json("other_fields"))
+    paths = discover_paths(kept, order)
+    return widen(kept, paths).drop("other_fields").toDF(*order, *map(column_name, paths))
 
 
 def match_erasure_disks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wipeledger.functions.values import failure_reason, is_pass
 from wipeledger.operators.percentiles import percentile, ranked_values
 from wipeledger.operators.sequences import Sum, rows_before, scan
 from wipeledger.session import materialize, new_folder
-from wipeledger.sinks.tables import GroupedTable
+from wipeledger.sinks.tables import Table
 from wipeledger.sources.archive import SITE, distinct_erasures, serial_attempts, timed_passes
 from wipeledger.sources.tables import load
 
@@ -34,7 +34,7 @@ def site_daily_results(spark: SparkSession, data_dir: str, output: str | None =
         )
     )
     path = f"{output or new_folder(spark)}/site_days"
-    GroupedTable(spark, path, ["day"], partition_by=["day"], cluster_by=SITE).upsert(summary)
+    Table(spark, path, partition_by=["day"], cluster_by=SITE).replace_partitions(summary)
     return summary
 
 

@@ -5,11 +5,14 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
 
@@ -62,6 +65,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+    """A frame of rows that the application holds, such as job settings; using it starts no Python task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side; return their results or raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wipeledger.operators.joins import join_skewed
-from wipeledger.session import task_count
+from wipeledger.session import local_frame
 from wipeledger.sinks.versions import VersionedFolder
 
+FILE_BYTES = 128 * 2**20
+
 
 def delimited_line(cells: Column, delimiter: Column) -> Column:
     """Join cells, quoting only those that hold the delimiter, a double quote or a line break."""
@@ -18,22 +19,27 @@ def delimited_line(cells: Column, delimiter: Column) -> Column:
     return F.call_function("array_join", F.transform(cells, quote), delimiter)
 
 
-def publish_lines(lines: DataFrame, headers: DataFrame, path: str, folder_by: str, order_by: str) -> str:
-    """Write each row's `line` to the folder of its `folder_by` value, all folders in one pass.
+def publish_lines(lines: DataFrame, headers: dict[int, str], path: str, folder_by: str, order_by: str) -> None:
+    """Write each `line` to the folder of its `folder_by` number, once per `order_by`, all folders in one shuffle.
 
-    A folder's lines are dealt out over all tasks, and each file starts with the folder's `line`
-    of `headers`. A folder without lines gets a file with just its header.
+    A folder gets a file for every FILE_BYTES of its lines, and each file starts with the folder's entry in `headers`.
+    A folder without lines gets a file with just its header.
     """
-    tasks = task_count(lines.sparkSession)
-    body = lines.select(folder_by, order_by, "line", F.pmod(F.hash(order_by), tasks).alias("_file"))
-    files = body.groupBy(folder_by).agg(F.collect_set("_file").alias("_files"))
-    heads = join_skewed(headers, files, [folder_by], "left", spread_by=[folder_by]).select(
-        folder_by, "line", F.explode(F.coalesce("_files", F.array(F.lit(0)))).alias("_file")
-    )
+    sizes = dict(lines.groupBy(folder_by).agg(F.sum(F.octet_length("line"))).collect())
+    heads, layouts = [], []
+    for folder, header in sorted(headers.items()):
+        files = sizes.get(folder, 0) // FILE_BYTES + 1
+        layouts.append((folder, len(heads), files))
+        heads += [(folder, header, len(heads) + file) for file in range(files)]
+    layout = local_frame(lines.sparkSession, layouts, f"{folder_by} bigint, _first int, _files int")
+    file = F.col("_first") + F.pmod(F.hash(order_by), F.col("_files"))
+    body = lines.join(F.broadcast(layout), folder_by).select(folder_by, order_by, "line", file.alias("_file"))
     ordered = (
-        heads.unionByName(body, allowMissingColumns=True)
-        .repartitionById(tasks, F.col("_file"))
+        local_frame(lines.sparkSession, heads, f"{folder_by} bigint, line string, _file int")
+        .unionByName(body, allowMissingColumns=True)
+        .repartitionById(max(len(heads), 1), F.col("_file"))
+        .dropDuplicates([folder_by, order_by, "_file"])
         .sortWithinPartitions(folder_by, F.col(order_by).asc_nulls_first())
     )
     writer = ordered.select(folder_by, "line").write.partitionBy(folder_by).option("maxRecordsPerFile", 0)
-    return VersionedFolder(lines.sparkSession, path).publish(writer.text)
+    VersionedFolder(lines.sparkSession, path).publish(writer.text)

@@ -24,6 +24,10 @@ class Files:
     def size_of(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> int:
+        """Milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 

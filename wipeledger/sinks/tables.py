@@ -1,31 +1,27 @@
-"""Parquet tables that change atomically. A write costs what it adds, not what the table holds."""
+"""Parquet tables that change atomically. Reading is a plain scan; a change rewrites only the folders it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wipeledger.operators.dedup import keep_last
-from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.joins import Lookup, join_skewed
 from wipeledger.operators.layout import cluster
-from wipeledger.sinks.versions import VERSION, VersionedFolder
+from wipeledger.session import local_frame, materialize, task_count
+from wipeledger.sinks.versions import VERSION, Mode, VersionedFolder, checksum_of
 
-# This many parts that have been merged equally often are merged into one. A stream's table so keeps
-# few parts, and a row is rewritten only a few times in its life.
-PARTS_PER_MERGE = 32
+SHARD = "shard"
 
 
 class Table:
-    """A table that is replaced or appended to.
+    """A table that is replaced, as a whole or by partition, or appended to.
 
     `partition_by` names its folders. `cluster_by` orders the rows within them, so that readers
     skip by Parquet statistics, and splits a large folder among several tasks.
     """
 
-    key: Sequence[str] = ()
-
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ):
@@ -35,93 +31,99 @@ class Table:
         self.cluster_by = list(cluster_by)
 
     def exists(self) -> bool:
-        return bool(self.folder.current_paths())
+        return "schema" in self.folder.newest_note()
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them, whatever is written later."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The current rows, or those in the folders of these dates or numbers. Later writes do not show."""
         note = self.folder.newest_note()
-        if not note["parts"]:
+        if "schema" not in note:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        return self._read_from(note, 0)
+        schema = StructType.fromJson(note["schema"])
+        columns = [f"`{name}`" for name in schema.fieldNames() if name != SHARD]
+        reader = self.spark.read.schema(schema.add(VERSION, "string")).option("basePath", self.folder.path)
+        paths = self.folder.current_paths(partitions)
+        return (reader.parquet(*paths) if paths else local_frame(self.spark, [], schema)).select(*columns)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of `rows`, one per `key`, whose key the table does not hold yet."""
-        return rows.join(self.read().select(key), key, "anti").select(*rows.columns) if self.exists() else rows
+        """Those of `rows` whose `key` the table does not hold yet. The keys alone are compared first."""
+        if not self.exists():
+            return rows
+        held = self.read().select(key).join(rows.select(key).distinct(), key, "semi")
+        return join_skewed(rows, held, [key], "anti", spread_by=[key])
 
     def replace(self, rows: DataFrame) -> Self:
-        self._write_from(self.folder.newest_note(), 0, rows)
-        return self
+        return self._write(rows, Mode.REPLACE)
+
+    def replace_partitions(self, rows: DataFrame) -> Self:
+        """Replace the folders for which `rows` has rows, and keep the others."""
+        return self._write(rows, Mode.REPLACE_PARTITIONS)
 
     def append(self, rows: DataFrame, **details) -> Self:
         """Add rows; `details` are kept in the version's note."""
-        note = self.folder.newest_note()
-        while (start := len(note["parts"]) - PARTS_PER_MERGE) >= 0 and len(set(note["merges"][start:])) == 1:
-            self._write_from(note, start, self._read_from(note, start), merged=note["merges"][start] + 1)
-            note = self.folder.newest_note()
-        self._write_from(note, len(note["parts"]), rows, **details)
-        return self
+        return self._write(rows, Mode.ADD, **details)
 
     def append_batch(self, rows: DataFrame, batch_id: int, **details) -> Self:
         """Add a stream's batch, unless it is the replay of one that the table has."""
         is_replay = batch_id <= self.folder.newest_note().get("batch_id", -1)
         return self if is_replay else self.append(rows, batch_id=batch_id, **details)
 
-    def _read_from(self, note: dict, start: int) -> DataFrame:
-        """The rows that count within the note's parts from `start` on."""
-        parts, schema = note["parts"][start:], StructType.fromJson(note["schema"])
-        columns = [f"`{name}`" for name in schema.fieldNames()]
-        reader = self.spark.read.schema(schema.add(VERSION, "string")).option("basePath", self.folder.path)
-        rows = reader.parquet(*[f"{self.folder.path}/{part}" for part in parts])
-        if len(parts) > 1:
-            rows = self._without_replaced(rows, oldest_version=parts[0].removeprefix(f"{VERSION}="))
-        return rows.select(*columns)
-
-    def _write_from(self, note: dict, start: int, rows: DataFrame, merged: int = 0, **details) -> None:
-        """Put `rows` in place of the note's parts from `start` on."""
+    def _write(self, rows: DataFrame, mode: Mode, **details) -> Self:
         if self.cluster_by:
             rows = cluster(rows, *self.partition_by, *self.cluster_by)
-        self.folder.publish(
-            rows.write.partitionBy(*self.partition_by).parquet,
-            keep=note["parts"][:start],
-            merges=[*note.get("merges", [])[:start], merged],
-            kind=type(self).__name__,
-            key=self.key,
-            schema=rows.schema.jsonValue(),
-            **details,
-        )
-
-    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
-        return rows
+        write = rows.write.partitionBy(*self.partition_by).parquet
+        self.folder.publish(write, mode=mode, schema=rows.schema.jsonValue(), **details)
+        return self
 
 
 class KeyedTable(Table):
-    """A table with one row per key. Changes are stored beside the rows they replace."""
+    """A table in which an upsert replaces all rows of a key.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout: Sequence[str]):
-        super().__init__(spark, path, **layout)
+    Its folders are the values of `shard`, a date or number that a key determines. By default they are hash buckets
+    of the key, as many as there were shuffle partitions at the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], shard: Column | None = None):
+        super().__init__(spark, path, partition_by=[SHARD])
         self.key = list(key)
+        self._buckets = self.folder.newest_note().get("buckets") or task_count(spark)
+        self._shard = F.pmod(F.xxhash64(*key), F.lit(self._buckets)) if shard is None else shard
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of `rows`, read from their folders only."""
+        keys = self._keys_of(rows)
+        shards = [shard for [shard] in keys.rows.select(SHARD).distinct().collect()]
+        return self._stored(shards, keys, "semi")
 
     def upsert(self, rows: DataFrame) -> Self:
-        """Insert `rows` in place of whatever the table holds under their keys."""
-        return self.append(rows)
+        """Put `rows` in place of what the table holds under their keys. Folders that would not change are skipped."""
+        if not self.exists():
+            return self.replace(rows)
+        rows = materialize(rows)
+        if not (offered := self._checksums(rows)):
+            return self
+        keys = self._keys_of(rows)
+        held = self._checksums(self._stored(offered, keys, "semi").select(*rows.columns))
+        if changed := [shard for shard, checksum in offered.items() if checksum != held.get(shard)]:
+            staying = self._stored(changed, keys, "anti")
+            self.replace_partitions(staying.unionByName(rows.where(self._shard.isin(changed))))
+        return self
 
-    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
-        return keep_last(rows, self.key, [VERSION])
+    def _keys_of(self, rows: DataFrame) -> Lookup:
+        return Lookup(rows.select(F.struct(*self.key).alias("_key"), self._shard.alias(SHARD)), ["_key"])
 
+    def _stored(self, shards: Collection, keys: Lookup, how: str) -> DataFrame:
+        marks = {"_key": F.struct(*self.key), "_content": F.to_json(F.struct("*"))}
+        return keys.join(self.read(shards).withColumns(marks), how, spread_by=["_content"]).drop(*marks)
 
-class GroupedTable(KeyedTable):
-    """A table with any number of rows per key, in which an upsert replaces all rows of a key."""
+    def _checksums(self, rows: DataFrame) -> dict[object, str]:
+        texts = F.array(*[rows[name].cast("string") for name in rows.columns])
+        return dict(rows.groupBy(self._shard).agg(checksum_of(F.to_json(texts))).collect())
 
-    def _without_replaced(self, rows: DataFrame, oldest_version: str) -> DataFrame:
-        grouped = rows.withColumns({"_group": F.struct(*self.key), "_place": F.col("_metadata.row_index")})
-        changes = grouped.where(F.col(VERSION) > oldest_version)
-        newest = changes.groupBy("_group").agg(F.max(VERSION).alias("_newest"))
-        marked = join_skewed(grouped, newest, ["_group"], "left", spread_by=["_place"])
-        return marked.where(F.col(VERSION) == F.coalesce("_newest", VERSION))
+    def _write(self, rows: DataFrame, mode: Mode, **details) -> Self:
+        sharded = rows.withColumn(SHARD, self._shard).hint("rebalance", SHARD)
+        return super()._write(sharded, mode, buckets=self._buckets, **details)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
-    note = VersionedFolder(spark, path).newest_note()
-    keyed = {kind.__name__: kind for kind in (KeyedTable, GroupedTable)}.get(note.get("kind"))
-    return (keyed(spark, path, note["key"]) if keyed else Table(spark, path)).read()
+    return Table(spark, path).read()

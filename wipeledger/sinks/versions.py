@@ -8,7 +8,8 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
+from enum import Enum, auto
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ VERSION = "version"
 log = logging.getLogger(__name__)
 
 
+class Mode(Enum):
+    """What a new version does with the current content."""
+
+    REPLACE = auto()
+    REPLACE_PARTITIONS = auto()
+    ADD = auto()
+
+
 class VersionedFolder:
     """An output folder with one writer at a time, whose earlier versions are left in place."""
 
@@ -40,34 +49,43 @@ class VersionedFolder:
         newest = bisect_left(range(1, beyond), True, key=is_unused)
         return json.loads(self._files.read_text(self._note_path(newest))) if newest else {"number": 0, "parts": []}
 
-    def current_paths(self) -> list[str]:
-        """The folders that make up the current content, oldest first."""
-        return [f"{self.path}/{part}" for part in self.newest_note()["parts"]]
+    def current_paths(self, partitions: Collection | None = None) -> list[str]:
+        """The folders that make up the current content, oldest first; or those of these dates or numbers."""
+        wanted = set(map(str, partitions or ()))
+        parts = self.newest_note()["parts"]
+        return [f"{self.path}/{part}" for part in parts if partitions is None or part.rpartition("=")[2] in wanted]
 
     def superseded_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may expire."""
         note = self.newest_note()
         first, unfinished = _part_prefix(1), _part_prefix(note["number"] + 1)
         finished = [name for name in self._files.names_in(self.path) if first < name < unfinished]
-        return [f"{self.path}/{name}" for name in finished if name not in note["parts"]]
+        parts = {part for version in finished for part in self._parts_of(version) or [version]}
+        return [f"{self.path}/{part}" for part in sorted(parts - set(note["parts"]))]
 
-    def publish(self, write: Callable[[str], None], *, keep: Sequence[str] = (), **details) -> None:
-        """Let `write` fill a new folder, then make that and the earlier parts in `keep` the content.
+    def publish(self, write: Callable[[str], None], *, mode: Mode = Mode.REPLACE, slot: str = "", **details) -> None:
+        """Let `write` fill a new folder, then make it count.
 
-        `details` are added to the note and carried over to later ones.
+        A write with a `slot` name displaces the earlier one of that name, even when it is added.
+        `details` go into the note and are carried over to later ones.
         """
         before = self.newest_note()
         number = before["number"] + 1
-        part = _part_prefix(number) + uuid.uuid4().hex[:8]
-        write(f"{self.path}/{part}")
-        note = before | details | {"number": number, "parts": [*keep, part]}
+        version = _part_prefix(number) + uuid.uuid4().hex[:8]
+        write(f"{self.path}/{version}")
+        written, slots = self._parts_of(version), before.get("slots", {})
+        replaced = {part.partition("/")[2] for part in written if mode is Mode.REPLACE_PARTITIONS}
+        kept = [part for part in before["parts"] if part != slots.get(slot) and part.partition("/")[2] not in replaced]
+        note = before | details | {"number": number, "parts": written if mode is Mode.REPLACE else kept + written}
+        if slot:
+            note["slots"] = slots | {slot: version}
         self._files.create_text(self._note_path(number), json.dumps(note))
-        log.info("Published %s/%s", self.path, part)
+        log.info("Published %s/%s", self.path, version)
 
-    def publish_if_changed(self, write: Callable[[str], None], checksum: str) -> None:
-        """Like `publish`, but content with the checksum of the current content leaves the folder as it is."""
-        if self.newest_note().get("checksum") != checksum:
-            self.publish(write, checksum=checksum)
+    def _parts_of(self, version: str) -> list[str]:
+        """A version's partition folders, or else the version itself unless it holds nothing."""
+        names = [name for name in self._files.names_in(f"{self.path}/{version}") if name != "_SUCCESS"]
+        return [f"{version}/{name}" for name in names if "=" in name] or [version] * bool(names)
 
     def _note_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"

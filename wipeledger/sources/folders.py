@@ -1,11 +1,13 @@
-"""Reads folders of loose files in the shape of the input tables, so every job accepts them too.
+"""Reads folders of loose files in the shape of the input tables, so every job accepts them too."""
 
-Spark does not list files of zero bytes, so these give no row.
-"""
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wipeledger.session import local_frame
+from wipeledger.sinks.files import Files
+
 
 def read_response_folder(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 XML files as successful answers of the service.
@@ -41,14 +43,24 @@ def read_control_folder(spark: SparkSession, path: str) -> DataFrame:
 def _text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.select(
+    read = files.select("path", F.unix_millis("modificationTime").alias("millis"), "content")
+    return read.union(_empty_files(files, path)).select(
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("modified_at"),
+        F.timestamp_add("MILLISECOND", F.col("millis"), epoch).alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def _empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never scans. No content is read to find them."""
+    spark = files.sparkSession
+    listed = local_frame(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    store, unscanned = Files(spark, folder), listed.join(files.select("path"), "path", "anti").collect()
+    rows = [(path, store.modified_at(path), b"") for [path] in unscanned]
+    return local_frame(spark, rows, "path string, millis bigint, content binary")
+
+
 def _file_id() -> Column:
     """The number that a file is named after, else a hash of its path."""
     return F.coalesce(F.regexp_extract("file_name", r"\A(\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64("path"))

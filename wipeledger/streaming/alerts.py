@@ -1,13 +1,15 @@
 """Alerts that depend on the order of erasures in time, which a late record can change.
 
 Keyed state would hold a hot workstation's or serial's whole history in one task. These jobs log
-the attempts in a table instead, and each batch works out again only the stretch of time it touches.
+the attempts in a table with a folder per day instead, and each batch reads only the days that it touches.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wipeledger.functions.times import DAY_SECONDS, seconds_between, time_literal
+from wipeledger.functions.times import DAY_SECONDS, month_start, seconds_between, time_literal
 from wipeledger.operators.joins import Lookup, join_skewed
 from wipeledger.operators.sequences import as_of_join, last_before, scan
 from wipeledger.session import materialize, run_together
@@ -21,7 +23,16 @@ RETRY_SECONDS = DAY_SECONDS
 
 
 def _attempts_by(key: str, records: DataFrame) -> DataFrame:
-    return view(records, "record_id", "fingerprint", key, "erased_at", "passed").dropna(subset=[key, "erased_at"])
+    attempts = view(records, "record_id", "fingerprint", key, "erased_at", "passed").dropna(subset=[key, "erased_at"])
+    return attempts.withColumn("day", F.col("erased_at").cast("date"))
+
+
+def _attempt_log(spark: SparkSession, output: str, key: str) -> Table:
+    return Table(spark, f"{output}/attempts", partition_by=["day"], cluster_by=[key, "record_id"])
+
+
+def _around(days: set[date], *distances: int) -> list[date]:
+    return sorted({day + timedelta(distance) for day in days - {date.min, date.max} for distance in distances} | days)
 
 
 def _lowest_ids(attempts: DataFrame) -> DataFrame:
@@ -36,49 +47,57 @@ class FailureStreaks(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.attempts = Table(spark, f"{self.output}/attempts")
-        self.station_days = Table(spark, f"{self.output}/station_days")
-        self.alerts = KeyedTable(spark, f"{self.output}/alerts", [STATION, "first_record_id"])
+        self.attempts = _attempt_log(spark, self.output, STATION)
+        self.station_days = Table(spark, f"{self.output}/station_days", partition_by=["month"])
+        first_month = month_start(F.col("first_at"))
+        self.alerts = KeyedTable(spark, f"{self.output}/alerts", [STATION, "first_record_id"], first_month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _attempts_by(STATION, stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_lowest_ids(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        days = arrived.groupBy("batch_id", STATION, F.col("erased_at").cast("date").alias("day")).agg(
-            F.min("erased_at").alias("first_at"),
-            F.max("erased_at").alias("last_at"),
-            F.max(F.when(F.col("passed"), F.col("erased_at"))).alias("last_pass"),
-        )
-        run_together(
+        days = arrived.groupBy("batch_id", STATION, "day").agg(F.bool_or("passed").alias("has_pass"))
+        by_month = days.withColumn("month", month_start(F.col("day"))).hint("rebalance", "month")
+        *_, first_day = run_together(
             batch.sparkSession,
             lambda: self.attempts.append_batch(arrived, batch_id),
-            lambda: self.station_days.append_batch(days, batch_id),
+            lambda: self.station_days.append_batch(by_month, batch_id),
+            lambda: arrived.agg(F.min("day")).first()[0],
         )
-        self.alerts.upsert(self._changed_alerts(self._touched_stretches(batch_id), batch_id))
+        self.alerts.upsert(self._changed_alerts(self._touched_stretches(batch_id, first_day), batch_id))
 
     def result(self) -> DataFrame:
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def _touched_stretches(self, batch_id: int) -> DataFrame:
-        """Each workstation's attempts from a pass before its new ones to a pass after them.
+    def _touched_stretches(self, batch_id: int, first_day: date | None) -> DataFrame:
+        """Each workstation's attempts on its new days, and on those up to a day with a pass on either side.
 
-        The passes are found in the small table of days, so older attempts are not even read.
+        These days are found in the small table of days. Its older months are read only for a workstation that has
+        had no pass since the month before the batch.
         """
-        is_new, last_pass, station = F.col("batch_id") == batch_id, F.col("last_pass"), Window.partitionBy(STATION)
-        days = self.station_days.read().select(
-            "*",
-            F.min(F.when(is_new, F.col("first_at"))).over(station).alias("earliest"),
-            F.max(F.when(is_new, F.col("last_at"))).over(station).alias("latest"),
+        all_days = self.station_days.read()
+        is_recent = F.col("month") >= F.add_months(month_start(F.lit(first_day)), -1)
+        touched = Lookup(self._touched_days(all_days.where(is_recent), batch_id), [STATION, "day"])
+        days, is_open = touched.rows.agg(F.collect_set("day"), F.bool_or("is_open")).first()
+        if is_open and not all_days.where(~is_recent).isEmpty():
+            touched = Lookup(self._touched_days(all_days, batch_id), [STATION, "day"])
+            days = touched.rows.agg(F.collect_set("day")).first()[0]
+        return touched.join(self.attempts.read(days), "semi", spread_by=["record_id"]).drop("day")
+
+    @staticmethod
+    def _touched_days(days: DataFrame, batch_id: int) -> DataFrame:
+        """The days that no day with a pass separates from a new one; the first `is_open` if a run may lead into it."""
+        is_new, has_pass = F.bool_or(F.col("batch_id") == batch_id), F.bool_or("has_pass")
+        marked = days.groupBy(STATION, "day").agg(F.when(is_new, True).when(has_pass, False).alias("spreads"))
+        spreads, in_time = F.col("spreads"), Window.partitionBy(STATION).orderBy("day")
+        from_earlier, from_later = (
+            F.last(spreads, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+            for order in (in_time, in_time.orderBy(F.desc("day")))
         )
-        opens = F.coalesce(F.max(F.when(last_pass < F.col("earliest"), last_pass)), F.min("first_at"))
-        closes = F.coalesce(F.min(F.when(last_pass > F.col("latest"), last_pass)), F.max("last_at"))
-        spans = days.dropna(subset=["earliest"]).groupBy(STATION).agg(opens.alias("opens"), closes.alias("closes"))
-        stretches = Lookup(spans, [STATION])
-        oldest = stretches.rows.agg(F.min("opens").cast("string")).collect()[0][0]
-        recent = self.attempts.read().where(F.col("erased_at") >= time_literal(oldest))
-        inside = F.col("erased_at").between(F.col("opens"), F.col("closes"))
-        return stretches.join(recent, "semi", spread_by=["record_id"], condition=inside)
+        is_open = (F.row_number().over(in_time) == 1) & ~spreads.eqNullSafe(False)
+        flagged = marked.withColumns({"is_touched": spreads | from_earlier | from_later, "is_open": is_open})
+        return flagged.where("is_touched").select(STATION, "day", "is_open")
 
     def _changed_alerts(self, attempts: DataFrame, batch_id: int) -> DataFrame:
         """The streaks that differ with and without the batch, which leaves out runs that a stretch cuts."""
@@ -120,25 +139,26 @@ class OverdueRetries(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.attempts = Table(spark, f"{self.output}/attempts")
-        self.failures = KeyedTable(spark, f"{self.output}/failures", ["fingerprint"])
+        self.attempts = _attempt_log(spark, self.output, "serial")
+        failure_week = F.trunc(F.col("failed_at").cast("date"), "week")
+        self.failures = KeyedTable(spark, f"{self.output}/failures", ["fingerprint"], failure_week)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _attempts_by("serial", stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_lowest_ids(batch))
-        earliest, latest, clock_before, clock = self._log(arrived, batch_id)
+        days, clock_before, clock = self._log(arrived, batch_id)
 
         # A failure can change if its serial has a new attempt within a day of it, or if it was waiting.
         at, day = F.col("erased_at"), F.make_dt_interval(secs=F.lit(RETRY_SECONDS))
         was_waiting = at >= clock_before - day
-        nearby = self.attempts.read().where(at.between(earliest - day, latest + day) | was_waiting)
+        nearby = self.attempts.read(_around(days, -1, 1))
         serials = arrived.select("serial", F.lit(True).alias("in_batch")).distinct()
         marked = join_skewed(nearby, serials, ["serial"], "left", spread_by=["record_id"])
         touched = materialize(_lowest_ids(marked.where(F.col("in_batch") | was_waiting)))
 
-        due = touched.where(~F.col("passed") & (was_waiting | (at <= latest)))
+        due = touched.where(~F.col("passed") & F.col("day").isin(_around(days, -1)))
         passes = touched.where("passed").select("serial", at, "record_id")
         followed = as_of_join(due, passes, "serial", "erased_at", "record_id", after=True)
         self.failures.upsert(self._judge(followed, clock))
@@ -146,15 +166,17 @@ class OverdueRetries(StreamJob):
     def result(self) -> DataFrame:
         return self.failures.read().drop("fingerprint")
 
-    def _log(self, arrived: DataFrame, batch_id: int) -> list[Column]:
-        """Store a batch; return its earliest and latest time, and the clock before and after it."""
-        span = arrived.agg(F.min("erased_at").cast("string"), F.max("erased_at").cast("string")).collect()[0]
+    def _log(self, arrived: DataFrame, batch_id: int) -> tuple[set[date], Column, Column]:
+        """Store a batch; return its days and that of the old clock, and the clock before and after it."""
+        days, latest = arrived.agg(F.collect_set("day"), F.max("erased_at").cast("string")).first()
         clock_before = self.attempts.folder.newest_note().get("clock")
-        clock = max(filter(None, [clock_before, *span]), default=None)
+        clock = max(filter(None, [clock_before, latest]), default=None)
         self.attempts.append_batch(arrived, batch_id, clock_before=clock_before, clock=clock)
         # After a replay the note still holds the clocks of the batch's first run.
         note = self.attempts.folder.newest_note()
-        return [time_literal(time) for time in (*span, note["clock_before"], note["clock"])]
+        if note["clock_before"]:
+            days.append(date.fromisoformat(note["clock_before"].split()[0]))
+        return set(days), time_literal(note["clock_before"]), time_literal(note["clock"])
 
     @staticmethod
     def _judge(failures: DataFrame, clock: Column) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wipeledger.functions.fields import filled_count, paths_of, pick
 from wipeledger.operators.records import explode_records, report_field
 from wipeledger.operators.search import SITE_PATHS, SiteSearch
-from wipeledger.session import materialize, run_together
+from wipeledger.session import run_together
 from wipeledger.sinks.tables import Table
 from wipeledger.sources.archive import SITE
 from wipeledger.sources.controls import parse_controls
 from wipeledger.sources.reports import mark_rejects, parse_reports, rejection_reason, rejects
 from wipeledger.sources.tables import load
-from wipeledger.streaming.runner import AggregateJob, StreamJob, first_arrivals
+from wipeledger.streaming.runner import AggregateJob, StreamJob, cached, first_arrivals
 
 
 class RecordStream(StreamJob):
@@ -29,13 +29,13 @@ class RecordStream(StreamJob):
         return mark_rejects(parse_reports(first_arrivals(stream, "report_id")), rejection_reason())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = materialize(batch)
-        records = explode_records(reports.where(F.isnull("reason")).drop("reason", "report_xml"))
-        run_together(
-            batch.sparkSession,
-            lambda: self.records.append_batch(records, batch_id),
-            lambda: self.quarantine.append_batch(rejects(reports), batch_id),
-        )
+        with cached(batch) as reports:
+            records = explode_records(reports.where(F.isnull("reason")).drop("reason", "report_xml"))
+            run_together(
+                batch.sparkSession,
+                lambda: self.records.append_batch(records, batch_id),
+                lambda: self.quarantine.append_batch(rejects(reports), batch_id),
+            )
 
     def result(self) -> DataFrame:
         fields = F.col("fields")
@@ -82,16 +82,16 @@ class ReportRouter(StreamJob):
         return parse_reports(first_arrivals(stream, "report_id"), SITE_PATHS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = materialize(batch.withColumnRenamed("fault", "reason"))
-        matched = self.search.match(reports.where(F.isnull("reason")), "left")
-        route = F.coalesce("mode", F.lit("unrouted"))
-        sound = matched.withColumn("route", route).drop("report", "reason", "mode", "since")
-        run_together(
-            batch.sparkSession,
-            lambda: self.routed.append_batch(sound.where(F.isnotnull("control_id")), batch_id),
-            lambda: self.unrouted.append_batch(sound.where(F.isnull("control_id")), batch_id),
-            lambda: self.quarantine.append_batch(rejects(reports), batch_id),
-        )
+        with cached(batch.withColumnRenamed("fault", "reason")) as reports:
+            matched = self.search.match(reports.where(F.isnull("reason")), "left")
+            route = F.coalesce("mode", F.lit("unrouted"))
+            sound = matched.withColumn("route", route).drop("report", "reason", "mode", "since")
+            run_together(
+                batch.sparkSession,
+                lambda: self.routed.append_batch(sound.where(F.isnotnull("control_id")), batch_id),
+                lambda: self.unrouted.append_batch(sound.where(F.isnull("control_id")), batch_id),
+                lambda: self.quarantine.append_batch(rejects(reports), batch_id),
+            )
 
     def result(self) -> DataFrame:
         reports = self.routed.read().unionByName(self.unrouted.read())

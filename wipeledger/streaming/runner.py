@@ -5,18 +5,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wipeledger.functions.times import month_start
+from wipeledger.operators.dedup import without_nearby_copies
 from wipeledger.operators.layout import spread
 from wipeledger.session import new_folder, task_count
 from wipeledger.sinks.files import Files
 from wipeledger.sinks.tables import KeyedTable
-from wipeledger.sinks.versions import VersionedFolder
 from wipeledger.sources.tables import SCHEMAS, load, table_path
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -37,21 +35,27 @@ def landed_files(spark: SparkSession, folder: str, table: str, batch_bytes: int
 
 def table_as_stream(spark: SparkSession, data_dir: str, table: str, work_folder: str) -> DataFrame:
     """Stream a stored table in several batches: a folder in place, a single file after splitting it."""
-    folder = table_path(data_dir, table)
-    if not Files(spark, folder).is_folder(folder):
-        folder = _split_into_files(load(spark, data_dir, table), work_folder)
+    source = folder = table_path(data_dir, table)
+    if not Files(spark, source).is_folder(source):
+        _land_new_rows(load(spark, data_dir, table), source, work_folder)
+        source, folder = f"{work_folder}/copy-*", work_folder
     # Half a batch of slack, because a batch takes whole files.
-    return landed_files(spark, folder, table, int(Files(spark, folder).size_of(folder) / (CATCH_UP_BATCHES - 0.5)))
+    return landed_files(spark, source, table, int(Files(spark, folder).size_of(folder) / (CATCH_UP_BATCHES - 0.5)))
 
 
-def _split_into_files(rows: DataFrame, work_folder: str) -> str:
-    """Cut a file into a piece per core and batch. A resumed stream finds the same pieces again."""
+def _land_new_rows(rows: DataFrame, file: str, work_folder: str) -> None:
+    """Cut a file's rows into a piece per core and batch. If the file has changed since, add just its new rows."""
     spark = rows.sparkSession
-    pieces = VersionedFolder(spark, work_folder)
-    if not pieces.current_paths():
-        rows_per_file = math.ceil(rows.count() / (CATCH_UP_BATCHES * spark.sparkContext.defaultParallelism))
-        pieces.publish(spread(rows, "_metadata.row_index").write.option("maxRecordsPerFile", rows_per_file).parquet)
-    return pieces.current_paths()[0]
+    source, work = Files(spark, file), Files(spark, work_folder)
+    copy = f"{work_folder}/copy-{source.modified_at(file)}-{source.size_of(file)}"
+    if work.exists(copy):
+        return
+    rows_per_file = math.ceil(rows.count() / (CATCH_UP_BATCHES * spark.sparkContext.defaultParallelism))
+    with work.staging_folder() as staging:
+        earlier = [f"{work_folder}/{name}" for name in work.names_in(work_folder) if name.startswith("copy-")]
+        new_rows = rows.exceptAll(spark.read.parquet(*earlier)) if earlier else spread(rows, "_metadata.row_index")
+        new_rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staging}/rows")
+        work.move(f"{staging}/rows", copy)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -60,12 +64,16 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     Streaming deduplication has no step before its shuffle, so each task first drops the copies that
     it sees itself; else all copies of a hot key would meet in one task.
     """
+    return without_nearby_copies(stream, key).dropDuplicates([key])
 
-    def is_first_in_batch(keys: pa.Array) -> pa.Array:
-        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    locally_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
-    return stream.where(locally_first(key)).dropDuplicates([key])
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that several writes share. If an executor is lost, its part is computed again from the source."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 class StreamJob(ABC):
@@ -109,15 +117,20 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """Upserts the groups that each batch changes into the table `output/table_name`."""
+    """Upserts the groups that each batch changes into the table `output/table_name`.
+
+    If the key has a `time_column`, the table has a folder per month of it, so a batch rewrites only recent ones.
+    """
 
     output_mode = "update"
     table_name: str
     key: tuple[str, ...]
+    time_column: str | None = None
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{self.output}/{self.table_name}", self.key)
+        month = month_start(F.col(self.time_column)) if self.time_column else None
+        self.table = KeyedTable(spark, f"{self.output}/{self.table_name}", self.key, month)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)

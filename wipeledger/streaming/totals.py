@@ -33,6 +33,7 @@ class ResponseHealth(AggregateJob):
     source_table = "api_responses"
     table_name = "pull_days"
     key = ("control_id", "day")
+    time_column = "day"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outcomes = ("ok", "no_reports", "failed", "malformed")
@@ -51,6 +52,7 @@ class SiteHourlyResults(AggregateJob):
     source_table = "erasure_records"
     table_name = "site_hours"
     key = (*SITE, "hour_start")
+    time_column = "hour_start"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = view(stream, "fingerprint", *SITE, "erased_at", "passed").dropna(subset=["erased_at"])
