@@ -16,7 +16,6 @@ from wipeledger.sources.tables import load
 STANDARD = "erasure_standard_name"
 CATEGORIES = [STANDARD, "target_type", "manufacturer", "model", "r_workstation"]
 PRIOR_SECONDS = (120, 600)
-ONE_PASS_FEATURES = 1000
 
 # A modified z-score is a deviation in units of 1.4826 median deviations; beyond 3.5 it counts
 # as an outlier (Iglewicz and Hoaglin, 1993).
@@ -30,7 +29,8 @@ def train_duration_model(passes: DataFrame) -> PipelineModel:
     examples = passes.where(F.col("seconds") > 0).groupBy(_traits()).agg(
         F.avg(F.ln("seconds")).alias("label"), F.count("*").alias("weight")
     )
-    return fit_on_traits(_learner, examples, [math.log(prior) for prior in PRIOR_SECONDS], shrinkage=1.0)
+    priors = [math.log(prior) for prior in PRIOR_SECONDS]
+    return fit_on_traits(LinearRegression(solver="l-bfgs"), examples, priors, shrinkage=1.0)
 
 
 def score_duration(model: PipelineModel, devices: DataFrame) -> DataFrame:
@@ -44,10 +44,6 @@ def _traits() -> Column:
     return traits(*CATEGORIES, size_class=size_class, workload=F.concat_ws("|", STANDARD, size_class))
 
 
-def _learner(features: int) -> LinearRegression:
-    return LinearRegression(solver="normal" if features <= ONE_PASS_FEATURES else "l-bfgs", tol=1e-4)
-
-
 def _quality(scored: DataFrame) -> dict:
     error = F.abs(F.col("predicted_seconds") - F.col("seconds"))
     figures = scored.agg(

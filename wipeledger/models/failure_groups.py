@@ -4,10 +4,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wipeledger.functions.arrays import let
 from wipeledger.functions.times import DAY_SECONDS, seconds_between
 from wipeledger.functions.values import failure_reason, is_pass
 from wipeledger.operators.graphs import connected_components
 from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.salting import with_group_totals
 from wipeledger.operators.sequences import last_before, scan
 from wipeledger.session import materialize
 from wipeledger.sources.archive import distinct_erasures
@@ -15,8 +17,28 @@ from wipeledger.sources.tables import load
 
 STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
 # Words that any fault may be described with.
-GENERIC_WORDS = ("code", "error", "failed", "failure", "fault")
+GENERIC_WORDS = ("code", "error", "failed", "failure", "fault", "fehler", "erreur")
+# Everyday words for the same part or event in English, German, French and Spanish; the first stands for all.
+SYNONYMS = (
+    ("connection", "link", "verbindung", "connexion", "conexión"),
+    ("lost", "dropped", "verloren", "perdue", "perdida"),
+    ("timeout", "timed", "zeitüberschreitung", "délai", "agotado"),
+    ("battery", "akku", "batterie", "batería"),
+    ("low", "schwach", "faible", "baja"),
+    ("lock", "locked", "sperre", "gesperrt", "verrou", "bloqueo"),
+    ("write", "writing", "schreiben", "schreibfehler", "écriture", "escritura"),
+    ("restarted", "rebooted", "neustart", "redémarré", "reiniciado"),
+    ("stopped", "cancelled", "aborted", "abgebrochen", "annulé", "cancelado"),
+    ("port", "anschluss", "puerto"),
+)
+# States of a device that can cause a fault, by column and value.
+CONTEXTS = {"find_my_iphone": "On", "mdm_status": "Enrolled"}
 
+MIN_SIMILARITY = 0.5
+# A wording has a context if nearly all of its failures do; that then weighs a little more than all of its words.
+MIN_CONTEXT_FAILURES = 5
+MIN_CONTEXT_SHARE = 0.9
+CONTEXT_WEIGHT = 1.1
 MIN_SWITCHES = 5
 MIN_LIFT = 5
 
@@ -24,21 +46,27 @@ MIN_LIFT = 5
 def group_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the failure messages that describe the same fault in different words or languages.
 
-    Messages that differ only in numbers, case or spacing are one `wording`. Two wordings are linked
-    if they share a telling phrase, such as `port #`, or if retries that change their wording mostly
-    change from the one to the other, far more often than chance explains. The second rule needs no
-    common words, so it also links translations. Linked wordings form a `fault`, named after its most
-    frequent wording. One row per wording.
+    Messages that differ only in numbers, case or spacing are one `wording`. A wording joins the more
+    frequent one that is most like it by TF-IDF of its words, synonyms and translations counting as one, and by the
+    lock or management state that it comes with. A shared phrase is not enough, and likeness is never passed along
+    a chain. Wordings are also linked if retries that change their wording mostly change from the one to the other,
+    far more often than chance explains. A `fault` is named after its most frequent wording. One row per wording.
     """
     failed = load(spark, data_dir, "erasure_records").where(~is_pass(F.col("erasure_state")))
-    erasures = distinct_erasures(failed, "failure_message", "system_serial", "erased_at")
+    erasures = distinct_erasures(failed, "failure_message", "system_serial", "erased_at", *CONTEXTS)
     worded = erasures.withColumn("wording", failure_reason(F.col("failure_message")))
     failures = materialize(worded.dropna(subset=["wording"]))
+    needed = F.greatest(MIN_CONTEXT_SHARE * F.count("*"), F.lit(MIN_CONTEXT_FAILURES))
+    contexts = [F.when(F.count_if(F.col(name) == state) >= needed, name) for name, state in CONTEXTS.items()]
     wordings = materialize(
-        failures.groupBy("wording").agg(F.min("failure_message").alias("example"), F.count("*").alias("failures"))
+        failures.groupBy("wording").agg(
+            F.min("failure_message").alias("example"),
+            F.count("*").alias("failures"),
+            F.array_compact(F.array(*contexts)).alias("contexts"),
+        )
     )
 
-    components = connected_components(_phrase_links(wordings).union(_retry_links(failures)).toDF("a", "b"))
+    components = connected_components(_likeness_links(_vectors(wordings)).union(_retry_links(failures)).toDF("a", "b"))
     linked = wordings.join(components.withColumnRenamed("node", "wording"), "wording", "left")
     members = linked.withColumn("component", F.coalesce("component", "wording"))
     faults = members.groupBy("component").agg(
@@ -50,23 +78,52 @@ def group_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("fault", "wording", "example", "failures", "fault_wordings", "fault_failures")
 
 
-def _phrase_links(wordings: DataFrame) -> DataFrame:
-    """Edges from each wording to its pairs of neighbouring words; a tab tells a phrase from a wording."""
+def _vectors(wordings: DataFrame) -> DataFrame:
+    """Each wording's `vector` of unit length, a map from its telling words and its contexts to their weights."""
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     ignored = F.split(F.lit(" ".join([*stop_words, *GENERIC_WORDS])), " ")
-    words = F.regexp_extract_all("wording", F.lit(r"[\p{L}\p{M}]+|#"), 0)
-    telling = wordings.withColumn("words", F.filter(words, lambda word: ~F.array_contains(ignored, word)))
+    meanings = F.str_to_map(F.lit(",".join(f"{word}:{same[0]}" for same in SYNONYMS for word in same)))
+    words = F.array_except(F.regexp_extract_all("wording", F.lit(r"[\p{L}\p{M}]+"), 0), ignored)
+    terms = F.array_distinct(F.transform(words, lambda word: F.coalesce(meanings[word], word)))
+    uses = wordings.withColumn("term", F.explode(terms))
+    counted = with_group_totals(uses, "term", F.count("*").alias("uses"), spread_by=["wording"])
+    rarity = 1 + F.ln((1 + wordings.count()) / (1 + F.col("uses")))
+    weighted = counted.groupBy("wording", "failures", "contexts").agg(
+        _unit_length(F.map_from_entries(F.collect_list(F.struct("term", rarity)))).alias("words")
+    )
+    contexts = F.map_from_arrays("contexts", F.array_repeat(F.lit(CONTEXT_WEIGHT), F.size("contexts")))
+    vector = _unit_length(F.map_concat("words", contexts))
+    return materialize(weighted.select("wording", "failures", vector.alias("vector")))
+
+
+def _dot(vector: Column, other: Column) -> Column:
+    products = F.map_zip_with(vector, other, lambda _, left, right: F.zeroifnull(left * right))
+    return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+
 
-    def phrase(first: Column, second: Column) -> Column:
-        return F.when(first != second, F.concat(first, F.lit("\t"), second))
+def _unit_length(vector: Column) -> Column:
+    return let(F.sqrt(_dot(vector, vector)), lambda length: F.transform_values(vector, lambda _, value: value / length))
 
-    phrases = F.zip_with("words", F.slice("words", 2, F.size("words")), phrase)
-    return telling.select("wording", F.explode(F.array_compact(phrases)))
+
+def _likeness_links(vectors: DataFrame) -> DataFrame:
+    """Edges from a wording to the leader that is most like it; a leader is like no more frequent wording itself.
+
+    A wording is compared only with the most frequent wording of each of its terms, so no group is paired up.
+    """
+    uses = vectors.withColumn("term", F.explode(F.map_keys("vector")))
+    commonest = F.min_by(F.struct("wording", "vector"), F.struct(-F.col("failures"), "wording")).alias("other")
+    paired = with_group_totals(uses, "term", commonest, spread_by=["wording"]).where("wording != other.wording")
+    similarity = F.round(_dot(F.col("vector"), F.col("other.vector")), 9).alias("similarity")
+    scored = paired.select("wording", F.col("other.wording").alias("leader"), similarity)
+    alike = materialize(scored.where(F.col("similarity") >= MIN_SIMILARITY))
+    followers = alike.select(F.col("wording").alias("leader")).distinct()
+    led = join_skewed(alike, followers, ["leader"], "anti", spread_by=["wording"])
+    return led.groupBy("wording").agg(F.max_by("leader", F.struct("similarity", "leader")))
 
 
 def _retry_links(failures: DataFrame) -> DataFrame:
     """Edges from a wording to the one that mostly takes its place when a device fails again within a day."""
-    attempts = failures.dropna(subset=["system_serial", "erased_at"]).drop("failure_message")
+    attempts = failures.dropna(subset=["system_serial", "erased_at"]).drop("failure_message", *CONTEXTS)
     previous = last_before(F.struct("wording", "erased_at"))
     retries = scan(attempts, ["system_serial"], ["erased_at", "record_id"], before=previous)
     soon = seconds_between(F.col("before.erased_at"), F.col("erased_at")) <= DAY_SECONDS

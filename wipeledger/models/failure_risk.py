@@ -14,7 +14,7 @@ from wipeledger.sources.archive import distinct_erasures
 from wipeledger.sources.tables import load
 
 LOCKS = ["find_my_iphone", "mdm_status"]
-CATEGORIES = [*LOCKS, "manufacturer", "model", "target_type", "r_process", "r_workstation"]
+CATEGORIES = [*LOCKS, "manufacturer", "model", "target_type", "r_workstation"]
 BATTERY = ["battery_capacity_health_level", "battery_temperature"]
 
 # A battery has one trait for each of these steps that it has passed.
@@ -26,7 +26,7 @@ def train_risk_model(erasures: DataFrame) -> PipelineModel:
     """Fit a logistic regression on erasures that have CATEGORIES, BATTERY and `passed`."""
     label = (~F.col("passed")).cast("double").alias("label")
     examples = erasures.groupBy(_traits(), label).agg(F.count("*").alias("weight"))
-    return fit_on_traits(lambda _: LogisticRegression(maxIter=20), examples, prior_labels=[0.0, 1.0], shrinkage=8.0)
+    return fit_on_traits(LogisticRegression(), examples, prior_labels=[0.0, 1.0], shrinkage=8.0)
 
 
 def score_risk(model: PipelineModel, devices: DataFrame) -> DataFrame:

@@ -6,103 +6,67 @@ plus one, S says how much work workstations share, and `excess` is a workstation
 the mean of its tasks.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.operators.joins import join_skewed
+from wipeledger.operators.salting import SALT, group_totals, join_groups, salted, with_group_totals
 from wipeledger.session import materialize
 from wipeledger.sources.archive import timed_passes
 from wipeledger.sources.tables import load
 
 STATION = "r_workstation"
 TASK = ["model", "erasure_standard_name", "target_capacity"]
-
-# Up to this many workstations S takes at most 8 MB, and one pass sums it up.
-DIRECT_LIMIT = 1000
 TOLERANCE = 1e-10
 
 
-def station_effects(passes: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def station_effects(passes: DataFrame) -> DataFrame:
     """Each workstation's `erasures` and `time_factor`, which is above 1 for a slow one."""
-    cells = materialize(
-        passes.groupBy(STATION, F.struct(*TASK).alias("task")).agg(
-            F.count("*").alias("erasures"), F.sum(F.ln("seconds")).alias("log_time")
-        )
+    erasures = F.sum("erasures")
+    summed = passes.groupBy(STATION, F.struct(*TASK).alias("task")).agg(
+        F.count("*").alias("erasures"), F.sum(F.ln("seconds")).alias("log_time")
     )
-    task_size = F.sum("erasures")
-    tasks = cells.groupBy("task").agg(task_size.alias("task_size"), (F.sum("log_time") / task_size).alias("task_mean"))
-    cells = join_skewed(cells, tasks, ["task"], spread_by=[STATION])
+    of_task = erasures.alias("task_size"), (F.sum("log_time") / erasures).alias("task_mean")
+    cells = materialize(salted(with_group_totals(materialize(summed), "task", *of_task, spread_by=[STATION]), ["task"]))
     excess = F.sum(F.col("log_time") - F.col("erasures") * F.col("task_mean"))
-    stations = materialize(cells.groupBy(STATION).agg(F.sum("erasures").alias("erasures"), excess.alias("excess")))
-    solve = _solve_directly if 0 < stations.count() <= direct_limit else _solve_iteratively
-    return solve(cells, stations).select(STATION, "erasures", F.exp("effect").alias("time_factor"))
-
-
-def _solve_directly(cells: DataFrame, stations: DataFrame) -> DataFrame:
-    known = stations.toArrow()
-    names = known[STATION].to_pylist()
-    weight = F.col("erasures") / F.sqrt("task_size")
-    by_task = cells.groupBy("task").agg(F.collect_list(F.struct(STATION, weight.alias("weight"))).alias("cells"))
-    partial_sums = by_task.select(f"cells.{STATION}", "cells.weight").mapInPandas(
-        partial(_shared_work, names=names), "entry int, value double"
-    )
-    summed = partial_sums.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    system = np.diag(known["erasures"].to_numpy() + 1.0)
-    system.flat[summed["entry"].to_numpy()] -= summed["value"].to_numpy()
-    effects = np.linalg.solve(system, known["excess"].to_numpy())
-    return cells.sparkSession.createDataFrame(known.append_column("effect", pa.array(effects)))
+    stations = group_totals(cells, STATION, erasures.alias("erasures"), excess.alias("residual"))
+    weights = cells.select(STATION, SALT, "task", (F.col("erasures") / F.sqrt("task_size")).alias("weight"))
+    return _solve(weights, stations).select(STATION, "erasures", F.exp("effect").alias("time_factor"))
 
 
-def _shared_work(batches: Iterator[pd.DataFrame], names: list[str]) -> Iterator[pd.DataFrame]:
-    """One partition's part of S, as its non-zero entries."""
-    shared = np.zeros((len(names), len(names)))
-    for tasks in batches:
-        cells = tasks.reset_index(drop=True).explode([STATION, "weight"])
-        weights = np.zeros((len(tasks), len(names)))
-        weights[cells.index, pd.Index(names).get_indexer(cells[STATION])] = cells["weight"]
-        shared += weights.T @ weights
-    entries = np.flatnonzero(shared)
-    yield pd.DataFrame({"entry": entries, "value": shared.flat[entries]})
+def _solve(weights: DataFrame, stations: DataFrame) -> DataFrame:
+    """Conjugate gradients, preconditioned by D, with every vector a column of a distributed table.
 
-
-def _solve_iteratively(cells: DataFrame, stations: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by D, with every vector a column of a distributed table."""
-    cells = materialize(cells.select(STATION, "task", "erasures", "task_size"))
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    scaled = residual / (F.col("erasures") + 1)
-    state = stations.withColumns({"effect": F.lit(0.0), "residual": F.col("excess")}).withColumn("direction", scaled)
-    error = _total(state, residual * scaled)
+    A step stores one row per workstation. Without rounding it could not take more steps than there are
+    workstations, so many more than that raise `ArithmeticError`.
+    """
+    residual, direction, image, size = F.col("residual"), F.col("direction"), F.col("image"), F.col("erasures") + 1
+    products = direction * image, residual**2 / size, residual * image / size, image**2 / size
+    state = materialize(stations.withColumns({"effect": F.lit(0.0), "direction": residual / size}))
+    count, error = state.agg(F.count("*"), F.zeroifnull(F.sum(products[1]))).first()
     enough = max(error, 1.0) * TOLERANCE**2
-    while error > enough:
-        state = materialize(_with_image(cells, state))
-        step = error / _total(state, direction * image)
+    for _ in range(2 * count + 20):
+        if error <= enough:
+            return state
+        state = materialize(_with_image(weights, state))
+        bend, error_before, overlap, image_size = state.agg(*map(F.sum, products)).first()
+        step = error_before / bend if bend else 0.0
+        error = error_before - 2 * step * overlap + step**2 * image_size
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        error_before, error = error, _total(state, residual * scaled)
-        state = state.withColumn("direction", scaled + error / error_before * direction)
-    return state
+        state = state.withColumn("direction", residual / size + error / (error_before or 1) * direction)
+    raise ArithmeticError(f"The workstation effects did not converge; the squared error is still {error}")
 
 
-def _with_image(cells: DataFrame, state: DataFrame) -> DataFrame:
+def _with_image(weights: DataFrame, state: DataFrame) -> DataFrame:
     """Add `image`, which is (D - S) times `direction`, without ever forming S."""
-    erasures = F.col("erasures")
-    pushed = join_skewed(cells, state.select(STATION, "direction"), [STATION], spread_by=["task"])
-    shifts = pushed.groupBy("task").agg(F.sum(erasures * F.col("direction") / F.col("task_size")).alias("shift"))
-    pulled = join_skewed(cells, shifts, ["task"], spread_by=[STATION])
-    own = state.withColumn("image", (erasures + 1) * F.col("direction"))
-    shared = pulled.select(STATION, (-erasures * F.col("shift")).alias("image"))
+    pushed = salted(join_groups(weights, state.select(STATION, SALT, "direction"), STATION), [STATION])
+    shifts = group_totals(pushed, "task", F.sum(F.col("weight") * F.col("direction")).alias("shift"))
+    pulled = join_groups(salted(weights, [STATION]), shifts, "task")
+    own = state.withColumn("image", (F.col("erasures") + 1) * F.col("direction"))
+    shared = pulled.select(STATION, (-F.col("weight") * F.col("shift")).alias("image"))
     # Summed by a union: joining the state to itself would square the plan's size estimate at every step.
     terms = own.unionByName(shared, allowMissingColumns=True)
-    return terms.groupBy(STATION).agg(*[F.sum(name).alias(name) for name in own.columns if name != STATION])
-
-
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).collect()[0][0] or 0.0
+    kept = [F.any_value(name, True).alias(name) for name in own.drop(STATION, "image").columns]
+    return terms.groupBy(STATION).agg(*kept, F.sum("image").alias("image"))
 
 
 def station_speed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

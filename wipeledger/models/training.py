@@ -1,10 +1,10 @@
-"""What the predictive models share: the split by time, one-hot features, and how they are saved."""
+"""What the predictive models share: the split by time, hashed features, and how they are saved."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,10 @@ from wipeledger.session import materialize
 from wipeledger.sinks.versions import VersionedFolder
 
 DEFAULT_CUTOFF = "2024-05-15"
-MAX_TRAITS = 2**17
+FEATURES = 2**17
+# A fit ends on this tolerance, never on a number of steps.
+TOLERANCE = 1e-6
+UNLIMITED_STEPS = 2**31 - 1
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +36,11 @@ def traits(*columns: str, **derived: Column) -> Column:
 
 
 def fit_on_traits(
-    learner_for: Callable[[int], Estimator], examples: DataFrame, prior_labels: Sequence[float], shrinkage: float
+    learner: Estimator, examples: DataFrame, prior_labels: Sequence[float], shrinkage: float
 ) -> PipelineModel:
-    """Fit a linear learner, chosen by the number of features, on `traits`, `label` and `weight`.
+    """Fit a linear learner on `traits`, `label` and `weight`, until it converges.
 
-    The most common traits become features, so an unseen one contributes nothing. `shrinkage` pulls
+    Traits are hashed, so all of them count, however many there are. `shrinkage` pulls
     the effect of rare traits towards zero. One example without traits per prior label keeps the fit
     defined when there is no history, or only one outcome in it.
     """
@@ -47,18 +50,16 @@ def fit_on_traits(
         F.lit(1).alias("weight"),
     )
     training = materialize(examples.unionByName(priors))
-    # The empty text is no trait. Added to every example, it yields the total weight and comes first.
-    held = training.select(F.explode(F.array_append("traits", "")).alias("trait"), "weight")
-    weights = held.groupBy("trait").agg(F.sum("weight").alias("weight"))
-    common = weights.orderBy(F.desc("weight"), "trait").take(MAX_TRAITS)
-    encoder = CountVectorizerModel.from_vocabulary([row.trait for row in common], "traits", "features")
-    learner = learner_for(len(common))
-    learner.setParams(weightCol="weight", standardization=False, regParam=shrinkage / common[0].weight)
+    total_weight = training.agg(F.sum("weight")).first()[0]
+    encoder = HashingTF(numFeatures=FEATURES, inputCol="traits", outputCol="features")
+    learner.setParams(weightCol="weight", standardization=False, regParam=shrinkage / total_weight)
+    learner.setParams(tol=TOLERANCE, maxIter=UNLIMITED_STEPS)
     return PipelineModel([encoder, learner.fit(encoder.transform(training))])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, quality: dict, path: str) -> None:
-    """Publish the model as the newest version at `path`, with its quality in the version's note."""
+    """Publish the model as the newest version at `path`, with its quality and its fit in the version's note."""
+    quality = quality | {"steps_to_converge": model.stages[-1].summary.totalIterations}
     log.info("Quality of %s: %s", path, quality)
     VersionedFolder(spark, path).publish(model.save, quality=quality)
 

@@ -8,7 +8,13 @@ from wipeledger.functions.fields import PATHS, fingerprint, no_fields, paths_of,
 from wipeledger.functions.values import is_pass
 from wipeledger.operators.joins import join_skewed
 from wipeledger.operators.layout import explode_numbered, spread
-from wipeledger.operators.records import REPEATED_SECTIONS, SINGLE_SECTIONS, explode_records, report_field
+from wipeledger.operators.records import (
+    REPEATED_SECTIONS,
+    SINGLE_SECTIONS,
+    explode_records,
+    has_untyped_disk,
+    report_field,
+)
 from wipeledger.operators.sequences import last_before, scan
 from wipeledger.operators.units import SOURCE_COLUMNS
 from wipeledger.session import materialize
@@ -61,12 +67,11 @@ def audit_unit_inputs(spark: SparkSession, data_dir: str, strict: bool = False)
     """
     needed, disk_type = paths_of("document_id", *SOURCE_COLUMNS), PATHS["disk_type"]
     reports = report_extracts(load(spark, data_dir, "reports"), [*needed, disk_type])
-    untyped = (F.size("report.disk") > 1) & ~F.forall("report.disk", lambda disk: F.map_contains_key(disk, disk_type))
     fields, path = F.col("fields"), F.col("path")
     unfilled = F.filter(F.lit(needed), lambda one: fields[one].isNull())
     lacking = F.array_compact(F.array_append(unfilled, F.when(F.col("untyped"), disk_type)))
     gap = F.when((path != disk_type) & F.map_contains_key(fields, path), "empty").otherwise("absent")
-    records = explode_records(reports.withColumn("untyped", untyped))
+    records = explode_records(reports.withColumn("untyped", has_untyped_disk(F.col("report"))))
     gaps = records.withColumn("path", F.explode(lacking)).select("report_id", "erasure_no", path, gap.alias("gap"))
     if strict and (first := gaps.first()):
         raise InputError(f"In report {first.report_id}, {first.path} is {first.gap}")
@@ -129,7 +134,8 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     - `bad_signature`: the log's last integrity value is not Base64;
     - `altered`: the report `first_report_id` came earlier with that value and other content;
     - `other_document`: the service noted another document id than the report holds, case aside;
-    - `consistent`.
+    - `unverified`: no other report has that value, so there is nothing to compare;
+    - `consistent`: it has the content with which the value was first seen.
     """
     description = ".".join(section_routes(spark)["description"]).lower()
     log = f"{description}.document_log."
@@ -153,6 +159,7 @@ def verify_report_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~integrity.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z") | (F.length(integrity) % 4 != 0), "bad_signature")
         .when(F.col("content") != F.col("first.content"), "altered")
         .when(F.lower("report_uuid") != F.lower("document_id"), "other_document")
+        .when(F.isnull("first"), "unverified")
         .otherwise("consistent")
     )
     first_report = F.nullif(F.col("first.report_id"), F.col("report_id")).alias("first_report_id")
