@@ -1,13 +1,17 @@
 """The skew-proof operators give what the plain ones give, and spread a hot key over tasks."""
 
+import logging
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.support.brute_force import EXPECTED
 from tests.support.compare import assert_same_rows, rows
 from tests.support.plain_model import grouped
+from wipeledger.catalog import QUERIES
+from wipeledger.operators import graphs
 from wipeledger.operators.bloom import build_filter, probe_filter
 from wipeledger.operators.dedup import keep_first, keep_last
 from wipeledger.operators.graphs import connected_components, nearest_sources
@@ -147,6 +151,21 @@ def test_a_long_chain_is_traced_to_its_end(spark):
     assert_same_rows(nearest_sources(edges, spark.sql("SELECT '0' AS node")), [(str(n), n, "0") for n in range(5001)])
 
 
+def test_passes_over_a_chain_grow_with_its_blocks_and_not_with_its_hops(spark, caplog):
+    names = [f"n{number}" for number in random.Random(4).sample(range(10**6), 2001)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), ["a", "b"])
+    with caplog.at_level(logging.DEBUG, graphs.log.name):
+        found = nearest_sources(edges, spark.createDataFrame([names[:1]], ["node"]), largest_block=200)
+    assert_same_rows(found, [(name, hops, names[0]) for hops, name in enumerate(names)])
+    assert sum(entry.name == graphs.log.name for entry in caplog.records) <= 4 * 10
+
+
+@pytest.mark.parametrize("name", ["device_identity_groups", "trace_swapped_parts"])
+def test_swapped_parts_are_followed_across_blocks(spark, data_dir, tables, monkeypatch, name):
+    monkeypatch.setattr(graphs, "SMALLEST_BLOCK", 2)
+    assert_same_rows(QUERIES[name](spark, data_dir), EXPECTED[name](tables))
+
+
 def test_a_tree_without_hubs_that_exceeds_a_block_is_searched_across_blocks(spark):
     edges = spark.range(1, 1365).selectExpr("cast(id AS string) AS a", "cast((id - 1) div 4 AS string) AS b")
     depths = [depth for depth in range(6) for _ in range(4**depth)]

@@ -6,6 +6,7 @@ node with very many edges is shared among blocks.
 """
 
 import heapq
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,8 +25,8 @@ from wipeledger.session import materialize, task_count
 
 SMALLEST_BLOCK = 50_000
 LARGEST_BLOCK = 1_000_000
-# A node is a hub if its edges would fill more than this share of the largest block.
-HUB_SHARE = 0.01
+
+log = logging.getLogger(__name__)
 
 
 def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -> DataFrame:
@@ -34,19 +35,8 @@ def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -
     Every pass shrinks each block's pieces to a randomly chosen root and links the roots that share
     a node, so the graph falls off geometrically.
     """
-    passes = []
-    edges = materialize(edges.select("a", "b"))
-    while (blocks := _block_count(edges, largest_block)) > 1:
-        # A node has at most one row per block, which bounds this window.
-        parent = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
-        in_blocks = edges.repartitionByRange(blocks, "a", "b")
-        rooted = materialize(_roots_by_block(in_blocks, seed=len(passes)).withColumn("parent", parent))
-        is_parent = F.col("root") == F.col("parent")
-        passes.append(rooted.where(is_parent).select("node", "root").distinct())
-        edges = materialize(rooted.where(~is_parent).select("root", "parent").distinct().toDF("a", "b"))
-
-    roots = materialize(_roots_by_block(edges.coalesce(blocks), seed=len(passes)))
-    for earlier in reversed(passes):
+    *earlier_passes, roots = _contract(materialize(edges.select("a", "b")), largest_block, with_visits=False)
+    for earlier in reversed(earlier_passes):
         joined = join_skewed(earlier, roots.toDF("root", "final"), ["root"], "left", spread_by=["node"])
         roots = joined.select("node", F.coalesce("final", "root"))
     return roots.toDF("node", "component")
@@ -55,20 +45,22 @@ def connected_components(edges: DataFrame, largest_block: int = LARGEST_BLOCK) -
 def nearest_sources(edges: DataFrame, sources: DataFrame, largest_block: int = LARGEST_BLOCK) -> DataFrame:
     """Each `node` that a source reaches, with its `distance` in edges and the least `source` that near.
 
-    `sources` has one row per source `node`. A component that fits a block is settled in one pass.
+    `sources` has one row per source `node`. Neighbours share a block, so a path costs a pass for each block that it
+    crosses, not for each edge, and a pass searches only the blocks that have news.
     """
     edges = materialize(edges.select("a", "b"))
     blocks = _block_count(edges, largest_block)
-    blocked = _blocks_by_component(edges, blocks, largest_block)
+    blocked = _blocks_of_neighbours(edges, blocks, largest_block)
     members = materialize(blocked.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
     known = news = sources.withColumns({"distance": F.lit(0), "source": F.col("node"), "found_in": F.lit(-1)})
     while True:
         # What one block has found about a node is news to the other blocks that hold the node.
         told = news.join(members, "node").where(F.col("block") != F.col("found_in"))
         seeds = materialize(told.withColumnRenamed("block", "told"))
-        if seeds.isEmpty():
+        if not (seeded := seeds.agg(F.collect_set("told")).first()[0]):
             return known.drop("found_in")
-        edges_by_block = blocked.repartitionById(blocks, "block").groupBy("block")
+        log.debug("Searching blocks %s", seeded)
+        edges_by_block = blocked.where(F.col("block").isin(seeded)).repartitionById(blocks, "block").groupBy("block")
         seeds_by_block = seeds.repartitionById(blocks, "told").groupBy("told")
         reached = edges_by_block.cogroup(seeds_by_block).applyInPandas(_search_block, known.schema)
         offers = known.withColumn("is_new", F.lit(False)).union(reached.withColumn("is_new", F.lit(True)))
@@ -81,36 +73,43 @@ def _block_count(edges: DataFrame, largest_block: int) -> int:
     return max(1, math.ceil(size / largest_block), min(task_count(edges.sparkSession), size // SMALLEST_BLOCK))
 
 
-def _blocks_by_component(edges: DataFrame, blocks: int, largest_block: int) -> DataFrame:
-    """Add a `block` that keeps together what is connected other than by hubs, as far as a block can hold it."""
+def _contract(edges: DataFrame, largest_block: int, with_visits: bool) -> list[DataFrame]:
+    """For each pass, every `node` with the `root` that stands for it in the next, if that has edges left."""
+    passes = []
+    while (blocks := _block_count(edges, largest_block)) > 1:
+        # A node has at most one row per block, which bounds this window.
+        parent = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
+        in_blocks = edges.repartitionByRange(blocks, "a", "b")
+        rooted = materialize(_roots_by_block(in_blocks, len(passes), with_visits).withColumn("parent", parent))
+        is_parent = F.col("root") == F.col("parent")
+        chosen = rooted.where(is_parent).drop("parent")
+        passes.append(keep_first(chosen, ["node"], chosen.columns))
+        edges = materialize(rooted.where(~is_parent).select("root", "parent").distinct().toDF("a", "b"))
+    return [*passes, materialize(_roots_by_block(edges.coalesce(blocks), len(passes), with_visits))]
+
+
+def _blocks_of_neighbours(edges: DataFrame, blocks: int, largest_block: int) -> DataFrame:
+    """Add a `block`, by cutting into equal ranges a depth-first walk through all passes of the contraction."""
     if blocks == 1:
         return edges.withColumn("block", F.lit(0))
-    cut = materialize(_cut_at_hubs(edges, largest_block * HUB_SHARE))
-    components = connected_components(cut.select("node", "other").toDF("a", "b"), largest_block)
-    labelled = materialize(join_skewed(cut, components, ["node"], spread_by=["a", "b"]))
-    pieces = F.ceil(F.count("*") / largest_block).alias("pieces")
-    giants = labelled.groupBy("component").agg(pieces).where(F.col("pieces") > 1)
-    sized = join_skewed(labelled, giants, ["component"], "left", spread_by=["a", "b"])
-    piece = F.pmod(F.hash("a", "b"), F.coalesce("pieces", F.lit(1)))
-    block = F.pmod(F.hash("component") + piece, blocks).cast("int")
-    return materialize(sized.select("a", "b", block.alias("block")))
-
-
-def _cut_at_hubs(edges: DataFrame, hub_degree: float) -> DataFrame:
-    """Add the ends `node` and `other`, by which an edge to a hub is a loop at its other end."""
-    degrees = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    hubs = materialize(degrees.where(F.col("count") > hub_degree).select("node", F.lit(True)))
-    for end in ("a", "b"):
-        edges = join_skewed(edges, hubs.toDF(end, f"{end}_is_hub"), [end], "left", spread_by=["a", "b"])
-    a, b = F.col("a"), F.col("b")
-    node, other = F.when(F.col("a_is_hub"), b).otherwise(a), F.when(F.col("b_is_hub"), a).otherwise(b)
-    return edges.select(a, b, node.alias("node"), other.alias("other"))
-
-
-def _roots_by_block(edges: DataFrame, seed: int) -> DataFrame:
-    """Each partition's nodes with their `root`: the connected node that ranks first in a seeded order."""
+    *earlier_passes, last = _contract(edges, largest_block, with_visits=True)
+    walk = last.select("node", "root", F.array("visit"))
+    for earlier in reversed(earlier_passes):
+        joined = join_skewed(earlier, walk.toDF("root", "final", "visits"), ["root"], "left", spread_by=["node"])
+        visits = F.array_append(F.coalesce("visits", F.array()), F.col("visit"))
+        walk = joined.select("node", F.coalesce("final", "root"), visits)
+    placed = join_skewed(edges, walk.toDF("a", "component", "visits"), ["a"], spread_by=["b"])
+    ranges = placed.repartitionByRange(blocks, "component", "visits", "b")
+    return materialize(ranges.select("a", "b", F.spark_partition_id().alias("block")))
+
+
+def _roots_by_block(edges: DataFrame, seed: int, with_visits: bool) -> DataFrame:
+    """Each partition's nodes with their `root`: the connected node that ranks first in a seeded order.
+
+    `with_visits` adds each node's `visit`, its number in a depth-first walk through the partition.
+    """
     node_type = edges.schema["a"].dataType
-    arrow_type = to_arrow_type(node_type)
+    arrow_type, schema = to_arrow_type(node_type), StructType().add("node", node_type).add("root", node_type)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = list(batches)
@@ -120,9 +119,24 @@ def _roots_by_block(edges: DataFrame, seed: int) -> DataFrame:
         by_rank = np.argsort(lots)
         pairs = np.argsort(by_rank)[numbered.indices.to_numpy()].reshape(2, -1).T
         nodes = numbered.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(pairs, len(nodes)))})
+        visits = {"visit": _depth_first_numbers(pairs, len(nodes))} if with_visits else {}
+        yield pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(pairs, len(nodes)))} | visits)
+
+    return edges.mapInArrow(settle, schema.add("visit", "long") if with_visits else schema)
 
-    return edges.mapInArrow(settle, StructType().add("node", node_type).add("root", node_type))
+
+def _depth_first_numbers(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, their places in a depth-first walk that starts at the loosest ends."""
+    neighbours = [[] for _ in range(nodes)]
+    for a, b in pairs.tolist():
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    visits, waiting = {}, sorted(range(nodes), key=lambda node: -len(neighbours[node]))
+    while waiting:
+        if (node := waiting.pop()) not in visits:
+            visits[node] = len(visits)
+            waiting += neighbours[node]
+    return np.array([visits[node] for node in range(nodes)], np.int64)
 
 
 def _least_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
