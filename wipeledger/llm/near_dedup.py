@@ -113,7 +113,7 @@ def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Til
 
     links = confirmed(_requests_to_centres(members(candidates), minhash))
     grouped = _with_groups(candidates, connected_components(links))
-    more_links = confirmed(_requests_across_groups(members(grouped), minhash, tiling.block_rows))
+    more_links = confirmed(_requests_across_groups(_unsettled_pools(members(grouped)), minhash, tiling.block_rows))
     return connected_components(links.union(more_links))
 
 
@@ -130,22 +130,36 @@ def _requests_to_centres(members: DataFrame, minhash: MinHash) -> DataFrame:
     return paired.where(likely("signature", "centre.signature")).select(ends).withColumn("group", F.col("node"))
 
 
-def _requests_across_groups(members: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
-    """Each `node` that may be similar to a bucket mate of another `group`, with that one's chunk as `partner`.
+def _unsettled_pools(members: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several groups, by `pool`; `in_core` are those of its centre's group.
 
-    A bucket is dealt into blocks, and two blocks make a tile. The centre's group has blocks of its own, which need
-    not meet each other, so a huge group with a few strangers in its bucket makes few tiles.
+    A bucket is a pool of its own, unless one group dominates it. That group fills a bucket in most bands, with much
+    the same members each time, so all such buckets around one centre are pooled and searched once.
     """
-    group, in_core = F.col("group"), F.col("group") == F.col("core")
-    totals = F.max_by(group, F.struct("weight", "node")).alias("core"), (F.min(group) < F.max(group)).alias("is_mixed")
-    mixed = materialize(_by_bucket(members, *totals, having="is_mixed"))
+    group = F.col("group")
+    centre = F.max(F.struct("weight", "node", group)).alias("centre")
+    mixed = _by_bucket(members, centre, (F.min(group) < F.max(group)).alias("is_mixed"), having="is_mixed")
+    marked = materialize(mixed.withColumn("in_core", group == F.col("centre.group")))
+    counted = _by_bucket(marked, (2 * F.count_if("in_core") >= F.count("*")).alias("is_dominated"))
+    pool = F.struct("centre.node", F.when(~F.col("is_dominated"), F.col("bucket"))).alias("pool")
+    return materialize(counted.select(pool, "in_core", "node", group, "chunk", "signature").distinct())
+
+
+def _requests_across_groups(pools: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
+    """Each `node` that may be similar to one of another `group` in its pool, with that one's chunk as `partner`.
+
+    A pool is dealt into blocks by chunk, and two blocks make a tile. The core has blocks of its own, which need not
+    meet each other, so a huge group with a few strangers among it makes few tiles.
+    """
+    in_core = F.col("in_core")
     sides = {"outer": ~in_core, "inner": in_core}
-    sized = _by_bucket(mixed, *[F.ceil(F.count_if(side) / block_rows).alias(name) for name, side in sides.items()])
+    blocks = [F.ceil(F.count_if(side) / block_rows).alias(name) for name, side in sides.items()]
+    sized = with_group_totals(pools, "pool", *blocks, spread_by=["node"])
 
-    outer, inner, lot = F.col("outer"), F.col("inner"), F.hash("node")
+    outer, inner, lot = F.col("outer"), F.col("inner"), F.hash("chunk")
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1))
-    dealt = sized.withColumn("block", block).withColumn("met", met).groupBy("bucket", *_unordered("block", "met"))
+    dealt = sized.withColumn("block", block).withColumn("met", met).groupBy("pool", *_unordered("block", "met"))
     tiles = dealt.agg(F.collect_list(F.struct("node", "group", "chunk", "signature")).alias("members"))
     return tiles.select(F.inline(batch_function(lambda lists: _suspects(lists, minhash), _REQUESTS)("members")))
 
