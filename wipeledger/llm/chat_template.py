@@ -39,7 +39,8 @@ class ChatTemplate:
         controls = [turn_start, turn_end, *reserved]
         if not all(marker and "\\" not in marker for marker in [*controls, role_end]):
             raise ValueError("A marker must not be empty or contain a backslash")
-        self.turn_start, self.role_end, self.turn_end, self.between_turns = turn_start, role_end, turn_end, between_turns
+        self.turn_start, self.role_end = turn_start, role_end
+        self.turn_end, self.between_turns = turn_end, between_turns
         self._role, self._text = _Field([*controls, role_end]), _Field(controls)
 
     def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, list[ParsedTurn]]:

@@ -63,7 +63,7 @@ def section_token_counts(spark: SparkSession, data_dir: str, model_path: str | N
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text once the later copies of repeated line runs are deleted, and how much went."""
     cut = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
-    return cut.select("doc_id", "text", "n_removed_lines", F.size("removed_runs").cast("bigint").alias("n_removed_runs"))
+    return cut.withColumn("n_removed_runs", F.size("removed_runs").cast("bigint")).drop("removed_runs")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _rank_by_doubling(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _ranked_in_order(keys: DataFrame) -> DataFrame:
     """Ranks that rise with the key. They have gaps, which spares counting the rows of other partitions."""
-    return keys.repartitionByRange("key").sortWithinPartitions("key").withColumn("rank", F.monotonically_increasing_id())
+    in_order = keys.repartitionByRange("key").sortWithinPartitions("key")
+    return in_order.withColumn("rank", F.monotonically_increasing_id())
 
 
 def _sorted_suffixes(suffixes: DataFrame) -> DataFrame:
