@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions.arrays import let
-from wipeledger.functions.fields import all_printed
+from wipeledger.functions.fields import all_printed, paths_of
 from wipeledger.functions.times import file_stamp
 from wipeledger.jobs.responses import response_quarantine
 from wipeledger.operators import units
@@ -78,18 +78,23 @@ def convert_raw_files(
     """Like `export_fixed`, from each job's raw files; returns their units. `rules` judge each on its own."""
     order = ["exported_at", "file_id", "unit_no"]
     judged = raw_units(files).select("control_id", *order, F.inline(rules.judge(F.array("fields"), F.lit(True))))
-    if rules.can_reject:
-        _store_rejects(judged.dropna(subset=["fate"]), order[1:], f"{output}/rejected_records", strict)
     unit = units.unit_from_fields(F.col("fields"), rules.null_text)
-    candidates = judged.where(F.isnull("fate")).select("control_id", *order, *unit)
+    candidates = without_rejects(judged, order[1:], output, strict, rules).select("control_id", *order, *unit)
     winners = materialize(keep_last(candidates, UNIT_KEY, order))
     _publish_units(winners, output)
     return winners.select(*UNIT_KEY, "file_id", "unit_no", *units.all_unit_fields())
 
 
-def rebuild_units(records: DataFrame, output: str) -> DataFrame:
+def rebuild_units(
+    records: DataFrame, output: str, strict: bool = False, rules: ExportRules = ExportRules()
+) -> DataFrame:
     """Replace `output/units` with one XML document per serial and result, split by result."""
-    candidates = distinct_erasures(records, *units.SOURCE_COLUMNS).select("record_id", *units.unit_from_archive())
+    inputs = ["document_id", *units.SOURCE_COLUMNS]
+    fields = F.map_from_arrays(F.lit(paths_of(*inputs)), F.array(*inputs))
+    fate = rules.judge(F.array(fields), F.lit(True))[0]["fate"]
+    judged = distinct_erasures(records, *inputs).withColumn("fate", fate)
+    passing = without_rejects(judged, ["record_id"], output, strict, rules)
+    candidates = passing.select("record_id", *units.unit_from_archive(rules.null_text))
     documents = keep_last(candidates, ["file_name"], ["record_id"]).select(
         "file_name", "record_id", units.unit_document().alias("unit_xml"), "RESULT"
     )
@@ -150,6 +155,15 @@ def set_rejects_aside(answers: DataFrame, path: str, strict: bool, rules: Export
         _store_rejects(rejected, ["response_id", "record_no"], path, strict)
 
 
+def without_rejects(judged: DataFrame, key: Sequence[str], output: str, strict: bool, rules: ExportRules) -> DataFrame:
+    """The records without a `fate`. The others go to `output/rejected_records`, unless `strict` raises for one."""
+    if not rules.can_reject:
+        return judged
+    judged = materialize(judged)
+    _store_rejects(judged.dropna(subset=["fate"]).dropDuplicates(key), key, f"{output}/rejected_records", strict)
+    return judged.where(F.isnull("fate"))
+
+
 def _store_rejects(rejected: DataFrame, key: Sequence[str], path: str, strict: bool) -> None:
     if strict:
         require_inputs(rejected)
@@ -245,9 +259,15 @@ def convert_raw_files_to_units(
     return convert_raw_files(load(spark, data_dir, "raw_export_files"), output or new_folder(spark), strict, rules)
 
 
-def rebuild_units_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rebuild_units_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: ExportRules = ExportRules(),
+) -> DataFrame:
     """Restore a lost results folder from the archive, as one XML document per unit file.
 
     One row per file name, from the distinct record with the highest id.
     """
-    return rebuild_units(load(spark, data_dir, "erasure_records"), output or new_folder(spark))
+    return rebuild_units(load(spark, data_dir, "erasure_records"), output or new_folder(spark), strict, rules)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wipeledger.functions.fields import fingerprint
 from wipeledger.functions.values import result_of
+from wipeledger.jobs.exports import without_rejects
 from wipeledger.operators.dedup import keep_first, keep_last
-from wipeledger.operators.records import explode_records
+from wipeledger.operators.export_rules import ExportRules
+from wipeledger.operators.layout import explode_numbered
 from wipeledger.operators.units import UNIT_FIELDS, file_name, unit_document, unit_from_fields
 from wipeledger.session import materialize, new_folder, run_together
 from wipeledger.sinks.tables import KeyedTable, Table
@@ -60,7 +62,9 @@ def compact(files: DataFrame, output: str) -> DataFrame:
     return table.read().drop("result_group")
 
 
-def upsert_units(files: DataFrame, reports: DataFrame, output: str) -> DataFrame:
+def upsert_units(
+    files: DataFrame, reports: DataFrame, output: str, strict: bool = False, rules: ExportRules = ExportRules()
+) -> DataFrame:
     """Apply reports to the folder table `output/folder`, which starts out as `files`.
 
     A unit takes the place of the file with its name, and all units land in one atomic change.
@@ -68,11 +72,9 @@ def upsert_units(files: DataFrame, reports: DataFrame, output: str) -> DataFrame
     """
     spark = files.sparkSession
     folder = KeyedTable(spark, f"{output}/folder", ["file_name"])
-    _, winners = run_together(
-        spark,
-        lambda: folder.exists() or folder.replace(files.select(*FILE_COLUMNS)),
-        lambda: materialize(_last_units(reports)),
-    )
+    winners = materialize(_last_units(reports, output, strict, rules))
+    if not folder.exists():
+        folder.replace(files.select(*FILE_COLUMNS))
     before = folder.read().select("file_name", F.lit(True).alias("existed"))
     folder.upsert(winners.select("file_name", "received_at", unit_document()).toDF(*FILE_COLUMNS))
     action = F.when(F.isnull("report_id"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
@@ -81,12 +83,14 @@ def upsert_units(files: DataFrame, reports: DataFrame, output: str) -> DataFrame
     )
 
 
-def _last_units(reports: DataFrame) -> DataFrame:
+def _last_units(reports: DataFrame, output: str, strict: bool, rules: ExportRules) -> DataFrame:
     """The last unit of each name. Copies of a report vanish with the other equal records."""
     order = ["received_at", "report_id", "erasure_no"]
     fields = F.col("fields")
-    records = explode_records(deliveries(reports))
-    units = records.select(*order, fingerprint(fields).alias("fingerprint"), *unit_from_fields(fields))
+    judged = rules.judge_reports(F.array("report"), F.lit(True))
+    numbered = explode_numbered(deliveries(reports), judged, "erasure_no", "record").select(*order, "record.*")
+    records = without_rejects(numbered, order[1:], output, strict, rules)
+    units = records.select(*order, fingerprint(fields).alias("fingerprint"), *unit_from_fields(fields, rules.null_text))
     return keep_last(keep_first(units, ["fingerprint"], order).drop("fingerprint"), ["file_name"], order)
 
 
@@ -106,10 +110,16 @@ def compact_unit_folder(spark: SparkSession, data_dir: str, output: str | None =
     return compact(load(spark, data_dir, "unit_files"), output or new_folder(spark))
 
 
-def upsert_unit_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_unit_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    rules: ExportRules = ExportRules(),
+) -> DataFrame:
     """Update a results folder with new reports, touching only the files whose serial and result they have.
 
     One row per file afterwards, with the report and erasure that it now shows, if it was touched.
     """
     files, reports = load(spark, data_dir, "unit_files"), load(spark, data_dir, "reports")
-    return upsert_units(files, reports, output or new_folder(spark))
+    return upsert_units(files, reports, output or new_folder(spark), strict, rules)

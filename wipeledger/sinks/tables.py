@@ -112,18 +112,22 @@ class KeyedTable(Table):
         return Lookup(rows.select(F.struct(*self.key).alias("_key"), self._shard.alias(SHARD)), ["_key"])
 
     def _stored(self, shards: Collection, keys: Lookup, how: str) -> DataFrame:
-        marks = {"_key": F.struct(*self.key), "_content": F.to_json(F.struct("*"))}
+        marks = {"_key": F.struct(*self.key), "_content": _row_text()}
         return keys.join(self.read(shards).withColumns(marks), how, spread_by=["_content"]).drop(*marks)
 
     def _checksums(self, rows: DataFrame) -> dict[object, str]:
-        texts = F.array(*[rows[name].cast("string") for name in rows.columns])
-        return dict(rows.groupBy(self._shard).agg(checksum_of(F.to_json(texts))).collect())
+        return dict(rows.groupBy(self._shard).agg(checksum_of(_row_text())).collect())
 
     def _write(self, rows: DataFrame, mode: Mode, **details) -> Self:
         sharded = rows.withColumn(SHARD, self._shard).hint("rebalance", SHARD)
         return super()._write(sharded, mode, buckets=self._buckets, **details)
 
 
+def _row_text() -> Column:
+    """A whole row as text, which can be hashed even if the row has maps."""
+    return F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
     return Table(spark, path).read()
