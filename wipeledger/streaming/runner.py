@@ -71,7 +71,9 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """A batch that several writes share. If an executor is lost, its part is computed again from the source."""
     try:
-        yield batch.persist()
+        # Only computing a batch commits its state, also when it is a replay that no table writes.
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
 
