@@ -15,7 +15,7 @@ from wipeledger.sinks.versions import VersionedFolder
 DEFAULT_CUTOFF = "2024-05-15"
 FEATURES = 2**17
 # A fit ends on this tolerance, never on a number of steps.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 UNLIMITED_STEPS = 2**31 - 1
 
 log = logging.getLogger(__name__)
