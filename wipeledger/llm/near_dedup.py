@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wipeledger.llm.batches import batch_function, offsets_of
@@ -149,29 +149,34 @@ def _requests_across_groups(pools: DataFrame, minhash: MinHash, block_rows: int)
     """Each `node` that may be similar to one of another `group` in its pool, with that one's chunk as `partner`.
 
     A pool is dealt into blocks by chunk, and two blocks make a tile. The core has blocks of its own, which need not
-    meet each other, so a huge group with a few strangers among it makes few tiles.
+    meet each other, so a huge group with a few strangers among it makes few tiles. Nodes whose largest pool is the
+    same meet there, and so pass each other over `elsewhere`.
     """
     in_core = F.col("in_core")
     sides = {"outer": ~in_core, "inner": in_core}
     blocks = [F.ceil(F.count_if(side) / block_rows).alias(name) for name, side in sides.items()]
-    sized = with_group_totals(pools, "pool", *blocks, spread_by=["node"])
-
     outer, inner, lot = F.col("outer"), F.col("inner"), F.hash("chunk")
+    largest = F.max(F.struct("size", "pool")).over(Window.partitionBy("node"))["pool"]
+    elsewhere = F.when(largest != F.col("pool"), F.xxhash64(largest)).otherwise(F.col("node"))
+    sized = with_group_totals(pools, "pool", *blocks, F.count("*").alias("size"), spread_by=["node"])
+
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1))
-    dealt = sized.withColumn("block", block).withColumn("met", met).groupBy("pool", *_unordered("block", "met"))
-    tiles = dealt.agg(F.collect_list(F.struct("node", "group", "chunk", "signature")).alias("members"))
+    dealt = sized.withColumns({"elsewhere": elsewhere, "block": block}).withColumn("met", met)
+    members = F.collect_list(F.struct("node", "group", "elsewhere", "chunk", "signature")).alias("members")
+    tiles = dealt.groupBy("pool", *_unordered("block", "met")).agg(members)
     return tiles.select(F.inline(batch_function(lambda lists: _suspects(lists, minhash), _REQUESTS)("members")))
 
 
 def _suspects(tiles: pa.Array, minhash: MinHash) -> list[list[tuple[int, int, int]]]:
     """For each tile, its members with each distinct chunk in which they may have a partner of another group."""
     *numbers, packed = tiles.flatten().flatten()
-    (nodes, groups, chunks), signatures = (column.to_numpy() for column in numbers), minhash.unpack(packed)
-    requests = []
+    nodes, groups, elsewhere, chunks = (column.to_numpy() for column in numbers)
+    signatures, requests = minhash.unpack(packed), []
     for start, stop in pairwise(offsets_of(tiles.value_lengths().to_numpy())):
         tile = slice(start, stop)
-        likely = minhash.may_be_similar(signatures[tile, None], signatures[tile]) & (groups[tile, None] != groups[tile])
+        unsettled = (groups[tile, None] != groups[tile]) & (elsewhere[tile, None] != elsewhere[tile])
+        likely = unsettled & minhash.may_be_similar(signatures[tile, None], signatures[tile])
         ones, others = np.add(np.nonzero(likely), start)
         requests.append(list(set(zip(nodes[ones].tolist(), groups[ones].tolist(), chunks[others].tolist()))))
     return requests
