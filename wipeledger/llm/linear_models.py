@@ -106,7 +106,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     drawn = per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound.rows)
     labelled = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     with_lots = labelled.select(F.xxhash64("text", "label").alias("lot"), "text", "label")
-    sample = materialize(with_lots.repartition(task_count(docs.sparkSession), "lot").dropDuplicates(["lot"]))
+    sample = materialize(with_lots.dropDuplicates(["lot"]).repartition(task_count(docs.sparkSession), "lot"))
     sizes = sample.select("lot", F.octet_length("text").alias("size")).orderBy("lot").limit(bound.rows).toArrow()
     within = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= bound.text_bytes]
     return sample.where(F.col("lot") <= int(within[-1])) if len(within) else sample.limit(0)
