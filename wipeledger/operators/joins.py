@@ -13,19 +13,25 @@ ROW_OVERHEAD_BYTES = 64
 MAX_HOT_KEYS = 10_000
 
 
+def bytes_of(*columns: str) -> Column:
+    """An aggregate of the room that these columns would take in a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.struct(*columns).cast("string")) + ROW_OVERHEAD_BYTES)).alias("bytes")
+
+
 class Lookup:
     """The side of a join that has few rows per key, computed and measured once.
 
     If it is small it is broadcast. Otherwise the other side's hot keys are split into pieces,
-    and only their partners are repeated for each piece.
+    and only their partners are repeated for each piece. Rows that are stored already, and whose
+    `size` the caller has taken with `bytes_of`, are used as they are.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.rows = materialize(rows)
-        self.on = list(on)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-        self.is_small = (self.rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    def __init__(self, rows: DataFrame, on: Sequence[str], size: int | None = None):
+        if size is None:
+            rows = materialize(rows)
+            [[size]] = rows.agg(bytes_of("*")).collect()
+        self.rows, self.on = rows, list(on)
+        self.is_small = size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def join(
         self, left: DataFrame, how: str = "inner", *, spread_by: Sequence[str], condition: Column | None = None

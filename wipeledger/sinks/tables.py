@@ -3,11 +3,11 @@
 from collections.abc import Collection, Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wipeledger.operators.joins import Lookup, join_skewed
+from wipeledger.operators.joins import Lookup, bytes_of, join_skewed
 from wipeledger.operators.layout import cluster
 from wipeledger.session import local_frame, materialize, task_count
 from wipeledger.sinks.versions import VERSION, Mode, VersionedFolder, checksum_of
@@ -90,33 +90,34 @@ class KeyedTable(Table):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of `rows`, read from their folders only."""
-        keys = self._keys_of(rows)
-        shards = [shard for [shard] in keys.rows.select(SHARD).distinct().collect()]
-        return self._stored(shards, keys, "semi")
+        keys = materialize(rows.select(*self.key, self._shard.alias(SHARD)))
+        sizes = dict(keys.groupBy(SHARD).agg(bytes_of(*self.key)).collect())
+        return self._stored(sizes, self._keys_of(keys, sum(sizes.values())), "semi")
 
     def upsert(self, rows: DataFrame) -> Self:
         """Put `rows` in place of what the table holds under their keys. Folders that would not change are skipped."""
         if not self.exists():
             return self.replace(rows)
         rows = materialize(rows)
-        if not (offered := self._checksums(rows)):
+        if not (offered := self._summaries(rows)):
             return self
-        keys = self._keys_of(rows)
-        held = self._checksums(self._stored(offered, keys, "semi").select(*rows.columns))
-        if changed := [shard for shard, checksum in offered.items() if checksum != held.get(shard)]:
+        keys = self._keys_of(rows, sum(summary.bytes for summary in offered.values()))
+        held = self._summaries(self._stored(offered, keys, "semi").select(*rows.columns))
+        if changed := [shard for shard, summary in offered.items() if summary != held.get(shard)]:
             staying = self._stored(changed, keys, "anti")
             self.replace_partitions(staying.unionByName(rows.where(self._shard.isin(changed))))
         return self
 
-    def _keys_of(self, rows: DataFrame) -> Lookup:
-        return Lookup(rows.select(F.struct(*self.key).alias("_key"), self._shard.alias(SHARD)), ["_key"])
+    def _keys_of(self, stored_rows: DataFrame, size: int) -> Lookup:
+        return Lookup(stored_rows.select(F.struct(*self.key).alias("_key")), ["_key"], size)
 
     def _stored(self, shards: Collection, keys: Lookup, how: str) -> DataFrame:
         marks = {"_key": F.struct(*self.key), "_content": _row_text()}
         return keys.join(self.read(shards).withColumns(marks), how, spread_by=["_content"]).drop(*marks)
 
-    def _checksums(self, rows: DataFrame) -> dict[object, str]:
-        return dict(rows.groupBy(self._shard).agg(checksum_of(_row_text())).collect())
+    def _summaries(self, rows: DataFrame) -> dict[object, Row]:
+        """For each folder, the `checksum` of its rows and the `bytes` of their keys."""
+        return dict(rows.groupBy(self._shard).agg(F.struct(checksum_of(_row_text()), bytes_of(*self.key))).collect())
 
     def _write(self, rows: DataFrame, mode: Mode, **details) -> Self:
         sharded = rows.withColumn(SHARD, self._shard).hint("rebalance", SHARD)
