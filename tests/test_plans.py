@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.build import write_tables
 from wipeledger.catalog import QUERIES
+from wipeledger.operators.salting import group_totals, held_in_place, join_groups, salted
+from wipeledger.session import materialize
+from wipeledger.sinks.tables import KeyedTable
 
 
 @pytest.fixture
@@ -20,6 +24,15 @@ def plan_of(spark, samples, setting, capsys):
     return explain
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list[list[str]]:
+    """The columns of each frame that is checkpointed during the test."""
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.append(frame.columns) or checkpoint(frame))
+    return stored
+
+
 def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
 
@@ -55,6 +68,22 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(battery_serial\)", plan_of("battery_health_by_model"))
 
 
+def test_joining_to_rows_held_in_place_shuffles_only_the_groups(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    cells = materialize(salted(spark.range(100).selectExpr("id", "struct(id % 3) AS key"), ["id"]))
+    groups = materialize(group_totals(cells, "key", F.count("*").alias("size")))
+    with held_in_place(cells, "key") as held:
+        joined = join_groups(held, groups, "key")
+        joined.explain()
+        assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1 and joined.count() == 100
+    assert not held.is_cached
+
+
+def test_an_upsert_stores_its_rows_once_and_nothing_else(spark, output, checkpoints):
+    table = KeyedTable(spark, output, ["id"]).replace(spark.range(5)).upsert(spark.range(3, 8))
+    assert checkpoints == [["id"]] and table.read().count() == 8
+
+
 @pytest.mark.parametrize(
     "name",
     [

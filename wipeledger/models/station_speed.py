@@ -6,10 +6,13 @@ plus one, S says how much work workstations share, and `excess` is a workstation
 the mean of its tasks.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wipeledger.operators.salting import SALT, group_totals, join_groups, salted, with_group_totals
+from wipeledger.operators.salting import SALT, group_totals, held_in_place, join_groups, salted, with_group_totals
 from wipeledger.session import materialize
 from wipeledger.sources.archive import timed_passes
 from wipeledger.sources.tables import load
@@ -30,10 +33,12 @@ def station_effects(passes: DataFrame) -> DataFrame:
     excess = F.sum(F.col("log_time") - F.col("erasures") * F.col("task_mean"))
     stations = group_totals(cells, STATION, erasures.alias("erasures"), excess.alias("residual"))
     weights = cells.select(STATION, SALT, "task", (F.col("erasures") / F.sqrt("task_size")).alias("weight"))
-    return _solve(weights, stations).select(STATION, "erasures", F.exp("effect").alias("time_factor"))
+    with held_in_place(weights, STATION) as by_station, held_in_place(salted(weights, [STATION]), "task") as by_task:
+        solved = _solve(partial(_with_image, by_station, by_task), stations)
+    return solved.select(STATION, "erasures", F.exp("effect").alias("time_factor"))
 
 
-def _solve(weights: DataFrame, stations: DataFrame) -> DataFrame:
+def _solve(with_image: Callable[[DataFrame], DataFrame], stations: DataFrame) -> DataFrame:
     """Conjugate gradients, preconditioned by D, with every vector a column of a distributed table.
 
     A step stores one row per workstation. Without rounding it could not take more steps than there are
@@ -47,7 +52,7 @@ def _solve(weights: DataFrame, stations: DataFrame) -> DataFrame:
     for _ in range(2 * count + 20):
         if error <= enough:
             return state
-        state = materialize(_with_image(weights, state))
+        state = materialize(with_image(state))
         bend, error_before, overlap, image_size = state.agg(*map(F.sum, products)).first()
         step = error_before / bend if bend else 0.0
         error = error_before - 2 * step * overlap + step**2 * image_size
@@ -56,11 +61,11 @@ def _solve(weights: DataFrame, stations: DataFrame) -> DataFrame:
     raise ArithmeticError(f"The workstation effects did not converge; the squared error is still {error}")
 
 
-def _with_image(weights: DataFrame, state: DataFrame) -> DataFrame:
-    """Add `image`, which is (D - S) times `direction`, without ever forming S."""
-    pushed = salted(join_groups(weights, state.select(STATION, SALT, "direction"), STATION), [STATION])
+def _with_image(by_station: DataFrame, by_task: DataFrame, state: DataFrame) -> DataFrame:
+    """Add `image`, which is (D - S) times `direction`, without forming S or moving either copy of the weights."""
+    pushed = salted(join_groups(by_station, state.select(STATION, SALT, "direction"), STATION), [STATION])
     shifts = group_totals(pushed, "task", F.sum(F.col("weight") * F.col("direction")).alias("shift"))
-    pulled = join_groups(salted(weights, [STATION]), shifts, "task")
+    pulled = join_groups(by_task, shifts, "task")
     own = state.withColumn("image", (F.col("erasures") + 1) * F.col("direction"))
     shared = pulled.select(STATION, (-F.col("weight") * F.col("shift")).alias("image"))
     # Summed by a union: joining the state to itself would square the plan's size estimate at every step.

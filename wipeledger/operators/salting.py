@@ -4,7 +4,8 @@ A hot key shrinks to one row per task before the aggregation's shuffle. For the
 its totals are repeated only for the salts that occur, so small groups cost nothing extra.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,19 @@ def group_totals(salted_rows: DataFrame, key: str, *totals: Column) -> DataFrame
 def join_groups(salted_rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join salted rows to what has been made of their `group_totals`."""
     return salted_rows.join(groups.withColumn(SALT, F.explode(SALT)), [key, SALT])
+
+
+@contextmanager
+def held_in_place(salted_rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Stored rows, cached so that any number of `join_groups` on `key` move only the groups.
+
+    The part of a lost executor is read again from storage.
+    """
+    dealt = salted_rows.repartition(task_count(salted_rows.sparkSession), key, SALT)
+    held = dealt.sortWithinPartitions(key, SALT).persist()
+    try:
+        # Only a filled cache tells the planner how it is partitioned.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
