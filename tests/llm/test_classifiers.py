@@ -113,6 +113,13 @@ def test_the_sample_keeps_both_bounds_and_ignores_unusable_labels(spark):
     assert [(row.text[:3], row.label) for row in sample.collect()] == [("001", 1)]
 
 
+@pytest.mark.parametrize("bound", [SampleBound(text_bytes=900), SampleBound(text_bytes=1100, bytes_per_text=500)])
+def test_huge_texts_do_not_crowd_the_others_out_of_the_sample(spark, bound):
+    short, huge = [(f"short {n}", n % 2) for n in range(20)], [(f"{n} {'x' * 1000}", 1) for n in range(20)]
+    sample = training_sample(*labelled(spark, short + huge), bound)
+    assert sorted(sample.select("text", "label").collect()) == sorted(short)
+
+
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
 def test_odd_texts_get_the_same_scores_in_any_partitioning(spark, train):
     docs, labels = labelled(spark, [(text, 0) for text in ODD_TEXTS] + [(f"idiot {n}", 1) for n in range(30)])

@@ -22,10 +22,14 @@ _SPARSE_VECTOR = "struct<indices: array<int>, values: array<float>>"
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled documents, and the most bytes of their texts, that a classifier is fitted on."""
+    """The most labelled documents, and the most bytes of their texts, that a classifier is fitted on.
+
+    A text of more than `bytes_per_text` is not learned from, as it would leave no room for the others.
+    """
 
     rows: int = 10_000
     text_bytes: int = 32 * 2**20
+    bytes_per_text: int = 4 * 2**20
 
 
 class Example(NamedTuple):
@@ -106,7 +110,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     drawn = per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound.rows)
     labelled = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     with_lots = labelled.select(F.xxhash64("text", "label").alias("lot"), "text", "label")
-    sample = materialize(with_lots.dropDuplicates(["lot"]).repartition(task_count(docs.sparkSession), "lot"))
+    distinct = materialize(with_lots.dropDuplicates(["lot"]).repartition(task_count(docs.sparkSession), "lot"))
+    sample = distinct.where(F.octet_length("text") <= min(bound.bytes_per_text, bound.text_bytes))
     sizes = sample.select("lot", F.octet_length("text").alias("size")).orderBy("lot").limit(bound.rows).toArrow()
     within = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= bound.text_bytes]
     return sample.where(F.col("lot") <= int(within[-1])) if len(within) else sample.limit(0)
