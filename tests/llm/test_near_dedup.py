@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, plain_near_duplicates, prose
+from tests.llm.support import ODD_TEXTS, documents, plain_near_duplicates, prose, table
 from wipeledger.llm import near_dedup
 from wipeledger.llm.minhash import MinHash
 from wipeledger.llm.near_dedup import Tiling, drop_near_duplicates, find_near_duplicates
@@ -37,21 +37,33 @@ def groups_of(frame) -> dict[int, tuple]:
     return {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in frame.collect()}
 
 
-@pytest.mark.parametrize("words, tiling", [(2, Tiling(block_rows=8, chunk_bytes=6000)), (5, Tiling())])
+@pytest.mark.parametrize("words, tiling", [(2, Tiling(block_rows=8, chunk_bytes=6000, crowd_rows=8)), (5, Tiling())])
 def test_borderline_groups_equal_all_pairs_however_they_are_tiled(spark, words, tiling):
     texts = borderline_texts()
     found = find_near_duplicates(documents(spark, texts.items()), MinHash(words), tiling)
     assert groups_of(found) == plain_near_duplicates(texts, words)
 
 
-def test_the_full_search_alone_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_rows", [4, Tiling().crowd_rows])
+def test_the_full_search_alone_loses_no_link(spark, monkeypatch, crowd_rows):
     to_centres = near_dedup._requests_to_centres
     monkeypatch.setattr(near_dedup, "_requests_to_centres", lambda *given: to_centres(*given).limit(0))
-    texts = borderline_texts()
-    found = find_near_duplicates(documents(spark, texts.items()), MinHash(2), Tiling(block_rows=16, chunk_bytes=6000))
+    texts, tiling = borderline_texts(), Tiling(block_rows=16, chunk_bytes=6000, crowd_rows=crowd_rows)
+    found = find_near_duplicates(documents(spark, texts.items()), MinHash(2), tiling)
     assert groups_of(found) == plain_near_duplicates(texts, 2)
 
 
+def test_a_crowd_loses_just_the_texts_that_share_too_little_with_other_groups(spark):
+    passage = "a b c d e f g h"
+    groups_and_endings = [(0, ""), (1, "i j i"), (2, "k l m"), (3, "n o p"), (3, "n o p q"), (5, "r s t"), (6, "t s r")]
+    texts = [(node, f"{passage} {ending}") for node, (_, ending) in enumerate(groups_and_endings)]
+    sized = table(spark, "node bigint, text string, n_shingles bigint", [(*t, len(set(t[1].split()))) for t in texts])
+    crowd = [("crowded", False, node, group) for node, (group, _) in enumerate(groups_and_endings)]
+    pools = table(spark, "pool string, in_core boolean, node bigint, group bigint", [*crowd, ("small", False, 2, 2)])
+    left = near_dedup._thin_crowds(pools, sized, MinHash(shingle_words=1), crowd_rows=3).select("pool", "node")
+    assert sorted(left.collect()) == [("crowded", 0), ("crowded", 1), ("crowded", 5), ("crowded", 6), ("small", 2)]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("common, own", [(0, 50), (50, 25), (80, 10), (8, 1)])
 def test_estimates_and_band_collisions_follow_the_theory(bits, common, own):

@@ -52,6 +52,12 @@ class MinHash:
         shingles, offsets = self._shingle_sets(Words(utf8_of(texts), SPLIT_AT_WHITESPACE))
         return np.split(shingles, offsets[1:-1])
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """A 64-bit hash for each shingle of each text, which is the same in every task."""
+        words = Words(utf8_of(texts), SPLIT_AT_WHITESPACE)
+        rows, hashes = words.ngram_hashes(words.hashes(), self.shingle_words)
+        return to_lists(hashes.view(np.int64), np.searchsorted(rows, np.arange(len(texts) + 1)))
+
     def unpack(self, signatures: pa.Array) -> np.ndarray:
         """Signatures as an array by text, bit and machine word."""
         return signatures.flatten().to_numpy().view(np.uint64).reshape(len(signatures), self.bits, self.hashes // 64)

@@ -4,6 +4,7 @@
 2. Every member of a bucket is compared with the bucket's most central member. That joins a group of near copies of
    any size with work in proportion to it.
 3. A bucket that still holds several groups is searched in full for links between them, in tiles of bounded size.
+   One that a common passage has crowded is first rid of the texts that have too much of their own to be linked.
 
 In both searches the signatures rule out most pairs, and the rest is confirmed on full shingle sets. For that the
 candidates are packed into chunks, likely partners together, and a text travels once to each chunk in which it has
@@ -31,10 +32,14 @@ _REQUESTS = "array<struct<node: bigint, group: bigint, partner: bigint>>"
 
 @dataclass(frozen=True)
 class Tiling:
-    """How much one step compares: two blocks of signatures, or two chunks of texts. No result depends on it."""
+    """How much one step compares: two blocks of signatures, or two chunks of texts. No result depends on it.
+
+    Among more than `crowd_rows` unlinked texts, counting their shingles costs less than comparing their signatures.
+    """
 
     block_rows: int = 256
     chunk_bytes: int = 2**20
+    crowd_rows: int = 2048
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()) -> DataFrame:
@@ -92,20 +97,20 @@ def _candidates(nodes: DataFrame, tiling: Tiling) -> DataFrame:
     shared = _by_bucket(banded, F.count("*").alias("size"), having="size > 1")
     summary = F.collect_list("bucket").alias("buckets"), F.sum("size").alias("weight")
     placed = shared.groupBy("node").agg(*summary, F.max(F.struct("size", "bucket")).alias("largest_bucket"))
-    described = placed.join(nodes.select("node", _copy_key(), "signature", "bytes"), "node")
+    described = placed.join(nodes.select("node", _copy_key(), "n_shingles", "signature", "bytes"), "node")
     room = F.greatest("bytes", F.lit(tiling.chunk_bytes // tiling.block_rows))
     packed = scan(described, [], ["largest_bucket", "node"], before=Sum(room))
     chunk = F.expr(f"before div {tiling.chunk_bytes}").alias("chunk")
-    return materialize(packed.select("node", "copy", "signature", "buckets", "weight", chunk))
+    return materialize(packed.select("node", "copy", "n_shingles", "signature", "buckets", "weight", chunk))
 
 
 def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
     """The `component` of each linked `node`."""
-    wanted = texts.select(_copy_key(), "text").join(candidates.select("copy", "node", "chunk", "signature"), "copy")
+    wanted = texts.select(_copy_key(), "text").join(candidates.drop("buckets", "weight"), "copy")
     candidate_texts = materialize(wanted.dropDuplicates(["copy"]).drop("copy"))
 
     def members(nodes: DataFrame) -> DataFrame:
-        return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets", "copy")
+        return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets", "copy", "n_shingles")
 
     def confirmed(requests: DataFrame) -> DataFrame:
         tiles = requests.distinct().join(candidate_texts, "node").groupBy(*_unordered("chunk", "partner"))
@@ -113,7 +118,8 @@ def _link(candidates: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Til
 
     links = confirmed(_requests_to_centres(members(candidates), minhash))
     grouped = _with_groups(candidates, connected_components(links))
-    more_links = confirmed(_requests_across_groups(_unsettled_pools(members(grouped)), minhash, tiling.block_rows))
+    pools = _thin_crowds(_unsettled_pools(members(grouped)), candidate_texts, minhash, tiling.crowd_rows)
+    more_links = confirmed(_requests_across_groups(pools, minhash, tiling.block_rows))
     return connected_components(links.union(more_links))
 
 
@@ -145,6 +151,31 @@ def _unsettled_pools(members: DataFrame) -> DataFrame:
     return materialize(counted.select(pool, "in_core", "node", group, "chunk", "signature").distinct())
 
 
+def _thin_crowds(pools: DataFrame, texts: DataFrame, minhash: MinHash, crowd_rows: int) -> DataFrame:
+    """Take the `_loners` out of the pools with more than `crowd_rows` members outside the core, and out of no other."""
+    members = salted(pools, ["node"])
+    sizes = group_totals(members, "pool", (F.count_if(~F.col("in_core")) > crowd_rows).alias("in_crowd"))
+    if sizes.where("in_crowd").isEmpty():
+        return pools
+    marked = materialize(join_groups(members, sizes, "pool"))
+    crowd = marked.where("in_crowd").select("node", "group").distinct().join(texts, "node")
+    loners = _loners(crowd, minhash).withColumn("in_crowd", F.lit(True))
+    return materialize(marked.join(loners, ["node", "in_crowd"], "anti").select(*pools.columns))
+
+
+def _loners(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `node` that cannot have a link to another group of the `crowd`, as too few of its shingles are in any.
+
+    Only a shingle's hash is compared. A collision makes it look shared, and so can never cost a link.
+    """
+    hashes = F.array_distinct(batch_function(minhash.shingle_hashes, "array<bigint>")("text"))
+    shingles = crowd.select("node", "group", "n_shingles", F.explode(hashes).alias("shingle"))
+    is_own = (F.min("group") == F.max("group")).alias("is_own")
+    own = with_group_totals(shingles, "shingle", is_own, spread_by=["node"], refine=lambda found: found.where("is_own"))
+    size, counted = F.col("n_shingles"), own.groupBy("node", "n_shingles").count()
+    return counted.where(100 * (size - F.col("count")) < minhash.percent * size).select("node")
+
+
 def _requests_across_groups(pools: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """Each `node` that may be similar to one of another `group` in its pool, with that one's chunk as `partner`.
 
@@ -158,7 +189,8 @@ def _requests_across_groups(pools: DataFrame, minhash: MinHash, block_rows: int)
     outer, inner, lot = F.col("outer"), F.col("inner"), F.hash("chunk")
     largest = F.max(F.struct("size", "pool")).over(Window.partitionBy("node"))["pool"]
     elsewhere = F.when(largest != F.col("pool"), F.xxhash64(largest)).otherwise(F.col("node"))
-    sized = with_group_totals(pools, "pool", *blocks, F.count("*").alias("size"), spread_by=["node"])
+    totals = *blocks, F.count("*").alias("size")
+    sized = with_group_totals(pools, "pool", *totals, spread_by=["node"], refine=lambda found: found.where(outer > 0))
 
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1))
