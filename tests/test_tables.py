@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows
 from wipeledger.session import shared_folder
@@ -87,3 +88,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
     assert chosen == ["/shared"]
+
+
+def test_keys_without_a_shard_value_are_upserted_like_any_other(spark, output):
+    def counts(*values: tuple):
+        return spark.createDataFrame(values, "day int, site string, n int")
+
+    table = KeyedTable(spark, output, ["day", "site"], F.col("day"))
+    table.upsert(counts((None, "a", 1), (None, "b", 1), (7, "a", 1)))
+    dated = table.folder.current_paths([7])
+    table.upsert(counts((None, "a", 2), (None, "c", 2), (7, "a", 1)))
+    stored = sorted(map(tuple, table.read().collect()), key=str)
+    assert stored == [(7, "a", 1), (None, "a", 2), (None, "b", 1), (None, "c", 2)]
+    assert table.matching(counts((None, "b", 0))).collect() == [(None, "b", 1)]
+    assert table.folder.current_paths([7]) == dated

@@ -78,8 +78,8 @@ class Table:
 class KeyedTable(Table):
     """A table in which an upsert replaces all rows of a key.
 
-    Its folders are the values of `shard`, a date or number that a key determines. By default they are hash buckets
-    of the key, as many as there were shuffle partitions at the first write.
+    Its folders are the values of `shard`, a date or number that a key determines; null has a folder like any other.
+    By default they are hash buckets of the key, as many as there were shuffle partitions at the first write.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], shard: Column | None = None):
@@ -105,7 +105,8 @@ class KeyedTable(Table):
         held = self._summaries(self._stored(offered, keys, "semi").select(*rows.columns))
         if changed := [shard for shard, summary in offered.items() if summary != held.get(shard)]:
             staying = self._stored(changed, keys, "anti")
-            self.replace_partitions(staying.unionByName(rows.where(self._shard.isin(changed))))
+            is_rewritten = F.when(self._shard.isNull(), None in changed).otherwise(self._shard.isin(changed))
+            self.replace_partitions(staying.unionByName(rows.where(is_rewritten)))
         return self
 
     def _keys_of(self, stored_rows: DataFrame, size: int) -> Lookup:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from wipeledger.sinks.files import Files
 
 VERSION = "version"
+# What Spark calls the partition folder of a null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ class VersionedFolder:
 
     def current_paths(self, partitions: Collection | None = None) -> list[str]:
         """The folders that make up the current content, oldest first; or those of these dates or numbers."""
-        wanted = set(map(str, partitions or ()))
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions or ()}
         parts = self.newest_note()["parts"]
         return [f"{self.path}/{part}" for part in parts if partitions is None or part.rpartition("=")[2] in wanted]
 
