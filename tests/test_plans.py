@@ -33,6 +33,29 @@ def checkpoints(spark, monkeypatch) -> list[list[str]]:
     return stored
 
 
+@pytest.fixture
+def shuffles_per_write(spark, monkeypatch) -> list[list[str]]:
+    """The `shuffled_schemas` of each frame that is written during the test."""
+    frame_type, writes = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def write(frame):
+        writes.append(shuffled_schemas(frame._jdf.queryExecution().executedPlan()))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return writes
+
+
+def shuffled_schemas(node) -> list[str]:
+    """The schema of each shuffle in a physical plan. Unlike the plan's text, it shows what an aggregate carries."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_schemas(node.initialPlan())
+    children = node.children()
+    below = [schema for at in range(children.size()) for schema in shuffled_schemas(children.apply(at))]
+    return [*below, node.schema().catalogString()] if node.nodeName() == "Exchange" else below
+
+
 def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
 
@@ -79,6 +102,19 @@ def test_joining_to_rows_held_in_place_shuffles_only_the_groups(spark, setting,
     assert not held.is_cached
 
 
+@pytest.mark.parametrize(
+    ("name", "payload"),
+    [("run_control_jobs", "fields"), ("export_request_csv", "line"), ("land_reports_by_site_day", "report_xml")],
+)
+def test_a_wide_payload_is_stored_once_and_shuffled_once_on_its_way_out(
+    spark, samples, checkpoints, shuffles_per_write, name, payload
+):
+    QUERIES[name](spark, f"{samples}/sf0.001")
+    assert sum(payload in columns for columns in checkpoints) == 1
+    carries_payload = re.compile(rf"\b{payload}:").search
+    assert max(len(list(filter(carries_payload, shuffles))) for shuffles in shuffles_per_write) == 1
+
+
 def test_an_upsert_stores_its_rows_once_and_nothing_else(spark, output, checkpoints):
     table = KeyedTable(spark, output, ["id"]).replace(spark.range(5)).upsert(spark.range(3, 8))
     assert checkpoints == [["id"]] and table.read().count() == 8
