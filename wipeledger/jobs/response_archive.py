@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipeledger.functions import xml_tree
-from wipeledger.functions.text_udf import read_text
+from wipeledger.functions.text_udf import limit_batches, read_text
 from wipeledger.operators.layout import spread
 from wipeledger.operators.salting import group_totals, join_groups, salted, with_group_totals
 from wipeledger.session import materialize, new_folder
@@ -31,6 +31,7 @@ class ResponseArchive:
 
     def add(self, responses: DataFrame) -> Self:
         """Archive the answers not seen before, and those of their reports whose text is new."""
+        limit_batches(responses.sparkSession)
         answered_body = F.when(F.col("status_code") == 200, F.col("body"))
         cut = read_text(answered_body, _cut_at_reports, "struct<between:array<string>,reports:array<string>>")
         fresh = self.responses.unseen(spread(responses), "response_id").withColumn("cut", cut)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wipeledger.functions.arrays import last_value_per_path
+from wipeledger.functions.text_udf import limit_batches
 from wipeledger.functions.xml_columns import xml_outline
 from wipeledger.operators.layout import spread
 from wipeledger.operators.units import ROOT_TAG, UNIT_FIELDS, UNIT_TAG
@@ -22,6 +23,7 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
     def entry(element: Column) -> Column:
         return F.struct(element["tag"].alias("path"), F.coalesce(element["text"], F.lit("")).alias("value"))
 
+    limit_batches(files.sparkSession)
     parsed = (
         spread(files)
         .withColumn("_root", xml_outline(F.col("content"), depth=3))
