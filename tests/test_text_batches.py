@@ -61,6 +61,7 @@ def largest_batch(spark, setting, monkeypatch):
         "archive_landed_responses",
         "validate_unit_files",
         "export_unit_files",
+        "stream_document_register",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
