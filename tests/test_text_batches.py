@@ -64,6 +64,7 @@ def largest_batch(spark, setting, monkeypatch):
         "stream_document_register",
         "run_scheduled_exports",
         "stream_report_records",
+        "merge_revised_documents",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
