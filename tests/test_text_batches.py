@@ -65,6 +65,7 @@ def largest_batch(spark, setting, monkeypatch):
         "run_scheduled_exports",
         "stream_report_records",
         "merge_revised_documents",
+        "run_control_jobs",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
