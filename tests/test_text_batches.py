@@ -66,6 +66,7 @@ def largest_batch(spark, setting, monkeypatch):
         "stream_report_records",
         "merge_revised_documents",
         "run_control_jobs",
+        "export_responses_by_control",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
