@@ -67,6 +67,7 @@ def largest_batch(spark, setting, monkeypatch):
         "merge_revised_documents",
         "run_control_jobs",
         "export_responses_by_control",
+        "union_record_sources",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
