@@ -68,6 +68,7 @@ def largest_batch(spark, setting, monkeypatch):
         "run_control_jobs",
         "export_responses_by_control",
         "union_record_sources",
+        "salvage_broken_responses",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
