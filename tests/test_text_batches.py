@@ -70,6 +70,7 @@ def largest_batch(spark, setting, monkeypatch):
         "union_record_sources",
         "salvage_broken_responses",
         "load_records_incrementally",
+        "unerased_disks",
     ],
 )
 def test_xml_reaches_python_in_small_batches(spark, bulky_dir, largest_batch, name):
