Route each batch of reports without counting it first

Symptom: stream_route_reports went over every batch five times to fill three tables.
Evidence: For 100,000 reports in three batches its plans had 12 cache scans, 9 exchanges and 6 aggregates, in 24 jobs and 33 stages. One job per batch only counted rows to fill the cache.
Fix: The quarantine write now fills the cache, and the routed and unrouted writes follow side by side. Only a replayed batch is still counted, so that its state is committed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 641 -> 520 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 13.89 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2459 -> 2150 s, shuffle 14.38 -> 14.38 GB, spill 6.57 -> 6.56 GB, read 70.04 -> 47.17 GB, longest task 66 -> 50 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 543 -> 520 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 13.89 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -62,10 +62,13 @@ class Table:
         """Add rows; `details` are kept in the version's note."""
         return self._write(rows, Mode.ADD, **details)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch of this id has been added."""
+        return batch_id <= self.folder.newest_note().get("batch_id", -1)
+
     def append_batch(self, rows: DataFrame, batch_id: int, **details) -> Self:
         """Add a stream's batch, unless it is the replay of one that the table has."""
-        is_replay = batch_id <= self.folder.newest_note().get("batch_id", -1)
-        return self if is_replay else self.append(rows, batch_id=batch_id, **details)
+        return self if self.has_batch(batch_id) else self.append(rows, batch_id=batch_id, **details)
 
     def _write(self, rows: DataFrame, mode: Mode, **details) -> Self:
         if self.cluster_by:

@@ -12,7 +12,7 @@ from wipeledger.sources.archive import SITE
 from wipeledger.sources.controls import parse_controls
 from wipeledger.sources.reports import mark_rejects, parse_reports, rejection_reason, rejects
 from wipeledger.sources.tables import load
-from wipeledger.streaming.runner import AggregateJob, StreamJob, cached, first_arrivals
+from wipeledger.streaming.runner import AggregateJob, StreamJob, append_shares, cached, first_arrivals
 
 
 class RecordStream(StreamJob):
@@ -30,6 +30,8 @@ class RecordStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as reports:
+            # Only computing a batch commits its state, also when it is a replay that no table writes.
+            reports.count()
             records = explode_records(reports.where(F.isnull("reason")).drop("reason", "report_xml"))
             run_together(
                 batch.sparkSession,
@@ -86,12 +88,12 @@ class ReportRouter(StreamJob):
             matched = self.search.match(reports.where(F.isnull("reason")), "left")
             route = F.coalesce("mode", F.lit("unrouted"))
             sound = matched.withColumn("route", route).drop("report", "reason", "mode", "since")
-            run_together(
-                batch.sparkSession,
-                lambda: self.routed.append_batch(sound.where(F.isnotnull("control_id")), batch_id),
-                lambda: self.unrouted.append_batch(sound.where(F.isnull("control_id")), batch_id),
-                lambda: self.quarantine.append_batch(rejects(reports), batch_id),
-            )
+            shares = {
+                self.quarantine: rejects(reports),
+                self.routed: sound.where(F.isnotnull("control_id")),
+                self.unrouted: sound.where(F.isnull("control_id")),
+            }
+            append_shares(reports, batch_id, shares)
 
     def result(self) -> DataFrame:
         reports = self.routed.read().unionByName(self.unrouted.read())

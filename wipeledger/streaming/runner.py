@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wipeledger.functions.times import month_start
 from wipeledger.operators.dedup import without_nearby_copies
 from wipeledger.operators.layout import spread
-from wipeledger.session import new_folder, task_count
+from wipeledger.session import new_folder, run_together, task_count
 from wipeledger.sinks.files import Files
-from wipeledger.sinks.tables import KeyedTable
+from wipeledger.sinks.tables import KeyedTable, Table
 from wipeledger.sources.tables import SCHEMAS, load, table_path
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -71,13 +72,26 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """A batch that several writes share. If an executor is lost, its part is computed again from the source."""
     try:
-        # Only computing a batch commits its state, also when it is a replay that no table writes.
-        batch.persist().count()
-        yield batch
+        yield batch.persist()
     finally:
         batch.unpersist()
 
 
+def append_shares(batch: DataFrame, batch_id: int, shares: dict[Table, DataFrame]) -> None:
+    """Append to each table its share of a `cached` batch.
+
+    The first write computes the batch, so its share must be one that scans all of it. It runs alone, because writes
+    that start side by side on an empty cache may each compute a partition.
+    """
+    first, *others = shares
+    if first.has_batch(batch_id):
+        # Only computing a batch commits its state, also when it is a replay that no table writes.
+        batch.count()
+    else:
+        first.append_batch(shares[first], batch_id)
+    run_together(batch.sparkSession, *[partial(table.append_batch, shares[table], batch_id) for table in others])
+
+
 class StreamJob(ABC):
     """A stream that keeps tables under `output` current, with the same result for any arrival order.
 
