Append each batch's erasure records without counting the batch first

Symptom: stream_report_records went over every batch three times to fill two tables.
Evidence: For 100,000 reports in three batches its plans had 9 cache scans, 6 exchanges and 6 aggregates, in 10 jobs and 16 stages. One job per batch only counted rows to fill the cache.
Fix: The small quarantine write now fills the cache, and the records are written from it. Only a replayed batch is still counted, so that its state is committed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 785 -> 779 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 5.35 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3541 -> 3448 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 38.66 -> 23.15 GB, longest task 93 -> 93 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 831 -> 824 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 5.35 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wipeledger.functions.fields import filled_count, paths_of, pick
 from wipeledger.operators.records import explode_records, report_field
 from wipeledger.operators.search import SITE_PATHS, SiteSearch
-from wipeledger.session import run_together
 from wipeledger.sinks.tables import Table
 from wipeledger.sources.archive import SITE
 from wipeledger.sources.controls import parse_controls
@@ -30,14 +29,8 @@ class RecordStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as reports:
-            # Only computing a batch commits its state, also when it is a replay that no table writes.
-            reports.count()
             records = explode_records(reports.where(F.isnull("reason")).drop("reason", "report_xml"))
-            run_together(
-                batch.sparkSession,
-                lambda: self.records.append_batch(records, batch_id),
-                lambda: self.quarantine.append_batch(rejects(reports), batch_id),
-            )
+            append_shares(reports, batch_id, {self.quarantine: rejects(reports), self.records: records})
 
     def result(self) -> DataFrame:
         fields = F.col("fields")
